@@ -41,6 +41,8 @@ def local_session(shared_folder: Path) -> SparkSession:
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
+    # DuckDB 2.0.0 can fail with an internal error in these operators when tables are very small.
+    connection.execute("SET enable_caching_operators = false")
     for path in Path(folder).glob("*.parquet"):
         files = f"{path}/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")

@@ -35,10 +35,12 @@ def lookup(table: Mapping[str, str | int], key: Column | str) -> Column:
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Like `withColumns`, for costly columns: each is evaluated once per row. They come last.
 
-    After a plain `withColumns`, Catalyst copies a column's whole expression into every filter on it,
-    including the null checks it infers from joins. Filters do not move below a generator.
+    Catalyst copies a plain column's whole expression into every filter on it, including the null checks
+    it infers from joins. That repeats the work, and can make the generated method too long for the JVM
+    to compile. Filters do not move below a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    kept = [sql_identifier(name) for name in rows.columns if name not in columns]
+    values = F.inline(F.array(F.struct(*columns.values()))).alias(*columns)
+    return rows.select(*(kept if len(kept) < len(rows.columns) else ["*"]), values)

@@ -54,10 +54,14 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _starts_and_ends(line: Column | str) -> tuple[Column, Column]:
+    count = F.greatest(F.size(line) - 1, F.lit(0))
+    return F.slice(line, 1, count), F.slice(line, 2, count)
+
+
 def segments(line: Column | str) -> Column:
     """The array of a line's `(x0, y0, x1, y1)` segments."""
-    count = F.greatest(F.size(line) - 1, F.lit(0))
-    starts, ends = F.slice(line, 1, count), F.slice(line, 2, count)
+    starts, ends = _starts_and_ends(line)
     return F.arrays_zip(
         starts["x"].alias("x0"), starts["y"].alias("y0"), ends["x"].alias("x1"), ends["y"].alias("y1")
     )
@@ -69,10 +73,7 @@ def segment_length(segment: Column) -> Column:
 
 def line_length(line: Column | str) -> Column:
     """The planar length of a line; 0 if it is null or has under two points."""
-    return F.coalesce(
-        F.aggregate(segments(line), F.lit(0.0), lambda total, segment: total + segment_length(segment)),
-        F.lit(0.0),
-    )
+    return F.coalesce(array_sum(F.zip_with(*_starts_and_ends(line), distance)), F.lit(0.0))
 
 
 def measures(line: Column | str) -> list[Column]:

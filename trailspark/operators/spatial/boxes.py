@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import BOX, bounding_box
 from trailspark.operators.joins import BLOCK_ROWS, blocked_join, count_sides, crowded_keys
 from trailspark.staging import stage_table
@@ -25,7 +26,8 @@ _MAX_CELLS_ACROSS = 16
 # A power of two, so that the cells of one grid nest in those of the next without rounding.
 _GRID_STEP = 8
 _MAX_SUBDIVISIONS = 4
-_CELL = ("_left_grid", "_right_grid", "_size", "_cell_x", "_cell_y")
+# Spark sorts quickly only as far as the first key tells rows apart, so a hash of the cell leads.
+_CELL = ("_cell_hash", "_cell_x", "_cell_y", "_size", "_left_grid", "_right_grid")
 
 
 def box_join(
@@ -54,7 +56,7 @@ def box_join(
     )
     left = _meet_grids(left, "left", "right", [size for size, _, n_right, _ in grids if n_right])
     right = _meet_grids(right, "right", "left", [size for size, n_left, _, _ in grids if n_left])
-    keys = [*on, *_CELL]
+    keys = [*_CELL, *on]
     if any(n_pairs > block_rows**2 for *_, n_pairs in grids):
         pairs = _join_crowded(left, right, keys, block_rows)
     else:
@@ -76,16 +78,12 @@ def features_in_windows(
 
 def _with_grid(rows: DataFrame, side: str, cell_size: float) -> DataFrame:
     """Pack the box into one column and add the cell size of the finest grid that suits it."""
-    excess = f"greatest(xmax - xmin, ymax - ymin) / {_MAX_CELLS_ACROSS * cell_size}"
-    return (
-        rows.where("xmin <= xmax AND ymin <= ymax")
-        .selectExpr(
-            "*",
-            f"struct(xmin, ymin, xmax, ymax) AS _{side}",
-            f"{cell_size} * pow({_GRID_STEP}, ceil(log({_GRID_STEP}, greatest({excess}, 1)))) AS _{side}_grid",
-        )
-        .drop(*BOX)
-    )
+    extent = f"greatest(_{side}.xmax - _{side}.xmin, _{side}.ymax - _{side}.ymin)"
+    widest = _MAX_CELLS_ACROSS * cell_size
+    factor = f"if({extent} > {widest}, pow({_GRID_STEP}, ceil(log({_GRID_STEP}, {extent} / {widest}))), 1D)"
+    boxed = with_computed(rows, **{f"_{side}": F.struct(*BOX)}).drop(*BOX)
+    upright = boxed.where(f"_{side}.xmin <= _{side}.xmax AND _{side}.ymin <= _{side}.ymax")
+    return with_computed(upright, **{f"_{side}_grid": F.expr(factor) * cell_size})
 
 
 def _cover(rows: DataFrame, side: str) -> DataFrame:
@@ -93,7 +91,7 @@ def _cover(rows: DataFrame, side: str) -> DataFrame:
     for axis in "xy":
         first, last = (f"floor(_{side}.{axis}{end} / _size)" for end in ("min", "max"))
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
-    return rows
+    return rows.withColumn("_cell_hash", F.hash("_cell_x", "_cell_y"))
 
 
 def _meet_grids(rows: DataFrame, side: str, other: str, other_grids: list[float]) -> DataFrame:
@@ -143,4 +141,4 @@ def _subcells(rows: DataFrame, side: str) -> DataFrame:
         first = f"greatest(floor(_{side}.{axis}min / _size), _cell_{axis} * _step)"
         last = f"least(floor(_{side}.{axis}max / _size), (_cell_{axis} + 1) * _step - 1)"
         rows = rows.withColumn(f"_cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    return rows.drop("_step")
+    return rows.withColumn("_cell_hash", F.hash("_cell_x", "_cell_y")).drop("_step")

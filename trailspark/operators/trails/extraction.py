@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.functions.expressions import with_computed
 from trailspark.functions.markings import (
     COLOURS,
     IDENTITY,
@@ -34,7 +35,7 @@ NAME_SEPARATOR = " - "
 
 def normalize_markings(lines: DataFrame) -> DataFrame:
     """Rewrite the five `kct_*` columns from whichever convention each line is tagged in."""
-    return lines.withColumns({f"kct_{colour}": marking(colour) for colour in COLOURS})
+    return with_computed(lines, **{f"kct_{colour}": marking(colour) for colour in COLOURS})
 
 
 def track_candidates(lines: DataFrame) -> DataFrame:

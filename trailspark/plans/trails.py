@@ -12,7 +12,7 @@ from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.operators.osm.changes import track_edits
 from trailspark.operators.profile import table_stats
 from trailspark.operators.trails import difficulty, drawing, surface_model
-from trailspark.operators.trails.extraction import track_candidates, tracks_full, tracks_simple
+from trailspark.operators.trails.extraction import TRACK_COLUMNS, track_candidates, tracks_full, tracks_simple
 from trailspark.parallel import concurrently
 from trailspark.plans.osm import Importer, read_extract
 from trailspark.plans.stages import resume_or_build
@@ -130,7 +130,8 @@ def publish_colour_strokes(
 
 def export_geojson(tracks: DataFrame, target: TableFolder, projection: TransverseMercator = POLAND_1992) -> DataFrame:
     """Write the trails as text files of GeoJSON features, and return those lines as read back."""
-    return target.replace(TRACK_FEATURES, to_features(tracks, "way", projection), file_format="text")
+    trails = tracks.select(*(name for name in tracks.columns if name in TRACK_COLUMNS))
+    return target.replace(TRACK_FEATURES, to_features(trails, "way", projection), file_format="text")
 
 
 def predict_surfaces(source: TableFolder, target: TableFolder) -> DataFrame:

@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs a later aggregation its co-partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs run the same stages again and again. One class loader lets all of them share code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
