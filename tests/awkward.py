@@ -157,7 +157,8 @@ class _Maker:
     def dem(self) -> list:
         def patch(cols: range, rows: range) -> list:
             heights = [-10.0, 0.0, 5.0, 10.0, 10.0, 12.5, 20.0, 31.0, 47.0, -9999.0]
-            return [(c, r, self.maybe(self.pick(heights), 0.97)) for c, r in product(cols, rows) if self.maybe(True, 0.97)]
+            posts = (post for post in product(cols, rows) if self.maybe(True, 0.97))
+            return [(*post, self.maybe(self.pick(heights), 0.97)) for post in posts]
 
         return self.with_copies(patch(range(-12, 12), range(-12, 12)) + patch(range(5002, 5030), range(3998, 4020)))
 
@@ -177,9 +178,11 @@ class _Maker:
         def gap() -> str:
             return self.pick(["", "", " ", "\t", "\r\n "])
 
+        def pair() -> str:
+            return f"{gap()}{self.pick(_NUMBERS)} {gap()}{self.pick(_NUMBERS)}{gap()}"
+
         def points() -> str:
-            pairs = (f"{gap()}{self.pick(_NUMBERS)} {gap()}{self.pick(_NUMBERS)}{gap()}" for _ in range(self.number(1, 3)))
-            return f"{gap()}({','.join(pairs)}){gap()}"
+            return f"{gap()}({','.join(pair() for _ in range(self.number(1, 3)))}){gap()}"
 
         def text() -> str:
             forms = [f"LINESTRING{points()}", f"{gap()}lineString{points()}", f"MULTILINESTRING({points()},{points()})"]

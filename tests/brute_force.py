@@ -189,7 +189,8 @@ def assemble_multipolygons(duck: Duck) -> list[dict]:
     ways = sql_rows(duck, "SELECT id, refs FROM osm_ways WHERE len(refs) >= 2")
     refs = {way["id"]: way["refs"] for way in ways if all(ref in place for ref in way["refs"])}
     result = []
-    for relation in sql_rows(duck, "SELECT DISTINCT id, members FROM osm_relations WHERE tags['type'] = 'multipolygon'"):
+    relations = "SELECT DISTINCT id, members FROM osm_relations WHERE tags['type'] = 'multipolygon'"
+    for relation in sql_rows(duck, relations):
         members = {(m["ref"], m["role"] == "inner") for m in relation["members"] or () if m["type"] == "way"}
         row = {"id": relation["id"], "assembled": False, "n_outer": None, "n_inner": None, "way_area": None}
         if all(way in refs for way, _ in members):
@@ -231,7 +232,8 @@ def distance_to_shelter(duck: Duck) -> list[dict]:
 
 
 def _posts(duck: Duck) -> dict[tuple[int, int], float | None]:
-    return {(col, row): z for col, row, z in duck.execute("SELECT grid_col, grid_row, nullif(elevation, -9999) FROM dem").fetchall()}
+    posts = duck.execute("SELECT grid_col, grid_row, nullif(elevation, -9999) FROM dem").fetchall()
+    return {(col, row): z for col, row, z in posts}
 
 
 def _around(post: tuple[int, int]) -> list[tuple[int, int]]:

@@ -31,7 +31,8 @@ def test_a_hill_gives_one_ring_with_the_top_on_its_left(spark):
     dem = frame(spark, DEM, [(col, row, 15.0 if col == row == 1 else 5.0) for col, row in product(range(3), repeat=2)])
     (ring,) = rows_of(trace_contours(dem, grid=TEN_METRES))
     assert (ring["height"], ring["closed"]) == (10, True)
-    assert set(pairwise(coordinates(ring["the_geom"]))) == set(pairwise([(5, 10), (10, 5), (15, 10), (10, 15), (5, 10)]))
+    anticlockwise = [(5, 10), (10, 5), (15, 10), (10, 15), (5, 10)]
+    assert set(pairwise(coordinates(ring["the_geom"]))) == set(pairwise(anticlockwise))
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,8 @@ from tests import brute_force
 from tests.support import LINE_TYPE, assert_same_rows, coordinates, defined_rows, frame, line, rows_of
 from trailspark.functions.markings import KCT
 from trailspark.functions.projection import project_coordinates
-from trailspark.operators.trails.drawing import cut_into_tiles, merged_strokes, offset_strokes
+from trailspark.operators.spatial.tiles import cut_into_tiles
+from trailspark.operators.trails.drawing import merged_strokes, offset_strokes
 from trailspark.plans import trails as jobs
 from trailspark.queries import trails as queries
 from trailspark.schemas import LINES
@@ -37,8 +38,8 @@ def test_borders_belong_to_the_tile_east_or_north_and_corners_to_none(spark):
 
 
 def test_one_tile_can_be_read_alone(spark, target):
-    tracks = frame(spark, LINES, [{"osm_id": 1, "name": "Ridge", "kct_red": "yes", "way": line((-500, 5), (90_000, 5))}])
-    jobs.publish_tiles(tracks, target)
+    track = {"osm_id": 1, "name": "Ridge", "kct_red": "yes", "way": line((-500, 5), (90_000, 5))}
+    jobs.publish_tiles(frame(spark, LINES, [track]), target)
     (row,) = rows_of(read_tile(target, jobs.TRACK_TILES, -1, 0))
     assert (row["name"], row["kct_red"], row["way"]) == ("Ridge", "yes", line((-500, 5), (0, 5)))
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def test_projection_meets_control_points(spark):
 
 @pytest.mark.parametrize("projection", [POLAND_1992, utm_zone(34)])
 def test_unprojecting_returns_the_degrees(spark, projection):
-    places = frame(spark, "lon double, lat double", [(lon, lat) for lon in (5.0, 14.0, 25.0) for lat in (-30.0, 49.0, 70.0)])
+    places = frame(spark, "lon double, lat double", product((5.0, 14.0, 25.0), (-30.0, 49.0, 70.0)))
     projected = project_coordinates(places, projection).withColumn("way", F.array(F.struct("x", "y")))
     for row in rows_of(projected.withColumn("back", line_in_degrees("way", projection))):
         assert row["back"] == [pytest.approx([row["lon"], row["lat"]], abs=1e-9)]
@@ -91,5 +92,6 @@ def test_only_whole_two_dimensional_lines_parse(spark):
 
 def test_very_long_text_parses_whole(spark):
     points = [(float(i), float(-i)) for i in range(200_000)]
-    (lines,) = _evaluate(spark, parse_lines("input"), [f"LINESTRING ({','.join(f'{x} {y}' for x, y in points)})"], "string")
+    text = f"LINESTRING ({','.join(f'{x} {y}' for x, y in points)})"
+    (lines,) = _evaluate(spark, parse_lines("input"), [text], "string")
     assert coordinates(lines[0]) == points

@@ -77,11 +77,12 @@ def test_three_ends_at_one_point_are_not_linked(spark):
     assert [row["n_pieces"] for row in rows_of(merged)] == [1, 1, 1]
 
 
-def test_shortest_paths_cross_many_blocks(spark, small_tasks):
+@pytest.mark.parametrize("source_spacing", [4, 400])
+def test_shortest_paths_cross_many_blocks(spark, small_tasks, source_spacing):
     generator = random.Random(3)
     ladder = [(node, node + step, float(generator.randint(0, 3))) for node in range(330) for step in (1, 2)]
     links = [*ladder, (900, 901, 1.0), (950, 951, 0.0), (951, 952, 2.0), (952, 953, 2.0)]
-    sources = [0, 7, 953, 951, 950, 999]
+    sources = [*range(0, 330, source_spacing), 7, 7, 953, 951, 950, 999]
     found = nearest_source(
         frame(spark, "a long, b long, length double, place long", [(*link, link[0]) for link in links]),
         frame(spark, "node long", [(node,) for node in sources]),

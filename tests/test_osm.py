@@ -21,7 +21,8 @@ from trailspark.queries import osm as queries
 from trailspark.queries.extraction import full_report
 from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS, XML_FILES
 from trailspark.sources.folder import TableFolder
-from trailspark.sources.osm_xml import read_xml_folder
+from trailspark.sources.osm_xml import read_osm, read_xml_folder
+from trailspark.sources.xml_parsing import Document
 
 HUT = """<osm>
  <node id="1" lat="52" lon="19" version="{version}" timestamp="2020-01-02T03:04:05">
@@ -73,6 +74,22 @@ def test_every_copy_of_an_element_is_listed_or_rejected(spark, data, duck):
     assert accepted == {(element["element_type"], element["id"]) for element in brute_force.xml_elements(duck)}
 
 
+@pytest.mark.parametrize("part_bytes", [1, 150])
+def test_large_files_give_the_same_rows_when_cut_into_parts(spark, source, part_bytes):
+    decoys = '<!-- <node id="8"/> --><![CDATA[<way id="9"/>]]><x><way id="10"/></x>'
+    tricky = HUT.format(version=1, name="&hut;").replace("<way", f"{decoys}<way").replace("<osm>", f"<osm>{decoys}")
+    doctype = '<!-- <way --><!DOCTYPE osm [<!ENTITY hut "Żleb">]>'
+    texts = [doctype + tricky, doctype + tricky[:-1], "<osm/>"]
+    files = source.read(XML_FILES).union(frame(spark, XML_FILES, [(-i, "f", text) for i, text in enumerate(texts)]))
+    whole, cut = (read_osm(files, size).selectExpr("to_json(struct(*)) AS row") for size in (10**9, part_bytes))
+    assert_same_rows(cut, whole)
+
+
+def test_a_document_is_cut_between_its_elements():
+    document = Document(1, "f", b"<osm a='1'>" + b"<way id='1'/>" * 6 + b"</osm>", None, 0)
+    assert [part.content for part in document.parts(20)] == [b"<osm a='1'><way id='1'/><way id='1'/></osm>"] * 3
+
+
 def test_a_folder_of_plain_and_compressed_files(spark, tmp_path, target):
     def document(node_id, name):
         text = f'<?xml version="1.0" encoding="ISO-8859-2"?><osm><node id="{node_id}" lat="1" lon="1">'
@@ -125,8 +142,9 @@ def test_multipolygons_from_ways_in_any_order_and_direction(spark, tmp_path):
 
 
 def test_routes_nest_to_any_depth_and_in_cycles(spark):
+    tags = {1: {"type": "route"}}
     rows = [
-        (parent, _members("relation", child, parent, 999) + _members("way", parent), {"type": "route"} if parent == 1 else None)
+        (parent, _members("relation", child, parent, 999) + _members("way", parent), tags.get(parent))
         for parent, child in pairwise([*range(1, 41), 1])
     ]
     expected = [{"rel_id": 1, "way_id": i, "depth": i - 1, "via_id": i} for i in range(1, 41)]
@@ -134,7 +152,10 @@ def test_routes_nest_to_any_depth_and_in_cycles(spark):
 
 
 def test_estimated_counts_are_close(spark, data, duck):
-    exact = f"SELECT tag_key, count(DISTINCT tag_value) AS n_values, count(DISTINCT uid) AS n_mappers FROM ({definition_sql('tag_rows')}) GROUP BY ALL"
+    exact = f"""
+        SELECT tag_key, count(DISTINCT tag_value) AS n_values, count(DISTINCT uid) AS n_mappers
+        FROM ({definition_sql("tag_rows")}) GROUP BY tag_key
+    """
     estimates = {row["tag_key"]: row for row in rows_of(queries.approx_tag_value_counts(spark, data))}
     for row in sql_rows(duck, exact):
         estimate = estimates.pop(row.pop("tag_key"))

@@ -26,7 +26,9 @@ def test_grid_work_takes_one_shuffle(spark, data, name):
     assert physical_plan(QUERIES[name](spark, data)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["tracks_full", "tracks_simple", "assemble_ways", "crossing_contours", "contours_in_windows"])
+@pytest.mark.parametrize(
+    "name", ["tracks_full", "tracks_simple", "assemble_ways", "crossing_contours", "contours_in_windows"]
+)
 def test_joins_are_equi_joins_in_code_that_the_jvm_compiles(spark, data, name):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         execution = QUERIES[name](spark, data)._jdf.queryExecution()

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import pairwise, product
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def test_boxes_of_all_sizes_pair_up_once(spark):
 def test_crowded_cells_lose_no_pairs(spark):
     generator = random.Random(2)
     dense, copies = (0.01, [0.0, 0.02]), [(33.0, 33.0, 39.0, 39.0)] * 30 + [(-500.0, 0.0, 500.0, 1.0)] * 9
-    _assert_box_join(spark, _boxes(generator, 300, *dense) + copies, _boxes(generator, 300, *dense) + copies, block_rows=8)
+    left, right = (_boxes(generator, 300, *dense) + copies for _ in range(2))
+    _assert_box_join(spark, left, right, block_rows=8)
 
 
 def test_an_empty_side_gives_no_pairs(spark):

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import LINE_TYPE, frame, line, physical_plan, rows_of
 from trailspark.functions.geometry import Box
@@ -60,7 +61,8 @@ def test_reading_an_area_finds_long_lines_and_skips_distant_sheets(spark, target
         "distant": line((500_000, 10), (500_010, 10)),
         "nowhere": None,
     }
-    assert replace_clustered(target, "ways", frame(spark, f"name string, way {LINE_TYPE}", ways.items()), "way").count() == 6
+    rows = frame(spark, f"name string, way {LINE_TYPE}", ways.items())
+    assert replace_clustered(target, "ways", rows, "way").count() == 6
     # Were the distant sheet read, this made-up damage would fail the query.
     for file in Path(target.location("ways")).glob("sheet_x=7/*/*.parquet"):
         file.write_bytes(b"not parquet")
@@ -99,11 +101,20 @@ def test_a_database_table_is_checked_for_its_columns(spark, database):
         database.read(Table("things", RELS.schema))
 
 
+def test_columns_may_be_named_after_their_tags_but_geometry_must_be_text(spark, database):
+    database.write("ways", frame(spark, "id long, `osmc:symbol` string, way string", [(1, "red", "0102000000")]))
+    ways = database.read(Table("ways", StructType.fromDDL(f"id long, osmc_symbol string, way {LINE_TYPE}")))
+    assert _values(ways.drop("way")) == [(1, "red")]
+    with pytest.raises(PySparkException, match="well-known text"):
+        ways.collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///s/"}, sparkContext=context)) == "hdfs:///s"
+        shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert shared_folder(session) == "hdfs:///shared"
 
 
 def test_only_tables_staged_inside_the_block_are_removed(spark):

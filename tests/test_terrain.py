@@ -1,11 +1,13 @@
 """Height grids. Tiles are tiny here, so that everything of interest crosses their borders."""
 
 import random
+import struct
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import brute_force
 from tests.support import assert_same_rows, defined_rows, deliver, frame, open_tables, rows_of
@@ -70,6 +72,20 @@ def test_percentiles_are_within_half_a_percent(spark, data, duck, sheet_posts):
         assert at_or_below >= (row["pct"] - 0.5) / 100 * len(heights) - 1
 
 
+def test_srtm_tiles_become_samples(spark, tmp_path, target):
+    (tiles := tmp_path / "tiles").mkdir()
+    (tiles / "N49E019.hgt").write_bytes(struct.pack(">9h", 1, 2, 3, 4, -32768, 6, 7, 2499, -9))
+    (tiles / "s01w002.SRTMGL1.hgt").write_bytes(struct.pack(">4h", 10, 20, 30, 40))
+    samples = {row["elevation"]: tuple(row.values())[:3] for row in rows_of(jobs.import_samples(str(tiles), target))}
+    assert len(samples) == 13 and samples[30] == ("S01W002", -2, -1)
+    assert [samples[z][1:] for z in (1, -32768, 2499, -9)] == [(19, 50), (19.5, 49.5), (19.5, 49), (20, 49)]
+
+    # A download that broke off, made up for the test.
+    (tiles / "N50E019.hgt").write_bytes(bytes(11))
+    with pytest.raises(PySparkException, match="Not an SRTM tile.*N50E019"):
+        jobs.import_samples(str(tiles), target)
+
+
 def test_a_grid_keeps_its_layout_from_job_to_job(spark, tmp_path, target):
     # This position is x 500000, y 459309.2.
     source = TableFolder(spark, deliver(tmp_path, SAMPLES, [("a", 19.0, 52.0, z) for z in (10, 21, -1, None)]))

@@ -15,8 +15,9 @@ from trailspark.functions.projection import POLAND_1992, TransverseMercator, utm
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.operators.contours.shapes import SIMPLIFY_TOLERANCE
 from trailspark.operators.contours.tracing import CONTOUR_INTERVAL
+from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
-from trailspark.operators.trails.drawing import LANE_WIDTH, TILE_SIZE
+from trailspark.operators.trails.drawing import LANE_WIDTH
 from trailspark.plans import contours, osm, terrain, trails
 from trailspark.schemas import CHANGES, XML_FILES
 from trailspark.session import LONG_RUNNING_STREAM_SETTINGS, build_session
@@ -149,6 +150,12 @@ def _track_geojson(source: TableFolder, target: TableFolder, args: Namespace) ->
     trails.export_geojson(source.read(trails.TRACKS), target, args.projection)
 
 
+@_job("import-heights")
+def _import_heights(source: TableFolder, target: TableFolder, _args: Namespace) -> None:
+    """Import a folder of SRTM .hgt tiles as height samples."""
+    terrain.import_samples(source.path, target)
+
+
 @_job("prepare-dem", "--projection", "--cell-size", "--no-data")
 def _prepare_dem(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Project height samples and average them onto a grid."""

@@ -13,14 +13,15 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailspark.functions.contour_style import HIKING_CONTOURS, ContourStyle, height_to_int
+from trailspark.functions.contour_style import HIKING_CONTOURS, ContourStyle, LabelStyle, height_to_int
 from trailspark.functions.expressions import any_of
 from trailspark.functions.geometry import position_along, segment_length, segments
 from trailspark.operators.contours.shapes import merge_pieces
 from trailspark.operators.contours.styling import contour_map
+from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
 
 # The standard rendering pixel in metres of paper, and the width of a digit in font sizes.
 _PIXEL = 0.00028
@@ -29,6 +30,8 @@ _DIGIT_WIDTH = 0.64
 # Under a label, the line's ends must be this share of its length apart. It rules out gradual U-turns.
 _LEAST_STRAIGHTNESS = 0.95
 
+_LABEL = ("gid", "map_scale", "layer", "layer_order", "height", "text", "width_m", "height_m")
+
 _BLOCK_SPACINGS = 16
 _CELLS_PER_SPACING = 4
 
@@ -37,7 +40,7 @@ def place_labels(
     contours: DataFrame,
     scales: Sequence[int],
     spacing_mm: float = 25.0,
-    tile_size: float = 1000.0,
+    tile_size: float = TILE_SIZE,
     style: ContourStyle = HIKING_CONTOURS,
 ) -> DataFrame:
     """One row per label and scale: its line's `gid`, `text`, centre, upright `angle_deg` and size.
@@ -49,54 +52,58 @@ def place_labels(
     # A line stored twice would make three ends meet, and stop its neighbours from merging.
     pieces = contours.where(is_labelled).groupBy("height", "the_geom").agg(F.min("gid").alias("gid"))
     lines = contour_map(merge_pieces(pieces), scales, style).where("labelled")
-    return _thinned(_candidates(lines, tile_size, style), spacing_mm).drop("layer_order")
+    return _thinned(_candidates(lines, tile_size, style.label), spacing_mm).drop("layer_order")
 
 
-def _candidates(lines: DataFrame, tile_size: float, style: ContourStyle) -> DataFrame:
-    """The slots of styled lines that could carry a label."""
-    font, halo = style.label.font_size, 2 * style.label.halo_radius
-    pixel = F.col("map_scale") * _PIXEL
-    label = ["map_scale", "gid", "part", "layer", "layer_order", "height", "text", "width_m", "height_m"]
-    sized = lines.withColumn("text", F.expr(r"regexp_replace(string(height), '\\.0$', '')")).withColumns(
-        {"width_m": (F.length("text") * (_DIGIT_WIDTH * font) + halo) * pixel, "height_m": (font + halo) * pixel}
+def _candidates(lines: DataFrame, tile_size: float, label: LabelStyle) -> DataFrame:
+    """The slots of styled lines that are straight enough for a label, and where it fits in one tile."""
+    pixel, halo = F.col("map_scale") * _PIXEL, 2 * label.halo_radius
+    sized = lines.withColumn("text", F.regexp_replace(F.col("height").cast("string"), r"\.0$", "")).withColumns(
+        {
+            "width_m": (F.length("text") * (_DIGIT_WIDTH * label.font_size) + halo) * pixel,
+            "height_m": (label.font_size + halo) * pixel,
+        }
+    )
+    x, y, width, height = map(F.col, ("x", "y", "width_m", "height_m"))
+    cos, sin = F.abs(F.cos(F.radians("angle_deg"))), F.abs(F.sin(F.radians("angle_deg")))
+    reach_x, reach_y = (width * cos + height * sin) / 2, (width * sin + height * cos) / 2
+    return (
+        _slots(sized)
+        .where(F.col("bend_deg") <= label.max_char_angle)
+        .where(f"hypot(last_x - first_x, last_y - first_y) >= {_LEAST_STRAIGHTNESS} * width_m")
+        .withColumn("angle_deg", F.expr("pmod(degrees(atan2(last_y - first_y, last_x - first_x)) + 90, 180) - 90"))
+        .where(tile_of(x - reach_x, y - reach_y, tile_size) == tile_of(x + reach_x, y + reach_y, tile_size))
+        .select(*_LABEL, "x", "y", "angle_deg", "bend_deg")
     )
 
+
+def _slots(lines: DataFrame) -> DataFrame:
+    """Divide lines into stretches of `width_m`: their first, middle and last position, and sharpest bend."""
     segment = F.col("segment")
-    line = Window.partitionBy(*label).orderBy("pos")
+    along_line = Window.partitionBy(*_LABEL, "part").orderBy("pos")
     heading = F.expr("degrees(atan2(segment.y1 - segment.y0, segment.x1 - segment.x0))")
-    in_slots = (
-        sized.select(*label, F.posexplode(segments("the_geom")).alias("pos", "segment"))
-        .withColumn("length", segment_length(segment))
-        .where("length > 0")
-        .withColumns(
-            {
-                "end": F.sum("length").over(line),
-                "turn": F.abs(F.pmod(heading - F.lag(heading).over(line) + 180, 360) - 180),
-            }
-        )
-        .withColumn("start", F.lag("end", default=0.0).over(line))
-        .withColumn("slot", F.expr("explode(sequence(floor(start / width_m), floor(end / width_m)))"))
-    )
-
-    marks = []
-    for name, share in (("first_", 0.0), ("", 0.5), ("last_", 1.0)):
-        along = (F.col("slot") + share) * F.col("width_m")
-        position = position_along(segment, (along - F.col("start")) / F.col("length"))
-        on_segment = along.between(F.col("start"), F.col("end"))
-        marks += [F.max(F.when(on_segment, value)).alias(name + axis) for axis, value in zip("xy", position)]
+    turn = F.abs(F.pmod(heading - F.lag(heading).over(along_line) + 180, 360) - 180)
 
-    def within_tile(axis: str, lengthwise: str, crosswise: str) -> str:
-        reach = f"(width_m * abs({lengthwise}(radians(angle_deg))) + height_m * abs({crosswise}(radians(angle_deg)))) / 2"
-        return f"floor(({axis} - {reach}) / {tile_size}) = floor(({axis} + {reach}) / {tile_size})"
+    def position(prefix: str, share: float) -> list[Column]:
+        distance = (F.col("slot") + share) * F.col("width_m")
+        on_segment = distance.between(F.col("start"), F.col("end"))
+        coordinates = position_along(segment, (distance - F.col("start")) / F.col("length"))
+        return [F.max(F.when(on_segment, value)).alias(prefix + axis) for axis, value in zip("xy", coordinates)]
 
     return (
-        in_slots.groupBy(*label, "slot")
-        .agg(*marks, F.expr("coalesce(max(if(start > slot * width_m, turn, NULL)), 0D) AS bend_deg"))
-        .where(F.col("bend_deg") <= style.label.max_char_angle)
-        .where(f"hypot(last_x - first_x, last_y - first_y) >= {_LEAST_STRAIGHTNESS} * width_m")
-        .withColumn("angle_deg", F.expr("pmod(degrees(atan2(last_y - first_y, last_x - first_x)) + 90, 180) - 90"))
-        .where(f"{within_tile('x', 'cos', 'sin')} AND {within_tile('y', 'sin', 'cos')}")
-        .select(*(name for name in label if name != "part"), "x", "y", "angle_deg", "bend_deg")
+        lines.select(*_LABEL, "part", F.posexplode(segments("the_geom")).alias("pos", "segment"))
+        .withColumn("length", segment_length(segment))
+        .where("length > 0")
+        .withColumns({"end": F.sum("length").over(along_line), "turn": turn})
+        .withColumn("start", F.lag("end", default=0.0).over(along_line))
+        .withColumn("slot", F.expr("explode(sequence(floor(start / width_m), floor(end / width_m)))"))
+        .groupBy(*_LABEL, "part", "slot")
+        .agg(
+            *position("first_", 0.0),
+            *position("", 0.5),
+            *position("last_", 1.0),
+            F.expr("max(if(start > slot * width_m, turn, 0D)) AS bend_deg"),
+        )
     )
 
 
@@ -116,12 +123,12 @@ def _thinned(candidates: DataFrame, spacing_mm: float) -> DataFrame:
         .agg(F.min_by("label", preference).alias("label"))
         .select("label.*")
     )
-    for turn in product((0, 1), repeat=2):
-        # In these units the choosing block is the middle half of its group each way.
-        across = [(F.col(axis) / _BLOCK_SPACINGS + 0.5 - shift) / 2 for axis, shift in zip(("east", "north"), turn)]
-        chooses = [F.pmod(F.floor(F.col(axis) / _BLOCK_SPACINGS), 2) == shift for axis, shift in zip(("east", "north"), turn)]
-        groups = pool.withColumn("chooses", chooses[0] & chooses[1]).groupBy("map_scale", *map(F.floor, across))
-        pool = groups.applyInArrow(_choose_in_block, pool.schema)
+    east, north = F.col("east") / _BLOCK_SPACINGS, F.col("north") / _BLOCK_SPACINGS
+    for column, row in product((0, 1), repeat=2):
+        chooses = (F.pmod(F.floor(east), 2) == column) & (F.pmod(F.floor(north), 2) == row)
+        # A group is one choosing block with half a block all round it.
+        group = [F.floor((east - column + 0.5) / 2), F.floor((north - row + 0.5) / 2), "map_scale"]
+        pool = pool.withColumn("chooses", chooses).groupBy(*group).applyInArrow(_choose_in_block, pool.schema)
     return pool.drop("east", "north")
 
 

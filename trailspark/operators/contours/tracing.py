@@ -44,8 +44,12 @@ def _crossed_sides(case: int) -> list[tuple[int, int]]:
 
 def _crossing(side: str, grid: Grid) -> tuple[Column, Column]:
     """Where `height` crosses a side. Both cells along a side compute the very same numbers."""
-    east = f"CASE {side} WHEN 0 THEN (height - sw) / (se - sw) WHEN 2 THEN (height - nw) / (ne - nw) WHEN 1 THEN 1 ELSE 0 END"
-    north = f"CASE {side} WHEN 3 THEN (height - sw) / (nw - sw) WHEN 1 THEN (height - se) / (ne - se) WHEN 2 THEN 1 ELSE 0 END"
+
+    def between(start: str, end: str) -> str:
+        return f"(height - {start}) / ({end} - {start})"
+
+    east = f"CASE {side} WHEN 0 THEN {between('sw', 'se')} WHEN 1 THEN 1 WHEN 2 THEN {between('nw', 'ne')} ELSE 0 END"
+    north = f"CASE {side} WHEN 0 THEN 0 WHEN 1 THEN {between('se', 'ne')} WHEN 2 THEN 1 ELSE {between('sw', 'nw')} END"
     return (
         F.expr(f"grid_col + {east}") * grid.cell_size + grid.origin_x,
         F.expr(f"grid_row + {north}") * grid.cell_size + grid.origin_y,

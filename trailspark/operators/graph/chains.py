@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import first_point, last_point, place_of
-from trailspark.parallel import Arrays, map_ranges, task_count
+from trailspark.parallel import Arrays, map_partitions, task_count
 from trailspark.staging import stage_table
 
 # A longer line is stored as several rows, so that no row or group grows without bound.
@@ -73,8 +73,8 @@ def merge_lines(
     return (
         pieces.join(positions, "_id", "left")
         .groupBy(
-            *same,
             F.expr("coalesce(_chain, _id) AS line_id"),
+            *same,
             F.expr("coalesce(_chain_rank, _rank) AS line_rank"),
             F.expr("coalesce(_closed, false) AS closed"),
             F.expr(f"int(coalesce(_offset, 0) div {segments_per_part}) AS part"),
@@ -180,7 +180,8 @@ def _link(pieces: DataFrame, depth: int, max_tasks_by_place: float) -> DataFrame
     # Once the map stops halving the pieces, each goes to one of its joints at random. About a third of
     # all joints then get both their pieces.
     random_joint = F.least(*(F.when(F.col(e) != LOOSE, F.xxhash64(e, F.lit(depth))) for e in ("head", "tail")))
-    local = map_ranges(pieces, tasks, ["place", "id"] if by_place else [random_joint], _fragments, _FRAGMENT_SCHEMA)
+    order = ["place", "id"] if by_place else [random_joint]
+    local = map_partitions(pieces.repartitionByRange(tasks, *order), _fragments, _FRAGMENT_SCHEMA)
     if tasks == 1:
         return local.select(*_POSITION)
 

@@ -1,9 +1,12 @@
 """Shortest paths from many sources, block by block.
 
-The links are cut into equally large blocks of neighbouring links. In each pass, the blocks that were
-offered a shorter distance run Dijkstra's algorithm from those offers, and hand what improved at their
-borders to the adjoining blocks. It takes as many passes as a shortest path crosses block borders, not
-as many as it has links, and blocks without news are not read.
+The links are cut into equally large blocks of neighbouring links, and each block runs Dijkstra's
+algorithm on its own. A node that is nearer to a source than to the block's border is then settled,
+because no path from outside could do better. What remains are strips along the borders, and they are
+cut into new blocks and solved the same way.
+
+Where sources are so sparse that this stops halving the graph, the blocks stay as they are and hand each
+other what improves at their borders, until nothing does. Only blocks with news take part in a pass.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from trailspark.operators.joins import join_lookup
 from trailspark.parallel import as_arrays, task_count
 from trailspark.staging import stage_table
 
@@ -30,90 +35,146 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     `links` has the nodes `a` and `b`, a `length` and a sort key `place` that keeps nearby links
     together; they can be walked both ways. `sources` has a `node`. Ties go to the smallest source.
     """
-    links = _in_blocks(links)
-    nodes = stage_table(
-        links.select("block", F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.collect_set("block").alias("blocks"))
-        .join(sources.select("node", F.lit(True).alias("is_source")).distinct(), "node", "left"),
-        "network_nodes",
-    )
-    border = nodes.where(F.size("blocks") > 1)
-    offers = nodes.where("is_source").selectExpr("explode(blocks) AS block", "node", "0D AS distance", "node AS source")
-    known = offers.limit(0)
+    labels = _solve(links, sources.selectExpr("node", "0D AS distance", "node AS source"), math.inf)
+    reached = F.col("distance") < math.inf
+    return labels.withColumns({name: F.when(reached, F.col(name)) for name in ("distance", "source")})
+
+
+def _solve(links: DataFrame, seeds: DataFrame, max_blocks_to_settle: float) -> DataFrame:
+    """The best label, a `distance` and `source`, that the `seeds` give each `node`."""
+    links = stage_table(links.select("a", "b", "length", "place"), "links")
+    n_blocks = task_count(links)
+    if n_blocks == 1:
+        links = links.withColumn("block", F.lit(0))
+        starts = _to_blocks(seeds, links).withColumn("is_border", F.lit(False))
+        return _settle(links, starts, n_blocks).drop("block", "is_open")
+
+    ranges = links.repartitionByRange(n_blocks, "place", "a", "b")
+    links = stage_table(ranges.withColumn("block", F.spark_partition_id()), "blocks")
+    border = _ends(links).groupBy("node").agg(F.expr("min(block) < max(block) AS is_border")).where("is_border")
+    marks = seeds.withColumn("is_border", F.lit(False)).unionByName(border, allowMissingColumns=True)
+    starts = stage_table(_to_blocks(stage_table(marks, "marked_nodes"), links), "starts")
+    if n_blocks > max_blocks_to_settle:
+        return _exchange(links, starts)
+
+    labels = stage_table(_settle(links, starts, n_blocks), "labels")
+    still_open = stage_table(_best(labels.where("is_open"), "node"), "open_nodes")
+    for end in "ab":
+        links = links.join(still_open.withColumnRenamed("node", end), end, "left_semi")
+    strips = _solve(links, still_open.where(F.col("distance") < math.inf), n_blocks / 2)
+    settled = labels.where("NOT is_open").drop("block", "is_open")
+    return settled.unionByName(_best(still_open.unionByName(strips), "node"))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select("block", F.explode(F.array("a", "b")).alias("node"))
+
+
+def _to_blocks(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """One copy of each row for every `block` that has its `node`."""
+    return join_lookup(_ends(links), rows.distinct(), "node").distinct()
+
+
+def _best(labels: DataFrame, *keys: str) -> DataFrame:
+    return labels.groupBy(*keys).agg(F.min(F.struct("distance", "source")).alias("best")).select(*keys, "best.*")
+
+
+def _by_block(links: DataFrame, labels: DataFrame, n_blocks: int) -> PandasCogroupedOps:
+    """The links and labels of each block, with about one block to a task."""
+    # New column identities, because the labels may derive from the links.
+    sides = links.drop("place"), labels.toDF(*labels.columns)
+    of_links, of_labels = (side.repartitionById(n_blocks, "block").groupBy("block") for side in sides)
+    return of_links.cogroup(of_labels)
 
+
+def _settle(links: DataFrame, starts: DataFrame, n_blocks: int) -> DataFrame:
+    """Every node's label within its block, and whether a path from the border could still beat it."""
+
+    def settle_block(link_rows: pa.Table, start_rows: pa.Table) -> pa.Table:
+        block = _Block(link_rows)
+        block.spread(block.entries(start_rows.filter(~pc.field("is_border"))))
+        labels = block.labels(np.arange(len(block.nodes)))
+        border = np.searchsorted(block.nodes, start_rows.filter(pc.field("is_border"))["node"].to_numpy())
+        is_open = np.zeros(len(block.nodes), bool)
+        is_open[block.spread([(0.0, -math.inf, node) for node in border.tolist()])] = True
+        return labels.append_column("is_open", pa.array(is_open))
+
+    return _by_block(links, starts, n_blocks).applyInArrow(settle_block, f"{_LABEL_SCHEMA}, is_open boolean")
+
+
+def _exchange(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The labels of all nodes in reach, by passing improvements from block to block."""
+
+    def take_offers(link_rows: pa.Table, label_rows: pa.Table) -> pa.Table:
+        block = _Block(link_rows)
+        for entry in block.entries(label_rows.filter(~pc.field("is_offer"))):
+            block.improve(*entry)
+        return block.labels(block.spread(block.entries(label_rows.filter(pc.field("is_offer")))))
+
+    border = starts.where("is_border").selectExpr("node", "block AS neighbour")
+    offers = starts.where("NOT is_border").drop("is_border")
+    known = offers.limit(0)
     for passes in count(1):
-        # At most one id per block, which is one per task.
+        # At most one id per block, and there is one block per task.
         blocks = offers.agg(F.collect_set("block")).first()[0]
         if not blocks:
-            break
+            return _best(known, "node")
         has_offers = f"block IN ({', '.join(map(str, blocks))})"
         labels = known.where(has_offers).withColumn("is_offer", F.lit(False))
         labels = labels.unionByName(offers.withColumn("is_offer", F.lit(True)))
-        by_block = links.where(has_offers).groupBy("block").cogroup(labels.groupBy("block"))
-        improved = stage_table(by_block.applyInArrow(_improve_block, _LABEL_SCHEMA), "distances")
+        by_block = _by_block(links.where(has_offers), labels, len(blocks))
+        improved = stage_table(by_block.applyInArrow(take_offers, _LABEL_SCHEMA), "labels")
         known = known.unionByName(improved)
         if passes % _PASSES_PER_COMPACTION == 0:
-            known = stage_table(_best(known, "block", "node"), "distances")
-        offers = improved.join(border, "node").selectExpr(
-            "explode(array_remove(blocks, block)) AS block", "node", "distance", "source"
+            known = stage_table(_best(known, "node", "block").sortWithinPartitions("block"), "labels")
+        onward = improved.join(border, "node").where("neighbour != block")
+        offers = onward.selectExpr("node", "neighbour AS block", "distance", "source")
+
+
+class _Block:
+    """One block in memory. An entry is a distance, a source and the position of a node in `nodes`."""
+
+    def __init__(self, link_rows: pa.Table) -> None:
+        links = as_arrays(link_rows)
+        self.id = links["block"][0]
+        self.nodes, starts = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+        by_start = np.argsort(starts)
+        self._first_link = np.searchsorted(starts[by_start], np.arange(len(self.nodes) + 1)).tolist()
+        self._ends = np.roll(starts, len(links["a"]))[by_start].tolist()
+        self._lengths = np.tile(links["length"], 2)[by_start].tolist()
+        self._distances = [math.inf] * len(self.nodes)
+        self._sources = [0] * len(self.nodes)
+
+    def entries(self, label_rows: pa.Table) -> list[tuple[float, int, int]]:
+        positions = np.searchsorted(self.nodes, label_rows["node"].to_numpy())
+        return list(zip(label_rows["distance"].to_pylist(), label_rows["source"].to_pylist(), positions.tolist()))
+
+    def labels(self, positions: np.ndarray) -> pa.Table:
+        return pa.table(
+            {
+                "block": np.full(len(positions), self.id),
+                "node": self.nodes[positions],
+                "distance": np.array(self._distances)[positions],
+                "source": np.array(self._sources)[positions],
+            }
         )
-    return nodes.select("node").join(_best(known, "node"), "node", "left")
-
-
-def _in_blocks(links: DataFrame) -> DataFrame:
-    links = stage_table(links.select("a", "b", "length", "place"), "links")
-    blocks = task_count(links)
-    if blocks == 1:
-        return links.select("a", "b", "length", F.lit(0).alias("block"))
-    ranges = links.repartitionByRange(blocks, "place", "a", "b")
-    return stage_table(ranges.select("a", "b", "length", F.spark_partition_id().alias("block")), "blocks")
-
-
-def _best(labels: DataFrame, *keys: str) -> DataFrame:
-    return labels.groupBy(*keys).agg(F.min(F.struct("distance", "source")).alias("best")).select(*keys, "best.*")
-
 
-def _improve_block(link_rows: pa.Table, label_rows: pa.Table) -> pa.Table:
-    """The labels of one block that its offers make better than the known ones."""
-    links, labels = as_arrays(link_rows), as_arrays(label_rows)
-    nodes, starts = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
-    by_start = np.argsort(starts)
-    first_link = np.searchsorted(starts[by_start], np.arange(len(nodes) + 1)).tolist()
-    target = np.roll(starts, len(links["a"]))[by_start].tolist()
-    length = np.tile(links["length"], 2)[by_start].tolist()
-
-    def entries(chosen: np.ndarray) -> list[tuple[float, int, int]]:
-        index = np.searchsorted(nodes, labels["node"][chosen])
-        return list(zip(labels["distance"][chosen].tolist(), labels["source"][chosen].tolist(), index.tolist()))
-
-    best = [(math.inf, 0, node) for node in range(len(nodes))]
-    for entry in entries(~labels["is_offer"]):
-        best[entry[2]] = min(best[entry[2]], entry)
-
-    queue: list[tuple[float, int, int]] = []
-
-    def offer(entry: tuple[float, int, int]) -> None:
-        if entry < best[entry[2]]:
-            best[entry[2]] = entry
-            heapq.heappush(queue, entry)
-
-    for entry in entries(labels["is_offer"]):
-        offer(entry)
-    settled = []
-    while queue:
-        distance, source, node = entry = heapq.heappop(queue)
-        if entry is best[node]:
-            settled.append(entry)
-            for link in range(first_link[node], first_link[node + 1]):
-                offer((distance + length[link], source, target[link]))
-
-    distances, nearest, improved = zip(*settled) if settled else ((), (), ())
-    return pa.table(
-        {
-            "block": np.full(len(settled), links["block"][0]),
-            "node": nodes[list(improved)],
-            "distance": pa.array(distances, pa.float64()),
-            "source": pa.array(nearest, pa.int64()),
-        }
-    )
+    def improve(self, distance: float, source: int, node: int) -> bool:
+        known = self._distances[node]
+        if distance > known or (distance == known and source >= self._sources[node]):
+            return False
+        self._distances[node], self._sources[node] = distance, source
+        return True
+
+    def spread(self, entries: list[tuple[float, int, int]]) -> np.ndarray:
+        """Run Dijkstra's algorithm from the entries, and return the positions whose labels improved."""
+        queue, improved = [entry for entry in sorted(entries) if self.improve(*entry)], []
+        while queue:
+            distance, source, node = heapq.heappop(queue)
+            if distance == self._distances[node] and source == self._sources[node]:
+                improved.append(node)
+                for link in range(self._first_link[node], self._first_link[node + 1]):
+                    entry = (distance + self._lengths[link], source, self._ends[link])
+                    if self.improve(*entry):
+                        heapq.heappush(queue, entry)
+        return np.array(improved, np.int64)

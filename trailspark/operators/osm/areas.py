@@ -13,8 +13,7 @@ from trailspark.operators.joins import join_lookup
 from trailspark.operators.osm.extract import Extract, with_ids, without_copies
 from trailspark.operators.osm.importing import assemble_ways
 from trailspark.operators.spatial.rings import points_in_rings
-from trailspark.parallel import concurrently
-from trailspark.staging import stage_table
+from trailspark.staging import stage_table, stage_tables
 
 
 def multipolygons(relations: DataFrame) -> DataFrame:
@@ -86,10 +85,9 @@ def multipolygon_areas(relations: DataFrame, rings: DataFrame) -> DataFrame:
 
 def enclosing_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Pairs of an imported point and a polygon that has it strictly inside, ranked from the smallest."""
-    points, rings = concurrently(
-        points.sparkSession,
-        lambda: stage_table(points.selectExpr("osm_id AS node_id", "x", "y"), "points"),
-        lambda: stage_table(polygons.selectExpr("osm_id AS polygon_id", "way_area", "way AS ring"), "polygons"),
+    points, rings = stage_tables(
+        points=points.selectExpr("osm_id AS node_id", "x", "y"),
+        polygons=polygons.selectExpr("osm_id AS polygon_id", "way_area", "way AS ring"),
     )
     rank = F.row_number().over(Window.partitionBy("node_id").orderBy("way_area", "polygon_id"))
     return points_in_rings(points, rings).select("node_id", "polygon_id", rank.alias("area_rank"))

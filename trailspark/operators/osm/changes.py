@@ -13,13 +13,12 @@ from trailspark.functions.markings import TRACK_TAGS
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.operators.osm.extract import Extract, member_refs, referring_to, with_ids
-from trailspark.operators.osm.importing import assemble_ways, line_table, relation_parts
+from trailspark.operators.osm.importing import assemble_ways, linear_ways, relation_parts, route_lines, way_table
 from trailspark.operators.trails.extraction import tracks_full
-from trailspark.parallel import concurrently
 from trailspark.schemas import CHANGES, ELEMENT_TABLES, LINES
-from trailspark.staging import stage_table
+from trailspark.staging import stage_table, stage_tables
 
-ELEMENT_KEY = ("element_type", "element_id")
+ELEMENT_KEY = ("element_id", "element_type")
 
 
 def winning_change() -> Column:
@@ -89,14 +88,14 @@ def track_edits(
     after = updated(extract, stage_table(effective_changes(extract, changes), "effective_changes"))
     affected = stage_table(affected_ways(extract, after, changes), "affected_ways")
     listing = referring_to(after.relations, member_refs("way"), affected)
-    ways, relations = concurrently(
-        changes.sparkSession,
-        lambda: stage_table(after.ways.join(affected, "id", "left_semi"), "ways"),
-        lambda: stage_table(with_ids(after.relations, listing), "relations"),
+    ways, relations = stage_tables(
+        ways=after.ways.join(affected, "id", "left_semi"), relations=with_ids(after.relations, listing)
     )
     nodes = with_ids(after.nodes, ways.selectExpr("explode(refs) AS id"))
-    geometries = stage_table(assemble_ways(ways, nodes, projection), "geometries")
-    lines = stage_table(line_table(ways, relations, geometries, style).select(*LINES.schema.names), "lines")
+    features = linear_ways(ways, assemble_ways(ways, nodes, projection), style)
+    # A route that lists one of these lines has an assembled member, so routes need no check here.
+    features = features.unionByName(route_lines(relations, style))
+    lines = stage_table(way_table(features, style).select(*LINES.schema.names), "lines")
 
     row = F.struct("way", *TRACK_TAGS)
     new = tracks_full(lines, relation_parts(relations)).select("osm_id", row.alias("new"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import is_ring, way_area
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import (
@@ -18,14 +19,14 @@ from trailspark.functions.tags import (
     tag_columns,
     z_order,
 )
-from trailspark.operators.osm.extract import Extract, member_refs, referring_to, with_ids, without_copies
+from trailspark.operators.osm.extract import Extract, member_refs, without_copies
 from trailspark.schemas import LINE
 
 
 def styled(elements: DataFrame, style: TagStyle, element_type: str) -> DataFrame:
     """The elements that have a style tag, with all other `tags` removed."""
     tagged = elements.where(F.size("tags") > 0)
-    return tagged.withColumn("tags", style_tags(style, element_type)).where(F.size("tags") > 0)
+    return with_computed(tagged, tags=style_tags(style, element_type)).where(F.size("tags") > 0)
 
 
 def style_tag_rows(extract: Extract, style: TagStyle = HIKING_STYLE) -> DataFrame:
@@ -70,8 +71,8 @@ def assemble_ways(ways: DataFrame, nodes: DataFrame, projection: TransverseMerca
 
 def classify_features(ways: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
     """The styled ways among the assembled `geometries`, and whether each `is_polygon` or a line."""
-    tagged = without_copies(styled(ways.select("id", "tags"), style, "way"))
-    return geometries.join(tagged, "id").withColumn("is_polygon", is_ring("way") & has_area_tags(style))
+    tagged = styled(ways.select("id", "tags"), style, "way").withColumn("is_polygon", has_area_tags(style))
+    return geometries.join(without_copies(tagged), "id").withColumn("is_polygon", F.col("is_polygon") & is_ring("way"))
 
 
 def possible_polygons(ways: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
@@ -83,15 +84,25 @@ def route_relations(relations: DataFrame) -> DataFrame:
     return relations.where(tag("type") == "route")
 
 
-def relation_lines(relations: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
-    """Each route that has an assembled way, under its negated `id` and with a null `way`."""
-    routes = route_relations(relations)
-    drawable = with_ids(without_copies(routes), referring_to(routes, member_refs("way"), geometries))
-    return drawable.select(
+def linear_ways(ways: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
+    """`id`, `way` and style `tags` of the ways that are lines."""
+    return classify_features(ways, geometries, style).where("NOT is_polygon").select("id", "way", "tags")
+
+
+def route_lines(relations: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
+    """Each route in the columns of `linear_ways`, with its `id` negated and a null `way`."""
+    return without_copies(route_relations(relations)).select(
         (-F.col("id")).alias("id"), F.lit(None).cast(LINE).alias("way"), style_tags(style, "relation").alias("tags")
     )
 
 
+def relation_lines(relations: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
+    """The `route_lines` of the routes that have a way among the assembled `geometries`."""
+    members = route_relations(relations).select(F.col("id").alias("rel_id"), F.explode(member_refs("way")).alias("id"))
+    drawable = members.join(geometries, "id", "left_semi").selectExpr("-rel_id AS id").distinct()
+    return route_lines(relations, style).join(drawable, "id", "left_semi")
+
+
 def relation_parts(relations: DataFrame) -> DataFrame:
     """The relation table: per `id`, its member ways in order as `parts`."""
     parts = F.coalesce(member_refs("way"), F.expr("CAST(array() AS array<bigint>)"))
@@ -106,7 +117,8 @@ def point_table(
     return project_tags(points, style, "node", F.col("id").alias("osm_id"), "x", "y")
 
 
-def _way_table(features: DataFrame, style: TagStyle) -> DataFrame:
+def way_table(features: DataFrame, style: TagStyle) -> DataFrame:
+    """Rows of `id`, `way` and style `tags` in the columns of the line and polygon tables."""
     area = way_area("way").alias("way_area")
     return project_tags(features, style, "way", F.col("id").alias("osm_id"), "way", area)
 
@@ -116,12 +128,12 @@ def line_table(
 ) -> DataFrame:
     """Linear ways under their own ids and routes under negated ids. `geometries` is read twice."""
     lines = classify_features(ways, geometries, style).where("NOT is_polygon").select("id", "way", "tags")
-    return _way_table(lines.unionByName(relation_lines(relations, geometries, style)), style)
+    return way_table(lines.unionByName(relation_lines(relations, geometries, style)), style)
 
 
 def polygon_table(ways: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
     """The closed ways that are areas, with their size."""
-    return _way_table(classify_features(ways, geometries, style).where("is_polygon"), style)
+    return way_table(classify_features(ways, geometries, style).where("is_polygon"), style)
 
 
 def polygons_of(

@@ -29,7 +29,7 @@ def dangling_references(extract: Extract) -> DataFrame:
     )
     present = extract.stacked().selectExpr("element_type AS child_type", "id AS ref", "true AS found").distinct()
     return (
-        join_lookup(from_ways.unionByName(from_relations), present, ["child_type", "ref"], "left")
+        join_lookup(from_ways.unionByName(from_relations), present, ["ref", "child_type"], "left")
         .groupBy("parent_type", "parent_id", "child_type")
         .agg(
             F.count("*").alias("n_refs"),

@@ -100,37 +100,35 @@ def _meet_grids(rows: DataFrame, side: str, other: str, other_grids: list[float]
 
 
 def _join_crowded(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
-    def find_crowded() -> DataFrame:
-        return stage_table(crowded_keys(count_sides(left, right, keys), block_rows), "crowded_cells")
-
-    crowded = find_crowded()
+    """Subdivide the crowded cells for as long as that halves their pairs; share out the rest."""
+    crowded = stage_table(crowded_keys(count_sides(left, right, keys), block_rows), "crowded_cells")
     for _ in range(_MAX_SUBDIVISIONS):
-        divisible = stage_table(_divisible_cells(left, right, keys, crowded), "divisible_cells")
+        finer = stage_table(_count_subcells(left, right, keys, crowded), "subcells")
+        pairs_left = finer.groupBy("_parent").agg(F.expr("sum(double(n_left) * n_right) AS n_pairs"))
+        divisible = crowded.withColumn("_parent", F.struct(*keys)).join(pairs_left, "_parent")
+        divisible = stage_table(divisible.where("2 * n_pairs <= double(n_left) * n_right"), "divisible_cells")
         if divisible.isEmpty():
             break
         left, right = _subdivide(left, "left", keys, divisible), _subdivide(right, "right", keys, divisible)
-        crowded = find_crowded()
+        still_crowded = crowded_keys(finer, block_rows).join(divisible, "_parent", "left_semi").drop("_parent")
+        crowded = stage_table(crowded.join(divisible, keys, "left_anti").unionByName(still_crowded), "crowded_cells")
+        if crowded.isEmpty():
+            return left.join(right, keys)
     return blocked_join(left, right, keys, crowded, block_rows)
 
 
-def _divisible_cells(left: DataFrame, right: DataFrame, keys: list[str], crowded: DataFrame) -> DataFrame:
-    """The crowded cells in which a finer grid would at least halve the number of pairs to test."""
+def _count_subcells(left: DataFrame, right: DataFrame, keys: list[str], cells: DataFrame) -> DataFrame:
+    """`count_sides` as it would be if the `cells` were subdivided, with each one's keys as `_parent`."""
 
     def finer(rows: DataFrame, side: str) -> DataFrame:
-        inside = rows.join(crowded, keys, "left_semi").withColumn("_parent", F.struct(*keys))
+        inside = rows.join(cells, keys, "left_semi").withColumn("_parent", F.struct(*keys))
         return _subcells(inside.withColumn("_step", F.lit(_GRID_STEP)), side)
 
-    after = (
-        count_sides(finer(left, "left"), finer(right, "right"), ["_parent", "_cell_x", "_cell_y"])
-        .groupBy("_parent")
-        .agg(F.expr("sum(double(n_left) * n_right) AS n_pairs"))
-        .select("_parent.*", "n_pairs")
-    )
-    return crowded.join(after, keys).where("2 * n_pairs <= double(n_left) * n_right").select(*keys)
+    return count_sides(finer(left, "left"), finer(right, "right"), [*keys, "_parent"])
 
 
 def _subdivide(rows: DataFrame, side: str, keys: list[str], cells: DataFrame) -> DataFrame:
-    marked = rows.join(cells.withColumn("_step", F.lit(_GRID_STEP)), keys, "left")
+    marked = rows.join(cells.select(*keys, F.lit(_GRID_STEP).alias("_step")), keys, "left")
     return _subcells(marked.fillna(1, ["_step"]), side)
 
 

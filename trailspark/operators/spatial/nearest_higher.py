@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailspark.operators.joins import join_lookup
 from trailspark.staging import stage_table
 
 # Cells are 4 m at level 0 and four times wider at each level above.
@@ -20,8 +21,9 @@ _FINEST_CELL = 4.0
 _ORIGIN = -_FINEST_CELL * 4 ** (_LEVELS - 1) / 3
 _POINTS_PER_LEAF = 64
 
-_CELL = ["level", "cell_x", "cell_y"]
-_SEEKER = ["id", "x", "y", "height", "reach"]
+_CELL = ["cell_x", "cell_y", "level"]
+_SITE = ["x", "y", "height"]
+_TO_TOP = "hypot(top.x - x, top.y - y)"
 
 
 def nearest_higher(points: DataFrame) -> DataFrame:
@@ -30,9 +32,24 @@ def nearest_higher(points: DataFrame) -> DataFrame:
     Of equally near points, the smallest id wins.
     """
     points = stage_table(points, "points")
-    sites = points.groupBy("x", "y", "height").agg(F.min("id").alias("id"))
-    pyramid = stage_table(
-        _in_cells(sites, F.sequence(F.lit(0), F.lit(_LEVELS - 1)))
+    sites = points.groupBy(*_SITE).agg(F.min("id").alias("id"))
+    pyramid, levels = _pyramid(sites)
+    seekers = stage_table(_seekers(sites, pyramid, levels), "seekers")
+    targets = _in_cells(sites, levels[:1]).select(*_CELL, F.struct(*sites.columns).alias("other"))
+    nearest = (
+        _leaves_to_search(seekers, pyramid, levels[0])
+        .join(targets, _CELL)
+        .where("other.height > height")
+        .groupBy(*_SITE)
+        .agg(F.expr("min(struct(hypot(other.x - x, other.y - y) AS distance_m, other.id AS higher_id)) AS best"))
+    )
+    return join_lookup(points, nearest, _SITE, "left").select(*points.columns, "best.higher_id", "best.distance_m")
+
+
+def _pyramid(sites: DataFrame) -> tuple[DataFrame, range]:
+    """The cells of all levels, and the levels worth using: from cells of few sites up to a single cell."""
+    cells = stage_table(
+        _in_cells(sites, range(_LEVELS))
         .groupBy(*_CELL)
         .agg(
             F.count("*").alias("n_sites"),
@@ -41,63 +58,60 @@ def nearest_higher(points: DataFrame) -> DataFrame:
         ),
         "pyramid",
     )
-    levels = pyramid.groupBy("level").agg(F.count("*"), F.max("n_sites")).collect()
-    summit = min((level for level, n_cells, _ in levels if n_cells == 1), default=_LEVELS - 1)
-    leaf = max((level for level, _, fullest in levels if fullest <= _POINTS_PER_LEAF and level <= summit), default=0)
-
-    to_top = F.expr("hypot(top.x - x, top.y - y)")
-    level_of_reach = F.ceil(F.log(4.0, F.greatest(F.col("reach") / _FINEST_CELL, F.lit(1.0))))
-    seekers = stage_table(
-        _in_cells(sites, F.sequence(F.lit(leaf), F.lit(summit)))
+    levels = cells.groupBy("level").agg(F.count("*"), F.max("n_sites")).collect()
+    apex = min((level for level, n_cells, _ in levels if n_cells == 1), default=_LEVELS - 1)
+    leaf = max((level for level, _, fullest in levels if fullest <= _POINTS_PER_LEAF and level <= apex), default=0)
+    return cells, range(leaf, apex + 1)
+
+
+def _seekers(sites: DataFrame, pyramid: DataFrame, levels: range) -> DataFrame:
+    """The sites that have a higher one, with a `reach` that includes it and the `level` of that size."""
+    level = F.ceil(F.log(4.0, F.greatest(F.col("reach") / _FINEST_CELL, F.lit(1.0))))
+    return (
+        _in_cells(sites, levels)
         .join(pyramid, _CELL)
         .where("top.height > height")
-        .groupBy("id", "x", "y", "height")
-        .agg(F.min(to_top).alias("reach"))
-        .withColumn("level", F.least(F.greatest(level_of_reach, F.lit(leaf)), F.lit(summit)).cast("int")),
-        "seekers",
+        .groupBy("id", *_SITE)
+        .agg(F.expr(f"min({_TO_TOP}) AS reach"))
+        .withColumn("level", F.least(F.greatest(level, F.lit(levels[0])), F.lit(levels[-1])).cast("int"))
     )
+
+
+def _leaves_to_search(seekers: DataFrame, pyramid: DataFrame, leaf: int) -> DataFrame:
+    """Per seeker, the cells of the level `leaf` that could hold its nearest higher site."""
     entering = seekers
     for axis in "xy":
         first, last = (_cell_of(F.col(axis) + side * (F.col("reach") + 1e-6)) for side in (-1, 1))
         entering = entering.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
 
     def promising(searches: DataFrame) -> DataFrame:
-        nearest_top = F.min(to_top).over(Window.partitionBy("id"))
         return (
             searches.join(pyramid, _CELL)
             .where("top.height > height")
-            .withColumn("reach", F.least("reach", nearest_top))
+            .withColumn("reach", F.least("reach", F.min(F.expr(_TO_TOP)).over(Window.partitionBy("id"))))
             .where("hypot(greatest(xmin - x, x - xmax, 0), greatest(ymin - y, y - ymax, 0)) <= reach")
-            .select(*_SEEKER, *_CELL)
+            .select("id", *_SITE, "reach", *_CELL)
         )
 
     highest_entry = seekers.agg(F.coalesce(F.max("level"), F.lit(leaf))).first()[0]
     searches = promising(entering.where(F.col("level") == highest_entry))
     for level in range(highest_entry - 1, leaf - 1, -1):
         searches = promising(_subcells(searches).unionByName(entering.where(F.col("level") == level)))
-
-    targets = _in_cells(sites, F.array(F.lit(leaf))).select(*_CELL, F.struct(*sites.columns).alias("other"))
-    nearest = (
-        searches.join(targets, _CELL)
-        .where("other.height > height")
-        .groupBy("x", "y", "height")
-        .agg(F.expr("min(struct(hypot(other.x - x, other.y - y) AS distance_m, other.id AS higher_id)) AS best"))
-    )
-    return points.join(nearest, ["x", "y", "height"], "left").select(*points.columns, "best.higher_id", "best.distance_m")
+    return searches
 
 
 def _cell_of(coordinate: Column) -> Column:
     return F.floor((coordinate - _ORIGIN) / (_FINEST_CELL * F.pow(4.0, "level")))
 
 
-def _in_cells(sites: DataFrame, levels: Column) -> DataFrame:
-    return sites.withColumn("level", F.explode(levels)).withColumns(
+def _in_cells(sites: DataFrame, levels: range) -> DataFrame:
+    return sites.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(
         {f"cell_{axis}": _cell_of(F.col(axis)) for axis in "xy"}
     )
 
 
 def _subcells(searches: DataFrame) -> DataFrame:
     searches = searches.withColumn("level", F.col("level") - 1)
-    for axis in "xy":
-        searches = searches.withColumn(f"cell_{axis}", F.expr(f"explode(sequence(4 * cell_{axis}, 4 * cell_{axis} + 3))"))
+    for index in ("cell_x", "cell_y"):
+        searches = searches.withColumn(index, F.expr(f"explode(sequence(4 * {index}, 4 * {index} + 3))"))
     return searches

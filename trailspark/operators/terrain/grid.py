@@ -132,7 +132,9 @@ def drape(points: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame
     east, north = (position[name] - F.col(name) for name in POST)
     south_side = F.col("sw") + east * F.expr("se - sw")
     north_side = F.col("nw") + east * F.expr("ne - nw")
-    return join_lookup(in_cells, neighbourhoods(dem, CORNERS, grid), POST, "left").select(
+    # Grids compress so well that Spark, going by file size, would broadcast millions of cells.
+    cells = neighbourhoods(dem, CORNERS, grid).hint("merge")
+    return join_lookup(in_cells, cells, POST, "left").select(
         *points.columns, (south_side + north * (north_side - south_side)).alias("elevation_m")
     )
 
@@ -142,7 +144,8 @@ def drape_sparse(points: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> Da
     points = stage_table(points, "points")
     wanted = points
     for name, value in grid.fractional_post().items():
-        wanted = wanted.withColumn(name, F.explode(F.array(*(F.floor(value + step).try_cast("int") for step in (0, 1)))))
+        before = F.floor(value).try_cast("int")
+        wanted = wanted.withColumn(name, F.explode(F.array(before, before + 1)))
     return drape(points, join_lookup(dem, wanted.select(*POST).distinct(), POST, "left_semi"), grid)
 
 

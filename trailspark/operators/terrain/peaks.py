@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import tag, tagged_height

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trailspark.operators.graph.components import connected_components, follow_to_roots
 from trailspark.operators.joins import join_lookup
 from trailspark.operators.terrain.grid import MAP_GRID, POST, Grid, in_tiles, valid_posts
-from trailspark.parallel import Arrays, as_arrays, map_ranges, task_count
+from trailspark.parallel import Arrays, as_arrays, map_partitions, task_count
 from trailspark.staging import stage_table
 
 _NO_GATE = -1
@@ -52,7 +52,7 @@ def summit_prominence(dem: DataFrame, grid: Grid = MAP_GRID, tile_size: int = 12
         tops = stage_table(_compete(tops, passes), "open_tops")
         settled.append(tops.where("NOT is_open").select(*_RESULT))
         tops, passes = _merge_gates(tops.where("is_open").drop("is_open"), passes)
-    settled.append(map_ranges(graph, 1, ["level"], _flood_graph, _RESULT_SCHEMA))
+    settled.append(map_partitions(graph.repartition(1), _flood_graph, _RESULT_SCHEMA))
 
     saddle = F.nullif("saddle", F.lit(-np.inf))
     return (

@@ -1,57 +1,32 @@
-"""Trail geometry prepared for a renderer: tiles, long strokes and side-by-side colours."""
+"""Trail geometry prepared for a renderer: map views, tiles, long strokes and side-by-side colours."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions.expressions import with_computed
-from trailspark.functions.geometry import is_ring, line_length, segments
+from trailspark.functions.geometry import BOX, bounding_box
 from trailspark.functions.markings import KCT, present_markings
 from trailspark.operators.graph.chains import merge_lines
+from trailspark.operators.spatial.boxes import box_join
+from trailspark.operators.spatial.parallels import offset_lines
+from trailspark.operators.spatial.tiles import TILE_SIZE, cut_into_tiles
 from trailspark.operators.trails.extraction import track_pieces
 from trailspark.operators.trails.reports import way_markings
-
-TILE_SIZE = 1000.0
+from trailspark.staging import stage_table
 
 # Half a millimetre at 1:10,000.
 LANE_WIDTH = 5.0
 
-_XY = "struct<x:double,y:double>"
-
-
-def cut_into_tiles(lines: DataFrame, tile_size: float = TILE_SIZE) -> DataFrame:
-    """One row per unbroken stretch of `way` in a tile, with `tile_x`, `tile_y` and `length_m`.
-
-    A stretch along a border belongs to the tile east or north of it. No shuffle is needed.
-    """
 
-    def border_points(axis: str, other: str) -> str:
-        """SQL: where the segment `s` crosses the borders of one axis, with the fraction `t` of its length."""
-        borders = f"""filter(
-            transform(sequence(floor(s.{axis}0 / {tile_size}D), floor(s.{axis}1 / {tile_size}D)), k -> k * {tile_size}D),
-            b -> least(s.{axis}0, s.{axis}1) < b AND b < greatest(s.{axis}0, s.{axis}1))"""
-        t = f"(b - s.{axis}0) / (s.{axis}1 - s.{axis}0)"
-        at = {axis: "b", other: f"s.{other}0 + {t} * (s.{other}1 - s.{other}0)"}
-        return f"transform({borders}, b -> named_struct('t', {t}, 'point', struct({at['x']} AS x, {at['y']} AS y)))"
-
-    stays_in_tile = " AND ".join(f"floor(s.{a}0 / {tile_size}D) = floor(s.{a}1 / {tile_size}D)" for a in "xy")
-    end = "array(struct(s.x1 AS x, s.y1 AS y))"
-    crossings = f"sort_array(concat({border_points('x', 'y')}, {border_points('y', 'x')})).point"
-    onward = f"flatten(transform(_segments, s -> if({stays_in_tile}, {end}, concat({crossings}, {end}))))"
-    tile_of_middle = ", ".join(f"floor((s.{a}0 + s.{a}1) / 2 / {tile_size}D) AS tile_{a}" for a in "xy")
-
-    others = [column for column in lines.columns if column != "way"]
-    rows = lines.where(F.size("way") >= 2).withColumn("_segments", segments("way"))
-    rows = with_computed(rows, _points=F.expr(f"concat(slice(way, 1, 1), {onward})"))
-    rows = rows.withColumn("_segments", segments("_points"))
-    rows = with_computed(rows, _tiles=F.expr(f"transform(_segments, s -> struct({tile_of_middle}))"))
-    changes_tile = "CASE WHEN i IN (0, size(_tiles)) THEN true ELSE _tiles[i] != _tiles[i - 1] END"
-    rows = with_computed(rows, _breaks=F.expr(f"filter(sequence(0, size(_tiles)), i -> {changes_tile})"))
-    stretches = """transform(slice(_breaks, 2, size(_breaks)), (last, i) -> struct(
-        _tiles[_breaks[i]] AS tile, slice(_points, _breaks[i] + 1, last - _breaks[i] + 1) AS way))"""
-    clipped = rows.selectExpr(*others, f"inline({stretches})").select("tile.*", *others, "way")
-    return with_computed(clipped, length_m=line_length("way")).where("length_m > 0")
+def ways_in_windows(tracks: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per distinct window and `osm_id`, the number of its rows whose box overlaps or touches the window."""
+    boxes = tracks.withColumns(bounding_box("way")).groupBy("osm_id", *BOX).agg(F.count("*").alias("n_rows"))
+    return (
+        box_join(windows.select("window_id", *BOX).distinct(), stage_table(boxes, "track_boxes"), TILE_SIZE)
+        .groupBy("window_id", "osm_id")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
 
 
 def tiled_tracks(tracks: DataFrame, tile_size: float = TILE_SIZE) -> DataFrame:
@@ -86,39 +61,10 @@ def colour_lanes(tracks: DataFrame) -> DataFrame:
     return with_lanes(way_markings(tracks)).select("osm_id", "colour", "kind", "lane", "n_lanes", "lane_offset")
 
 
-def offset_strokes(strokes: DataFrame, lane_width: float = LANE_WIDTH, mitre_limit: float = 2.0) -> DataFrame:
+def offset_strokes(strokes: DataFrame, lane_width: float = LANE_WIDTH) -> DataFrame:
     """One parallel line per colour of each stroke, `offset_m` to the left of its `way`.
 
     Give it `merged_strokes`, so that colours neither swap sides nor jump where one way meets the next.
-    Corners are mitred, or bevelled where the mitre would be over `mitre_limit` offsets long. Inside a
-    tight bend a parallel would run backwards and loop; the points that would cause that are left out.
     """
-    rows = strokes.where(F.coalesce(*KCT).isNotNull())
-    rows = with_computed(rows, _points=F.expr("filter(way, (p, i) -> NOT p <=> get(way, i - 1))"))
-    rows = rows.where("size(_points) >= 2").withColumns({"_segments": segments("_points"), "_ring": is_ring("_points")})
-    length = "hypot(s.x1 - s.x0, s.y1 - s.y0)"
-    normals = f"transform(_segments, s -> struct((s.y0 - s.y1) / {length} AS x, (s.x1 - s.x0) / {length} AS y))"
-    rows = with_computed(rows, _normals=F.expr(normals))
-
-    # Per point, the left-hand normals before and after it; then how far each corner moves per metre.
-    corners = """arrays_zip(_points,
-        concat(slice(_normals, if(_ring, -1, 1), 1), _normals),
-        concat(_normals, slice(_normals, if(_ring, 1, -1), 1)))"""
-    rows = rows.withColumn("_corners", F.expr(corners).cast(f"array<struct<p:{_XY},before:{_XY},after:{_XY}>>"))
-    spread = "(1 + c.before.x * c.after.x + c.before.y * c.after.y)"
-    mitre = f"array(struct((c.before.x + c.after.x) / {spread} AS x, (c.before.y + c.after.y) / {spread} AS y))"
-    shifts = f"if({spread} >= 2 / pow({mitre_limit}, 2), {mitre}, array(c.before, c.after))"
-    guides = f"flatten(transform(_corners, c -> transform({shifts}, shift -> struct(c.p AS p, shift AS shift))))"
-    rows = with_lanes(with_computed(rows, _guides=F.expr(guides)))
-    rows = with_computed(rows, offset_m=F.col("lane_offset") * lane_width)
-
-    def runs_forward(start: str, end: str) -> str:
-        steps = ((f"({end}.p.{a} - {start}.p.{a})", f"({end}.shift.{a} - {start}.shift.{a})") for a in "xy")
-        return " + ".join(f"{step} * ({step} + offset_m * {shift})" for step, shift in steps) + " >= 0"
-
-    kept = f"""filter(_guides, (g, i) ->
-        CASE WHEN i IN (0, size(_guides) - 1) THEN true ELSE {runs_forward("_guides[i - 1]", "g")} END)"""
-    moved = "struct(g.p.x + offset_m * g.shift.x AS x, g.p.y + offset_m * g.shift.y AS y)"
-    return rows.withColumn("way", F.expr(f"transform({kept}, g -> {moved})")).drop(
-        "_points", "_segments", "_ring", "_normals", "_corners", "_guides", "lane_offset"
-    )
+    lanes = with_lanes(strokes).withColumn("offset_m", F.col("lane_offset") * lane_width)
+    return offset_lines(lanes.drop("lane_offset"))

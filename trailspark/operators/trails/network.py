@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import line_length, place_of
-from trailspark.functions.markings import colours_in_group
+from trailspark.functions.markings import KCT, colours_in_group
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import tag
 from trailspark.operators.graph.components import touching_groups
@@ -24,15 +24,20 @@ from trailspark.staging import stage_table
 
 def junctions(tracks: DataFrame) -> DataFrame:
     """The points where trails fork or meet: those with three or more different neighbouring points."""
-    tracks = stage_table(tracks, "tracks")
-    pieces = join_lookup(tracks.where(F.size("way") >= 2).select("osm_id", "way"), way_markings(tracks), "osm_id")
-    steps = "arrays_zip(slice(way, 1, size(way) - 1), slice(way, 2, size(way) - 1))"
+    tracks = stage_table(tracks.select("osm_id", "way", *KCT), "tracks")
+    vertices = (
+        tracks.where(F.size("way") >= 2)
+        .selectExpr("osm_id", "way", "posexplode(way) AS (pos, point)")
+        .selectExpr("osm_id", "point.*", "get(way, pos - 1) AS before", "get(way, pos + 1) AS after")
+    )
+    # Most points lie in the middle of one way. A plain count rules them out before the distinct counts.
+    busy = vertices.groupBy("x", "y").agg(F.expr("count(before) + count(after) AS n_steps")).where("n_steps >= 3")
     return (
-        pieces.selectExpr("*", f"inline({steps}) AS (a, b)")
-        .selectExpr("*", "stack(2, a, b, b, a) AS (point, neighbour)")
-        .groupBy("point.x", "point.y")
+        join_lookup(join_lookup(vertices, busy, ["x", "y"], "left_semi"), way_markings(tracks), "osm_id")
+        .selectExpr("*", "explode(array(before, after)) AS neighbour")
+        .groupBy("x", "y")
         .agg(
-            F.expr("int(count(DISTINCT if(neighbour = point, NULL, neighbour))) AS n_branches"),
+            F.expr("int(count(DISTINCT nullif(neighbour, struct(x, y)))) AS n_branches"),
             F.expr("int(count(DISTINCT osm_id)) AS n_ways"),
             colours_in_group().alias("colours"),
         )

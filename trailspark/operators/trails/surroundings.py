@@ -12,8 +12,7 @@ from trailspark.operators.spatial.lines import count_crossings, nearest_line
 from trailspark.operators.spatial.rings import length_in_rings
 from trailspark.operators.terrain.grid import MAP_GRID, Grid, drape
 from trailspark.operators.trails.extraction import track_pieces
-from trailspark.parallel import concurrently
-from trailspark.staging import stage_table
+from trailspark.staging import stage_table, stage_tables
 
 # The keys that make a node a point of interest, most telling first.
 POI_KEYS = ("tourism", "amenity", "historic", "natural")
@@ -25,13 +24,15 @@ _LEAST_STEP_M = 1e-6
 _LEAST_INSIDE_M = 0.01
 
 
-def _numbered_pieces(tracks: DataFrame) -> DataFrame:
-    return stage_table(track_pieces(tracks).withColumn("piece", F.monotonically_increasing_id()), "track_pieces")
+def _numbered(tracks: DataFrame) -> DataFrame:
+    """The trail pieces with an id, `piece`, which is fixed once they are staged."""
+    return track_pieces(tracks).withColumn("piece", F.monotonically_increasing_id())
 
 
 def climbs(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
     """Per trail way, its ascent, descent and height range, from the terrain under its points."""
-    points = _numbered_pieces(tracks).selectExpr("osm_id", "piece", "posexplode(way) AS (pos, point)")
+    pieces = stage_table(_numbered(tracks), "track_pieces")
+    points = pieces.selectExpr("osm_id", "piece", "posexplode(way) AS (pos, point)")
     previous = F.lag("elevation_m").over(Window.partitionBy("piece").orderBy("pos"))
     return (
         drape(points.select("osm_id", "piece", "pos", "point.*"), dem, grid)
@@ -50,15 +51,21 @@ def climbs(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFram
 
 def contour_crossings(tracks: DataFrame, contours: DataFrame) -> DataFrame:
     """Per trail way, how often it crosses drawn contours, how many, and between which heights."""
-    pieces = _numbered_pieces(tracks)
-    lines = drawn_contours(contours).selectExpr("gid", "rounded_height", "the_geom AS way")
+    shapes = (
+        drawn_contours(contours)
+        .groupBy("rounded_height", F.col("the_geom").alias("way"))
+        .agg(F.min("gid").alias("gid"), F.count("*").alias("copies"))
+    )
+    pieces, shapes = stage_tables(track_pieces=_numbered(tracks), contour_shapes=shapes)
     return (
-        count_crossings(pieces, lines)
-        .unionByName(pieces.selectExpr("osm_id", "0L AS n_crossings"), allowMissingColumns=True)
+        count_crossings(pieces, shapes)
+        .groupBy("osm_id", "gid", "rounded_height", "copies")
+        .agg(F.expr("sum(n_crossings * copies) AS n_crossings"))
+        .unionByName(pieces.selectExpr("osm_id", "0L AS n_crossings", "0L AS copies"), allowMissingColumns=True)
         .groupBy("osm_id")
         .agg(
             F.sum("n_crossings").alias("n_crossings"),
-            F.count_distinct("gid").alias("n_contours"),
+            F.sum("copies").alias("n_contours"),
             F.min("rounded_height").alias("min_height"),
             F.max("rounded_height").alias("max_height"),
         )
@@ -71,10 +78,9 @@ def points_of_interest(
     """Huts, springs, viewpoints and the like within `radius` of a trail, each with the nearest one."""
     kind = F.coalesce(*(F.concat(F.lit(f"{key}="), tag(key)) for key in POI_KEYS))
     sights = nodes.select(F.col("id").alias("node_id"), kind.alias("kind"), "lon", "lat").where("kind IS NOT NULL")
-    sights, pieces = concurrently(
-        nodes.sparkSession,
-        lambda: stage_table(project_coordinates(sights.distinct(), projection).drop("lon", "lat"), "sights"),
-        lambda: stage_table(track_pieces(tracks).withColumnRenamed("osm_id", "line_id"), "track_pieces"),
+    sights, pieces = stage_tables(
+        sights=project_coordinates(sights.distinct(), projection).drop("lon", "lat"),
+        track_pieces=track_pieces(tracks).withColumnRenamed("osm_id", "line_id"),
     )
     return nearest_line(sights, pieces, radius).selectExpr("node_id", "kind", "line_id AS osm_id", "distance_m")
 
@@ -82,11 +88,7 @@ def points_of_interest(
 def length_in_reserves(tracks: DataFrame, polygons: DataFrame) -> DataFrame:
     """Per nature reserve among the imported `polygons`, the trail ways and metres inside it."""
     reserves = polygons.where("leisure = 'nature_reserve'").selectExpr("osm_id AS reserve_id", "name", "way AS ring")
-    reserves, pieces = concurrently(
-        tracks.sparkSession,
-        lambda: stage_table(reserves, "reserves"),
-        lambda: stage_table(track_pieces(tracks), "track_pieces"),
-    )
+    reserves, pieces = stage_tables(reserves=reserves, track_pieces=track_pieces(tracks))
     inside = (
         length_in_rings(pieces, reserves.drop("name"))
         .groupBy("reserve_id")

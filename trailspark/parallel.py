@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -11,7 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 Arrays = Mapping[str, np.ndarray]
@@ -30,20 +30,14 @@ def as_arrays(table: pa.Table) -> Arrays:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def map_ranges(
-    rows: DataFrame,
-    tasks: int,
-    order: Sequence[Column | str],
-    function: Callable[[Arrays], Arrays],
-    schema: str,
-) -> DataFrame:
-    """Cut `rows` into `tasks` equally large ranges of `order` and call `function` once on each."""
+def map_partitions(rows: DataFrame, function: Callable[[Arrays], Mapping], schema: str) -> DataFrame:
+    """Call `function` once on all columns of each partition. `task_count` says how many there must be."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):
             yield from pa.table(function(as_arrays(pa.Table.from_batches(share)))).to_batches()
 
-    return rows.repartitionByRange(tasks, *order).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from trailspark.operators.terrain.grid import MAP_GRID, SAMPLE_CELL_SIZE, SAMPLE
 from trailspark.operators.terrain.voids import fill_voids
 from trailspark.schemas import DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
+from trailspark.sources.srtm import read_hgt_folder
 
 OVERVIEWS = "dem_overviews"
 
@@ -25,6 +26,11 @@ def grid_of(folder: TableFolder) -> Grid:
     return Grid(**recorded) if recorded else MAP_GRID
 
 
+def import_samples(tiles_path: str, target: TableFolder) -> DataFrame:
+    """Replace the height samples by those of a folder of SRTM tiles."""
+    return target.replace(SAMPLES.name, read_hgt_folder(target.spark, tiles_path))
+
+
 def prepare_grid(
     source: TableFolder,
     target: TableFolder,

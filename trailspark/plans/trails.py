@@ -11,6 +11,7 @@ from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.operators.osm.changes import track_edits
 from trailspark.operators.profile import table_stats
+from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.trails import difficulty, drawing, surface_model
 from trailspark.operators.trails.extraction import TRACK_COLUMNS, track_candidates, tracks_full, tracks_simple
 from trailspark.parallel import concurrently
@@ -111,7 +112,7 @@ def cluster_lines(source: TableFolder, target: TableFolder, srid: int = POLAND_1
     return replace_clustered(target, LINES.name, source.read(LINES.name).withColumn("srid", F.lit(srid)), "way")
 
 
-def publish_tiles(tracks: DataFrame, target: TableFolder, tile_size: float = drawing.TILE_SIZE) -> DataFrame:
+def publish_tiles(tracks: DataFrame, target: TableFolder, tile_size: float = TILE_SIZE) -> DataFrame:
     """Store the trails cut into tiles, so that each tile can be read alone."""
     return replace_tiled(target, TRACK_TILES, drawing.tiled_tracks(tracks, tile_size))
 

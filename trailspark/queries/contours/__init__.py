@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailspark.functions import contour_style
 from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import BOX, bounding_box, enclosing_box, line_length, measures, n_items
 from trailspark.functions.wkt import line_from_wkt
@@ -66,12 +67,13 @@ def build_contour_map(spark: SparkSession, folder: str, output: str | None = Non
     """Run the terrain workflow from samples to styled features, and total the lines by scale and height."""
     target = output_folder(spark, output)
     features = jobs.build_contour_map(TableFolder(spark, folder), target)
+    styled_height = ("map_scale", "height", "layer", "width", "labelled")
     return (
-        features.withColumn("length_m", line_length("the_geom"))
+        features.withColumns({"length_m": line_length("the_geom"), "height": F.col("rounded_height")})
         .join(target.read(CONTOURS.name).select("gid", "line_id", "closed"), "gid")
-        .groupBy("map_scale", F.col("rounded_height").alias("height"), "layer", "width", "labelled", "line_id", "closed")
+        .groupBy("line_id", "closed", *styled_height)
         .agg(F.sum("length_m").alias("length_m"))
-        .groupBy("map_scale", "height", "layer", "width", "labelled")
+        .groupBy(*styled_height)
         .agg(F.count("*").alias("n_lines"), F.count_if("closed").alias("n_rings"), F.sum("length_m").alias("length_m"))
     )
 
@@ -89,7 +91,8 @@ def scan_contours(spark: SparkSession, folder: str) -> DataFrame:
 
 def height_to_int(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's height and the whole number that decides its layers."""
-    return read(spark, folder, CONTOURS).select("gid", "height", styling.height_to_int("height").alias("rounded_height"))
+    rounded = contour_style.height_to_int("height").alias("rounded_height")
+    return read(spark, folder, CONTOURS).select("gid", "height", rounded)
 
 
 def _layer(spark: SparkSession, folder: str, name: str) -> DataFrame:

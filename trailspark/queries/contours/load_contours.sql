@@ -1,7 +1,9 @@
 WITH shapes AS (
     -- Reduces a valid line to the letter L.
     SELECT *, regexp_replace(regexp_replace(regexp_replace(lower(wkt),
-        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?', 'N', 'g'), '\s*N\s+N\s*', 'P', 'g'), '\(P(,P)+\)', 'L', 'g') AS shape
+        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?', 'N', 'g'),
+        '\s*N\s+N\s*', 'P', 'g'),
+        '\(P(,P)+\)', 'L', 'g') AS shape
     FROM contour_wkt
 ),
 lists AS (

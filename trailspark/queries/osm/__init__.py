@@ -133,7 +133,7 @@ def apply_osm_changes(spark: SparkSession, folder: str, output: str | None = Non
     return (
         jobs.read_extract(store)
         .stacked()
-        .join(applied.selectExpr("element_type", "element_id AS id", "change_id"), ["element_type", "id"], "left")
+        .join(applied.selectExpr("element_type", "element_id AS id", "change_id"), ["id", "element_type"], "left")
         .select(
             "element_type",
             "id",
@@ -235,7 +235,8 @@ def relation_lines(spark: SparkSession, folder: str) -> DataFrame:
 def points_in_polygons(spark: SparkSession, folder: str) -> DataFrame:
     """The areas that each map point lies in, from the smallest outward."""
     nodes = read(spark, folder, NODES)
-    return areas.enclosing_polygons(importing.point_table(nodes), importing.polygons_of(read(spark, folder, WAYS), nodes))
+    polygons = importing.polygons_of(read(spark, folder, WAYS), nodes)
+    return areas.enclosing_polygons(importing.point_table(nodes), polygons)
 
 
 def nested_route_ways(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,5 +10,7 @@ points AS (
 SELECT id, tags, way, degrees, len(way)::INT AS n_points, (len(refs) - len(way))::INT AS n_missing,
     len(way) >= 4 AND way[1] = way[-1] AS closed,
     {{way_length}} AS length_m,
-    if(closed, abs(list_sum([(s.x1 - s.x0) * (s.y0 + s.y1 - 2 * way[1].y) FOR s IN {{way_segments}}])) / 2, NULL) AS way_area
+    CASE WHEN closed
+        THEN abs(list_sum([(s.x1 - s.x0) * (s.y0 + s.y1 - 2 * way[1].y) FOR s IN {{way_segments}}])) / 2
+    END AS way_area
 FROM ways JOIN points USING (id)

@@ -10,7 +10,7 @@ from trailspark.functions.markings import KCT
 from trailspark.functions.tags import tag
 from trailspark.functions.wkt import line_to_wkt
 from trailspark.operators.osm.importing import polygons_of
-from trailspark.operators.spatial.boxes import features_in_windows
+from trailspark.operators.spatial import boxes
 from trailspark.operators.trails import drawing, network, reports, routes, similarity, surroundings
 from trailspark.operators.trails.extraction import tracks_full, tracks_simple
 from trailspark.plans import trails as jobs
@@ -18,7 +18,6 @@ from trailspark.queries import output_folder, read
 from trailspark.schemas import CONTOURS, DEM, LINES, LINES_WITH_SURFACE, NODES, RELS, WAYS, WINDOWS
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.geojson import from_features
-from trailspark.staging import stage_table
 
 # A way with no more than this inside a tile only grazes its corner.
 _SLIVER_M = 0.001
@@ -131,9 +130,17 @@ def trail_length_in_reserves(spark: SparkSession, folder: str) -> DataFrame:
 
 def tracks_in_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The ways of the simple trail table that each requested map view must draw."""
-    tracks = stage_table(tracks_simple(*_imported(spark, folder)).select("osm_id", "way"), "tracks")
-    windows = read(spark, folder, WINDOWS).select("window_id", *BOX).distinct()
-    return features_in_windows(tracks, "way", windows).groupBy("window_id", "osm_id").agg(F.count("*").alias("n_rows"))
+    return drawing.ways_in_windows(tracks_simple(*_imported(spark, folder)), read(spark, folder, WINDOWS))
+
+
+def features_in_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows and points of the whole line table each requested map view touches."""
+    lines = read(spark, folder, LINES).select("way", F.size("way").alias("n_points"))
+    return (
+        boxes.features_in_windows(lines, "way", read(spark, folder, WINDOWS).select("window_id", *BOX).distinct())
+        .groupBy("window_id")
+        .agg(F.count("*").alias("n_lines"), F.sum("n_points").alias("n_points"))
+    )
 
 
 def trail_colour_lanes(spark: SparkSession, folder: str) -> DataFrame:

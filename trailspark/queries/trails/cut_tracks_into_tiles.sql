@@ -1,10 +1,12 @@
 -- Clips each segment against every tile of its bounding box.
 WITH columns_met AS (
-    SELECT *, unnest(generate_series(floor(least(x0, x1) / 1000)::BIGINT, floor(greatest(x0, x1) / 1000)::BIGINT)) AS tile_x
+    SELECT *,
+        unnest(range(floor(least(x0, x1) / 1000)::BIGINT, floor(greatest(x0, x1) / 1000)::BIGINT + 1)) AS tile_x
     FROM {{track_segment_rows}}
 ),
 tiles_met AS (
-    SELECT *, unnest(generate_series(floor(least(y0, y1) / 1000)::BIGINT, floor(greatest(y0, y1) / 1000)::BIGINT)) AS tile_y
+    SELECT *,
+        unnest(range(floor(least(y0, y1) / 1000)::BIGINT, floor(greatest(y0, y1) / 1000)::BIGINT + 1)) AS tile_y
     FROM columns_met
 ),
 clipped AS (

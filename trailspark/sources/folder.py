@@ -135,13 +135,13 @@ class TableFolder:
         return f"{self.path}/{name}/{uuid.uuid4().hex}"
 
     def superseded(self, name: str) -> list[str]:
-        """The subfolders that older versions and stopped runs left behind."""
+        """The subfolders that older versions and stopped runs left behind. Ask while nothing writes."""
         version = self._current(name)
         if version is None:
             return []
-        in_use = {"_versions", version.rows, *version.changes}
         folder = f"{self.path}/{name}"
-        return [f"{folder}/{part}" for part in self._files.names(folder) if part not in in_use]
+        written = (part for part in self._files.names(folder) if part.startswith(("rows-", "changes-")))
+        return [f"{folder}/{part}" for part in written if part not in (version.rows, *version.changes)]
 
     def fingerprint(self, tables: Sequence[Table], *parameters: object) -> str:
         """A digest that changes with any file of the tables, or any parameter. No data is read."""

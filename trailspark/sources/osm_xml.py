@@ -7,16 +7,8 @@ the attributes as text; Spark types, checks and de-duplicates them.
 
 from __future__ import annotations
 
-import bz2
-import gzip
-import io
-import zlib
-from collections.abc import Iterator
-from itertools import islice
-from typing import Any, BinaryIO
-from xml.parsers.expat import ExpatError, ParserCreate
-
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,24 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from trailspark.functions.tags import whole_number
 from trailspark.functions.wkt import DECIMAL_NUMBER
 from trailspark.parallel import spread
-from trailspark.schemas import ELEMENT_TABLES
-
-_ATTRIBUTES = ("id", "lon", "lat", "version", "timestamp", "changeset", "uid")
-_MEMBER_CHILD = {"node": None, "way": "nd", "relation": "member"}
-_RAW_SCHEMA = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "file_name": pa.string(),
-        "file_error": pa.string(),
-        "byte_offset": pa.int64(),
-        "element_type": pa.string(),
-        "attributes": pa.struct(dict.fromkeys(_ATTRIBUTES, pa.string())),
-        "tags": pa.map_(pa.string(), pa.string()),
-        "members": pa.list_(pa.struct(dict.fromkeys(("type", "ref", "role"), pa.string()))),
-    }
-)
-_CHUNK_BYTES = 1 << 20
-_ROWS_PER_BATCH = 10_000
+from trailspark.schemas import ELEMENT_TABLES, TEXT
+from trailspark.sources.xml_parsing import ELEMENT_SCHEMA, list_elements, split_documents
+
+# A larger file is cut into parts of this size, which many tasks then parse.
+PART_BYTES = 4 << 20
 
 
 def read_xml_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -55,85 +34,16 @@ def read_xml_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("unix_micros(modificationTime) AS file_id", "path AS file_name", "content AS xml_text")
 
 
-def _open(document: str | bytes) -> tuple[Any, BinaryIO]:
-    """A new parser and the document's bytes. Text is already decoded, whatever it declares."""
-    if isinstance(document, str):
-        return ParserCreate("utf-8"), io.BytesIO(document.encode())
-    stream = io.BytesIO(document)
-    if document.startswith(b"\x1f\x8b"):
-        return ParserCreate(), gzip.open(stream)
-    return ParserCreate(), bz2.open(stream) if document.startswith(b"BZh") else stream
-
-
-def _file_error(document: str | bytes | None) -> str | None:
-    """Why the whole file is unusable, or None. Knowing this first lets its elements stream out."""
-    if not document:
-        return "empty file"
-    parser, stream = _open(document)
-    roots = []
-
-    def note_root(name: str, _attributes: dict) -> None:
-        roots.append(name)
-        parser.StartElementHandler = None
-
-    parser.StartElementHandler = note_root
-    try:
-        parser.ParseFile(stream)
-    except (ExpatError, EOFError, OSError, LookupError, ValueError, zlib.error) as error:
-        return f"not well-formed: {error}"
-    return None if roots == ["osm"] else f"root is {roots[0]}, not osm"
-
-
-def _elements(document: str | bytes) -> Iterator[dict]:
-    """The nodes, ways and relations directly under the root, each with its tags and members."""
-    parser, stream = _open(document)
-    finished: list[dict] = []
-    element: dict | None = None
-    depth = 0
-
-    def start(name: str, attributes: dict) -> None:
-        nonlocal element, depth
-        depth += 1
-        if depth == 2 and name in _MEMBER_CHILD:
-            element = {"element_type": name, "attributes": attributes, "tags": {}, "members": []}
-            element["byte_offset"] = parser.CurrentByteIndex
-        elif depth == 3 and element:
-            if name == _MEMBER_CHILD[element["element_type"]]:
-                element["members"].append(attributes)
-            elif name == "tag" and "k" in attributes and "v" in attributes:
-                element["tags"][attributes["k"]] = attributes["v"]
-
-    def end(_name: str) -> None:
-        nonlocal element, depth
-        depth -= 1
-        if depth == 1 and element:
-            finished.append(element)
-            element = None
-
-    parser.StartElementHandler, parser.EndElementHandler = start, end
-    at_end = False
-    while not at_end:
-        chunk = stream.read(_CHUNK_BYTES)
-        at_end = not chunk
-        parser.Parse(chunk, at_end)
-        yield from finished
-        finished.clear()
-
-
-def _raw_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for file_id, file_name, content in zip(*batch.columns):
-            origin, document = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}, content.as_py()
-            if error := _file_error(document):
-                yield {**origin, "file_error": error}
-            else:
-                yield from ({**origin, **element} for element in _elements(document))
-
-
-def _raw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = _raw_rows(batches)
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _RAW_SCHEMA)
+def _raw_elements(files: DataFrame, part_bytes: int) -> DataFrame:
+    # Text has been decoded already, whatever encoding it declares.
+    encoding = "'utf-8'" if files.schema["xml_text"].dataType == TEXT else "string(NULL)"
+    documents = files.selectExpr(
+        "file_id", "file_name", "binary(xml_text) AS content", f"{encoding} AS encoding", "0L AS shift"
+    )
+    is_large = F.coalesce(F.length("content") > part_bytes, F.lit(False))
+    parts = documents.where(is_large).mapInArrow(partial(split_documents, size=part_bytes), documents.schema)
+    even = spread(documents.where(~is_large)).unionByName(parts.hint("rebalance"))
+    return even.mapInArrow(list_elements, from_arrow_schema(ELEMENT_SCHEMA))
 
 
 def _degrees(text: Column, limit: int) -> Column:
@@ -151,7 +61,7 @@ def _instant(text: Column) -> Column:
     )
 
 
-def read_osm(files: DataFrame) -> DataFrame:
+def read_osm(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every element of every file, typed, and one row for each unusable file.
 
     `files` has `file_id`, `file_name` and `xml_text`, as text or bytes. `reason` is null on accepted
@@ -165,9 +75,8 @@ def read_osm(files: DataFrame) -> DataFrame:
             F.coalesce(member["role"], F.lit("")).alias("role"),
         )
 
-    documents = spread(files.select("file_id", "file_name", "xml_text"))
     text = F.col("attributes")
-    typed = documents.mapInArrow(_raw_batches, from_arrow_schema(_RAW_SCHEMA)).withColumns(
+    typed = _raw_elements(files, part_bytes).withColumns(
         {
             **{name: whole_number(text[name], "bigint") for name in ("id", "changeset", "uid")},
             "version": whole_number(text["version"]),

@@ -14,10 +14,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailspark.parallel import concurrently
 from trailspark.sources.files import Files
 
 _staged_paths: ContextVar[list[str] | None] = ContextVar("staged_paths", default=None)
@@ -55,6 +56,12 @@ def stage_table(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_tables(**tables: DataFrame) -> list[DataFrame]:
+    """`stage_table` for several independent results at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, *(partial(stage_table, rows, name) for name, rows in tables.items()))
+
+
 @contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that `stage_table` wrote inside it."""

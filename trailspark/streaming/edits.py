@@ -19,12 +19,12 @@ from trailspark.functions.tags import HIKING_STYLE, column_name, tag
 from trailspark.operators.osm.changes import ELEMENT_KEY, winning_change
 from trailspark.operators.osm.extract import member_refs
 from trailspark.operators.osm.importing import route_relations
-from trailspark.operators.trails.drawing import TILE_SIZE
+from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
 from trailspark.operators.trails.extraction import normalize_markings
 from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.staging import stage_table
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow, follow_totals
+from trailspark.streaming.sinks import CATCH_UP, Pace, follow_rows, follow_totals
 
 ELEMENT_STATE = "element_state"
 LIVE_CANDIDATES = "live_track_candidates"
@@ -41,7 +41,7 @@ def follow_element_state(source: TableFolder, target: TableFolder, pace: Pace =
         .agg(winning_change(), F.count("*").alias("n_changes"))
         .select(*ELEMENT_KEY, "winner.*", "n_changes")
     )
-    return follow(state, target, ELEMENT_STATE, lambda batch, _: target.merge(ELEMENT_STATE, batch, ELEMENT_KEY), pace)
+    return follow_rows(state, target, ELEMENT_STATE, ELEMENT_KEY, pace)
 
 
 def follow_track_candidates(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -68,7 +68,7 @@ def follow_track_candidates(source: TableFolder, target: TableFolder, pace: Pace
         .agg(F.max_by(trail, "recency").alias("trail"))
         .select("osm_id", "trail.*", F.isnull("trail").alias(DELETED))
     )
-    return follow(latest, target, LIVE_CANDIDATES, lambda batch, _: target.merge(LIVE_CANDIDATES, batch, ["osm_id"]), pace)
+    return follow_rows(latest, target, LIVE_CANDIDATES, ["osm_id"], pace)
 
 
 def expired_tiles(
@@ -93,9 +93,8 @@ def expired_tiles(
     wanted = stage_table(touched.select("id").distinct(), "touched_nodes")
     positions = nodes.join(wanted, "id", "left_semi").select("id", "lon", "lat").distinct()
     places = touched.join(positions, "id").drop("id").unionByName(of_nodes.select(*change, "lon", "lat"))
-    tile = [F.floor(F.col(axis) / tile_size).alias(f"tile_{axis}") for axis in "xy"]
     placed = project_coordinates(places.where("lon IS NOT NULL AND lat IS NOT NULL"), projection)
-    return placed.select(*change, *tile).distinct()
+    return placed.withColumn("tile", tile_of(F.col("x"), F.col("y"), tile_size)).select(*change, "tile.*").distinct()
 
 
 def follow_expired_tiles(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -49,6 +49,11 @@ def follow(
     )
 
 
+def follow_rows(stream: DataFrame, target: TableFolder, name: str, keys: Sequence[str], pace: Pace) -> StreamingQuery:
+    """Merge each batch's changed rows into the table. They set values, so repeating a batch is harmless."""
+    return follow(stream, target, name, lambda batch, _batch_id: target.merge(name, batch, keys), pace)
+
+
 def follow_totals(
     stream: DataFrame,
     target: TableFolder,
