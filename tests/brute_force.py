@@ -128,6 +128,22 @@ def merge_contour_pieces(duck: Duck) -> list[dict]:
     ]
 
 
+def assemble_route_lines(duck: Duck) -> list[dict]:
+    ways = {row["id"]: coordinates(row["way"]) for row in defined_rows(duck, "assembled_way_rows")}
+    members = (m for m in defined_rows(duck, "relation_member_rows") if (m["tags"] or {}).get("type") == "route")
+    pieces = sorted({(m["rel_id"], m["ref"]) for m in members if m["type"] == "way" and m["ref"] in ways})
+    return [
+        {
+            "rel_id": pieces[min(group)][0],
+            "first_way": pieces[min(group)][1],
+            "closed": closed,
+            "n_ways": len(group),
+            "length_m": sum(length(ways[pieces[i][1]]) for i in group),
+        }
+        for group, closed in chains([((route, ways[way][0]), (route, ways[way][-1])) for route, way in pieces])
+    ]
+
+
 def _whole_contours(segments: list[dict]) -> list[dict]:
     middle = {"S": (0.5, 0), "E": (1, 0.5), "N": (0.5, 1), "W": (0, 0.5)}
 

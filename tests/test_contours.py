@@ -129,6 +129,12 @@ def test_thinning_degenerate_lines(spark):
     assert [row["the_geom"] for row in rows_of(simplify(contours).orderBy("gid"))] == [spike, line((0, 0), (0, 0))]
 
 
+def test_a_very_long_zigzag_keeps_its_shape(spark):
+    points = [(50 * i, 40 * (i & 1)) for i in range(100_000)]
+    (row,) = rows_of(simplify(frame(spark, CONTOURS, [(1, None, line(*points))])))
+    assert coordinates(row["the_geom"]) == points
+
+
 def test_labels_sit_on_their_lines_apart_and_inside_one_tile(spark, data, duck):
     labels = rows_of(queries.contour_label_positions(spark, data))
     lines = sql_rows(duck, "FROM contour WHERE len(the_geom) >= 2")

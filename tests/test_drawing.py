@@ -19,7 +19,7 @@ from trailspark.sources.layout import read_tile
 
 
 def _stretches(spark, *points):
-    rows = rows_of(cut_into_tiles(frame(spark, f"way {LINE_TYPE}", [(line(*points),)]), tile_size=10.0))
+    rows = rows_of(cut_into_tiles(frame(spark, f"way {LINE_TYPE}", [(line(*points),)]), "way", tile_size=10.0))
     return [(row["tile_x"], row["tile_y"], coordinates(row["way"])) for row in rows]
 
 

@@ -100,6 +100,12 @@ def _multipolygons(source: TableFolder, target: TableFolder, args: Namespace) ->
     osm.Importer(target, args.style, args.projection).multipolygon_rings(osm.read_extract(source))
 
 
+@_job("route-lines", "--projection")
+def _route_lines(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Merge the ways of each of an extract's routes into unbroken lines."""
+    osm.Importer(target, projection=args.projection).route_geometries(osm.read_extract(source))
+
+
 @_job("clip", "--area")
 def _clip(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Cut an extract down to an area in degrees, keeping its ways whole."""
@@ -211,6 +217,12 @@ def _style_contours(source: TableFolder, target: TableFolder, args: Namespace) -
     contours.publish_labels(source, target, args.scales)
 
 
+@_job("contour-tiles", "--tile-size")
+def _contour_tiles(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Cut the drawn lines of the contour table into tiles."""
+    contours.publish_tiles(source, target, args.tile_size)
+
+
 @_job("contour-map", "--scales", "--interval", "--cell-size", "--no-data", "--projection")
 def _contour_map(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Go from height samples to styled contour features, resuming after the last finished stage."""

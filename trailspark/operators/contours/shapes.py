@@ -16,6 +16,9 @@ from trailspark.staging import stage_table
 # The width of a 0.28 mm pixel at 1:50,000.
 SIMPLIFY_TOLERANCE = 14.0
 
+# A long zigzag would be split one point at a time. From this depth on, spans split in their middle half.
+_FREE_SPLITS = 64
+
 # A ring must be this much larger than another to enclose it, so that copies do not enclose each other.
 _ENCLOSING_MARGIN_M2 = 1.0
 
@@ -50,8 +53,9 @@ def _douglas_peucker(points: np.ndarray, first: np.ndarray, last: np.ndarray, to
     """Which of the complex `points` stay. Each step splits the open spans of all lines at once."""
     keep = np.zeros(len(points), bool)
     keep[first] = keep[last] = True
+    depth = 0
     while (is_open := last - first > 1).any():
-        first, last = first[is_open], last[is_open]
+        first, last, depth = first[is_open], last[is_open], depth + 1
         n_inner = last - first - 1
         span_start = np.cumsum(n_inner) - n_inner
         span = np.repeat(np.arange(len(first)), n_inner)
@@ -60,12 +64,14 @@ def _douglas_peucker(points: np.ndarray, first: np.ndarray, last: np.ndarray, to
         chord, offset = (points[last] - points[first])[span], points[inner] - points[first][span]
         along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
         distance = np.abs(offset - np.clip(along, 0, 1) * chord)
-        greatest = np.maximum.reduceat(distance, span_start)
-        farthest = np.minimum.reduceat(np.where(distance == greatest[span], inner, len(points)), span_start)
-
-        splits = greatest > tolerance
-        keep[farthest[splits]] = True
-        first, last = np.append(first[splits], farthest[splits]), np.append(farthest[splits], last[splits])
+        splits = np.maximum.reduceat(distance, span_start) > tolerance
+        if depth > _FREE_SPLITS:
+            distance[np.minimum(inner - first[span], last[span] - inner) < n_inner[span] // 4] = -1
+        is_farthest = distance == np.maximum.reduceat(distance, span_start)[span]
+        farthest = np.minimum.reduceat(np.where(is_farthest, inner, len(points)), span_start)[splits]
+
+        keep[farthest] = True
+        first, last = np.append(first[splits], farthest), np.append(farthest, last[splits])
     return keep
 
 

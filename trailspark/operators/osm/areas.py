@@ -32,8 +32,12 @@ def multipolygon_rings(
     two way ends meet at every end node. Rings carry the relation's `id` and style `tags`.
     """
     relations = multipolygons(extract.relations)
-    sides = "transform(filter(members, m -> m.type = 'way'), m -> struct(m.ref AS id, m.role <=> 'inner' AS inner))"
-    members = relations.selectExpr("id AS rel_id", f"inline(array_distinct({sides}))")
+    members = (
+        relations.selectExpr("id AS rel_id", "inline(members)")
+        .where("type = 'way'")
+        .selectExpr("rel_id", "ref AS id", "role <=> 'inner' AS inner")
+        .distinct()
+    )
     ways = with_ids(extract.ways, members)
     end_nodes = ways.select("id", first_point("refs").alias("head"), last_point("refs").alias("tail")).distinct()
     complete = assemble_ways(ways, extract.nodes, projection).where("n_missing = 0").join(end_nodes, "id")

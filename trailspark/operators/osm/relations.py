@@ -1,4 +1,4 @@
-"""Route relations of a raw extract: routes within routes, and walking a route from end to end."""
+"""Route relations of a raw extract: routes within routes, their lines, and walking them from end to end."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from trailspark.functions.geometry import distance, first_point, last_point, line_length
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import tag
+from trailspark.operators.graph.chains import merge_lines
+from trailspark.operators.joins import join_lookup
 from trailspark.operators.osm.extract import Extract, member_refs, with_ids
 from trailspark.operators.osm.importing import assemble_ways, route_relations
 from trailspark.operators.terrain.grid import MAP_GRID, Grid, drape_sparse
@@ -49,6 +51,19 @@ def _descendants(children: DataFrame) -> DataFrame:
     return closure
 
 
+def route_geometries(extract: Extract, projection: TransverseMercator = POLAND_1992) -> DataFrame:
+    """Each route's distinct member ways merged into unbroken lines, named by their `first_way`.
+
+    A line ends at a gap or a fork, and runs the way that its member of least id does.
+    """
+    members = route_relations(extract.relations).select(
+        F.col("id").alias("rel_id"), F.explode(member_refs("way")).alias("id")
+    )
+    ways = assemble_ways(with_ids(extract.ways, members), extract.nodes, projection)
+    lines = merge_lines(join_lookup(members.distinct(), ways, "id"), "way", same=["rel_id"], rank=F.col("id"))
+    return lines.selectExpr("rel_id", "line_rank AS first_way", "part", "closed", "n_pieces AS n_ways", "way")
+
+
 def walk_routes(extract: Extract, projection: TransverseMercator = POLAND_1992) -> DataFrame:
     """Each route's ways in order: whether it is walked `reversed`, the distance so far, and its end.
 

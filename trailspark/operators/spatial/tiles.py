@@ -10,29 +10,39 @@ from trailspark.functions.geometry import line_length, point, position_along, se
 
 TILE_SIZE = 1000.0
 
+# A line with no more than this inside a tile only grazes its corner.
+_SLIVER_M = 0.001
+
 
 def tile_of(x: Column, y: Column, tile_size: float) -> Column:
     """The struct of `tile_x` and `tile_y`. A border belongs to the tile east or north of it."""
     return F.struct(F.floor(x / tile_size).alias("tile_x"), F.floor(y / tile_size).alias("tile_y"))
 
 
-def cut_into_tiles(lines: DataFrame, tile_size: float = TILE_SIZE) -> DataFrame:
-    """One row per unbroken stretch of `way` in a tile, with `tile_x`, `tile_y` and `length_m`."""
-    others = [column for column in lines.columns if column != "way"]
+def cut_into_tiles(lines: DataFrame, geometry: str, tile_size: float = TILE_SIZE) -> DataFrame:
+    """One row per unbroken stretch of `geometry` in a tile, with `tile_x`, `tile_y` and `length_m`."""
+    others = [column for column in lines.columns if column != geometry]
 
     # Once there is a point on every border, each segment lies in the tile of its middle.
-    onward = F.transform(segments("way"), lambda segment: _points_after_start(segment, tile_size))
-    rows = with_computed(lines.where(F.size("way") >= 2), way=F.concat(F.slice("way", 1, 1), F.flatten(onward)))
-    tiles = F.transform(segments("way"), lambda segment: tile_of(*position_along(segment, F.lit(0.5)), tile_size))
-    rows = with_computed(rows, _tiles=tiles)
+    onward = F.transform(segments(geometry), lambda segment: _points_after_start(segment, tile_size))
+    points = F.concat(F.slice(geometry, 1, 1), F.flatten(onward))
+    tiles = F.transform(segments("_points"), lambda segment: tile_of(*position_along(segment, F.lit(0.5)), tile_size))
+    rows = with_computed(with_computed(lines.where(F.size(geometry) >= 2), _points=points), _tiles=tiles)
 
     breaks = "filter(sequence(0, size(_tiles)), i -> NOT get(_tiles, i) <=> get(_tiles, i - 1))"
-    stretches = """transform(slice(_breaks, 2, size(_breaks)), (last, i) -> struct(
+    stretches = f"""transform(slice(_breaks, 2, size(_breaks)), (last, i) -> struct(
         _tiles[_breaks[i]] AS _tile,
-        slice(way, _breaks[i] + 1, last - _breaks[i] + 1) AS way
+        slice(_points, _breaks[i] + 1, last - _breaks[i] + 1) AS {geometry}
     ))"""
     rows = with_computed(rows, _breaks=F.expr(breaks)).select(*others, F.inline(F.expr(stretches)))
-    return with_computed(rows.select("_tile.*", *others, "way"), length_m=line_length("way")).where("length_m > 0")
+    rows = with_computed(rows.select("_tile.*", *others, geometry), length_m=line_length(geometry))
+    return rows.where("length_m > 0")
+
+
+def length_per_tile(stretches: DataFrame, *keys: str) -> DataFrame:
+    """The total `length_m` of the rows of `cut_into_tiles` per tile and `keys`, without slivers."""
+    totals = stretches.groupBy("tile_x", "tile_y", *keys).agg(F.sum("length_m").alias("length_m"))
+    return totals.where(F.col("length_m") > _SLIVER_M)
 
 
 def _points_after_start(segment: Column, tile_size: float) -> Column:

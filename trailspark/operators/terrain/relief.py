@@ -1,4 +1,4 @@
-"""Products of a height grid: shading, overviews, height distributions and checks against new samples."""
+"""Products of a height grid: shading, overviews, height distributions and checks of other height data."""
 
 from __future__ import annotations
 
@@ -106,3 +106,25 @@ def sample_differences(
             F.expr("sqrt(avg(error * error)) AS rmse_m"),
         )
     )
+
+
+def contour_differences(
+    contours: DataFrame, dem: DataFrame, tolerance_m: float = 5.0, grid: Grid = MAP_GRID
+) -> DataFrame:
+    """Per contour line with a height and points, how far above the grid it claims to be.
+
+    A line `is_off` if its points miss the grid by more than `tolerance_m` on average, which by default
+    is half a contour interval. A `mean_m` as large as `mean_abs_m` points to a wrong height, not place.
+    """
+    points = contours.where("height IS NOT NULL").select("gid", "height", F.inline("the_geom"))
+    return (
+        drape(points, dem, grid)
+        .withColumn("error", F.expr("height - elevation_m"))
+        .groupBy("gid", "height")
+        .agg(
+            F.count("error").alias("n_compared"),
+            F.avg("error").alias("mean_m"),
+            F.avg(F.abs("error")).alias("mean_abs_m"),
+        )
+        .withColumn("is_off", F.col("mean_abs_m") > tolerance_m)
+    )

@@ -32,7 +32,7 @@ def ways_in_windows(tracks: DataFrame, windows: DataFrame) -> DataFrame:
 def tiled_tracks(tracks: DataFrame, tile_size: float = TILE_SIZE) -> DataFrame:
     """The distinct pieces of trail cut into tiles, with their name and colours."""
     labels = [F.max(name).alias(name) for name in ("name", *KCT)]
-    return cut_into_tiles(tracks.groupBy("osm_id", "way").agg(*labels), tile_size)
+    return cut_into_tiles(tracks.groupBy("osm_id", "way").agg(*labels), "way", tile_size)
 
 
 def merged_strokes(tracks: DataFrame) -> DataFrame:

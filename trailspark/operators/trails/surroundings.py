@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailspark.functions.geometry import distance
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import tag
 from trailspark.operators.contours.styling import drawn_contours
@@ -20,6 +21,12 @@ POI_KEYS = ("tourism", "amenity", "historic", "natural")
 # Height differences below this are rounding noise on flat ground.
 _LEAST_STEP_M = 1e-6
 
+# Tobler's hiking function: 100 m a minute on a slight descent, falling off exponentially either side.
+_TOP_SPEED, _EASIEST_GRADE, _SLOWDOWN = 100.0, -0.05, 3.5
+
+# Nobody walks a steeper grade. Where the terrain shows one, there are steps or it is an error.
+_STEEPEST_GRADE = 1.0
+
 # A way with less than this inside a reserve only grazes it.
 _LEAST_INSIDE_M = 0.01
 
@@ -29,20 +36,49 @@ def _numbered(tracks: DataFrame) -> DataFrame:
     return track_pieces(tracks).withColumn("piece", F.monotonically_increasing_id())
 
 
-def climbs(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
-    """Per trail way, its ascent, descent and height range, from the terrain under its points."""
+def _steps(tracks: DataFrame, dem: DataFrame, grid: Grid) -> DataFrame:
+    """Per point of each piece: its `elevation_m`, and the `run` and `rise` from the point before."""
     pieces = stage_table(_numbered(tracks), "track_pieces")
-    points = pieces.selectExpr("osm_id", "piece", "posexplode(way) AS (pos, point)")
+    points = pieces.selectExpr("osm_id", "piece", "way", "posexplode(way) AS (pos, point)").select(
+        "osm_id", "piece", "pos", "point.*", distance(F.expr("get(way, pos - 1)"), F.col("point")).alias("run")
+    )
     previous = F.lag("elevation_m").over(Window.partitionBy("piece").orderBy("pos"))
+    return drape(points, dem, grid).withColumn("rise", F.col("elevation_m") - previous)
+
+
+def walking_times(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
+    """Per trail way, the minutes it takes to walk as stored and the other way, and its steepest grade.
+
+    Speed follows Tobler's hiking function (1993). Where the terrain is unknown it is taken as flat.
+    """
+
+    def minutes(grade: Column) -> Column:
+        walked = F.least(F.greatest(F.coalesce(grade, F.lit(0.0)), F.lit(-_STEEPEST_GRADE)), F.lit(_STEEPEST_GRADE))
+        return F.sum(F.col("run") / _TOP_SPEED * F.exp(_SLOWDOWN * F.abs(walked - _EASIEST_GRADE)))
+
+    grade = F.try_divide("rise", "run")
+    return (
+        _steps(tracks, dem, grid)
+        .groupBy("osm_id")
+        .agg(
+            F.sum("run").alias("length_m"),
+            minutes(grade).alias("forward_min"),
+            minutes(-grade).alias("backward_min"),
+            F.max(F.abs(grade)).alias("max_grade"),
+        )
+    )
+
+
+def climbs(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
+    """Per trail way, its ascent, descent and height range, from the terrain under its points."""
     return (
-        drape(points.select("osm_id", "piece", "pos", "point.*"), dem, grid)
-        .withColumn("step", F.col("elevation_m") - previous)
+        _steps(tracks, dem, grid)
         .groupBy("osm_id")
         .agg(
             F.count("*").alias("n_points"),
             F.count_if(F.isnull("elevation_m")).alias("n_unknown"),
-            F.expr(f"sum(if(step >= {_LEAST_STEP_M}, step, 0D)) AS ascent_m"),
-            F.expr(f"sum(if(-step >= {_LEAST_STEP_M}, -step, 0D)) AS descent_m"),
+            F.expr(f"sum(if(rise >= {_LEAST_STEP_M}, rise, 0D)) AS ascent_m"),
+            F.expr(f"sum(if(-rise >= {_LEAST_STEP_M}, -rise, 0D)) AS descent_m"),
             F.min("elevation_m").alias("min_m"),
             F.max("elevation_m").alias("max_m"),
         )

@@ -14,17 +14,19 @@ from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.wkt import line_to_wkt
 from trailspark.operators.contours import labelling, loading, shapes, styling
 from trailspark.operators.contours.tracing import CONTOUR_INTERVAL, trace_contours
+from trailspark.operators.spatial.tiles import TILE_SIZE, cut_into_tiles
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
 from trailspark.parallel import concurrently
 from trailspark.plans.stages import resume_or_build
 from trailspark.plans.terrain import grid_of, prepare_grid
 from trailspark.schemas import CONTOUR_TEXT, CONTOURS, DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
-from trailspark.sources.layout import replace_clustered
+from trailspark.sources.layout import replace_clustered, replace_tiled
 from trailspark.staging import stage_table
 
 QUARANTINE = "contour_quarantine"
 FEATURES = "contour_features"
+TILES = "contour_tiles"
 MERGED = "contour_merged"
 SIMPLIFIED = "contour_simplified"
 LABELS = "contour_label_positions"
@@ -110,6 +112,12 @@ def build_contour_map(
     return resume_or_build(target, FEATURES, contours, partial(publish_features, target, target, scales, style))
 
 
+def publish_tiles(source: TableFolder, target: TableFolder, tile_size: float = TILE_SIZE) -> DataFrame:
+    """Store the drawn contours cut into tiles, so that each tile can be read and styled alone."""
+    drawn = styling.drawn_contours(source.read(CONTOURS))
+    return replace_tiled(target, TILES, cut_into_tiles(drawn, "the_geom", tile_size))
+
+
 def publish_merged(source: TableFolder, target: TableFolder) -> DataFrame:
     """Write the contour pieces rejoined into whole lines."""
     return target.replace(MERGED, shapes.merge_pieces(source.read(CONTOURS)))

@@ -17,6 +17,7 @@ from trailspark.operators.osm import importing
 from trailspark.operators.osm.areas import multipolygon_rings
 from trailspark.operators.osm.changes import as_elements, effective_changes
 from trailspark.operators.osm.extract import ELEMENT_TYPES, Extract, clip_to_area, without_copies
+from trailspark.operators.osm.relations import route_geometries
 from trailspark.parallel import concurrently
 from trailspark.schemas import ELEMENT_TABLES, LINES, RELS
 from trailspark.sources.folder import DELETED, TableFolder
@@ -26,6 +27,7 @@ from trailspark.staging import stage_table
 POINTS = "planet_osm_point"
 POLYGONS = "planet_osm_polygon"
 MULTIPOLYGON_RINGS = "planet_osm_ring"
+ROUTE_LINES = "planet_osm_route"
 QUARANTINE = "osm_quarantine"
 
 
@@ -98,6 +100,9 @@ class Importer:
     def multipolygon_rings(self, extract: Extract) -> DataFrame:
         return self._publish(MULTIPOLYGON_RINGS, multipolygon_rings(extract, self.style, self.projection))
 
+    def route_geometries(self, extract: Extract) -> DataFrame:
+        return self._publish(ROUTE_LINES, route_geometries(extract, self.projection))
+
     def relation_parts(self, relations: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         return self.target.replace(RELS.name, importing.relation_parts(relations), properties=properties)
 

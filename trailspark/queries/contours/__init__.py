@@ -10,6 +10,8 @@ from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import BOX, bounding_box, enclosing_box, line_length, measures, n_items
 from trailspark.functions.wkt import line_from_wkt
 from trailspark.operators.contours import shapes, styling, tracing
+from trailspark.operators.spatial.tiles import length_per_tile
+from trailspark.operators.terrain import relief
 from trailspark.plans import contours as jobs
 from trailspark.queries import output_folder, read
 from trailspark.schemas import CONTOURS, DEM, WINDOWS
@@ -157,6 +159,16 @@ def contours_in_windows(spark: SparkSession, folder: str) -> DataFrame:
     return shown.select("window_id", "gid", "layer", "height", "width", "labelled")
 
 
+def cut_contours_into_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the drawn contours clipped to 1 km tiles, and list each line's length in each tile."""
+    return length_per_tile(jobs.publish_tiles(TableFolder(spark, folder), output_folder(spark, output)), "gid")
+
+
+def contour_height_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's height against the terrain under it, to catch lines that are misplaced or mislabelled."""
+    return relief.contour_differences(read(spark, folder, CONTOURS), read(spark, folder, DEM))
+
+
 def merge_contour_pieces(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the pieces that were cut at sheet borders as whole lines, and list those lines."""
     return (

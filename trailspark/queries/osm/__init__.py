@@ -112,6 +112,16 @@ def assemble_multipolygons(spark: SparkSession, folder: str, output: str | None
     return areas.multipolygon_areas(extract.relations, rings)
 
 
+def assemble_route_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish each route's ways as unbroken lines, to print its name along it, and list those lines."""
+    return (
+        jobs.Importer(output_folder(spark, output))
+        .route_geometries(_extract(spark, folder))
+        .groupBy("rel_id", "first_way", "closed")
+        .agg(F.sum("n_ways").alias("n_ways"), F.sum(geometry.line_length("way")).alias("length_m"))
+    )
+
+
 def build_trail_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Import a raw extract and publish its full trail table."""
     return full_report(trail_jobs.build_trail_map(TableFolder(spark, folder), output_folder(spark, output)))

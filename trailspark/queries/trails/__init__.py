@@ -10,7 +10,7 @@ from trailspark.functions.markings import KCT
 from trailspark.functions.tags import tag
 from trailspark.functions.wkt import line_to_wkt
 from trailspark.operators.osm.importing import polygons_of
-from trailspark.operators.spatial import boxes
+from trailspark.operators.spatial import boxes, tiles
 from trailspark.operators.trails import drawing, network, reports, routes, similarity, surroundings
 from trailspark.operators.trails.extraction import tracks_full, tracks_simple
 from trailspark.plans import trails as jobs
@@ -19,9 +19,6 @@ from trailspark.schemas import CONTOURS, DEM, LINES, LINES_WITH_SURFACE, NODES,
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.geojson import from_features
 
-# A way with no more than this inside a tile only grazes its corner.
-_SLIVER_M = 0.001
-
 
 def _imported(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read(spark, folder, LINES), read(spark, folder, RELS)
@@ -112,6 +109,11 @@ def track_climb(spark: SparkSession, folder: str) -> DataFrame:
     return surroundings.climbs(_tracks(spark, folder), read(spark, folder, DEM))
 
 
+def track_walking_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The minutes that each trail way takes in either direction, for guideposts and route planning."""
+    return surroundings.walking_times(_tracks(spark, folder), read(spark, folder, DEM))
+
+
 def track_contour_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """How many contour lines each trail way crosses: its steepness as a map reader sees it."""
     return surroundings.contour_crossings(_tracks(spark, folder), read(spark, folder, CONTOURS))
@@ -150,12 +152,7 @@ def trail_colour_lanes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_tracks_into_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the trails clipped to 1 km tiles, and list each way's length in each tile."""
-    return (
-        jobs.publish_tiles(_tracks(spark, folder), output_folder(spark, output))
-        .groupBy("tile_x", "tile_y", "osm_id")
-        .agg(F.sum("length_m").alias("length_m"))
-        .where(F.col("length_m") > _SLIVER_M)
-    )
+    return tiles.length_per_tile(jobs.publish_tiles(_tracks(spark, folder), output_folder(spark, output)), "osm_id")
 
 
 def merge_track_chains(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
