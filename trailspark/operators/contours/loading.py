@@ -23,8 +23,12 @@ def parse_delivery(delivery: DataFrame) -> DataFrame:
 
 
 def loadable_lines(parsed: DataFrame) -> DataFrame:
-    """One row per line of `parse_delivery`, as `the_geom`, with the other columns of its delivered row."""
-    return parsed.withColumn("the_geom", F.explode("lines")).drop("wkt", "lines", "reason")
+    """One row per line of `parse_delivery`: a new `gid`, its delivered `fid` and `height`, and `the_geom`.
+
+    `parsed` must be staged. The rows of a file keep their order, so a retried task numbers them the same.
+    """
+    lines = parsed.select("fid", "height", F.explode("lines").alias("the_geom"))
+    return lines.select((F.monotonically_increasing_id() + 1).alias("gid"), "*")
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def stitch_contours(
     tile_size: int = 128,
     segments_per_part: int = SEGMENTS_PER_PART,
 ) -> DataFrame:
-    """Link `contour_segments` into whole lines: `line_id`, `part`, `height`, `closed` and `the_geom`.
+    """Link `contour_segments` into whole lines: `gid`, `height`, `the_geom`, `line_id`, `part`, `closed`.
 
     Each tile of cells links its own segments, which leaves about one fragment per hundred segments for
     `merge_lines` to join across tiles.
@@ -103,7 +103,8 @@ def stitch_contours(
         ends=(F.col("head"), F.col("tail")),
         segments_per_part=segments_per_part,
     )
-    return lines.select("line_id", "part", (F.col("level") * float(interval)).alias("height"), "closed", "the_geom")
+    numbered = lines.withColumns({"gid": F.col("part_id") + 1, "height": F.col("level") * float(interval)})
+    return numbered.select("gid", "height", "the_geom", "line_id", "part", "closed")
 
 
 def trace_contours(dem: DataFrame, interval: float = CONTOUR_INTERVAL, grid: Grid = MAP_GRID) -> DataFrame:

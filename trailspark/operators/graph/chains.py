@@ -45,9 +45,9 @@ def merge_lines(
     Ends meet if they are equal: the first and last point, unless `ends` gives other keys. A line runs
     the way its piece of least `rank` does, and a ring starts with that piece.
 
-    The result has the columns `same`, `line_id`, `line_rank` (that least rank), `closed`, `part`,
-    `n_pieces`, `geometry` and the aggregates `summaries`. A line is one row with `part` 0, unless it
-    exceeds `segments_per_part`; its parts then follow each other in rising order and share end points.
+    The result has the columns `same`, `line_id`, `line_rank` (that least rank), `closed`, `part`, a unique
+    `part_id`, `n_pieces`, `geometry` and the aggregates `summaries`. A line is one row with `part` 0, unless
+    it exceeds `segments_per_part`; its parts then follow each other in rising order and share end points.
     """
     head, tail = ends or (first_point(geometry), last_point(geometry))
     numbered = {
@@ -80,6 +80,7 @@ def merge_lines(
             F.expr(f"int(coalesce(_offset, 0) div {segments_per_part}) AS part"),
         )
         .agg(
+            F.min("_id").alias("part_id"),
             F.count("*").alias("n_pieces"),
             F.expr(f"flatten(transform({in_order}, (p, i) -> if(i = 0, p, slice(p, 2, size(p))))) AS {geometry}"),
             *summaries,

@@ -13,7 +13,7 @@ from trailspark.functions.markings import TRACK_TAGS
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.operators.osm.extract import Extract, member_refs, referring_to, with_ids
-from trailspark.operators.osm.importing import assemble_ways, linear_ways, relation_parts, route_lines, way_table
+from trailspark.operators.osm.importing import classify_features, line_table, relation_parts, route_lines
 from trailspark.operators.trails.extraction import tracks_full
 from trailspark.schemas import CHANGES, ELEMENT_TABLES, LINES
 from trailspark.staging import stage_table, stage_tables
@@ -92,10 +92,9 @@ def track_edits(
         ways=after.ways.join(affected, "id", "left_semi"), relations=with_ids(after.relations, listing)
     )
     nodes = with_ids(after.nodes, ways.selectExpr("explode(refs) AS id"))
-    features = linear_ways(ways, assemble_ways(ways, nodes, projection), style)
     # A route that lists one of these lines has an assembled member, so routes need no check here.
-    features = features.unionByName(route_lines(relations, style))
-    lines = stage_table(way_table(features, style).select(*LINES.schema.names), "lines")
+    lines = line_table(classify_features(ways, nodes, style, projection), route_lines(relations, style), style)
+    lines = stage_table(lines.select(*LINES.schema.names), "lines")
 
     row = F.struct("way", *TRACK_TAGS)
     new = tracks_full(lines, relation_parts(relations)).select("osm_id", row.alias("new"))

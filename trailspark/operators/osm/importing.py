@@ -51,46 +51,55 @@ def node_positions(nodes: DataFrame, projection: TransverseMercator = POLAND_199
     return project_coordinates(placed.distinct(), projection).drop("lon", "lat")
 
 
-def assemble_ways(ways: DataFrame, nodes: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
-    """Per way with at least two known nodes: its `id`, its points as `way`, and `n_missing` nodes.
+def locate_refs(ways: DataFrame, nodes: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
+    """Per way with a known node: its `id`, `n_refs`, and `points` of `pos`, `node_id`, `x` and `y`.
 
-    This is the import's largest shuffle, so it carries nothing but ids and coordinates. A group is
-    no larger than the way's own `refs`.
+    This is the import's largest shuffle, so it carries nothing but ids and coordinates. A group is no
+    larger than the way's own `refs`.
     """
     return (
         ways.select("id", "refs")
         .distinct()
         .selectExpr("id", "size(refs) AS n_refs", "posexplode(refs) AS (pos, node_id)")
         .join(node_positions(nodes, projection), "node_id")
-        .groupBy("id", "n_refs")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "x", "y"))).alias("points"))
+        # The join scatters a way's points, so collecting some of them before the shuffle would gain nothing.
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.max("n_refs").alias("n_refs"), F.expr("sort_array(collect_list(struct(pos, node_id, x, y))) AS points"))
+    )
+
+
+def assemble_ways(ways: DataFrame, nodes: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
+    """Per way with at least two known nodes: its `id`, its points as `way`, and `n_missing` nodes."""
+    return (
+        locate_refs(ways, nodes, projection)
         .where(F.size("points") >= 2)
         .selectExpr("id", "arrays_zip(points.x, points.y) AS way", "n_refs - size(points) AS n_missing")
     )
 
 
-def classify_features(ways: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
-    """The styled ways among the assembled `geometries`, and whether each `is_polygon` or a line."""
-    tagged = styled(ways.select("id", "tags"), style, "way").withColumn("is_polygon", has_area_tags(style))
-    return geometries.join(without_copies(tagged), "id").withColumn("is_polygon", F.col("is_polygon") & is_ring("way"))
-
+def classify_features(
+    ways: DataFrame, nodes: DataFrame, style: TagStyle = HIKING_STYLE, projection: TransverseMercator = POLAND_1992
+) -> DataFrame:
+    """Each assembled way's `id`, `way`, style `tags`, and whether it `is_polygon` or a line.
 
-def possible_polygons(ways: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
-    """The ways that are polygons if they turn out closed. No others need assembling for that table."""
-    return styled(ways, style, "way").where(has_area_tags(style))
+    The last two are null for a way without style tags, which is neither.
+    """
+    tagged = styled(ways.select("id", "tags"), style, "way").withColumn("is_area", has_area_tags(style))
+    return (
+        assemble_ways(ways, nodes, projection)
+        .join(without_copies(tagged), "id", "left")
+        .withColumn("is_polygon", F.when(F.isnotnull("tags"), F.col("is_area") & is_ring("way")))
+        .select("id", "way", "tags", "is_polygon")
+    )
 
 
 def route_relations(relations: DataFrame) -> DataFrame:
     return relations.where(tag("type") == "route")
 
 
-def linear_ways(ways: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
-    """`id`, `way` and style `tags` of the ways that are lines."""
-    return classify_features(ways, geometries, style).where("NOT is_polygon").select("id", "way", "tags")
-
-
 def route_lines(relations: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
-    """Each route in the columns of `linear_ways`, with its `id` negated and a null `way`."""
+    """Each route with its `id` negated, a null `way` and its style `tags`."""
     return without_copies(route_relations(relations)).select(
         (-F.col("id")).alias("id"), F.lit(None).cast(LINE).alias("way"), style_tags(style, "relation").alias("tags")
     )
@@ -117,28 +126,24 @@ def point_table(
     return project_tags(points, style, "node", F.col("id").alias("osm_id"), "x", "y")
 
 
-def way_table(features: DataFrame, style: TagStyle) -> DataFrame:
-    """Rows of `id`, `way` and style `tags` in the columns of the line and polygon tables."""
+def _way_table(features: DataFrame, style: TagStyle) -> DataFrame:
     area = way_area("way").alias("way_area")
     return project_tags(features, style, "way", F.col("id").alias("osm_id"), "way", area)
 
 
-def line_table(
-    ways: DataFrame, relations: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE
-) -> DataFrame:
-    """Linear ways under their own ids and routes under negated ids. `geometries` is read twice."""
-    lines = classify_features(ways, geometries, style).where("NOT is_polygon").select("id", "way", "tags")
-    return way_table(lines.unionByName(relation_lines(relations, geometries, style)), style)
+def line_table(features: DataFrame, routes: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
+    """The lines of `classify_features` and the `relation_lines`, with one column per style key."""
+    return _way_table(features.where("NOT is_polygon").drop("is_polygon").unionByName(routes), style)
 
 
-def polygon_table(ways: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
-    """The closed ways that are areas, with their size."""
-    return way_table(classify_features(ways, geometries, style).where("is_polygon"), style)
+def polygon_table(features: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
+    """The polygons of `classify_features`, with their size and one column per style key."""
+    return _way_table(features.where("is_polygon"), style)
 
 
 def polygons_of(
     ways: DataFrame, nodes: DataFrame, style: TagStyle = HIKING_STYLE, projection: TransverseMercator = POLAND_1992
 ) -> DataFrame:
-    """The polygon table on its own, assembling only the ways that could be in it."""
-    candidates = possible_polygons(ways, style)
-    return polygon_table(candidates, assemble_ways(candidates, nodes, projection), style)
+    """The polygon table on its own, assembling only the ways whose tags could put them in it."""
+    candidates = styled(ways, style, "way").where(has_area_tags(style))
+    return polygon_table(classify_features(candidates, nodes, style, projection), style)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from trailspark.operators.joins import join_lookup
 from trailspark.operators.terrain.grid import MAP_GRID, Grid
+from trailspark.operators.trails.extraction import tracks_full
 from trailspark.operators.trails.routes import distinct_members, trail_routes, way_extents
 from trailspark.operators.trails.surroundings import climbs
-from trailspark.staging import stage_table
 
 _FEATURES = {"log_length": "ln(length_m)", "climb": "climb_per_km"}
 _RESTARTS = 40
@@ -32,11 +32,10 @@ _BINS_PER_UNIT = 16
 
 def route_effort(lines: DataFrame, rels: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
     """Per trail route with a length: `length_m`, and its metres up and down per kilometre."""
-    members = stage_table(distinct_members(trail_routes(lines, rels)), "route_ways")
-    ways = join_lookup(lines, members.select("osm_id").distinct(), "osm_id", "left_semi")
-    effort = way_extents(ways).join(climbs(ways, dem, grid), "osm_id")
+    climb = climbs(tracks_full(lines, rels), dem, grid).selectExpr("osm_id", "ascent_m + descent_m AS climb_m")
+    ways = way_extents(lines).join(climb, "osm_id", "left").fillna(0, ["climb_m"])
     return (
-        join_lookup(members, effort.selectExpr("osm_id", "length_m", "ascent_m + descent_m AS climb_m"), "osm_id")
+        join_lookup(distinct_members(trail_routes(lines, rels)), ways.select("osm_id", "length_m", "climb_m"), "osm_id")
         .groupBy("rel_id")
         .agg(F.sum("length_m").alias("length_m"), F.sum("climb_m").alias("climb_m"))
         .where("length_m > 0")

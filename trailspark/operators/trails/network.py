@@ -15,7 +15,7 @@ from trailspark.functions.tags import tag
 from trailspark.operators.graph.components import touching_groups
 from trailspark.operators.graph.shortest_paths import nearest_source
 from trailspark.operators.joins import join_lookup
-from trailspark.operators.osm.importing import node_positions
+from trailspark.operators.osm.importing import locate_refs
 from trailspark.operators.spatial.lines import nearest_line
 from trailspark.operators.trails.extraction import track_pieces
 from trailspark.operators.trails.reports import way_markings
@@ -81,15 +81,9 @@ def shelter_distances(
     nodes: DataFrame, ways: DataFrame, projection: TransverseMercator = POLAND_1992
 ) -> DataFrame:
     """Per node of the highway network, the nearest shelter or hut on foot and how far it is."""
-    paths = ways.where(tag("highway").isNotNull()).select("id", "refs").distinct()
-    known_points = (
-        paths.select("id", F.posexplode("refs").alias("pos", "node_id"))
-        .join(node_positions(nodes, projection), "node_id")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "node_id", "x", "y"))).alias("points"))
-    )
     links = (
-        known_points.selectExpr("inline(arrays_zip(points, slice(points, 2, size(points)))) AS (start, end)")
+        locate_refs(ways.where(tag("highway").isNotNull()), nodes, projection)
+        .selectExpr("inline(arrays_zip(points, slice(points, 2, size(points)))) AS (start, end)")
         # A gap in the positions is a missing node, which breaks the way.
         .where("end.pos = start.pos + 1 AND end.node_id != start.node_id")
         .select(

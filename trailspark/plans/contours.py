@@ -42,12 +42,7 @@ class LoadedContours(NamedTuple):
 def generate_contours(source: TableFolder, target: TableFolder, interval: float = CONTOUR_INTERVAL) -> DataFrame:
     """Trace the source's height grid and write the lines as the text that `load_contours` takes."""
     text = trace_contours(source.read(DEM), interval, grid_of(source)).select(
-        (F.monotonically_increasing_id() + 1).alias("fid"),
-        "height",
-        line_to_wkt("the_geom").alias("wkt"),
-        "line_id",
-        "part",
-        "closed",
+        F.col("gid").alias("fid"), "height", line_to_wkt("the_geom").alias("wkt"), "line_id", "part", "closed"
     )
     return target.replace(CONTOUR_TEXT.name, text)
 
@@ -55,10 +50,8 @@ def generate_contours(source: TableFolder, target: TableFolder, interval: float
 def publish_contours(
     lines: DataFrame, target: TableFolder, srid: int, properties: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Replace the contour table by `lines`, each under a new `gid`, laid out for reads by area."""
-    # Generated ids are fixed by a write before they enter a shuffle, where a retry could renumber them.
-    numbered = stage_table(lines.select((F.monotonically_increasing_id() + 1).alias("gid"), "*"), "contours")
-    rows = numbered.withColumn("srid", F.lit(srid))
+    """Replace the contour table by `lines`, laid out for reads by area."""
+    rows = lines.withColumn("srid", F.lit(srid))
     return replace_clustered(target, CONTOURS.name, rows, "the_geom", properties=properties)
 
 

@@ -75,9 +75,7 @@ class Importer:
         spark = self.target.spark
 
         def way_tables() -> list[DataFrame]:
-            geometries = self._geometries(extract)
-            polygons = importing.polygon_table(extract.ways, geometries, self.style)
-            lines = importing.line_table(extract.ways, extract.relations, geometries, self.style)
+            lines, polygons = self._lines_and_polygons(extract)
             return concurrently(
                 spark, partial(self._publish, LINES.name, lines), partial(self._publish, POLYGONS, polygons)
             )
@@ -91,8 +89,8 @@ class Importer:
         return self._publish(POINTS, importing.point_table(nodes, self.style, self.projection))
 
     def lines(self, extract: Extract, properties: Mapping[str, Any] | None = None) -> DataFrame:
-        table = importing.line_table(extract.ways, extract.relations, self._geometries(extract), self.style)
-        return self._publish(LINES.name, table, properties)
+        lines, _ = self._lines_and_polygons(extract)
+        return self._publish(LINES.name, lines, properties)
 
     def polygons(self, ways: DataFrame, nodes: DataFrame) -> DataFrame:
         return self._publish(POLYGONS, importing.polygons_of(ways, nodes, self.style, self.projection))
@@ -106,8 +104,11 @@ class Importer:
     def relation_parts(self, relations: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         return self.target.replace(RELS.name, importing.relation_parts(relations), properties=properties)
 
-    def _geometries(self, extract: Extract) -> DataFrame:
-        return stage_table(importing.assemble_ways(extract.ways, extract.nodes, self.projection), "geometries")
+    def _lines_and_polygons(self, extract: Extract) -> tuple[DataFrame, DataFrame]:
+        features = importing.classify_features(extract.ways, extract.nodes, self.style, self.projection)
+        features = stage_table(features, "features")
+        routes = importing.relation_lines(extract.relations, features, self.style)
+        return importing.line_table(features, routes, self.style), importing.polygon_table(features, self.style)
 
     def _publish(self, name: str, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         return self.target.replace(name, rows.withColumn("srid", F.lit(self.projection.srid)), properties=properties)

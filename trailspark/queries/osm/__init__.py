@@ -228,7 +228,8 @@ def way_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_features(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each styled way becomes a polygon or a line."""
-    return importing.classify_features(read(spark, folder, WAYS), _geometries(spark, folder)).select("id", "is_polygon")
+    features = importing.classify_features(read(spark, folder, WAYS), read(spark, folder, NODES))
+    return features.where("tags IS NOT NULL").select("id", "is_polygon")
 
 
 def relation_parts(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from trailspark.sources.files import Files
 
 DELETED = "_deleted"
 
-# A merge writes only its changes. Once this many have piled up, the table is written whole again.
+# A merge writes only its changes. Once this many have piled up, the table is written again, in key order.
 MAX_PENDING_MERGES = 16
 
 
@@ -114,7 +114,7 @@ class TableFolder:
         if len(version.changes) < MAX_PENDING_MERGES:
             self._commit(name, version)
         else:
-            self.replace(name, self._rows(name, version), properties=version.properties)
+            self.replace(name, self._rows(name, version).orderBy(*keys), properties=version.properties)
 
     def is_published(self, name: str) -> bool:
         """Whether a job has finished writing the table at least once."""

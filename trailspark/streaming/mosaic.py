@@ -13,7 +13,7 @@ from trailspark.operators.terrain.grid import POST, SAMPLE_CELL_SIZE, Grid, samp
 from trailspark.schemas import DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
 from trailspark.staging import stage_table
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow
+from trailspark.streaming.sinks import CATCH_UP, Pace, follow, stored_matches
 
 TILE_SUMS = "dem_tile_sums"
 
@@ -36,8 +36,7 @@ def follow_mosaic(
         changed = stage_table(changed, "tile_sums", target.spark)
         target.merge(TILE_SUMS, changed, [*POST, "tile"])
         cells = (
-            target.read(TILE_SUMS)
-            .join(changed, list(POST), "left_semi")
+            stored_matches(target, TILE_SUMS, changed, POST)
             .groupBy(*POST)
             .agg(
                 F.expr("sum(total) / sum(n_samples) AS elevation"),

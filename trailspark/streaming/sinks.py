@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailspark.schemas import Table
@@ -54,6 +55,15 @@ def follow_rows(stream: DataFrame, target: TableFolder, name: str, keys: Sequenc
     return follow(stream, target, name, lambda batch, _batch_id: target.merge(name, batch, keys), pace)
 
 
+def stored_matches(target: TableFolder, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their `keys` with one of the staged `rows`.
+
+    Tables are compacted in key order, so the range of the first key lets Parquet skip most of a large one.
+    """
+    low, high = (bound[0].as_py() for bound in rows.agg(F.min(keys[0]), F.max(keys[0])).toArrow())
+    return target.read(name).where(F.col(keys[0]).between(low, high)).join(rows, list(keys), "left_semi")
+
+
 def follow_totals(
     stream: DataFrame,
     target: TableFolder,
@@ -83,7 +93,7 @@ def follow_totals(
         rows = combined(contributions(batch))
         if target.is_published(name):
             rows = stage_table(rows, "batch_totals")
-            rows = combined(target.read(name).join(rows, list(keys), "left_semi").unionByName(rows))
+            rows = combined(stored_matches(target, name, rows, keys).unionByName(rows))
         target.merge(name, rows, keys, properties={"last_batch": batch_id})
 
     return follow(stream, target, name, add_batch, pace)
