@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import LINE_TYPE, coordinates, frame, line, rows_of
 from trailspark.functions.geometry import line_length, way_area, z_curve
-from trailspark.functions.projection import POLAND_1992, line_in_degrees, project_coordinates, utm_zone
+from trailspark.functions.projection import POLAND_1992, TransverseMercator, line_in_degrees, project_coordinates, utm_zone
 from trailspark.functions.wkt import line_from_wkt, line_to_wkt, parse_lines
 
+BRITISH_GRID = TransverseMercator(27700, -2, 0.9996012717, 400_000, -100_000, 49, 6_377_563.396, 299.3249646)
+
 
 def _evaluate(spark, expression, values, data_type=LINE_TYPE):
     rows = frame(spark, f"id int, input {data_type}", enumerate(values))
@@ -55,7 +57,13 @@ def test_projection_meets_control_points(spark):
         assert math.hypot(row["x"] - row["e"], row["y"] - row["n"]) < 0.001
 
 
-@pytest.mark.parametrize("projection", [POLAND_1992, utm_zone(34)])
+def test_the_published_example_of_the_british_grid(spark):
+    place = frame(spark, "lon double, lat double", [(1 + 43 / 60 + 4.5177 / 3600, 52 + 39 / 60 + 27.2531 / 3600)])
+    (row,) = rows_of(project_coordinates(place, BRITISH_GRID))
+    assert (row["x"], row["y"]) == pytest.approx((651_409.903, 313_177.270), abs=0.001)
+
+
+@pytest.mark.parametrize("projection", [POLAND_1992, utm_zone(34), BRITISH_GRID])
 def test_unprojecting_returns_the_degrees(spark, projection):
     places = frame(spark, "lon double, lat double", product((5.0, 14.0, 25.0), (-30.0, 49.0, 70.0)))
     projected = project_coordinates(places, projection).withColumn("way", F.array(F.struct("x", "y")))

@@ -122,7 +122,7 @@ def test_only_tables_staged_inside_the_block_are_removed(spark):
         return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
 
     kept = stage_table(spark.range(1), "kept")
-    with temporary_staging(spark):
+    with temporary_staging():
         staged = [stage_table(kept, "a"), *concurrently(spark, lambda: stage_table(kept, "b"))]
         assert all(exists(rows) and shared_folder(spark) in rows.inputFiles()[0] for rows in staged)
     assert exists(kept) and not any(map(exists, staged))

@@ -41,7 +41,7 @@ STREAMS = {
 
 
 def projection(text: str) -> TransverseMercator:
-    """'2180', a UTM code such as '25834', or 'srid,meridian,scale,false easting,false northing'."""
+    """'2180', a UTM code such as '25834', or 'srid,meridian,scale,false easting,false northing[,origin latitude]'."""
     srid, *parameters = text.split(",")
     if parameters:
         return TransverseMercator(int(srid), *map(float, parameters))
@@ -265,5 +265,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         f"trailspark {args.job}", LONG_RUNNING_STREAM_SETTINGS
     )
     job, _ = _JOBS[args.job]
-    with temporary_staging(spark):
+    with temporary_staging():
         job(_open(spark, args.source, args), _open(spark, args.target, args), args)

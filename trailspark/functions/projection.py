@@ -37,13 +37,14 @@ _CONFORMAL_TO_GEODETIC = (
 
 @dataclass(frozen=True)
 class TransverseMercator:
-    """A projection with its origin on the equator. The ellipsoid is GRS80 unless given."""
+    """A projection. Unless given, its origin is on the equator and its ellipsoid is GRS80."""
 
     srid: int
     central_meridian: float
     scale: float
     false_easting: float
     false_northing: float
+    origin_latitude: float = 0.0
     semi_major_axis: float = 6_378_137.0
     inverse_flattening: float = 298.257222101
 
@@ -60,6 +61,21 @@ class TransverseMercator:
         n = self.third_flattening
         return self.scale * self.semi_major_axis / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
 
+    @property
+    def northing_of_equator(self) -> float:
+        e, sine = self.eccentricity, math.sin(math.radians(self.origin_latitude))
+        xi = math.atan(math.sinh(math.atanh(sine) - e * math.atanh(e * sine)))
+        arc = xi + sum(value * math.sin(k * xi) for k, value in self.series(_SPHERE_TO_PLANE).items())
+        return self.false_northing - self.metres_per_radian * arc
+
+    def series(self, coefficients: tuple[tuple[float, ...], ...]) -> dict[int, float]:
+        """The coefficients on this ellipsoid, by the multiple of the angle that each goes with."""
+        n = self.third_flattening
+        return {
+            2 * order: sum(factor * n**power for power, factor in enumerate(row, 1))
+            for order, row in enumerate(coefficients, 1)
+        }
+
 
 # EPSG:2180, the Polish national grid and the map's default projection.
 POLAND_1992 = TransverseMercator(
@@ -80,9 +96,7 @@ def _double(value: float) -> str:
 
 def _series(projection: TransverseMercator, coefficients: tuple[tuple[float, ...], ...], term: str) -> str:
     """SQL for a sum over `term`, in which `{k}` stands for 2, 4, 6 and 8 in turn."""
-    n = projection.third_flattening
-    values = (sum(factor * n**power for power, factor in enumerate(row, 1)) for row in coefficients)
-    return " + ".join(f"{_double(value)} * {term.format(k=2 * j)}" for j, value in enumerate(values, 1))
+    return " + ".join(f"{_double(value)} * {term.format(k=k)}" for k, value in projection.series(coefficients).items())
 
 
 def project_coordinates(rows: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
@@ -101,7 +115,7 @@ def project_coordinates(rows: DataFrame, projection: TransverseMercator = POLAND
     return with_computed(
         on_sphere,
         x=F.expr(f"{_double(projection.false_easting)} + {radius} * (_eta + ({east}))"),
-        y=F.expr(f"{_double(projection.false_northing)} + {radius} * (_xi + ({north}))"),
+        y=F.expr(f"{_double(projection.northing_of_equator)} + {radius} * (_xi + ({north}))"),
     ).drop("_tan_lat", "_lon", "_xi", "_eta")
 
 
@@ -109,7 +123,7 @@ def line_in_degrees(line: str, projection: TransverseMercator = POLAND_1992) ->
     """The points of the column `line` as an array of `[lon, lat]` pairs."""
     radius = _double(projection.metres_per_radian)
     on_plane = f"""transform({line}, p -> named_struct(
-        'xi', (p.y - {_double(projection.false_northing)}) / {radius},
+        'xi', (p.y - {_double(projection.northing_of_equator)}) / {radius},
         'eta', (p.x - {_double(projection.false_easting)}) / {radius}))"""
     on_sphere = f"""transform({on_plane}, p -> named_struct(
         'xi', p.xi + ({_series(projection, _PLANE_TO_SPHERE, "sin({k} * p.xi) * cosh({k} * p.eta)")}),

@@ -22,7 +22,7 @@ from trailspark.plans.terrain import grid_of, prepare_grid
 from trailspark.schemas import CONTOUR_TEXT, CONTOURS, DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.layout import replace_clustered, replace_tiled
-from trailspark.staging import stage_table
+from trailspark.staging import stage_table, temporary_staging
 
 QUARANTINE = "contour_quarantine"
 FEATURES = "contour_features"
@@ -39,6 +39,7 @@ class LoadedContours(NamedTuple):
     quarantine: DataFrame
 
 
+@temporary_staging()
 def generate_contours(source: TableFolder, target: TableFolder, interval: float = CONTOUR_INTERVAL) -> DataFrame:
     """Trace the source's height grid and write the lines as the text that `load_contours` takes."""
     text = trace_contours(source.read(DEM), interval, grid_of(source)).select(
@@ -55,6 +56,7 @@ def publish_contours(
     return replace_clustered(target, CONTOURS.name, rows, "the_geom", properties=properties)
 
 
+@temporary_staging()
 def load_contours(source: TableFolder, target: TableFolder, srid: int = POLAND_1992.srid) -> LoadedContours:
     """Load delivered contour text as the contour table, and quarantine the rows that are not valid."""
     parsed = stage_table(loading.parse_delivery(source.read(CONTOUR_TEXT)), "contour_delivery")
@@ -79,6 +81,7 @@ def publish_features(
     return target.replace(FEATURES, features, partition_by=["map_scale"], properties=properties)
 
 
+@temporary_staging()
 def build_contour_map(
     source: TableFolder,
     target: TableFolder,
@@ -111,6 +114,7 @@ def publish_tiles(source: TableFolder, target: TableFolder, tile_size: float = T
     return replace_tiled(target, TILES, cut_into_tiles(drawn, "the_geom", tile_size))
 
 
+@temporary_staging()
 def publish_merged(source: TableFolder, target: TableFolder) -> DataFrame:
     """Write the contour pieces rejoined into whole lines."""
     return target.replace(MERGED, shapes.merge_pieces(source.read(CONTOURS)))
@@ -123,6 +127,7 @@ def publish_simplified(
     return target.replace(SIMPLIFIED, shapes.simplify(source.read(CONTOURS), tolerance))
 
 
+@temporary_staging()
 def publish_labels(source: TableFolder, target: TableFolder, scales: Sequence[int] = MAP_SCALES) -> DataFrame:
     """Write the positions of height labels, each scale in a folder of its own."""
     return target.replace(LABELS, labelling.place_labels(source.read(CONTOURS), scales), partition_by=["map_scale"])

@@ -22,7 +22,7 @@ from trailspark.parallel import concurrently
 from trailspark.schemas import ELEMENT_TABLES, LINES, RELS
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.sources.osm_xml import newest_elements, read_osm, rejected
-from trailspark.staging import stage_table
+from trailspark.staging import stage_table, temporary_staging
 
 POINTS = "planet_osm_point"
 POLYGONS = "planet_osm_polygon"
@@ -47,6 +47,7 @@ def write_extract(extract: Extract, target: TableFolder) -> Extract:
     return Extract(*concurrently(target.spark, *writes))
 
 
+@temporary_staging()
 def parse_xml(files: DataFrame, target: TableFolder) -> Extract:
     """Turn overlapping XML files into node, way and relation tables, and quarantine what is unusable."""
     parsed = stage_table(read_osm(files), "xml_elements")
@@ -57,6 +58,7 @@ def parse_xml(files: DataFrame, target: TableFolder) -> Extract:
     return written
 
 
+@temporary_staging()
 def clip_extract(source: TableFolder, target: TableFolder, area: Box) -> Extract:
     """Write the part of an extract that lies in an `area` given in degrees, with its ways whole."""
     return write_extract(clip_to_area(read_extract(source), area), target)
@@ -70,6 +72,7 @@ class Importer:
     style: TagStyle = HIKING_STYLE
     projection: TransverseMercator = POLAND_1992
 
+    @temporary_staging()
     def everything(self, extract: Extract) -> MapTables:
         """All four tables. Ways are assembled once, for both lines and polygons."""
         spark = self.target.spark
@@ -88,6 +91,7 @@ class Importer:
     def points(self, nodes: DataFrame) -> DataFrame:
         return self._publish(POINTS, importing.point_table(nodes, self.style, self.projection))
 
+    @temporary_staging()
     def lines(self, extract: Extract, properties: Mapping[str, Any] | None = None) -> DataFrame:
         lines, _ = self._lines_and_polygons(extract)
         return self._publish(LINES.name, lines, properties)
@@ -95,9 +99,11 @@ class Importer:
     def polygons(self, ways: DataFrame, nodes: DataFrame) -> DataFrame:
         return self._publish(POLYGONS, importing.polygons_of(ways, nodes, self.style, self.projection))
 
+    @temporary_staging()
     def multipolygon_rings(self, extract: Extract) -> DataFrame:
         return self._publish(MULTIPOLYGON_RINGS, multipolygon_rings(extract, self.style, self.projection))
 
+    @temporary_staging()
     def route_geometries(self, extract: Extract) -> DataFrame:
         return self._publish(ROUTE_LINES, route_geometries(extract, self.projection))
 

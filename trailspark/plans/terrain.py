@@ -16,6 +16,7 @@ from trailspark.operators.terrain.voids import fill_voids
 from trailspark.schemas import DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.srtm import read_hgt_folder
+from trailspark.staging import temporary_staging
 
 OVERVIEWS = "dem_overviews"
 
@@ -53,6 +54,7 @@ def crop_grid(source: TableFolder, target: TableFolder, area: Box) -> DataFrame:
     return target.replace(DEM.name, crop_dem(source.read(DEM), area, grid), properties=layout)
 
 
+@temporary_staging()
 def fill_grid(source: TableFolder, target: TableFolder) -> DataFrame:
     """Write the whole grid with its voids filled."""
     grid = grid_of(source)

@@ -22,7 +22,7 @@ from trailspark.sources.database import Database
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.sources.geojson import to_features
 from trailspark.sources.layout import replace_clustered, replace_tiled
-from trailspark.staging import stage_table
+from trailspark.staging import stage_table, temporary_staging
 
 TRACKS = "planet_osm_track"
 TRACK_STATS = "planet_osm_track_stats"
@@ -117,11 +117,13 @@ def publish_tiles(tracks: DataFrame, target: TableFolder, tile_size: float = TIL
     return replace_tiled(target, TRACK_TILES, drawing.tiled_tracks(tracks, tile_size))
 
 
+@temporary_staging()
 def publish_strokes(tracks: DataFrame, target: TableFolder) -> DataFrame:
     """Store the trails merged into long strokes of equal markings."""
     return target.replace(TRACK_STROKES, drawing.merged_strokes(tracks))
 
 
+@temporary_staging()
 def publish_colour_strokes(
     tracks: DataFrame, target: TableFolder, lane_width: float = drawing.LANE_WIDTH
 ) -> DataFrame:
@@ -135,6 +137,7 @@ def export_geojson(tracks: DataFrame, target: TableFolder, projection: Transvers
     return target.replace(TRACK_FEATURES, to_features(trails, "way", projection), file_format="text")
 
 
+@temporary_staging()
 def predict_surfaces(source: TableFolder, target: TableFolder) -> DataFrame:
     """Store each highway's probability of being paved, the model, and its error on held-out ways.
 
@@ -149,6 +152,7 @@ def predict_surfaces(source: TableFolder, target: TableFolder) -> DataFrame:
     return scored
 
 
+@temporary_staging()
 def classify_routes(source: TableFolder, target: TableFolder, n_classes: int = 4) -> DataFrame:
     """Store each trail route's difficulty class, and the centres and scaling that define the classes."""
     routes = stage_table(difficulty.route_effort(source.read(LINES), source.read(RELS), source.read(DEM)), "routes")

@@ -26,6 +26,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those matching a glob pattern, without fetching the others."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

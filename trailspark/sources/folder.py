@@ -171,11 +171,8 @@ class TableFolder:
         self._files.create_text(path, json.dumps(version._asdict()))
 
     def _current(self, name: str) -> _Version | None:
-        folder = f"{self.path}/{name}/_versions"
-        committed = [entry for entry in self._files.names(folder) if entry.endswith(".json")]
-        if not committed:
-            return None
-        return _Version(**json.loads(self._files.read_text(f"{folder}/{committed[-1]}")))
+        latest = self._files.last_match(f"{self.path}/{name}/_versions/*.json")
+        return _Version(**json.loads(self._files.read_text(latest))) if latest else None
 
     def _rows(self, name: str, version: _Version) -> DataFrame:
         folder, schema = f"{self.path}/{name}", StructType.fromJson(version.schema)

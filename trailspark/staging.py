@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailspark.parallel import concurrently
 from trailspark.sources.files import Files
 
-_staged_paths: ContextVar[list[str] | None] = ContextVar("staged_paths", default=None)
+_staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +50,9 @@ def stage_table(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     """Write `rows` to the shared folder now and return them as read back, by `spark` if given."""
     spark = spark or rows.sparkSession
     path = fresh_path(spark, name)
+    if (staged := _staged.get()) is not None:
+        staged.append((spark, path))
     rows.write.parquet(path)
-    if (staged := _staged_paths.get()) is not None:
-        staged.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,13 +63,13 @@ def stage_tables(**tables: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def temporary_staging(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that `stage_table` wrote inside it."""
-    staged: list[str] = []
-    token = _staged_paths.set(staged)
+def temporary_staging() -> Iterator[None]:
+    """On leaving a block or a decorated function, remove the tables that `stage_table` wrote inside it."""
+    staged: list[tuple[SparkSession, str]] = []
+    token = _staged.set(staged)
     try:
         yield
     finally:
-        _staged_paths.reset(token)
-        for path in staged:
+        _staged.reset(token)
+        for spark, path in staged:
             Files(spark, path).remove(path)

@@ -35,17 +35,12 @@ def follow(
     stream: DataFrame, target: TableFolder, name: str, write_batch: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
     """Start the stream that maintains the table `name`. After a stop its last batch may come again."""
-
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with temporary_staging(batch.sparkSession):
-            write_batch(batch, batch_id)
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{target.path}/_checkpoints/{name}")
         .trigger(**trigger)
-        .foreachBatch(write_and_tidy)
+        .foreachBatch(temporary_staging()(write_batch))
         .start()
     )
 
