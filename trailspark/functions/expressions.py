@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -34,6 +34,11 @@ def lookup(table: Mapping[str, str | int], key: Column | str) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), as_column(key))
 
 
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` evaluated once. Inside a loop over an array it would be at every step."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly columns: each is evaluated once per row. They come last.
 

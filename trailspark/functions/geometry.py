@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions.expressions import as_column
+from trailspark.functions.expressions import as_column, let
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
@@ -41,8 +42,13 @@ def last_point(line: Column | str) -> Column:
     return F.try_element_at(line, F.lit(-1))
 
 
+def _norm(dx: Column, dy: Column) -> Column:
+    # `hypot` is several times slower, to guard against an overflow that map coordinates cannot cause.
+    return F.sqrt(F.pow(dx, 2.0) + F.pow(dy, 2.0))
+
+
 def distance(a: Column, b: Column) -> Column:
-    return F.hypot(b["x"] - a["x"], b["y"] - a["y"])
+    return _norm(b["x"] - a["x"], b["y"] - a["y"])
 
 
 def is_ring(line: Column | str) -> Column:
@@ -54,26 +60,42 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _starts_and_ends(line: Column | str) -> tuple[Column, Column]:
-    count = F.greatest(F.size(line) - 1, F.lit(0))
-    return F.slice(line, 1, count), F.slice(line, 2, count)
+def _sum_along(line: Column, term: Callable[[Column, Column], Column]) -> Column:
+    """The sum of `term(start, end)` over the segments of a line that `let` has bound; 0 without any."""
+    total = F.aggregate(
+        F.sequence(F.lit(1), F.size(line) - 1), F.lit(0.0), lambda so_far, end: so_far + term(line[end - 1], line[end])
+    )
+    return F.when(F.size(line) >= 2, total).otherwise(0.0)
 
 
 def segments(line: Column | str) -> Column:
     """The array of a line's `(x0, y0, x1, y1)` segments."""
-    starts, ends = _starts_and_ends(line)
-    return F.arrays_zip(
-        starts["x"].alias("x0"), starts["y"].alias("y0"), ends["x"].alias("x1"), ends["y"].alias("y1")
+    count = F.greatest(F.size(line) - 1, F.lit(0))
+    starts, ends = F.slice(line, 1, count), F.slice(line, 2, count)
+    return F.arrays_zip(starts["x"].alias("x0"), starts["y"].alias("y0"), ends["x"].alias("x1"), ends["y"].alias("y1"))
+
+
+def explode_segments(lines: DataFrame, geometry: str, name: str = "segment") -> DataFrame:
+    """Replace `geometry` by one row per segment, as `name` and its position `<name>_pos`.
+
+    Unlike exploding `segments`, this builds no arrays on the way.
+    """
+    start, end = f"{geometry}[{name}_pos]", f"{geometry}[{name}_pos + 1]"
+    return (
+        lines.where(F.size(geometry) >= 2)
+        .selectExpr("*", f"explode(sequence(0, size({geometry}) - 2)) AS {name}_pos")
+        .selectExpr("*", f"struct({start}.x AS x0, {start}.y AS y0, {end}.x AS x1, {end}.y AS y1) AS {name}")
+        .drop(geometry)
     )
 
 
 def segment_length(segment: Column) -> Column:
-    return F.hypot(segment["x1"] - segment["x0"], segment["y1"] - segment["y0"])
+    return _norm(segment["x1"] - segment["x0"], segment["y1"] - segment["y0"])
 
 
 def line_length(line: Column | str) -> Column:
     """The planar length of a line; 0 if it is null or has under two points."""
-    return F.coalesce(array_sum(F.zip_with(*_starts_and_ends(line), distance)), F.lit(0.0))
+    return let(line, lambda points: _sum_along(points, distance))
 
 
 def measures(line: Column | str) -> list[Column]:
@@ -108,14 +130,17 @@ def signed_area(ring: Column | str) -> Column:
     magnitude is the same to the last bit for any direction and starting point, so equal rings tie.
     """
 
-    def add_segment(state: Column, segment: Column) -> Column:
-        x, y = state["x"], state["y"]
-        term = (segment["x0"] - x) * (segment["y1"] - y) - (segment["x1"] - x) * (segment["y0"] - y)
-        return state.withField("quanta", state["quanta"] + F.rint(term / _AREA_QUANTUM))
+    def quanta(placed: Column) -> Column:
+        x, y = placed["x"], placed["y"]
+
+        def term(start: Column, end: Column) -> Column:
+            return F.rint(((start["x"] - x) * (end["y"] - y) - (end["x"] - x) * (start["y"] - y)) / _AREA_QUANTUM)
+
+        return let(placed["ring"], lambda points: _sum_along(points, term))
 
     box = bounding_box(ring)
-    start = F.struct(box["xmin"].alias("x"), box["ymin"].alias("y"), F.lit(0.0).alias("quanta"))
-    return F.aggregate(segments(ring), start, add_segment)["quanta"] * (_AREA_QUANTUM / 2)
+    with_corner = F.struct(as_column(ring).alias("ring"), box["xmin"].alias("x"), box["ymin"].alias("y"))
+    return let(with_corner, quanta) * (_AREA_QUANTUM / 2)
 
 
 def way_area(line: Column | str) -> Column:
@@ -159,7 +184,7 @@ def clamp_fraction(fraction: Column) -> Column:
 
 def distance_to_segment(segment: Column, x: Column, y: Column) -> Column:
     nearest_x, nearest_y = position_along(segment, clamp_fraction(fraction_along(segment, x, y)))
-    return F.hypot(x - nearest_x, y - nearest_y)
+    return _norm(x - nearest_x, y - nearest_y)
 
 
 def z_curve(cell_x: str, cell_y: str, bits: int = 20) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.contour_style import HIKING_CONTOURS, ContourStyle, LabelStyle, height_to_int
 from trailspark.functions.expressions import any_of
-from trailspark.functions.geometry import position_along, segment_length, segments
+from trailspark.functions.geometry import explode_segments, position_along, segment_length
 from trailspark.operators.contours.shapes import merge_pieces
 from trailspark.operators.contours.styling import contour_map
 from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
@@ -80,7 +80,7 @@ def _candidates(lines: DataFrame, tile_size: float, label: LabelStyle) -> DataFr
 def _slots(lines: DataFrame) -> DataFrame:
     """Divide lines into stretches of `width_m`: their first, middle and last position, and sharpest bend."""
     segment = F.col("segment")
-    along_line = Window.partitionBy(*_LABEL, "part").orderBy("pos")
+    along_line = Window.partitionBy(*_LABEL, "part").orderBy("segment_pos")
     heading = F.expr("degrees(atan2(segment.y1 - segment.y0, segment.x1 - segment.x0))")
     turn = F.abs(F.pmod(heading - F.lag(heading).over(along_line) + 180, 360) - 180)
 
@@ -91,7 +91,7 @@ def _slots(lines: DataFrame) -> DataFrame:
         return [F.max(F.when(on_segment, value)).alias(prefix + axis) for axis, value in zip("xy", coordinates)]
 
     return (
-        lines.select(*_LABEL, "part", F.posexplode(segments("the_geom")).alias("pos", "segment"))
+        explode_segments(lines.select(*_LABEL, "part", "the_geom"), "the_geom")
         .withColumn("length", segment_length(segment))
         .where("length > 0")
         .withColumns({"end": F.sum("length").over(along_line), "turn": turn})

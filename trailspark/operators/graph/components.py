@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import place_of
-from trailspark.operators.joins import join_lookup
+from trailspark.operators.joins import join_lookup, shuffled
 from trailspark.parallel import Arrays, map_partitions, task_count
 from trailspark.staging import stage_table
 
@@ -36,7 +36,7 @@ def touching_groups(vertices: DataFrame, within: Sequence[str] = ()) -> DataFram
     """
     point = ["x", "y", *within]
     hubs = vertices.groupBy(*point).agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    spokes = join_lookup(vertices, hubs.where("hub < last"), point).where("node != hub")
+    spokes = join_lookup(shuffled(vertices), hubs.where("hub < last"), point).where("node != hub")
     return connected_components(
         spokes.select(F.col("hub").alias("a"), F.col("node").alias("b"), place_of("x", "y").alias("place"))
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.functions.expressions import with_computed
+
 # A key is crowded if it pairs up more rows than a block of this many from each side would.
 BLOCK_ROWS = 1000
 
@@ -15,11 +17,20 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], ho
     """Join `rows` to a `table` that was aggregated by `keys`, so that Spark can split a hot key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
-    an aggregate by the join key does not. Passing it through a generator hides its partitioning. That
-    costs one more shuffle of the one-row-per-key side, unless Spark finds it small enough to broadcast.
+    an aggregate by the join key does not. Computing its keys anew hides its partitioning. That costs
+    one more shuffle of the one-row-per-key side, unless Spark finds it small enough to broadcast.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(with_computed(table, **{key: F.col(key) for key in keys}), keys, how)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """`rows` for a join that must not be a broadcast, because they are far larger than Spark estimates.
+
+    Spark sizes exploded lists and grids by the compressed files they come from. It would send millions
+    of rows through one machine, taking them for a few megabytes.
     """
-    detached = table.select(F.inline(F.array(F.struct("*"))))
-    return rows.join(detached, [keys] if isinstance(keys, str) else list(keys), how)
+    return rows.hint("merge")
 
 
 def count_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,4 +68,5 @@ def blocked_join(
         )
 
     block_pair = ["_left_block", "_right_block"]
-    return dealt(left, "left", "right").join(dealt(right, "right", "left"), [*keys, *block_pair]).drop(*block_pair)
+    pairs = dealt(left, "left", "right").join(shuffled(dealt(right, "right", "left")), [*keys, *block_pair])
+    return pairs.drop(*block_pair)

@@ -11,7 +11,7 @@ from trailspark.functions.tags import HIKING_STYLE, TagStyle, style_tags, tag
 from trailspark.operators.graph.chains import SEGMENTS_PER_PART, merge_lines
 from trailspark.operators.joins import join_lookup
 from trailspark.operators.osm.extract import Extract, with_ids, without_copies
-from trailspark.operators.osm.importing import assemble_ways
+from trailspark.operators.osm.importing import assemble_members
 from trailspark.operators.spatial.rings import points_in_rings
 from trailspark.staging import stage_table, stage_tables
 
@@ -40,7 +40,7 @@ def multipolygon_rings(
     )
     ways = with_ids(extract.ways, members)
     end_nodes = ways.select("id", first_point("refs").alias("head"), last_point("refs").alias("tail")).distinct()
-    complete = assemble_ways(ways, extract.nodes, projection).where("n_missing = 0").join(end_nodes, "id")
+    complete = assemble_members(extract, members, projection).where("n_missing = 0").join(end_nodes, "id")
     pieces = stage_table(join_lookup(members, complete, "id", "left"), "multipolygon_ways")
 
     sound = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailspark.functions.markings import TRACK_TAGS
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
-from trailspark.operators.osm.extract import Extract, member_refs, referring_to, with_ids
+from trailspark.operators.osm.extract import Extract, member_refs, nodes_of, referring_to, with_ids
 from trailspark.operators.osm.importing import classify_features, line_table, relation_parts, route_lines
 from trailspark.operators.trails.extraction import tracks_full
 from trailspark.schemas import CHANGES, ELEMENT_TABLES, LINES
@@ -91,7 +91,7 @@ def track_edits(
     ways, relations = stage_tables(
         ways=after.ways.join(affected, "id", "left_semi"), relations=with_ids(after.relations, listing)
     )
-    nodes = with_ids(after.nodes, ways.selectExpr("explode(refs) AS id"))
+    nodes = nodes_of(ways, after.nodes)
     # A route that lists one of these lines has an assembled member, so routes need no check here.
     lines = line_table(classify_features(ways, nodes, style, projection), route_lines(relations, style), style)
     lines = stage_table(lines.select(*LINES.schema.names), "lines")

@@ -48,6 +48,11 @@ def with_ids(elements: DataFrame, ids: DataFrame) -> DataFrame:
     return join_lookup(elements, ids.select("id").distinct(), "id", "left_semi")
 
 
+def nodes_of(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that the ways refer to."""
+    return with_ids(nodes, ways.selectExpr("explode(refs) AS id"))
+
+
 def referring_to(parents: DataFrame, refs: Column, children: DataFrame) -> DataFrame:
     """The `id` of each parent whose `refs` include one of the `children`, once per such reference."""
     references = parents.select(F.col("id").alias("parent_id"), F.explode(refs).alias("id"))
@@ -64,7 +69,7 @@ def clip_to_area(extract: Extract, area: Box) -> Extract:
     inside = extract.nodes.where(in_area(area))
     ways = with_ids(without_copies(extract.ways), referring_to(extract.ways, F.col("refs"), inside))
     ways = stage_table(ways, "clipped_ways")
-    completing = with_ids(extract.nodes.where(~in_area(area)), ways.selectExpr("explode(refs) AS id"))
+    completing = nodes_of(ways, extract.nodes.where(~in_area(area)))
     touching = referring_to(extract.relations, member_refs("node"), inside).unionByName(
         referring_to(extract.relations, member_refs("way"), ways)
     )

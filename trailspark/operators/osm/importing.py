@@ -19,7 +19,8 @@ from trailspark.functions.tags import (
     tag_columns,
     z_order,
 )
-from trailspark.operators.osm.extract import Extract, member_refs, without_copies
+from trailspark.operators.joins import join_lookup, shuffled
+from trailspark.operators.osm.extract import Extract, member_refs, nodes_of, with_ids, without_copies
 from trailspark.schemas import LINE
 
 
@@ -61,7 +62,7 @@ def locate_refs(ways: DataFrame, nodes: DataFrame, projection: TransverseMercato
         ways.select("id", "refs")
         .distinct()
         .selectExpr("id", "size(refs) AS n_refs", "posexplode(refs) AS (pos, node_id)")
-        .join(node_positions(nodes, projection), "node_id")
+        .join(shuffled(node_positions(nodes, projection)), "node_id")
         # The join scatters a way's points, so collecting some of them before the shuffle would gain nothing.
         .repartition("id")
         .groupBy("id")
@@ -78,6 +79,12 @@ def assemble_ways(ways: DataFrame, nodes: DataFrame, projection: TransverseMerca
     )
 
 
+def assemble_members(extract: Extract, members: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
+    """`assemble_ways` for the ways whose `id` occurs in `members`. No other node is compared or projected."""
+    ways = with_ids(extract.ways, members)
+    return assemble_ways(ways, nodes_of(ways, extract.nodes), projection)
+
+
 def classify_features(
     ways: DataFrame, nodes: DataFrame, style: TagStyle = HIKING_STYLE, projection: TransverseMercator = POLAND_1992
 ) -> DataFrame:
@@ -108,7 +115,7 @@ def route_lines(relations: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFra
 def relation_lines(relations: DataFrame, geometries: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
     """The `route_lines` of the routes that have a way among the assembled `geometries`."""
     members = route_relations(relations).select(F.col("id").alias("rel_id"), F.explode(member_refs("way")).alias("id"))
-    drawable = members.join(geometries, "id", "left_semi").selectExpr("-rel_id AS id").distinct()
+    drawable = join_lookup(members, geometries, "id", "left_semi").selectExpr("-rel_id AS id").distinct()
     return route_lines(relations, style).join(drawable, "id", "left_semi")
 
 

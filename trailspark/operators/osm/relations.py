@@ -11,7 +11,7 @@ from trailspark.functions.tags import tag
 from trailspark.operators.graph.chains import merge_lines
 from trailspark.operators.joins import join_lookup
 from trailspark.operators.osm.extract import Extract, member_refs, with_ids
-from trailspark.operators.osm.importing import assemble_ways, route_relations
+from trailspark.operators.osm.importing import assemble_members, route_relations
 from trailspark.operators.terrain.grid import MAP_GRID, Grid, drape_sparse
 from trailspark.staging import stage_table
 
@@ -59,7 +59,7 @@ def route_geometries(extract: Extract, projection: TransverseMercator = POLAND_1
     members = route_relations(extract.relations).select(
         F.col("id").alias("rel_id"), F.explode(member_refs("way")).alias("id")
     )
-    ways = assemble_ways(with_ids(extract.ways, members), extract.nodes, projection)
+    ways = assemble_members(extract, members, projection)
     lines = merge_lines(join_lookup(members.distinct(), ways, "id"), "way", same=["rel_id"], rank=F.col("id"))
     return lines.selectExpr("rel_id", "line_rank AS first_way", "part", "closed", "n_pieces AS n_ways", "way")
 
@@ -80,7 +80,7 @@ def walk_routes(extract: Extract, projection: TransverseMercator = POLAND_1992)
         .where("member.type = 'way'")
         .selectExpr("rel_id", "pos", "member.ref AS id")
     )
-    ways = assemble_ways(with_ids(extract.ways, members), extract.nodes, projection).select(
+    ways = assemble_members(extract, members, projection).select(
         "id", first_point("way").alias("head"), last_point("way").alias("tail"), line_length("way").alias("length_m")
     )
     route = Window.partitionBy("rel_id").orderBy("pos")
@@ -96,7 +96,7 @@ def walk_routes(extract: Extract, projection: TransverseMercator = POLAND_1992)
     flips = F.count_if(F.expr("after_forwards AND NOT after_backwards")).over(so_far) % 2 == 1
     last_fixed = F.last(F.expr("if(after_forwards = after_backwards, after_forwards != flips, NULL)"), True)
     return (
-        members.join(ways, "id")
+        join_lookup(members, ways, "id")
         .withColumns(reversed_after)
         .withColumn("flips", flips)
         .withColumn("reversed", last_fixed.over(so_far) != F.col("flips"))

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import BOX, bounding_box
-from trailspark.operators.joins import BLOCK_ROWS, blocked_join, count_sides, crowded_keys
+from trailspark.operators.joins import BLOCK_ROWS, blocked_join, count_sides, crowded_keys, shuffled
 from trailspark.staging import stage_table
 
 _MAX_CELLS_ACROSS = 16
 # A power of two, so that the cells of one grid nest in those of the next without rounding.
 _GRID_STEP = 8
 _MAX_SUBDIVISIONS = 4
+# Spark is free to broadcast only if one side was counted to cover no more cells than this.
+_BROADCAST_ROWS = 200_000
 # Spark sorts quickly only as far as the first key tells rows apart, so a hash of the cell leads.
 _CELL = ("_cell_hash", "_cell_x", "_cell_y", "_size", "_left_grid", "_right_grid")
 
@@ -50,15 +52,21 @@ def box_join(
     )
     # One row per grid in use, and each is eight times coarser than the last.
     grids = (
-        own_cells.groupBy("_size")
-        .agg(F.max("n_left"), F.max("n_right"), F.expr("max(double(n_left) * n_right)"))
+        own_cells.groupBy(F.col("_size").alias("size"))
+        .agg(
+            F.expr("sum(n_left) AS n_left"),
+            F.expr("sum(n_right) AS n_right"),
+            F.expr("max(double(n_left) * n_right) AS most_pairs"),
+        )
         .collect()
     )
-    left = _meet_grids(left, "left", "right", [size for size, _, n_right, _ in grids if n_right])
-    right = _meet_grids(right, "right", "left", [size for size, n_left, _, _ in grids if n_left])
+    left = _meet_grids(left, "left", "right", [grid.size for grid in grids if grid.n_right])
+    right = _meet_grids(right, "right", "left", [grid.size for grid in grids if grid.n_left])
     keys = [*_CELL, *on]
-    if any(n_pairs > block_rows**2 for *_, n_pairs in grids):
+    if any(grid.most_pairs > block_rows**2 for grid in grids):
         pairs = _join_crowded(left, right, keys, block_rows)
+    elif min(sum(grid.n_left for grid in grids), sum(grid.n_right for grid in grids)) > _BROADCAST_ROWS:
+        pairs = left.join(shuffled(right), keys)
     else:
         pairs = left.join(right, keys)
     return pairs.where(

@@ -9,8 +9,8 @@ from trailspark.functions.geometry import (
     BOX,
     box_around,
     distance_to_segment,
+    explode_segments,
     segment_length,
-    segments,
     segments_cross,
 )
 from trailspark.operators.spatial.boxes import box_join
@@ -41,7 +41,7 @@ def segment_boxes(lines: DataFrame, geometry: str, name: str, cell_size: float)
         return f"least({ends}) - 1e-6 AS {column}" if "min" in column else f"greatest({ends}) + 1e-6 AS {column}"
 
     return (
-        lines.select(*others, F.posexplode(segments(geometry)).alias(f"{name}_pos", name))
+        explode_segments(lines, geometry, name)
         .withColumn("_boxes", n_boxes)
         .selectExpr("*", "explode(sequence(0L, _boxes - 1)) AS _box")
         .selectExpr(*others, f"{name}_pos", name, *map(bound, BOX))

@@ -17,6 +17,7 @@ from trailspark.functions.geometry import (
     bounding_box,
     box_around,
     clamp_fraction,
+    explode_segments,
     fraction_along,
     position_along,
     segment_box,
@@ -46,8 +47,7 @@ def ring_bands(rings: DataFrame) -> DataFrame:
     wanted = F.greatest((box["ymax"] - box["ymin"]) * EDGES_PER_BAND, vertical_travel) / F.size("ring")
     height = F.pow(2.0, F.floor(F.log2(F.greatest(wanted, F.lit(1e-3)))))
     cut = (
-        with_computed(rings.where(~is_small), _height=height)
-        .select(*others, "_height", F.explode(segments("ring")).alias("edge"))
+        explode_segments(with_computed(rings.where(~is_small), _height=height), "ring", "edge")
         .selectExpr("*", "explode(sequence(floor(edge.y0 / _height), floor(edge.y1 / _height))) AS _band")
         .groupBy(*others, F.expr("_band * _height AS south"), F.expr("(_band + 1) * _height AS north"))
         .agg(F.collect_list("edge").alias("edges"))
@@ -97,7 +97,7 @@ def length_in_rings(lines: DataFrame, rings: DataFrame) -> DataFrame:
     """`length_m` of `way` inside or on each nearby `ring`, summed by all other columns of both."""
     names = [column for column in (*lines.columns, *rings.columns) if column not in ("way", "ring")]
     segment = F.col("segment")
-    boxes = lines.withColumn("segment", F.explode(segments("way"))).drop("way").withColumns(segment_box(segment))
+    boxes = explode_segments(lines, "way").withColumns(segment_box(segment))
     pairs = box_join(boxes, stage_table(ring_bands(rings), "ring_bands"), _CELL_SIZE)
     # A level segment on the border between two bands belongs to the northern one.
     stretches = _stretches(pairs.where("segment.y0 < north OR segment.y1 < north"))

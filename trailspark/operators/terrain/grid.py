@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import Box
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
-from trailspark.operators.joins import join_lookup
+from trailspark.operators.joins import join_lookup, shuffled
 from trailspark.staging import stage_table
 
 POST = ("grid_col", "grid_row")
@@ -132,8 +132,7 @@ def drape(points: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame
     east, north = (position[name] - F.col(name) for name in POST)
     south_side = F.col("sw") + east * F.expr("se - sw")
     north_side = F.col("nw") + east * F.expr("ne - nw")
-    # Grids compress so well that Spark, going by file size, would broadcast millions of cells.
-    cells = neighbourhoods(dem, CORNERS, grid).hint("merge")
+    cells = shuffled(neighbourhoods(dem, CORNERS, grid))
     return join_lookup(in_cells, cells, POST, "left").select(
         *points.columns, (south_side + north * (north_side - south_side)).alias("elevation_m")
     )

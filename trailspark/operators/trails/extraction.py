@@ -101,26 +101,31 @@ def inherit_colours() -> list[Column]:
     return [F.expr(f"max(if({c} IS NULL, NULL, struct(rel_id, {c}))).{c} AS {c}") for c in KCT]
 
 
+def _inherited() -> list[Column]:
+    return [*inherit_identity(), *inherit_status(), *inherit_colours()]
+
+
+def _offers(routes: DataFrame, rels: DataFrame) -> DataFrame:
+    """What each route offers each member. A route's rows become one first, so members are listed once."""
+    return explode_members(join_relation_parts(routes.groupBy("rel_id").agg(*_inherited()), rels))
+
+
 def relation_overrides(routes: DataFrame, rels: DataFrame) -> DataFrame:
-    """Per member `osm_id`, what its routes hand down; null where they leave the way's own value.
+    """Per member `osm_id`, what its routes hand down; null where they leave the way's own value."""
+    return _offers(routes, rels).groupBy("osm_id").agg(*_inherited())
 
-    A route's rows are first reduced to one by the same rules, so its members are listed only once.
-    """
-    inherited = [*inherit_identity(), *inherit_status(), *inherit_colours()]
-    members = explode_members(join_relation_parts(routes.groupBy("rel_id").agg(*inherited), rels))
-    return members.groupBy("osm_id").agg(*inherited)
-
-
-def apply_relation_overrides(tracks: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Write `relation_overrides` onto the member ways and leave other rows alone."""
-    packed = overrides.select("osm_id", F.struct(*TRACK_TAGS).alias("routes"))
-    # An identity always has a network, and replaces all four of its columns even with nulls.
-    deciding = {name: "network" if name in IDENTITY else name for name in TRACK_TAGS}
-    return join_lookup(tracks, packed, "osm_id", "left").selectExpr(
-        "osm_id",
-        "way",
-        *(f"if(routes.{decides} IS NULL, {name}, routes.{name}) AS {name}" for name, decides in deciding.items()),
-    )
+
+def apply_relation_overrides(tracks: DataFrame, overrides: DataFrame, how: str = "left") -> DataFrame:
+    """Write `relation_overrides` onto the member ways. Other rows stay as they are, unless `how` is 'inner'."""
+    offered = {name: f"_offered_{name}" for name in TRACK_TAGS}
+
+    def merged(name: str) -> Column:
+        # An identity always has a network, and replaces all four of its columns even with nulls.
+        decides = offered["network" if name in IDENTITY else name]
+        return F.expr(f"if({decides} IS NULL, {name}, {offered[name]})")
+
+    joined = join_lookup(tracks, overrides.withColumnsRenamed(offered), "osm_id", how)
+    return joined.withColumns({name: merged(name) for name in TRACK_TAGS}).drop(*offered.values())
 
 
 def collapse_grades(tracks: DataFrame) -> DataFrame:
@@ -128,14 +133,32 @@ def collapse_grades(tracks: DataFrame) -> DataFrame:
     return tracks.withColumns({name: without_grade(name) for name in KCT})
 
 
+def _with_own_markings(lines: DataFrame) -> DataFrame:
+    """Every line row, normalised if it `is_direct`, that is one of the `direct_ways`, and else raw."""
+    considered = (F.col("osm_id") > 0) & (has_trail_tag() | is_network_route())
+    own = {
+        name: F.when(F.col("considered"), marking(colour)).otherwise(F.col(name)) for name, colour in zip(KCT, COLOURS)
+    }
+    marked = with_computed(lines.withColumn("considered", considered), **own)
+    return marked.select(*TRACK_COLUMNS, (F.col("considered") & is_track()).alias("is_direct"))
+
+
 def tracks_full(lines: DataFrame, rels: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """The full trail table. `candidates` may be a stored `track_candidates(lines)`."""
+    """The full trail table. `candidates` may be a stored `track_candidates(lines)`.
+
+    Its rows are those of `append_member_ways`. All that is to be known of a way is gathered by id first,
+    so that one join selects the rows and overrides them, and geometry is read and shuffled once.
+    """
     if candidates is None:
         candidates = track_candidates(lines)
-    direct = direct_ways(candidates)
-    overrides = relation_overrides(relation_routes(candidates), rels)
-    tracks = append_member_ways(direct, missing_member_ways(member_ways(lines, overrides), direct))
-    return collapse_grades(apply_relation_overrides(tracks, overrides))
+    ways = (
+        _offers(relation_routes(candidates), rels)
+        .unionByName(direct_ways(candidates).select("osm_id"), allowMissingColumns=True)
+        .groupBy("osm_id")
+        .agg(*_inherited(), F.expr("bool_or(rel_id IS NULL) AS has_direct"))
+    )
+    tracks = apply_relation_overrides(_with_own_markings(lines), ways, "inner").where("is_direct OR NOT has_direct")
+    return collapse_grades(tracks.select(*TRACK_COLUMNS))
 
 
 def colour_flags(routes: DataFrame) -> DataFrame:

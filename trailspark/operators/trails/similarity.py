@@ -18,23 +18,40 @@ def overlapping_routes(lines: DataFrame, rels: DataFrame) -> DataFrame:
     """Every pair of trail routes with an imported way in common, and how much they share."""
     routes = _with_sets(trail_routes(lines, rels))
     lengths = way_extents(lines).select("osm_id", "length_m")
-    members = stage_table(join_lookup(_set_members(routes), lengths, "osm_id"), "set_members")
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("n_ways"), F.sum("length_m").alias("length_m"))
+    stretches = stage_table(_stretches(join_lookup(_set_members(routes), lengths, "osm_id")), "stretches")
+    totals = [F.sum(name).alias(name) for name in ("n_ways", "length_m")]
+    sizes = stretches.groupBy("set_id").agg(*totals)
 
     def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
         return rows.selectExpr(f"set_id AS set_{name}", *columns)
 
     between_sets = (
-        _pair_up(side(members, "a", "osm_id", "length_m"), side(members, "b", "osm_id"), "osm_id")
+        _pair_up(side(stretches, "a", "stretch", "n_ways", "length_m"), side(stretches, "b", "stretch"), "stretch")
         .where("set_a < set_b")
         .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("n_shared"), F.sum("length_m").alias("shared_m"))
+        .agg(*totals)
         .join(side(sizes, "a", "n_ways AS n_a"), "set_a")
         .join(side(sizes, "b", "n_ways AS n_b"), "set_b")
-        .selectExpr("set_a", "set_b", "n_shared", "shared_m", "n_shared / (n_a + n_b - n_shared) AS jaccard")
+        .selectExpr("set_a", "set_b", "n_ways", "length_m", "n_ways / (n_a + n_b - n_ways) AS jaccard")
+    )
+    within_sets = side(sizes, "a", "set_id AS set_b", "n_ways", "length_m", "1D AS jaccard")
+    shared = between_sets.unionByName(within_sets).withColumnsRenamed({"n_ways": "n_shared", "length_m": "shared_m"})
+    return _relation_pairs(shared, routes)
+
+
+def _stretches(members: DataFrame) -> DataFrame:
+    """Per `set_id` and `stretch`, its `n_ways` and `length_m`. A stretch is all ways with the same sets.
+
+    Routes that run together for a thousand ways then meet once, not a thousand times. The sets of a way
+    are told by a 128-bit digest, so they are never gathered in one place.
+    """
+    members = stage_table(members, "set_members")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(half) for half in ("low", "high")))
+    return (
+        join_lookup(members, members.groupBy("osm_id").agg(digest.alias("stretch")), "osm_id")
+        .groupBy("set_id", "stretch")
+        .agg(F.count("*").alias("n_ways"), F.sum("length_m").alias("length_m"))
     )
-    within_sets = side(sizes, "a", "set_id AS set_b", "n_ways AS n_shared", "length_m AS shared_m", "1D AS jaccard")
-    return _relation_pairs(between_sets.unionByName(within_sets), routes)
 
 
 def near_duplicates(rels: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -70,8 +70,9 @@ def extract_simple(source: Store, target: Store, srid: int = POLAND_1992.srid) -
     tracks = tracks_simple(source.read(LINES), source.read(RELS), _stored_candidates(source, target))
     if isinstance(target, Database):
         return publish_tracks(tracks, target, srid)
-    written = replace_clustered(target, TRACKS, tracks.withColumn("srid", F.lit(srid)), "way")
-    target.replace(TRACK_STATS, table_stats(written))
+    rows = tracks.withColumn("srid", F.lit(srid))
+    written = replace_clustered(target, TRACKS, rows, "way")
+    target.replace(TRACK_STATS, table_stats(written.select(*rows.columns)))
     return written
 
 

@@ -9,6 +9,7 @@ from trailspark.functions.geometry import BOX, line_length, measures
 from trailspark.functions.markings import KCT
 from trailspark.functions.tags import tag
 from trailspark.functions.wkt import line_to_wkt
+from trailspark.operators.osm.extract import nodes_of
 from trailspark.operators.osm.importing import polygons_of
 from trailspark.operators.spatial import boxes, tiles
 from trailspark.operators.trails import drawing, network, reports, routes, similarity, surroundings
@@ -127,7 +128,8 @@ def pois_near_tracks(spark: SparkSession, folder: str) -> DataFrame:
 def trail_length_in_reserves(spark: SparkSession, folder: str) -> DataFrame:
     """How much trail lies inside each nature reserve."""
     ways = read(spark, folder, WAYS).where(tag("leisure") == "nature_reserve")
-    return surroundings.length_in_reserves(_tracks(spark, folder), polygons_of(ways, read(spark, folder, NODES)))
+    polygons = polygons_of(ways, nodes_of(ways, read(spark, folder, NODES)))
+    return surroundings.length_in_reserves(_tracks(spark, folder), polygons)
 
 
 def tracks_in_windows(spark: SparkSession, folder: str) -> DataFrame:

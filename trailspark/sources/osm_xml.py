@@ -31,18 +31,26 @@ def read_xml_folder(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(
         path, recursiveFileLookup=True, pathGlobFilter="*.{osm,xml}{,.gz,.bz2}"
     )
-    return files.selectExpr("unix_micros(modificationTime) AS file_id", "path AS file_name", "content AS xml_text")
+    return files.selectExpr(
+        "unix_micros(modificationTime) AS file_id", "path AS file_name", "content AS xml_text", "length AS file_size"
+    )
 
 
-def _raw_elements(files: DataFrame, part_bytes: int) -> DataFrame:
+def _documents(files: DataFrame) -> DataFrame:
     # Text has been decoded already, whatever encoding it declares.
     encoding = "'utf-8'" if files.schema["xml_text"].dataType == TEXT else "string(NULL)"
-    documents = files.selectExpr(
+    return files.selectExpr(
         "file_id", "file_name", "binary(xml_text) AS content", f"{encoding} AS encoding", "0L AS shift"
     )
-    is_large = F.coalesce(F.length("content") > part_bytes, F.lit(False))
-    parts = documents.where(is_large).mapInArrow(partial(split_documents, size=part_bytes), documents.schema)
-    even = spread(documents.where(~is_large)).unionByName(parts.hint("rebalance"))
+
+
+def _raw_elements(files: DataFrame, part_bytes: int) -> DataFrame:
+    # A stated size tells large files from small ones without reading them, so each is read once.
+    size = F.col("file_size") if "file_size" in files.columns else F.octet_length("xml_text")
+    is_large = F.coalesce(size > part_bytes, F.lit(False))
+    large = _documents(files.where(is_large))
+    parts = large.mapInArrow(partial(split_documents, size=part_bytes), large.schema)
+    even = spread(_documents(files.where(~is_large))).unionByName(parts.hint("rebalance"))
     return even.mapInArrow(list_elements, from_arrow_schema(ELEMENT_SCHEMA))
 
 
@@ -64,8 +72,8 @@ def _instant(text: Column) -> Column:
 def read_osm(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every element of every file, typed, and one row for each unusable file.
 
-    `files` has `file_id`, `file_name` and `xml_text`, as text or bytes. `reason` is null on accepted
-    elements and says what is wrong with all other rows, which keep their `attributes` as found.
+    `files` has `file_id`, `file_name`, `xml_text` as text or bytes, and optionally `file_size`. `reason` is
+    null on accepted elements and says what is wrong with all other rows, which keep their `attributes`.
     """
 
     def typed_member(member: Column) -> Column:

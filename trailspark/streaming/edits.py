@@ -17,7 +17,7 @@ from trailspark.functions.markings import (
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import HIKING_STYLE, column_name, tag
 from trailspark.operators.osm.changes import ELEMENT_KEY, winning_change
-from trailspark.operators.osm.extract import member_refs
+from trailspark.operators.osm.extract import member_refs, with_ids
 from trailspark.operators.osm.importing import route_relations
 from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
 from trailspark.operators.trails.extraction import normalize_markings
@@ -83,15 +83,15 @@ def expired_tiles(
     of_nodes = changes.where("element_type = 'node'")
     of_ways = changes.where("element_type = 'way'").withColumnRenamed("element_id", "id")
     # The stored tables are first cut down to what the batch names, which needs no shuffle if it is small.
-    old_refs = ways.join(of_ways.select("id").distinct(), "id", "left_semi").select("id", "refs").distinct()
+    old_refs = with_ids(ways, of_ways).select("id", "refs").distinct()
     touched = (
         of_ways.select(*change, "refs")
         .unionByName(of_ways.select(*change, "id").join(old_refs, "id").drop("id"))
         .select(*change, F.explode(F.array_distinct("refs")).alias("id"))
         .unionByName(of_nodes.selectExpr(*change, "element_id AS id"))
     )
-    wanted = stage_table(touched.select("id").distinct(), "touched_nodes")
-    positions = nodes.join(wanted, "id", "left_semi").select("id", "lon", "lat").distinct()
+    touched = stage_table(touched, "touched_nodes")
+    positions = with_ids(nodes, touched).select("id", "lon", "lat").distinct()
     places = touched.join(positions, "id").drop("id").unionByName(of_nodes.select(*change, "lon", "lat"))
     placed = project_coordinates(places.where("lon IS NOT NULL AND lat IS NOT NULL"), projection)
     return placed.withColumn("tile", tile_of(F.col("x"), F.col("y"), tile_size)).select(*change, "tile.*").distinct()
