@@ -16,7 +16,7 @@ import duckdb
 from duckdb import DuckDBPyConnection as Duck
 
 from tests.support import arrow_table, coordinates, defined_rows, sql_rows
-from trailspark.functions.markings import KCT
+from trailspark.functions.markings import COLOURS, KCT
 from trailspark.queries import definition_sql
 from trailspark.schemas import ELEMENT_TABLES
 
@@ -113,6 +113,34 @@ def merge_track_chains(duck: Duck) -> list[dict]:
     ]
 
 
+def signpost_times(duck: Duck) -> list[dict]:
+    links = defaultdict(lambda: defaultdict(set))
+    for row in defined_rows(duck, "full_track_rows"):
+        for a, b in pairwise(coordinates(row["way"] or [])):
+            if a != b:
+                links[b][a] = links[a][b] = links[a][b] | {name for name in KCT if row[name] is not None}
+    points = f"SELECT unnest(way, recursive := true) FROM ({definition_sql('track_piece_rows')})"
+    draped = sql_rows(duck, f"WITH points AS ({points}) FROM ({definition_sql('draped_points')})")
+    ground = {(row["x"], row["y"]): row["ground"] for row in draped}
+
+    def walk(path: list[Point]) -> dict:
+        while len(links[path[-1]]) == 2:
+            path += links[path[-1]].keys() - {path[-2]}
+        steps = [
+            (math.dist(a, b), 0 if None in (ground[a], ground[b]) else ground[b] - ground[a]) for a, b in pairwise(path)
+        ]
+        km_per_hour = [6 * math.exp(-3.5 * abs(min(1, max(-1, rise / run)) + 0.05)) for run, rise in steps]
+        return {
+            **dict(zip(("from_x", "from_y", "to_x", "to_y"), path[0] + path[-1])),
+            "ascent_m": sum((rise for _, rise in steps if rise >= 1e-6), 0.0),
+            "minutes": sum(0.06 * run / speed for (run, _), speed in zip(steps, km_per_hour)),
+            "length_m": length(path),
+            "colours": ",".join(c for c in COLOURS if any(f"kct_{c}" in links[a][b] for a, b in pairwise(path))),
+        }
+
+    return [walk([start, second]) for start, onward in links.items() if len(onward) != 2 for second in onward]
+
+
 def merge_contour_pieces(duck: Duck) -> list[dict]:
     rows = sql_rows(duck, "FROM contour WHERE height IS NOT NULL AND len(the_geom) >= 2")
     ways = [coordinates(row["the_geom"]) for row in rows]

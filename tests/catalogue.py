@@ -1,4 +1,4 @@
-"""Every ready-made query, and what each is checked against."""
+"""What each ready-made query is checked against."""
 
 from __future__ import annotations
 
@@ -9,16 +9,7 @@ from duckdb import DuckDBPyConnection
 
 from tests import brute_force
 from tests.support import defined_rows
-from trailspark.queries import contours, extraction, osm, streams, terrain, trails
-
-QUERIES = {
-    name: function
-    for module in (extraction, trails, osm, terrain, contours, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-}
+from trailspark.queries.catalogue import QUERIES
 
 WITH_SQL = [name for name, query in QUERIES.items() if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()]
 WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]

@@ -27,8 +27,8 @@ SOME_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 def local_session(shared_folder: Path) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(shared_folder),

@@ -4,10 +4,11 @@ import json
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import deliver, rows_of
 from trailspark.cli import main
-from trailspark.schemas import SAMPLES
+from trailspark.schemas import SAMPLES, MissingColumnsError
 
 # A tiny extract, made up for the test.
 EXTRACT = """<osm>
@@ -47,6 +48,34 @@ def test_from_samples_to_styled_contours_step_by_step(tmp_path, target):
     assert {row["layer"] for row in rows_of(target.read("contour_features"))} == {"contours_50", "contours_100"}
 
 
+def test_from_an_exported_raster_to_a_report_on_its_own_grid(tmp_path, target):
+    (exports := tmp_path / "exports").mkdir()
+    heights = {(0, 0): "nan", (2, 2): "-1"}
+    cells = (f"{1012.5 + 25 * e} {-37.5 + 25 * n} {heights.get((e, n), 25 * e)}" for e, n in product(range(3), repeat=2))
+    (exports / "dem.xyz").write_text("\n".join(cells))
+    main(["import-dem", str(exports), target.path, "--cell-size", "25", "--no-data", "-1"])
+    main(["report", target.path, target.path, "--query", "dem_hillshade", "--format", "json"])
+    (post,) = rows_of(target.read("reports/dem_hillshade"))
+    assert (post["grid_col"], post["grid_row"], post["slope_deg"]) == (41, -1, pytest.approx(45))
+
+    main(["report", target.path, target.path, "--query", "fill_dem_voids"])
+    assert target.read("reports/fill_dem_voids").count() == 2 and "fill_round" in target.read("dem").columns
+    with pytest.raises(PySparkException, match="not on a grid of 30.0 m"):
+        main(["import-dem", str(exports), target.path, "--cell-size", "30"])
+
+
+def test_exported_contour_sheets_are_loaded_together(tmp_path, target):
+    (exports := tmp_path / "exports").mkdir()
+    (exports / "a.csv").write_text('WKT,ID,elev\n"LINESTRING (0 0,3 4)","0",640.5\n"POINT (1 1)","1",650\n')
+    (exports / "b.csv").write_text('WKT,ID,elev\n"LINESTRING (3 4,9 9)","0",\n')
+    main(["load-contours", str(exports), target.path, "--csv", "elev"])
+    loaded = rows_of(target.read("contour"))
+    assert {row["height"] for row in loaded} == {640.5, None} and len({row["fid"] for row in loaded}) == 2
+    assert [row["wkt"] for row in rows_of(target.read("contour_quarantine"))] == ["POINT (1 1)"]
+    with pytest.raises(MissingColumnsError, match="height"):
+        main(["load-contours", str(exports), target.path, "--csv", "height"])
+
+
 def test_only_trail_extraction_takes_a_database(capsys):
     with pytest.raises(SystemExit):
         main(["fill-dem", "jdbc:derby:memory:none", "anywhere"])

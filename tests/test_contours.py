@@ -68,7 +68,7 @@ def test_lines_do_not_depend_on_tiles_or_tasks(spark, small_tasks):
 def test_generated_text_loads_back_unchanged(spark, tmp_path, target):
     source = TableFolder(spark, deliver(tmp_path, DEM, _rough_ground()))
     jobs.generate_contours(source, target)
-    contours, quarantine = jobs.load_contours(target, target)
+    contours, quarantine = jobs.load_contours(target.read(CONTOUR_TEXT), target)
     assert quarantine.isEmpty() and contours.select("gid").distinct().count() == contours.count()
     as_text = ("height", "string(the_geom) AS points")
     assert_same_rows(contours.selectExpr(*as_text), trace_contours(source.read(DEM)).selectExpr(*as_text))
@@ -78,7 +78,7 @@ def test_rows_that_do_not_load_keep_their_text(spark, tmp_path, target):
     # Damaged text, made up for the test.
     texts = [None, "LINESTRING (1 2,3", "LINESTRING (1 2,3 1e999)", "MULTILINESTRING ((1 2,3 4),(5 6,7 8))"]
     source = TableFolder(spark, deliver(tmp_path, CONTOUR_TEXT, [(i, None, text) for i, text in enumerate(texts)]))
-    contours, quarantine = jobs.load_contours(source, target)
+    contours, quarantine = jobs.load_contours(source.read(CONTOUR_TEXT), target)
     rejected = rows_of(quarantine.orderBy("fid"))
     assert [row["wkt"] for row in rejected] == texts[:3] and len({row["reason"] for row in rejected}) == 3
     assert [(row["fid"], row["srid"]) for row in rows_of(contours)] == [(3, 2180), (3, 2180)]

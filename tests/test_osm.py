@@ -195,6 +195,24 @@ def test_a_refreshed_trail_table_equals_a_rebuild(source, target, tmp_path):
     assert_same_rows(full_report(target.read(trail_jobs.TRACKS)), expected)
 
 
+def test_feeds_build_on_each_other_until_the_trail_table_is_rebuilt(spark, tmp_path, target):
+    deliver(tmp_path, NODES, [(1, 19.0, 52.0), (2, 19.1, 52.0)])
+    deliver(tmp_path, RELATIONS, [])
+    source = TableFolder(spark, deliver(tmp_path, WAYS, [(way, [1, 2], {"highway": "path"}, 1) for way in (1, 2)]))
+
+    def refresh(element_type, element_id, version, **state):
+        change = {"change_id": version, "change_type": "modify", "version": version, **state}
+        feed = frame(spark, CHANGES, [change | {"element_type": element_type, "element_id": element_id}])
+        return {row["osm_id"]: row["operation"] for row in rows_of(trail_jobs.refresh_tracks(source, target, feed))}
+
+    route = {"type": "route", "kct_red": "yes"}
+    trail_jobs.build_trail_map(source, target)
+    assert refresh("relation", 9, 2, tags=route, members=_members("way", 1)) == {1: "insert"}
+    assert refresh("relation", 9, 3, tags=route, members=_members("way", 2)) == {1: "delete", 2: "insert"}
+    trail_jobs.build_trail_map(source, target)
+    assert refresh("relation", 9, 1, tags=route, members=_members("way", 1)) == {1: "insert"}
+
+
 def test_the_trail_map_imports_again_only_when_the_extract_changes(spark, tmp_path, target):
     deliver(tmp_path, NODES, [(1, 19.0, 52.0), (2, 19.1, 52.0)])
     deliver(tmp_path, RELATIONS, [])

@@ -46,3 +46,12 @@ def test_trail_selection_reaches_the_scan_and_leaves_geometry_unread(spark, data
 def test_a_filter_does_not_repeat_the_projection(spark):
     projected = project_coordinates(spark.range(9).selectExpr("id / 2 AS lon", "id / 3 AS lat"))
     assert physical_plan(projected.where("x > 0 AND y > 0")).count("ATAN2") == 1
+
+
+@pytest.mark.parametrize("name", ["tracks_full", "tracks_simple"])
+def test_trail_geometry_is_read_once(spark, data, name):
+    assert len(re.findall(r"ReadSchema: .*way:array", physical_plan(QUERIES[name](spark, data)))) == 1
+
+
+def test_exploded_node_references_are_never_broadcast(spark, data):
+    assert "Broadcast" not in physical_plan(QUERIES["assemble_ways"](spark, data))

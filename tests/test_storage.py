@@ -1,10 +1,13 @@
 """Folders, databases, layout by area, and staging."""
 
+import struct
 import uuid
+from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -101,7 +104,8 @@ def test_a_database_table_is_checked_for_its_columns(spark, database):
         database.read(Table("things", RELS.schema))
 
 
-def test_columns_may_be_named_after_their_tags_but_geometry_must_be_text(spark, database):
+def test_columns_may_be_named_after_their_tags_but_geometry_must_be_whole(spark, database):
+    # The binary line here is cut off, which is made up for the test.
     database.write("ways", frame(spark, "id long, `osmc:symbol` string, way string", [(1, "red", "0102000000")]))
     ways = database.read(Table("ways", StructType.fromDDL(f"id long, osmc_symbol string, way {LINE_TYPE}")))
     assert _values(ways.drop("way")) == [(1, "red")]
@@ -109,6 +113,24 @@ def test_columns_may_be_named_after_their_tags_but_geometry_must_be_text(spark,
         ways.collect()
 
 
+def test_the_geometry_of_a_spatial_database_is_read_to_the_last_bit(spark, database):
+    points = [(-0.1, 5e-324), (1.7976931348623157e308, 0.0), *((250_000 + i / 7, -i * 1e-9) for i in range(3000))]
+    body = struct.pack(f"<I{2 * len(points)}d", len(points), *chain(*points))
+    plain, with_srid = struct.pack("<BI", 1, 2), struct.pack("<BII", 1, 0x20000002, 2180)
+    texts = [(plain + body).hex(), (with_srid + body).hex().upper(), (with_srid + bytes(4)).hex(), None]
+    database.write("ways", frame(spark, "id long, way string", enumerate(texts)))
+    ways = database.read(Table("ways", StructType.fromDDL(f"id long, way {LINE_TYPE}")))
+    assert [row["way"] for row in rows_of(ways.orderBy("id"))] == [line(*points), line(*points), [], None]
+
+
+def test_a_table_is_swapped_in_only_if_its_after_load_statements_succeed(spark, database):
+    database.after_load = ['CREATE UNIQUE INDEX {table}_id ON {table} ("id")']
+    numbers = database.replace("numbers", spark.range(2))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.write("numbers", spark.range(4).selectExpr("id div 2 + 7 AS id"))
+    assert _values(numbers) == [(0,), (1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

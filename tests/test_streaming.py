@@ -18,6 +18,7 @@ from trailspark.streaming.sinks import Pace
 FEEDS = {
     "stream_element_state": CHANGES,
     "stream_track_candidates": CHANGES,
+    "stream_trail_table": CHANGES,
     "stream_expired_tiles": CHANGES,
     "stream_route_edits_daily": CHANGES,
     "stream_window_contours": WINDOWS,

@@ -62,7 +62,7 @@ def test_percentiles_are_within_half_a_percent(spark, data, duck, sheet_posts):
     sheets = defaultdict(list)
     for post in sorted(defined_rows(duck, "valid_post_rows"), key=lambda post: post["elevation"]):
         sheets[post["grid_col"] // sheet_posts, post["grid_row"] // sheet_posts].append(post["elevation"])
-    rows = rows_of(sheet_percentiles(TableFolder(spark, data).read(DEM), sheet_posts))
+    rows = rows_of(sheet_percentiles(TableFolder(spark, data).read(DEM), sheet_posts=sheet_posts))
     assert sorted(((r["sheet_x"], r["sheet_y"]), r["pct"]) for r in rows) == sorted(product(sheets, PERCENTILES))
     for row in rows:
         heights = sheets[row["sheet_x"], row["sheet_y"]]

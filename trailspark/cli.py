@@ -19,9 +19,11 @@ from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
 from trailspark.operators.trails.drawing import LANE_WIDTH
 from trailspark.plans import contours, osm, terrain, trails
-from trailspark.schemas import CHANGES, XML_FILES
+from trailspark.queries.catalogue import QUERIES, publish_report
+from trailspark.schemas import CHANGES, CONTOUR_TEXT, XML_FILES
 from trailspark.session import LONG_RUNNING_STREAM_SETTINGS, build_session
-from trailspark.sources.database import Database
+from trailspark.sources.database import Database, postgis_statements
+from trailspark.sources.delimited import read_contour_csv
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.osm_xml import read_xml_folder
 from trailspark.staging import temporary_staging
@@ -65,9 +67,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--user": {"help": "the database login"},
     "--password-file": {"type": Path, "help": "a file that holds the database password"},
     "--connections": {"type": int, "default": 8, "help": "the most database connections at once"},
+    "--postgis": {"action": "store_true", "help": "store lines as indexed PostGIS geometry instead of text"},
+    "--csv": {"metavar": "HEIGHT_COLUMN", "help": "read .csv files that have the column WKT and this one"},
+    "--query": {"choices": sorted(QUERIES), "required": True, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--area": {"type": float, "nargs": 4, "required": True, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")},
     "--cell-size": {"type": float, "default": SAMPLE_CELL_SIZE, "help": "metres between posts"},
-    "--no-data": {"type": float, "default": SAMPLE_NO_DATA, "help": "the sample height that means no data"},
+    "--no-data": {"type": float, "default": SAMPLE_NO_DATA, "help": "the height that means no data"},
     "--interval": {"type": float, "default": CONTOUR_INTERVAL, "help": "metres between contours"},
     "--scales": {"type": int, "nargs": "+", "default": contours.MAP_SCALES, "help": "25000 means 1:25,000"},
     "--tolerance": {"type": float, "default": SIMPLIFY_TOLERANCE, "help": "metres that a line may move"},
@@ -119,7 +125,7 @@ def _apply_changes(source: TableFolder, target: TableFolder, _args: Namespace) -
     osm.apply_changes(target, source.read(CHANGES))
 
 
-@_job("tracks", "--simple", "--projection", "--user", "--password-file", "--connections")
+@_job("tracks", "--simple", "--projection", "--user", "--password-file", "--connections", "--postgis")
 def _tracks(source: trails.Store, target: trails.Store, args: Namespace) -> None:
     """Rebuild the trail table from imported lines and relations. Source and target may be JDBC URLs."""
     extract = trails.extract_simple if args.simple else trails.extract_full
@@ -138,6 +144,12 @@ def _refresh_tracks(source: TableFolder, target: TableFolder, args: Namespace) -
     trails.refresh_tracks(source, target, source.read(CHANGES), args.style, args.projection)
 
 
+@_job("follow-tracks", "--every", "--style", "--projection")
+def _follow_tracks(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Build the full trail table if need be, and keep it current as edits are delivered to the source."""
+    edits.follow_tracks(source, target, Pace(args.every), args.style, args.projection).awaitTermination()
+
+
 @_job("track-tiles", "--tile-size")
 def _track_tiles(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Cut a published trail table into tiles."""
@@ -162,6 +174,12 @@ def _import_heights(source: TableFolder, target: TableFolder, _args: Namespace)
     terrain.import_samples(source.path, target)
 
 
+@_job("import-dem", "--cell-size", "--no-data", "--projection")
+def _import_dem(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Import a projected raster, exported as .xyz files, as the height grid."""
+    terrain.import_grid(source.path, target, args.cell_size, args.no_data, args.projection.srid)
+
+
 @_job("prepare-dem", "--projection", "--cell-size", "--no-data")
 def _prepare_dem(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Project height samples and average them onto a grid."""
@@ -192,10 +210,11 @@ def _trace_contours(source: TableFolder, target: TableFolder, args: Namespace) -
     contours.generate_contours(source, target, args.interval)
 
 
-@_job("load-contours", "--projection")
+@_job("load-contours", "--csv", "--projection")
 def _load_contours(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Check contour text and load it as the contour table."""
-    contours.load_contours(source, target, args.projection.srid)
+    delivery = read_contour_csv(source.spark, source.path, args.csv) if args.csv else source.read(CONTOUR_TEXT)
+    contours.load_contours(delivery, target, args.projection.srid)
 
 
 @_job("merge-contours")
@@ -237,6 +256,12 @@ def _follow(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     STREAMS[args.table](source, target, Pace(args.every)).awaitTermination()
 
 
+@_job("report", "--query", "--format")
+def _report(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Run a ready-made query and store its rows under reports/ in the target."""
+    publish_report(args.query, source, target, args.format)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="trailspark", description="Prepare trail and terrain data for hiking maps.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -253,7 +278,8 @@ def _open(spark: SparkSession, location: str, args: Namespace) -> trails.Store:
     if not location.startswith("jdbc:"):
         return TableFolder(spark, location)
     password = args.password_file.read_text().rstrip("\r\n") if args.password_file else None
-    return Database(spark, location, args.user, password, args.connections)
+    after_load = postgis_statements(args.projection.srid) if args.postgis else ()
+    return Database(spark, location, args.user, password, args.connections, after_load=after_load)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

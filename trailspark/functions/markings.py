@@ -163,6 +163,11 @@ def present_markings() -> Column:
     return F.filter(per_colour(kind=lambda colour: F.col(f"kct_{colour}")), lambda m: m["kind"].isNotNull())
 
 
+def greatest_markings() -> list[Column]:
+    """Aggregates: per colour, the greatest marking that any row of the group has."""
+    return [F.max(name).alias(name) for name in KCT]
+
+
 def colours_in_group() -> Column:
     """Aggregate: the colours that any row of the group has, as a comma-separated list."""
     return F.concat_ws(",", *(F.when(F.count(f"kct_{colour}") > 0, colour) for colour in COLOURS))

@@ -76,17 +76,16 @@ def affected_ways(before: Extract, after: Extract, changes: DataFrame) -> DataFr
 
 def track_edits(
     tracks: DataFrame,
-    extract: Extract,
-    changes: DataFrame,
+    after: Extract,
+    affected: DataFrame,
     style: TagStyle = HIKING_STYLE,
     projection: TransverseMercator = POLAND_1992,
 ) -> DataFrame:
-    """The rows to insert, update or delete so that `tracks` equals a rebuild after the `changes`.
+    """The rows to insert, update or delete so that `tracks` equals a rebuild from the extract `after`.
 
-    Only the affected ways are assembled again. A row holds its new values, or for a delete its old.
+    Only the `affected_ways` are assembled again. A row holds its new values, or for a delete its old.
     """
-    after = updated(extract, stage_table(effective_changes(extract, changes), "effective_changes"))
-    affected = stage_table(affected_ways(extract, after, changes), "affected_ways")
+    affected = stage_table(affected, "affected_ways")
     listing = referring_to(after.relations, member_refs("way"), affected)
     ways, relations = stage_tables(
         ways=after.ways.join(affected, "id", "left_semi"), relations=with_ids(after.relations, listing)

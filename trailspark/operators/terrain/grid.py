@@ -20,6 +20,9 @@ POST = ("grid_col", "grid_row")
 SAMPLE_NO_DATA = -32768
 SAMPLE_CELL_SIZE = 100.0
 
+# Coordinates written as text are rounded, so they may miss their post by this share of a cell.
+_POST_TOLERANCE = 0.01
+
 # The posts of a cell, as steps east and north from the one that names it.
 CORNERS = {"sw": (0, 0), "se": (1, 0), "ne": (1, 1), "nw": (0, 1)}
 
@@ -68,6 +71,16 @@ def valid_posts(dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
     return dem.where(grid.is_valid()).select(*POST, "elevation").distinct()
 
 
+def as_posts(points: DataFrame, grid: Grid) -> DataFrame:
+    """Heights at `x` and `y` as posts of the grid. One that lies between its posts fails the job."""
+    off_grid = F.raise_error(F.format_string(f"%s %s is not on a grid of {grid.cell_size} m.", "x", "y"))
+    indices = (
+        F.when(F.abs(value - F.rint(value)) < _POST_TOLERANCE, F.rint(value)).otherwise(off_grid).cast("int").alias(name)
+        for name, value in grid.fractional_post().items()
+    )
+    return points.select(*indices, "elevation")
+
+
 def crop_dem(dem: DataFrame, area: Box, grid: Grid = MAP_GRID) -> DataFrame:
     """The distinct posts in `area`, with null for "no data" and their offsets from its first post."""
     first_col, first_row, last_col, last_row = grid.posts_in(area)

@@ -16,7 +16,7 @@ def mapped_peaks(nodes: DataFrame, projection: TransverseMercator = POLAND_1992)
     return project_coordinates(peaks.distinct(), projection).drop("lon", "lat")
 
 
-def check_heights(peaks: DataFrame, dem: DataFrame, tolerance_m: float = 30.0, grid: Grid = MAP_GRID) -> DataFrame:
+def check_heights(peaks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID, tolerance_m: float = 30.0) -> DataFrame:
     """Compare the tagged height of `mapped_peaks` with the terrain's, `dem_m`."""
     return drape_sparse(peaks, dem, grid).selectExpr(
         "id",

@@ -70,7 +70,7 @@ def overviews(dem: DataFrame, factors: Sequence[int] = OVERVIEW_FACTORS, grid: G
 
 
 def sheet_percentiles(
-    dem: DataFrame, sheet_posts: int = 500, percentiles: Sequence[int] = PERCENTILES, grid: Grid = MAP_GRID
+    dem: DataFrame, grid: Grid = MAP_GRID, sheet_posts: int = 500, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated height percentiles of each map sheet of `sheet_posts` posts each way."""
     sheet = [F.floor(F.col(name) / sheet_posts).cast("int").alias(f"sheet_{axis}") for name, axis in zip(POST, "xy")]
@@ -87,8 +87,8 @@ def sheet_percentiles(
 def sample_differences(
     samples: DataFrame,
     dem: DataFrame,
-    spike_m: float = 50.0,
     grid: Grid = MAP_GRID,
+    spike_m: float = 50.0,
     projection: TransverseMercator = POLAND_1992,
 ) -> DataFrame:
     """Per tile of height samples, how far they are from the grid, and how many are voids or spikes."""
@@ -109,7 +109,7 @@ def sample_differences(
 
 
 def contour_differences(
-    contours: DataFrame, dem: DataFrame, tolerance_m: float = 5.0, grid: Grid = MAP_GRID
+    contours: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID, tolerance_m: float = 5.0
 ) -> DataFrame:
     """Per contour line with a height and points, how far above the grid it claims to be.
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions.geometry import line_length, place_of
-from trailspark.functions.markings import KCT, colours_in_group
+from trailspark.functions.geometry import explode_segments, line_length, place_of, point
+from trailspark.functions.markings import KCT, colours_in_group, greatest_markings
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import tag
+from trailspark.operators.graph.chains import merge_lines
 from trailspark.operators.graph.components import touching_groups
 from trailspark.operators.graph.shortest_paths import nearest_source
 from trailspark.operators.joins import join_lookup
@@ -45,6 +46,23 @@ def junctions(tracks: DataFrame) -> DataFrame:
     )
 
 
+def sections(tracks: DataFrame) -> DataFrame:
+    """The stretches between `junctions` and dead ends, whatever ways they are made of; see `merge_lines`.
+
+    Where ways coincide they count once. A row has the greatest marking that any part of it has in each colour.
+    """
+    segment = F.col("segment")
+    start, end = point(segment["x0"], segment["y0"]), point(segment["x1"], segment["y1"])
+    links = (
+        explode_segments(tracks.select("way", *KCT), "way")
+        .where(start != end)
+        .groupBy(F.least(start, end).alias("a"), F.greatest(start, end).alias("b"))
+        .agg(*greatest_markings())
+        .select(F.array("a", "b").alias("way"), *KCT)
+    )
+    return merge_lines(links, "way", same=[], rank=F.xxhash64("way"), summaries=greatest_markings())
+
+
 def networks(tracks: DataFrame) -> DataFrame:
     """Per trail way, its connected network: the least `osm_id` in it, its ways and its length."""
     pieces = stage_table(track_pieces(tracks), "track_pieces")

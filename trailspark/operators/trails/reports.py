@@ -10,6 +10,7 @@ from trailspark.functions.markings import (
     MARKING_COLUMNS,
     TRACK_TAGS,
     deciding_convention,
+    greatest_markings,
     has_trail_tag,
     is_network_route,
     is_track,
@@ -23,7 +24,7 @@ from trailspark.operators.trails.routes import distinct_shapes
 
 def way_markings(tracks: DataFrame) -> DataFrame:
     """One row per `osm_id`, with the greatest marking that any of its rows has in each colour."""
-    return tracks.groupBy("osm_id").agg(*(F.max(name).alias(name) for name in KCT))
+    return tracks.groupBy("osm_id").agg(*greatest_markings())
 
 
 def convention_usage(lines: DataFrame) -> DataFrame:

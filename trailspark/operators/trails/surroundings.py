@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import distance
+from trailspark.functions.markings import KCT, colours_in_group
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import tag
 from trailspark.operators.contours.styling import drawn_contours
@@ -13,11 +14,15 @@ from trailspark.operators.spatial.lines import count_crossings, nearest_line
 from trailspark.operators.spatial.rings import length_in_rings
 from trailspark.operators.terrain.grid import MAP_GRID, Grid, drape
 from trailspark.operators.trails.extraction import track_pieces
+from trailspark.operators.trails.network import sections
 from trailspark.staging import stage_table, stage_tables
 
 # The keys that make a node a point of interest, most telling first.
 POI_KEYS = ("tourism", "amenity", "historic", "natural")
 
+# The keys that make a line something that a trail cannot simply walk over.
+OBSTACLE_KEYS = ("waterway", "railway")
+
 # Height differences below this are rounding noise on flat ground.
 _LEAST_STEP_M = 1e-6
 
@@ -31,60 +36,105 @@ _STEEPEST_GRADE = 1.0
 _LEAST_INSIDE_M = 0.01
 
 
-def _numbered(tracks: DataFrame) -> DataFrame:
-    """The trail pieces with an id, `piece`, which is fixed once they are staged."""
-    return track_pieces(tracks).withColumn("piece", F.monotonically_increasing_id())
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Add an id, `piece`, which is fixed once the rows are staged."""
+    return pieces.withColumn("piece", F.monotonically_increasing_id())
 
 
-def _steps(tracks: DataFrame, dem: DataFrame, grid: Grid) -> DataFrame:
-    """Per point of each piece: its `elevation_m`, and the `run` and `rise` from the point before."""
-    pieces = stage_table(_numbered(tracks), "track_pieces")
-    points = pieces.selectExpr("osm_id", "piece", "way", "posexplode(way) AS (pos, point)").select(
-        "osm_id", "piece", "pos", "point.*", distance(F.expr("get(way, pos - 1)"), F.col("point")).alias("run")
+def _steps(pieces: DataFrame, dem: DataFrame, grid: Grid) -> DataFrame:
+    """Per point of each piece's `way`: its `elevation_m`, and the `run` and `rise` from the point before."""
+    points = (
+        stage_table(_numbered(pieces), "pieces")
+        .selectExpr("*", "posexplode(way) AS (pos, point)")
+        .select("*", "point.*", distance(F.expr("get(way, pos - 1)"), F.col("point")).alias("run"))
+        .drop("way", "point")
     )
     previous = F.lag("elevation_m").over(Window.partitionBy("piece").orderBy("pos"))
     return drape(points, dem, grid).withColumn("rise", F.col("elevation_m") - previous)
 
 
+def _ascent(rise: Column) -> Column:
+    """Aggregate: the metres climbed over `_steps`."""
+    return F.sum(F.when(rise >= _LEAST_STEP_M, rise).otherwise(0.0))
+
+
+def _minutes(rise: Column) -> Column:
+    """Aggregate: the time that `_steps` take by Tobler's hiking function (1993). Unknown terrain is flat."""
+    grade = F.coalesce(F.try_divide(rise, "run"), F.lit(0.0))
+    walked = F.least(F.greatest(grade, F.lit(-_STEEPEST_GRADE)), F.lit(_STEEPEST_GRADE))
+    return F.sum(F.col("run") / _TOP_SPEED * F.exp(_SLOWDOWN * F.abs(walked - _EASIEST_GRADE)))
+
+
 def walking_times(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
-    """Per trail way, the minutes it takes to walk as stored and the other way, and its steepest grade.
+    """Per trail way, the minutes it takes to walk as stored and the other way, and its steepest grade."""
+    return (
+        _steps(track_pieces(tracks), dem, grid)
+        .groupBy("osm_id")
+        .agg(
+            F.sum("run").alias("length_m"),
+            _minutes(F.col("rise")).alias("forward_min"),
+            _minutes(-F.col("rise")).alias("backward_min"),
+            F.max(F.abs(F.try_divide("rise", "run"))).alias("max_grade"),
+        )
+    )
+
+
+def signpost_times(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
+    """Per junction or dead end and trail that leaves it: where the next one is, how far, and how long it takes.
 
-    Speed follows Tobler's hiking function (1993). Where the terrain is unknown it is taken as flat.
+    A ring that touches no other trail has nowhere to put a signpost, and gives no rows.
     """
+    place, order = F.struct("x", "y"), F.struct("part", "pos")
+    first, last = F.min_by(place, order), F.max_by(place, order)
 
-    def minutes(grade: Column) -> Column:
-        walked = F.least(F.greatest(F.coalesce(grade, F.lit(0.0)), F.lit(-_STEEPEST_GRADE)), F.lit(_STEEPEST_GRADE))
-        return F.sum(F.col("run") / _TOP_SPEED * F.exp(_SLOWDOWN * F.abs(walked - _EASIEST_GRADE)))
+    def walk(start: Column, end: Column, rise: Column) -> Column:
+        ends = (point[axis].alias(f"{name}_{axis}") for name, point in (("from", start), ("to", end)) for axis in "xy")
+        return F.struct(*ends, _ascent(rise).alias("ascent_m"), _minutes(rise).alias("minutes"))
 
-    grade = F.try_divide("rise", "run")
     return (
-        _steps(tracks, dem, grid)
-        .groupBy("osm_id")
+        _steps(sections(tracks).where("NOT closed").select("line_id", "part", "way", *KCT), dem, grid)
+        .groupBy("line_id")
         .agg(
+            F.array(walk(first, last, F.col("rise")), walk(last, first, -F.col("rise"))).alias("walks"),
             F.sum("run").alias("length_m"),
-            minutes(grade).alias("forward_min"),
-            minutes(-grade).alias("backward_min"),
-            F.max(F.abs(grade)).alias("max_grade"),
+            colours_in_group().alias("colours"),
         )
+        .select(F.inline("walks"), "length_m", "colours")
     )
 
 
 def climbs(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
     """Per trail way, its ascent, descent and height range, from the terrain under its points."""
     return (
-        _steps(tracks, dem, grid)
+        _steps(track_pieces(tracks), dem, grid)
         .groupBy("osm_id")
         .agg(
             F.count("*").alias("n_points"),
             F.count_if(F.isnull("elevation_m")).alias("n_unknown"),
-            F.expr(f"sum(if(rise >= {_LEAST_STEP_M}, rise, 0D)) AS ascent_m"),
-            F.expr(f"sum(if(-rise >= {_LEAST_STEP_M}, -rise, 0D)) AS descent_m"),
+            _ascent(F.col("rise")).alias("ascent_m"),
+            _ascent(-F.col("rise")).alias("descent_m"),
             F.min("elevation_m").alias("min_m"),
             F.max("elevation_m").alias("max_m"),
         )
     )
 
 
+def unbridged_crossings(tracks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Trail ways that cross a waterway or railway with no bridge or tunnel on either, and no shared point.
+
+    `lines` is the table that the import writes, with one row per way.
+    """
+    on_the_ground = lines.where("coalesce(bridge, 'no') = 'no' AND coalesce(tunnel, 'no') = 'no'")
+    obstacle = F.coalesce(*(F.concat(F.lit(f"{key}="), key) for key in OBSTACLE_KEYS))
+    trails, obstacles = stage_tables(
+        trails=on_the_ground.join(tracks, "osm_id", "left_semi").select("osm_id", "way"),
+        obstacles=on_the_ground.where(obstacle.isNotNull()).select(
+            F.col("osm_id").alias("obstacle_id"), obstacle.alias("obstacle"), "way"
+        ),
+    )
+    return count_crossings(trails, obstacles, eligible=F.expr("osm_id != obstacle_id"))
+
+
 def contour_crossings(tracks: DataFrame, contours: DataFrame) -> DataFrame:
     """Per trail way, how often it crosses drawn contours, how many, and between which heights."""
     shapes = (
@@ -92,7 +142,7 @@ def contour_crossings(tracks: DataFrame, contours: DataFrame) -> DataFrame:
         .groupBy("rounded_height", F.col("the_geom").alias("way"))
         .agg(F.min("gid").alias("gid"), F.count("*").alias("copies"))
     )
-    pieces, shapes = stage_tables(track_pieces=_numbered(tracks), contour_shapes=shapes)
+    pieces, shapes = stage_tables(track_pieces=_numbered(track_pieces(tracks)), contour_shapes=shapes)
     return (
         count_crossings(pieces, shapes)
         .groupBy("osm_id", "gid", "rounded_height", "copies")

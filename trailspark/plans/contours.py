@@ -57,9 +57,9 @@ def publish_contours(
 
 
 @temporary_staging()
-def load_contours(source: TableFolder, target: TableFolder, srid: int = POLAND_1992.srid) -> LoadedContours:
-    """Load delivered contour text as the contour table, and quarantine the rows that are not valid."""
-    parsed = stage_table(loading.parse_delivery(source.read(CONTOUR_TEXT)), "contour_delivery")
+def load_contours(delivery: DataFrame, target: TableFolder, srid: int = POLAND_1992.srid) -> LoadedContours:
+    """Load rows of `fid`, `height` and `wkt` as the contour table, and quarantine those that are not valid."""
+    parsed = stage_table(loading.parse_delivery(delivery), "contour_delivery")
     return LoadedContours(
         *concurrently(
             target.spark,

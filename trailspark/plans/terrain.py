@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame
 from trailspark.functions.geometry import Box
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.operators.terrain import relief
-from trailspark.operators.terrain.grid import MAP_GRID, SAMPLE_CELL_SIZE, SAMPLE_NO_DATA, Grid, crop_dem, warp_dem
+from trailspark.operators.terrain.grid import (
+    MAP_GRID,
+    SAMPLE_CELL_SIZE,
+    SAMPLE_NO_DATA,
+    Grid,
+    as_posts,
+    crop_dem,
+    warp_dem,
+)
 from trailspark.operators.terrain.voids import fill_voids
 from trailspark.schemas import DEM, SAMPLES
+from trailspark.sources.delimited import read_xyz
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.srtm import read_hgt_folder
 from trailspark.staging import temporary_staging
@@ -32,6 +41,21 @@ def import_samples(tiles_path: str, target: TableFolder) -> DataFrame:
     return target.replace(SAMPLES.name, read_hgt_folder(target.spark, tiles_path))
 
 
+def import_grid(
+    xyz_path: str,
+    target: TableFolder,
+    cell_size: float,
+    no_data: float = SAMPLE_NO_DATA,
+    srid: int = POLAND_1992.srid,
+) -> DataFrame:
+    """Replace the height grid by XYZ files that are in the map's projection already, without resampling."""
+    cells = read_xyz(target.spark, xyz_path)
+    if (first := cells.first()) is None:
+        raise FileNotFoundError(f"There are no heights in .xyz files under {xyz_path}.")
+    grid = Grid(cell_size, first.x % cell_size, first.y % cell_size, no_data)
+    return target.replace(DEM.name, as_posts(cells, grid), properties={"grid": asdict(grid), "srid": srid})
+
+
 def prepare_grid(
     source: TableFolder,
     target: TableFolder,

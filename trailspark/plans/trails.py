@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
-from trailspark.operators.osm.changes import track_edits
+from trailspark.operators.osm.changes import ELEMENT_KEY, affected_ways, effective_changes, track_edits, updated
 from trailspark.operators.profile import table_stats
 from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.trails import difficulty, drawing, surface_model
@@ -17,6 +18,7 @@ from trailspark.operators.trails.extraction import TRACK_COLUMNS, track_candidat
 from trailspark.parallel import concurrently
 from trailspark.plans.osm import Importer, read_extract
 from trailspark.plans.stages import resume_or_build
+from trailspark.plans.terrain import grid_of
 from trailspark.schemas import DEM, ELEMENT_TABLES, LINES, LINES_WITH_SURFACE, RELS
 from trailspark.sources.database import Database
 from trailspark.sources.folder import DELETED, TableFolder
@@ -27,6 +29,7 @@ from trailspark.staging import stage_table, temporary_staging
 TRACKS = "planet_osm_track"
 TRACK_STATS = "planet_osm_track_stats"
 CANDIDATES = "track_candidates"
+APPLIED_CHANGES = "applied_changes"
 TRACK_TILES = "track_tiles"
 TRACK_STROKES = "track_strokes"
 COLOUR_STROKES = "colour_strokes"
@@ -100,11 +103,26 @@ def refresh_tracks(
     style: TagStyle = HIKING_STYLE,
     projection: TransverseMercator = POLAND_1992,
 ) -> DataFrame:
-    """Merge into the published trail table what `changes` to the extract alter, and return those rows."""
-    edits = track_edits(target.read(TRACKS), read_extract(source), changes, style, projection)
+    """Merge into the published trail table what `changes` to the extract alter, and return those rows.
+
+    The source's extract stays as it is. The changes that have applied since the trail table was built are
+    kept beside it, so feeds may follow each other in any order and overlap. After a stop, give the same
+    feed again.
+    """
+    extract = read_extract(source)
+    # Rebuilding the trail table drops this property, and with it all changes applied so far.
+    applied = target.properties(TRACKS).get("applied_changes", f"{APPLIED_CHANGES}/{uuid.uuid4().hex}")
+    earlier = target.read(applied) if target.is_published(applied) else changes.limit(0)
+    edited = changes.select(*ELEMENT_KEY).distinct()
+    changes = changes.unionByName(earlier.join(edited, list(ELEMENT_KEY), "left_semi"))
+    effective = stage_table(effective_changes(extract, changes), "effective_changes")
+    after = updated(extract, effective.unionByName(earlier.join(edited, list(ELEMENT_KEY), "left_anti")))
+
+    edits = track_edits(target.read(TRACKS), after, affected_ways(extract, after, changes), style, projection)
     edits = stage_table(edits, "track_edits")
     merged = edits.withColumns({"srid": F.lit(projection.srid), DELETED: F.col("operation") == "delete"})
-    target.merge(TRACKS, merged, ["osm_id"])
+    target.merge(TRACKS, merged, ["osm_id"], properties={"applied_changes": applied})
+    target.merge(applied, effective, ELEMENT_KEY)
     return edits
 
 
@@ -156,7 +174,8 @@ def predict_surfaces(source: TableFolder, target: TableFolder) -> DataFrame:
 @temporary_staging()
 def classify_routes(source: TableFolder, target: TableFolder, n_classes: int = 4) -> DataFrame:
     """Store each trail route's difficulty class, and the centres and scaling that define the classes."""
-    routes = stage_table(difficulty.route_effort(source.read(LINES), source.read(RELS), source.read(DEM)), "routes")
+    effort = difficulty.route_effort(source.read(LINES), source.read(RELS), source.read(DEM), grid_of(source))
+    routes = stage_table(effort, "routes")
     classes = difficulty.learn_classes(routes, n_classes)
     classified, _ = concurrently(
         target.spark,

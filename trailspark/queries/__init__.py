@@ -15,7 +15,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailspark.schemas import Table
+from trailspark.operators.terrain.grid import Grid
+from trailspark.plans.terrain import grid_of
+from trailspark.schemas import DEM, Table
 from trailspark.sources.folder import TableFolder
 from trailspark.staging import fresh_path
 
@@ -24,6 +26,12 @@ def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return TableFolder(spark, folder).read(table)
 
 
+def read_grid(spark: SparkSession, folder: str) -> tuple[DataFrame, Grid]:
+    """A folder's height grid, and where its posts lie."""
+    source = TableFolder(spark, folder)
+    return source.read(DEM), grid_of(source)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> TableFolder:
     return TableFolder(spark, output or fresh_path(spark, "output"))
 

@@ -13,8 +13,8 @@ from trailspark.operators.contours import shapes, styling, tracing
 from trailspark.operators.spatial.tiles import length_per_tile
 from trailspark.operators.terrain import relief
 from trailspark.plans import contours as jobs
-from trailspark.queries import output_folder, read
-from trailspark.schemas import CONTOURS, DEM, WINDOWS
+from trailspark.queries import output_folder, read, read_grid
+from trailspark.schemas import CONTOUR_TEXT, CONTOURS, WINDOWS
 from trailspark.sources.folder import TableFolder
 
 STANDARD_SCALES = (5_000, 10_000, 25_000, 50_000, 100_000, 200_000)
@@ -25,7 +25,8 @@ _STROKE = ("stroke", "width", "linejoin", "labelled")
 def contour_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Where each 10 m level crosses each cell of the height grid, with high ground on the left."""
     sides = {name: F.get(F.lit(list(tracing.SIDES)), name) for name in ("from_side", "to_side")}
-    segments = tracing.contour_segments(read(spark, folder, DEM))
+    dem, grid = read_grid(spark, folder)
+    segments = tracing.contour_segments(dem, grid=grid)
     return segments.withColumns({"height": F.col("height").cast("int"), **sides}).drop("level")
 
 
@@ -44,7 +45,8 @@ def _whole_lines(parts: DataFrame) -> DataFrame:
 
 def stitch_contours(spark: SparkSession, folder: str) -> DataFrame:
     """The whole contour lines of the height grid, computed but not published."""
-    return _whole_lines(tracing.trace_contours(read(spark, folder, DEM)))
+    dem, grid = read_grid(spark, folder)
+    return _whole_lines(tracing.trace_contours(dem, grid=grid))
 
 
 def generate_contours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ def generate_contours(spark: SparkSession, folder: str, output: str | None = Non
 
 def load_contours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load delivered contour text as the contour table, and say what became of each delivered row."""
-    contours, quarantine = jobs.load_contours(TableFolder(spark, folder), output_folder(spark, output))
+    contours, quarantine = jobs.load_contours(read(spark, folder, CONTOUR_TEXT), output_folder(spark, output))
     loaded = contours.groupBy("fid", "height", F.lit(True).alias("loaded")).agg(
         F.count("*").cast("int").alias("n_lines"),
         F.sum(F.size("the_geom")).cast("int").alias("n_points"),
@@ -166,7 +168,7 @@ def cut_contours_into_tiles(spark: SparkSession, folder: str, output: str | None
 
 def contour_height_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's height against the terrain under it, to catch lines that are misplaced or mislabelled."""
-    return relief.contour_differences(read(spark, folder, CONTOURS), read(spark, folder, DEM))
+    return relief.contour_differences(read(spark, folder, CONTOURS), *read_grid(spark, folder))
 
 
 def merge_contour_pieces(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -11,11 +11,12 @@ from trailspark.functions.markings import TRACK_TAGS
 from trailspark.functions.tags import HIKING_STYLE, tag
 from trailspark.operators.osm import areas, importing, quality, relations
 from trailspark.operators.osm.extract import Extract, in_area, without_copies
+from trailspark.operators.trails.surroundings import unbridged_crossings
 from trailspark.plans import osm as jobs
 from trailspark.plans import trails as trail_jobs
-from trailspark.queries import output_folder, read
+from trailspark.queries import output_folder, read, read_grid
 from trailspark.queries.extraction import full_report, parts_report
-from trailspark.schemas import CHANGES, DEM, NODES, RELATIONS, WAYS, XML_FILES
+from trailspark.schemas import CHANGES, LINES, NODES, RELATIONS, WAYS, XML_FILES
 from trailspark.sources import osm_xml
 from trailspark.sources.folder import TableFolder
 
@@ -135,6 +136,13 @@ def refresh_tracks_from_changes(spark: SparkSession, folder: str, output: str |
     return edits.select("osm_id", "operation", *TRACK_TAGS, *measures("way"))
 
 
+def unbridged_trail_crossings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the trail map, and list the trails that cross water or rails without a bridge, tunnel or ford."""
+    target = output_folder(spark, output)
+    tracks = trail_jobs.build_trail_map(TableFolder(spark, folder), target)
+    return unbridged_crossings(tracks, target.read(LINES.name))
+
+
 def apply_osm_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the edit feed into a stored copy of the extract, and list the elements that then exist."""
     source, store = TableFolder(spark, folder), output_folder(spark, output)
@@ -257,7 +265,7 @@ def nested_route_ways(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_elevation_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's ways in walking order and direction, with distance and height at each way's end."""
-    return relations.elevation_profiles(_extract(spark, folder), read(spark, folder, DEM))
+    return relations.elevation_profiles(_extract(spark, folder), *read_grid(spark, folder))
 
 
 def extract_dangling_references(spark: SparkSession, folder: str) -> DataFrame:

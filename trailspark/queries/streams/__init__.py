@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailspark.functions.geometry import n_items
+from trailspark.plans.trails import TRACKS
 from trailspark.queries import output_folder
+from trailspark.queries.extraction import full_report
 from trailspark.schemas import DEM
 from trailspark.sources.folder import TableFolder
 from trailspark.streaming import edits, mosaic, requests
@@ -48,6 +50,11 @@ def stream_track_candidates(spark: SparkSession, folder: str, output: str | None
     return _caught_up(edits.follow_track_candidates, edits.LIVE_CANDIDATES, spark, folder, output)
 
 
+def stream_trail_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The full trail table of the extract, kept current from the edit feed."""
+    return full_report(_caught_up(edits.follow_tracks, TRACKS, spark, folder, output))
+
+
 def stream_expired_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The 1 km tiles that the edit feed has made stale."""
     return _caught_up(edits.follow_expired_tiles, edits.EXPIRED_TILES, spark, folder, output)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trailspark.functions.geometry import Box
 from trailspark.operators.terrain import grid, peaks, prominence, relief
 from trailspark.plans import terrain as jobs
-from trailspark.queries import output_folder, read
-from trailspark.schemas import DEM, NODES, SAMPLES
+from trailspark.queries import output_folder, read, read_grid
+from trailspark.schemas import NODES, SAMPLES
 from trailspark.sources.folder import TableFolder
 
 # In metres of the map's projection.
@@ -44,27 +44,27 @@ def dem_overviews(spark: SparkSession, folder: str, output: str | None = None) -
 
 def dem_hillshade(spark: SparkSession, folder: str) -> DataFrame:
     """Slope and relief shading, lit from the north-west, as a backdrop for the map."""
-    return relief.hillshade(read(spark, folder, DEM))
+    return relief.hillshade(*read_grid(spark, folder))
 
 
 def approx_elevation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The height distribution of each 25 km sheet, to choose its tints and contour spacing."""
-    return relief.sheet_percentiles(read(spark, folder, DEM))
+    return relief.sheet_percentiles(*read_grid(spark, folder))
 
 
 def dem_survey_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each tile of new height samples is from the map's grid."""
-    return relief.sample_differences(read(spark, folder, SAMPLES), read(spark, folder, DEM))
+    return relief.sample_differences(read(spark, folder, SAMPLES), *read_grid(spark, folder))
 
 
 def summit_prominence(spark: SparkSession, folder: str) -> DataFrame:
     """The terrain's summits and their prominence, to choose which get a spot height."""
-    return prominence.summit_prominence(read(spark, folder, DEM))
+    return prominence.summit_prominence(*read_grid(spark, folder))
 
 
 def peak_height_check(spark: SparkSession, folder: str) -> DataFrame:
     """The heights tagged on peaks against the terrain, to catch labels that contradict the contours."""
-    return peaks.check_heights(peaks.mapped_peaks(read(spark, folder, NODES)), read(spark, folder, DEM))
+    return peaks.check_heights(peaks.mapped_peaks(read(spark, folder, NODES)), *read_grid(spark, folder))
 
 
 def peak_isolation(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,8 @@ from trailspark.operators.spatial import boxes, tiles
 from trailspark.operators.trails import drawing, network, reports, routes, similarity, surroundings
 from trailspark.operators.trails.extraction import tracks_full, tracks_simple
 from trailspark.plans import trails as jobs
-from trailspark.queries import output_folder, read
-from trailspark.schemas import CONTOURS, DEM, LINES, LINES_WITH_SURFACE, NODES, RELS, WAYS, WINDOWS
+from trailspark.queries import output_folder, read, read_grid
+from trailspark.schemas import CONTOURS, LINES, LINES_WITH_SURFACE, NODES, RELS, WAYS, WINDOWS
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.geojson import from_features
 
@@ -107,12 +107,17 @@ def distance_to_shelter(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_climb(spark: SparkSession, folder: str) -> DataFrame:
     """Each trail way's ascent, descent and height range."""
-    return surroundings.climbs(_tracks(spark, folder), read(spark, folder, DEM))
+    return surroundings.climbs(_tracks(spark, folder), *read_grid(spark, folder))
 
 
 def track_walking_times(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes that each trail way takes in either direction, for guideposts and route planning."""
-    return surroundings.walking_times(_tracks(spark, folder), read(spark, folder, DEM))
+    return surroundings.walking_times(_tracks(spark, folder), *read_grid(spark, folder))
+
+
+def signpost_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The distance, climb and walking time from each trail junction to the next, as a signpost gives them."""
+    return surroundings.signpost_times(_tracks(spark, folder), *read_grid(spark, folder))
 
 
 def track_contour_crossings(spark: SparkSession, folder: str) -> DataFrame:

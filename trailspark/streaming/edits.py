@@ -15,16 +15,17 @@ from trailspark.functions.markings import (
     is_track,
 )
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
-from trailspark.functions.tags import HIKING_STYLE, column_name, tag
+from trailspark.functions.tags import HIKING_STYLE, TagStyle, column_name, tag
 from trailspark.operators.osm.changes import ELEMENT_KEY, winning_change
 from trailspark.operators.osm.extract import member_refs, with_ids
 from trailspark.operators.osm.importing import route_relations
 from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
 from trailspark.operators.trails.extraction import normalize_markings
+from trailspark.plans.trails import TRACKS, build_trail_map, refresh_tracks
 from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.staging import stage_table
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow_rows, follow_totals
+from trailspark.streaming.sinks import CATCH_UP, Pace, follow, follow_rows, follow_totals
 
 ELEMENT_STATE = "element_state"
 LIVE_CANDIDATES = "live_track_candidates"
@@ -71,6 +72,26 @@ def follow_track_candidates(source: TableFolder, target: TableFolder, pace: Pace
     return follow_rows(latest, target, LIVE_CANDIDATES, ["osm_id"], pace)
 
 
+def follow_tracks(
+    source: TableFolder,
+    target: TableFolder,
+    pace: Pace = CATCH_UP,
+    style: TagStyle = HIKING_STYLE,
+    projection: TransverseMercator = POLAND_1992,
+) -> StreamingQuery:
+    """Keep the full trail table equal to a rebuild from the source's extract and all edits so far.
+
+    The table is built first if the target lacks it. Refreshing it twice with one batch changes nothing.
+    """
+
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        refresh_tracks(source, target, stage_table(batch, "batch", target.spark), style, projection)
+
+    if not target.is_published(TRACKS):
+        build_trail_map(source, target, style, projection)
+    return follow(pace.read(source, CHANGES), target, TRACKS, refresh, pace)
+
+
 def expired_tiles(
     changes: DataFrame,
     nodes: DataFrame,
