@@ -28,10 +28,16 @@ def sql_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def lookup(table: Mapping[str, str | int], key: Column | str) -> Column:
-    """The value of `key` in a small constant table, or null."""
+def sql_in(value: str, options: Iterable[str]) -> str:
+    """SQL for whether the SQL expression `value` is one of the constant `options`."""
+    listed = ", ".join(map(sql_literal, options))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def sql_lookup(table: Mapping[str, str | int], key: str) -> str:
+    """SQL for the value of the SQL expression `key` in a small constant table, or null."""
     entries = ", ".join(sql_literal(item) for entry in table.items() for item in entry)
-    return F.try_element_at(F.expr(f"map({entries})"), as_column(key))
+    return f"try_element_at(map({entries}), {key})"
 
 
 def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
@@ -46,6 +52,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     it infers from joins. That repeats the work, and can make the generated method too long for the JVM
     to compile. Filters do not move below a generator.
     """
-    kept = [sql_identifier(name) for name in rows.columns if name not in columns]
+    replaced = ", ".join(sql_identifier(name) for name in rows.columns if name in columns)
     values = F.inline(F.array(F.struct(*columns.values()))).alias(*columns)
-    return rows.select(*(kept if len(kept) < len(rows.columns) else ["*"]), values)
+    return rows.select(F.expr(f"* EXCEPT ({replaced})") if replaced else "*", values)

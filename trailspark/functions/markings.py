@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailspark.functions.expressions import any_of, lookup
+from trailspark.functions.expressions import sql_in, sql_lookup
 
 COLOURS = ("yellow", "red", "green", "blue", "black")
 KCT = tuple(f"kct_{colour}" for colour in COLOURS)
@@ -75,77 +75,79 @@ def has_trail_tag() -> Column:
 
     Parquet can skip row groups on this chain of null tests, which it could not on a `coalesce`.
     """
-    return any_of(F.isnotnull(name) for name in MARKING_COLUMNS if name != "marked_trail_black")
+    return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in MARKING_COLUMNS if name != "marked_trail_black"))
 
 
 def is_network_route() -> Column:
     """Whether a line is a walking, riding, skiing or cycling route of a recognised network."""
-    return F.col("route").isin(*TRAIL_ROUTES) & F.col("network").isin(*TRAIL_NETWORKS)
+    return F.expr(f"{sql_in('route', TRAIL_ROUTES)} AND {sql_in('network', TRAIL_NETWORKS)}")
 
 
 def is_track() -> Column:
     """Whether a normalised line is a trail: it has a colour, or it is a network route."""
-    return F.coalesce(*KCT).isNotNull() | is_network_route()
+    return F.expr(f"coalesce({', '.join(KCT)}) IS NOT NULL") | is_network_route()
 
 
 def lends_identity() -> Column:
     """Whether a route is important enough to name the ways it runs along."""
-    return F.col("network").isin(*IDENTITY_NETWORKS)
+    return F.expr(sql_in("network", IDENTITY_NETWORKS))
 
 
-def _route_kind() -> Column:
-    """What a bare colour means on this line. Without a route type it means nothing."""
-    return F.expr("CASE WHEN route = 'bicycle' THEN 'bicycle' WHEN route IS NOT NULL THEN 'yes' END")
+def _conventions(colour: str) -> dict[str, str]:
+    """SQL for what each tagging convention says about a colour, from the one that counts most."""
+    # What a bare colour means on a line. Without a route type it means nothing.
+    route_kind = "CASE WHEN route = 'bicycle' THEN 'bicycle' WHEN route IS NOT NULL THEN 'yes' END"
+    marked_kind = f"nullif({route_kind}, 'bicycle')" if colour == "red" else route_kind
+    spellings = dict.fromkeys((colour, COLOUR_CODES[colour], COLOUR_CODES[colour].lower()))
+    return {
+        "kct": f"kct_{colour}",
+        "marked_trail_colour": f"marked_trail_{colour}",
+        "marked_trail": f"if(marked_trail = '{colour}', {marked_kind}, NULL)",
+        "osmc_symbol": sql_lookup(symbol_kinds(colour), "osmc_symbol"),
+        "colour": f"if({sql_in('colour', spellings)}, {route_kind}, NULL)",
+    }
+
+
+def _applicable(colour: str) -> dict[str, str]:
+    """The `_conventions` as they count together: any symbol, even an unknown one, hides `colour`."""
+    conventions = _conventions(colour)
+    return {**conventions, "colour": f"if(osmc_symbol IS NULL, {conventions['colour']}, NULL)"}
 
 
 def explicit_marking(colour: str) -> Column:
     """The value of the colour's own Czech or Slovak tag."""
-    return F.coalesce(f"kct_{colour}", f"marked_trail_{colour}")
+    return F.expr("coalesce({kct}, {marked_trail_colour})".format_map(_conventions(colour)))
 
 
 def marked_trail_marking(colour: str) -> Column:
     """The marking from `marked_trail=<colour>`. This tag never makes a red cycle route."""
-    applies = F.col("marked_trail") == colour
-    if colour == "red":
-        applies &= F.col("route") != "bicycle"
-    return F.when(applies, _route_kind())
+    return F.expr(_conventions(colour)["marked_trail"])
 
 
 def osmc_symbol_marking(colour: str) -> Column:
     """The marking from the German `osmc:symbol` tag."""
-    return lookup(symbol_kinds(colour), "osmc_symbol")
+    return F.expr(_conventions(colour)["osmc_symbol"])
 
 
 def colour_marking(colour: str) -> Column:
     """The marking from the generic `colour` tag."""
-    code = COLOUR_CODES[colour]
-    return F.when(F.col("colour").isin(colour, code, code.lower()), _route_kind())
+    return F.expr(_conventions(colour)["colour"])
 
 
 def marking(colour: str) -> Column:
-    """The marking by the first convention that applies. Any symbol, even unknown, hides `colour`."""
-    return F.coalesce(
-        explicit_marking(colour),
-        marked_trail_marking(colour),
-        F.when(F.isnotnull("osmc_symbol"), osmc_symbol_marking(colour)).otherwise(colour_marking(colour)),
-    )
+    """The marking by the first convention that applies."""
+    return F.expr(f"coalesce({', '.join(_applicable(colour).values())})")
 
 
 def deciding_convention(colour: str) -> Column:
-    """Which convention gives `marking(colour)`, on lines where that is not null."""
-    return (
-        F.when(F.isnotnull(f"kct_{colour}"), "kct")
-        .when(F.isnotnull(f"marked_trail_{colour}"), "marked_trail_colour")
-        .when(marked_trail_marking(colour).isNotNull(), "marked_trail")
-        .when(F.isnotnull("osmc_symbol"), "osmc_symbol")
-        .otherwise("colour")
-    )
+    """Which convention gives `marking(colour)`; null if none does."""
+    cases = (f"WHEN {kind} IS NOT NULL THEN '{name}'" for name, kind in _applicable(colour).items())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def without_grade(kct_column: str) -> Column:
     """A marking with the hiking grades read as a plain 'yes'."""
-    kind = F.col(kct_column)
-    return F.when(kind.isin(*GRADES), "yes").otherwise(kind)
+    return F.expr(f"if({sql_in(kct_column, GRADES)}, 'yes', {kct_column})")
 
 
 def per_colour(**fields: Callable[[str], Column]) -> Column:
@@ -160,14 +162,15 @@ def per_colour(**fields: Callable[[str], Column]) -> Column:
 
 def present_markings() -> Column:
     """The `(colour, kind)` pairs of a normalised line, in colour order, without absent colours."""
-    return F.filter(per_colour(kind=lambda colour: F.col(f"kct_{colour}")), lambda m: m["kind"].isNotNull())
+    pairs = ", ".join(f"struct('{colour}' AS colour, kct_{colour} AS kind)" for colour in COLOURS)
+    return F.expr(f"filter(array({pairs}), marking -> marking.kind IS NOT NULL)")
 
 
 def greatest_markings() -> list[Column]:
     """Aggregates: per colour, the greatest marking that any row of the group has."""
-    return [F.max(name).alias(name) for name in KCT]
+    return [F.expr(f"max({name}) AS {name}") for name in KCT]
 
 
 def colours_in_group() -> Column:
     """Aggregate: the colours that any row of the group has, as a comma-separated list."""
-    return F.concat_ws(",", *(F.when(F.count(f"kct_{colour}") > 0, colour) for colour in COLOURS))
+    return F.concat_ws(",", *(F.expr(f"if(count(kct_{colour}) > 0, '{colour}', NULL)") for colour in COLOURS))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailspark.functions.expressions import lookup, sql_identifier, sql_literal
+from trailspark.functions.expressions import sql_identifier, sql_in, sql_literal, sql_lookup
 
 # Keys that make a closed way an area. The style keeps them on every kind of element.
 _POLYGON_KEYS = """
@@ -76,14 +76,9 @@ class TagStyle:
 HIKING_STYLE = TagStyle()
 
 
-def _is_one_of(key: str, keys: Iterable[str]) -> str:
-    listed = ", ".join(map(sql_literal, keys))
-    return f"{key} IN ({listed})" if listed else "false"
-
-
 def _is_style_tag(key: str, value: str, keys: Iterable[str]) -> str:
     # Coastlines come from a separate data set, so the map ignores that one tag.
-    return f"{_is_one_of(key, keys)} AND NOT ({key} = 'natural' AND {value} = 'coastline')"
+    return f"{sql_in(key, keys)} AND NOT ({key} = 'natural' AND {value} = 'coastline')"
 
 
 def is_style_tag(style: TagStyle) -> Column:
@@ -94,7 +89,7 @@ def is_style_tag(style: TagStyle) -> Column:
 
 def is_polygon_key(style: TagStyle) -> Column:
     """Whether a row's `tag_key` makes a closed way an area."""
-    return F.expr(_is_one_of("tag_key", style.polygon_keys))
+    return F.expr(sql_in("tag_key", style.polygon_keys))
 
 
 def style_tags(style: TagStyle, element_type: str) -> Column:
@@ -104,7 +99,7 @@ def style_tags(style: TagStyle, element_type: str) -> Column:
 
 def has_area_tags(style: TagStyle) -> Column:
     """Whether `tags`, already reduced to the style's, make a closed way an area."""
-    has_key = f"exists(map_keys(tags), k -> {_is_one_of('k', style.polygon_keys)})"
+    has_key = f"exists(map_keys(tags), k -> {sql_in('k', style.polygon_keys)})"
     return F.expr(f"coalesce({has_key} OR tags['area'] IN ('yes', '1'), false)")
 
 
@@ -131,8 +126,8 @@ def z_order(weights: Iterable[tuple[str, str, int]]) -> Column:
     by_key: dict[str, dict[str, int]] = defaultdict(dict)
     for key, value, weight in weights:
         by_key[key][value] = weight
-    zero = F.lit(0)
-    return sum((F.coalesce(lookup(values, tag(key)), zero) for key, values in by_key.items()), zero)
+    matches = (sql_lookup(values, f"tags[{sql_literal(key)}]") for key, values in by_key.items())
+    return F.expr(" + ".join(f"coalesce({weight}, 0)" for weight in matches) or "0")
 
 
 def tagged_height() -> Column:

@@ -19,9 +19,16 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], ho
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
     an aggregate by the join key does not. Computing its keys anew hides its partitioning. That costs
     one more shuffle of the one-row-per-key side, unless Spark finds it small enough to broadcast.
+
+    `rows` are never broadcast, because Spark underestimates geometry and exploded lists. For that, an
+    inner join runs as a left join and a filter.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(with_computed(table, **{key: F.col(key) for key in keys}), keys, how)
+    detached = with_computed(table, **{key: F.col(key) for key in keys})
+    if how != "inner":
+        return rows.join(detached, keys, how)
+    joined = rows.join(detached.withColumn("_found", F.lit(True)), keys, "left")
+    return with_computed(joined, _found=F.col("_found")).where("_found").drop("_found")
 
 
 def shuffled(rows: DataFrame) -> DataFrame:

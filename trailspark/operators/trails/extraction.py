@@ -40,8 +40,8 @@ def normalize_markings(lines: DataFrame) -> DataFrame:
 
 def track_candidates(lines: DataFrame) -> DataFrame:
     """The ways and routes that are trails, with normalised colours and, if the lines have it, `way`."""
-    tagged = lines.where(has_trail_tag() | is_network_route())
-    return normalize_markings(tagged).where(is_track()).select(*(c for c in TRACK_COLUMNS if c in lines.columns))
+    trails = normalize_markings(lines.where(has_trail_tag() | is_network_route())).where(is_track())
+    return trails.selectExpr(*(name for name in TRACK_COLUMNS if name in lines.columns))
 
 
 def direct_ways(candidates: DataFrame) -> DataFrame:
@@ -135,12 +135,10 @@ def collapse_grades(tracks: DataFrame) -> DataFrame:
 
 def _with_own_markings(lines: DataFrame) -> DataFrame:
     """Every line row, normalised if it `is_direct`, that is one of the `direct_ways`, and else raw."""
-    considered = (F.col("osm_id") > 0) & (has_trail_tag() | is_network_route())
-    own = {
-        name: F.when(F.col("considered"), marking(colour)).otherwise(F.col(name)) for name, colour in zip(KCT, COLOURS)
-    }
-    marked = with_computed(lines.withColumn("considered", considered), **own)
-    return marked.select(*TRACK_COLUMNS, (F.col("considered") & is_track()).alias("is_direct"))
+    tagged = lines.withColumn("_tagged", F.expr("osm_id > 0") & (has_trail_tag() | is_network_route()))
+    is_tagged = F.col("_tagged")
+    own = {name: F.when(is_tagged, marking(colour)).otherwise(F.col(name)) for name, colour in zip(KCT, COLOURS)}
+    return with_computed(tagged, **own).withColumn("is_direct", is_tagged & is_track())
 
 
 def tracks_full(lines: DataFrame, rels: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
@@ -158,7 +156,7 @@ def tracks_full(lines: DataFrame, rels: DataFrame, candidates: DataFrame | None
         .agg(*_inherited(), F.expr("bool_or(rel_id IS NULL) AS has_direct"))
     )
     tracks = apply_relation_overrides(_with_own_markings(lines), ways, "inner").where("is_direct OR NOT has_direct")
-    return collapse_grades(tracks.select(*TRACK_COLUMNS))
+    return collapse_grades(tracks.selectExpr(*TRACK_COLUMNS))
 
 
 def colour_flags(routes: DataFrame) -> DataFrame:
