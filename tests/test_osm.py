@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 
 from tests import awkward, brute_force
-from tests.support import SOME_TIME, assert_same_rows, deliver, frame, open_tables, rows_of, sql_rows
+from tests.support import SOME_TIME, assert_same_rows, configured, deliver, frame, open_tables, rows_of, sql_rows
 from trailspark.functions.projection import utm_zone
 from trailspark.functions.tags import TagStyle
 from trailspark.operators.osm.areas import multipolygon_areas, multipolygon_rings
@@ -112,6 +112,46 @@ def test_a_folder_of_plain_and_compressed_files(spark, tmp_path, target):
     assert target.read(jobs.QUARANTINE).count() == 1
 
 
+def _parsed_files(spark, folder, **options):
+    parsed = read_osm(read_xml_folder(spark, str(folder), **options))
+    return parsed.selectExpr(
+        "substring_index(file_name, '/', -1) AS name",
+        "substring_index(reason, ':', 1) AS reason",
+        "to_json(struct(* EXCEPT (file_name, reason))) AS row",
+    )
+
+
+def test_huge_files_give_the_same_rows_when_many_tasks_read_them(spark, tmp_path):
+    refs = "".join(f'<nd ref="{i}"/>' for i in range(200))
+    nodes = "\r\n".join(f'<node id="{i}" lat="1" lon="2"><tag k="name" v="Żleb > {i}"/></node>' for i in range(90))
+    good = f'<?xml version="1.0"?><osm version="0.6"><bounds/>{nodes}<way id="1">{refs}</way><way id="2"/></osm>\n'
+    files = {
+        "good.osm": good,
+        "no elements.osm": f"<osm>{'<note/>' * 200}</osm>",
+        "small.osm": '<osm><way id="3"/></osm>',
+        "cut-off.osm": good[:-3],
+        "damaged.osm": good.replace('id="45"', 'id="45'),
+        "other-root.osm": good.replace("osm", "html"),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    (tmp_path / "good.osm.gz").write_bytes(gzip.compress(good.encode()))
+    whole = rows_of(_parsed_files(spark, tmp_path))
+    tiny = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
+    with configured(spark, tiny):
+        split = rows_of(_parsed_files(spark, tmp_path, whole_file_bytes=100))
+    assert_same_rows(*([row for row in rows if row["name"] != "other-root.osm"] for rows in (split, whole)))
+    assert [row["reason"] for row in split if row["name"] == "other-root.osm"] == ["not well-formed"]
+
+
+def test_a_bzip2_file_is_read_by_several_tasks(spark, tmp_path):
+    text = "".join(f'<node id="{i}" lat="{i % 89}.{i**3}" lon="1"/>\n' for i in range(1, 12_001))
+    (tmp_path / "area.osm.bz2").write_bytes(bz2.compress(f"<osm>{text}</osm>".encode(), compresslevel=1))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "15k"}):
+        assert read_xml_folder(spark, str(tmp_path), whole_file_bytes=100).count() > 5
+        assert_same_rows(_parsed_files(spark, tmp_path, whole_file_bytes=100), _parsed_files(spark, tmp_path))
+
+
 def test_import_follows_the_given_style_and_projection(spark, target):
     style = TagStyle(("it's", "seats:max"), (), (), ("seats:max",), (("it's", "a\\b", 3),))
     tags = [{"it's": "a\\b", "seats:max": " 12", "name": "dropped"}, {"name": "no style tag"}]

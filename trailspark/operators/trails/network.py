@@ -49,12 +49,14 @@ def junctions(tracks: DataFrame) -> DataFrame:
 def sections(tracks: DataFrame) -> DataFrame:
     """The stretches between `junctions` and dead ends, whatever ways they are made of; see `merge_lines`.
 
-    Where ways coincide they count once. A row has the greatest marking that any part of it has in each colour.
+    Where ways coincide they count once. Each `kct_*` is true if any part of the row has that colour.
     """
     segment = F.col("segment")
     start, end = point(segment["x0"], segment["y0"]), point(segment["x1"], segment["y1"])
+    # Spark aggregates flags in a hash table, but would sort for text.
+    flagged = tracks.selectExpr("way", *(f"if({name} IS NULL, NULL, true) AS {name}" for name in KCT))
     links = (
-        explode_segments(tracks.select("way", *KCT), "way")
+        explode_segments(flagged, "way")
         .where(start != end)
         .groupBy(F.least(start, end).alias("a"), F.greatest(start, end).alias("b"))
         .agg(*greatest_markings())

@@ -18,39 +18,48 @@ from trailspark.functions.wkt import DECIMAL_NUMBER
 from trailspark.parallel import spread
 from trailspark.schemas import ELEMENT_TABLES, TEXT
 from trailspark.sources.xml_parsing import ELEMENT_SCHEMA, list_elements, split_documents
+from trailspark.sources.xml_splitting import TAG_START, split_files
 
-# A larger file is cut into parts of this size, which many tasks then parse.
+# A larger document is cut into parts of this size, which many tasks then parse.
 PART_BYTES = 4 << 20
 
+# A larger file is not even read by one task.
+WHOLE_FILE_BYTES = 128 << 20
 
-def read_xml_folder(spark: SparkSession, path: str) -> DataFrame:
+
+def read_xml_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The `.osm` and `.xml` files under `path`, also with `.gz` or `.bz2`, as input for `read_osm`.
 
     A file's modification time serves as its `file_id`, so the later download wins a tie of versions.
     """
-    files = spark.read.format("binaryFile").load(
-        path, recursiveFileLookup=True, pathGlobFilter="*.{osm,xml}{,.gz,.bz2}"
-    )
-    return files.selectExpr(
-        "unix_micros(modificationTime) AS file_id", "path AS file_name", "content AS xml_text", "length AS file_size"
+    listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.{osm,xml}{,.gz,.bz2}"}
+    files = spark.read.format("binaryFile").load(path, **listing)
+    whole = files.where(F.col("length") <= whole_file_bytes).selectExpr(
+        "unix_micros(modificationTime) AS file_id",
+        "path AS file_name",
+        "content AS xml_text",
+        "0L AS shift",
+        "length AS file_size",
     )
+    if files.where(F.col("length") > whole_file_bytes).isEmpty():
+        return whole
+    tags = spark.read.text(path, lineSep=TAG_START, **listing).where(F.col("_metadata.file_size") > whole_file_bytes)
+    return whole.unionByName(split_files(tags), allowMissingColumns=True)
 
 
 def _documents(files: DataFrame) -> DataFrame:
     # Text has been decoded already, whatever encoding it declares.
     encoding = "'utf-8'" if files.schema["xml_text"].dataType == TEXT else "string(NULL)"
-    return files.selectExpr(
-        "file_id", "file_name", "binary(xml_text) AS content", f"{encoding} AS encoding", "0L AS shift"
-    )
+    shift = "shift" if "shift" in files.columns else "0L AS shift"
+    return files.selectExpr("file_id", "file_name", "binary(xml_text) AS content", f"{encoding} AS encoding", shift)
 
 
 def _raw_elements(files: DataFrame, part_bytes: int) -> DataFrame:
     # A stated size tells large files from small ones without reading them, so each is read once.
     size = F.col("file_size") if "file_size" in files.columns else F.octet_length("xml_text")
-    is_large = F.coalesce(size > part_bytes, F.lit(False))
-    large = _documents(files.where(is_large))
+    large = _documents(files.where(size > part_bytes))
     parts = large.mapInArrow(partial(split_documents, size=part_bytes), large.schema)
-    even = spread(_documents(files.where(~is_large))).unionByName(parts.hint("rebalance"))
+    even = spread(_documents(files.where(size.isNull() | (size <= part_bytes)))).unionByName(parts.hint("rebalance"))
     return even.mapInArrow(list_elements, from_arrow_schema(ELEMENT_SCHEMA))
 
 
@@ -72,7 +81,7 @@ def _instant(text: Column) -> Column:
 def read_osm(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every element of every file, typed, and one row for each unusable file.
 
-    `files` has `file_id`, `file_name`, `xml_text` as text or bytes, and optionally `file_size`. `reason` is
+    `files` is `read_xml_folder`, or has `file_id`, `file_name` and `xml_text` as text or bytes. `reason` is
     null on accepted elements and says what is wrong with all other rows, which keep their `attributes`.
     """
 

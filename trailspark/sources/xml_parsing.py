@@ -31,8 +31,9 @@ ELEMENT_SCHEMA = pa.schema(
     }
 )
 
+ELEMENT_START = re.compile(rb"<(?:node|way|relation)[\s/>]")
+
 _MEMBER_CHILD = {"node": None, "way": "nd", "relation": "member"}
-_ELEMENT_START = re.compile(rb"<(?:node|way|relation)[\s/>]")
 _ROOT_END = b"</osm>"
 _CHUNK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 10_000
@@ -89,7 +90,7 @@ class Document(NamedTuple):
         least = 0
         for chunk in self.chunks(size):
             body += chunk
-            while cut := _ELEMENT_START.search(body, least):
+            while cut := ELEMENT_START.search(body, least):
                 if (before := part(cut.start())).error():
                     least = cut.start() + (size if opening else 1)
                     continue

@@ -17,7 +17,7 @@ from trailspark.functions.markings import (
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import HIKING_STYLE, TagStyle, column_name, tag
 from trailspark.operators.osm.changes import ELEMENT_KEY, winning_change
-from trailspark.operators.osm.extract import member_refs, with_ids
+from trailspark.operators.osm.extract import member_refs, with_ids, without_copies
 from trailspark.operators.osm.importing import route_relations
 from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
 from trailspark.operators.trails.extraction import normalize_markings
@@ -25,11 +25,12 @@ from trailspark.plans.trails import TRACKS, build_trail_map, refresh_tracks
 from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.staging import stage_table
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow, follow_rows, follow_totals
+from trailspark.streaming.sinks import CATCH_UP, Pace, follow, follow_rows, follow_totals, stored_matches
 
 ELEMENT_STATE = "element_state"
 LIVE_CANDIDATES = "live_track_candidates"
 EXPIRED_TILES = "expired_tiles"
+WAY_EDITS = "way_edits"
 ROUTE_EDITS = "route_edits_daily"
 
 
@@ -131,37 +132,55 @@ def follow_expired_tiles(source: TableFolder, target: TableFolder, pace: Pace =
     return follow_totals(changes, target, EXPIRED_TILES, contributions, ["tile_x", "tile_y"], totals, pace)
 
 
-def follow_route_edits(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep, per route and UTC day, the distinct edits, ways, deleted ways and accounts among its ways.
+def route_edit_counts(edits: DataFrame, members: DataFrame) -> DataFrame:
+    """Per `rel_id` and `edit_day` of `members`, the edits, ways, deleted ways and accounts among its ways.
 
-    Each thing to count passes the stream once, the first time it is seen, so the totals are plain sums
-    and no state row holds a growing set.
+    A way's edits of a day are counted before they meet its routes, so a much edited way costs no more.
     """
-    members = route_relations(source.read(RELATIONS)).select(
-        F.col("id").alias("rel_id"), F.explode(member_refs("way")).alias("element_id")
+    way_day = ["element_id", "edit_day"]
+    ways = edits.groupBy(*way_day).agg(
+        F.count_distinct("version").alias("n_edits"), F.bool_or("deleted").alias("deleted")
     )
-    counted = {
-        "n_edits": "array(element_id, version)",
-        "n_ways": "array(element_id)",
-        "n_deleted": "if(change_type = 'delete', array(element_id), NULL)",
-        "n_mappers": "if(uid IS NULL, NULL, array(uid))",
-    }
-    entries = ", ".join(f"'{measure}', {value}" for measure, value in counted.items())
-    first_seen = (
-        pace.read(source, CHANGES)
-        .where("element_type = 'way'")
-        .join(members.distinct(), "element_id")
-        .selectExpr(
-            "rel_id",
-            "date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400))) AS edit_day",
-            f"explode(map({entries})) AS (measure, value)",
+    accounts = edits.select(*way_day, "account.uid").distinct()
+    return (
+        ways.unionByName(accounts, allowMissingColumns=True)
+        .join(members, way_day)
+        .groupBy("rel_id", "edit_day")
+        .agg(
+            F.sum("n_edits").alias("n_edits"),
+            F.count("n_edits").alias("n_ways"),
+            F.count_if("deleted").alias("n_deleted"),
+            F.count_distinct("uid").alias("n_mappers"),
         )
-        .where("value IS NOT NULL")
-        .dropDuplicates()
     )
 
-    def contributions(batch: DataFrame) -> DataFrame:
-        return batch.withColumns({measure: (F.col("measure") == measure).cast("long") for measure in counted})
 
-    totals = dict.fromkeys(counted, F.sum)
-    return follow_totals(first_seen, target, ROUTE_EDITS, contributions, ["rel_id", "edit_day"], totals, pace)
+def follow_route_edits(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep the `route_edit_counts` of every route and UTC day.
+
+    A batch stores its distinct edits, and counts again just the routes and days that they concern. Both
+    writes set values, so repeating them is harmless.
+    """
+    # An account may be null, which a key can only be inside a struct.
+    edit = ["edit_day", "element_id", "version", "account"]
+    members = without_copies(route_relations(source.read(RELATIONS))).select(
+        F.col("id").alias("rel_id"), F.explode(F.array_distinct(member_refs("way"))).alias("element_id")
+    )
+
+    def recount(changed: DataFrame, _batch_id: int) -> None:
+        changed = stage_table(changed, "way_edits", target.spark)
+        target.merge(WAY_EDITS, changed, edit)
+        concerned = members.join(changed.select("element_id", "edit_day").distinct(), "element_id")
+        their_ways = members.join(concerned.select("rel_id", "edit_day").distinct(), "rel_id")
+        counts = route_edit_counts(stored_matches(target, WAY_EDITS, changed, ["edit_day"]), their_ways)
+        target.merge(ROUTE_EDITS, counts, ["edit_day", "rel_id"])
+
+    edits = (
+        pace.read(source, CHANGES)
+        .where("element_type = 'way'")
+        .withColumn("edit_day", F.expr("date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400)))"))
+        .withColumn("account", F.struct("uid"))
+        .groupBy(*edit)
+        .agg(F.expr("bool_or(change_type = 'delete') AS deleted"))
+    )
+    return follow(edits, target, ROUTE_EDITS, recount, pace)

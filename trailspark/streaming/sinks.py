@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailspark.operators.joins import join_lookup
 from trailspark.schemas import Table
 from trailspark.sources.folder import TableFolder
 from trailspark.staging import stage_table, temporary_staging
@@ -56,7 +57,8 @@ def stored_matches(target: TableFolder, name: str, rows: DataFrame, keys: Sequen
     Tables are compacted in key order, so the range of the first key lets Parquet skip most of a large one.
     """
     low, high = (bound[0].as_py() for bound in rows.agg(F.min(keys[0]), F.max(keys[0])).toArrow())
-    return target.read(name).where(F.col(keys[0]).between(low, high)).join(rows, list(keys), "left_semi")
+    in_range = target.read(name).where(F.col(keys[0]).between(low, high))
+    return join_lookup(in_range, rows.select(*keys).distinct(), keys, "left_semi")
 
 
 def follow_totals(
