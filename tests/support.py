@@ -28,7 +28,8 @@ def local_session(shared_folder: Path) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(shared_folder),

@@ -51,7 +51,8 @@ def test_from_samples_to_styled_contours_step_by_step(tmp_path, target):
 def test_from_an_exported_raster_to_a_report_on_its_own_grid(tmp_path, target):
     (exports := tmp_path / "exports").mkdir()
     heights = {(0, 0): "nan", (2, 2): "-1"}
-    cells = (f"{1012.5 + 25 * e} {-37.5 + 25 * n} {heights.get((e, n), 25 * e)}" for e, n in product(range(3), repeat=2))
+    posts = product(range(3), repeat=2)
+    cells = (f"{1012.5 + 25 * e} {-37.5 + 25 * n} {heights.get((e, n), 25 * e)}" for e, n in posts)
     (exports / "dem.xyz").write_text("\n".join(cells))
     main(["import-dem", str(exports), target.path, "--cell-size", "25", "--no-data", "-1"])
     main(["report", target.path, target.path, "--query", "dem_hillshade", "--format", "json"])

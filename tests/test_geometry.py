@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import LINE_TYPE, coordinates, frame, line, rows_of
 from trailspark.functions.geometry import line_length, way_area, z_curve
-from trailspark.functions.projection import POLAND_1992, TransverseMercator, line_in_degrees, project_coordinates, utm_zone
+from trailspark.functions.projection import (
+    POLAND_1992,
+    TransverseMercator,
+    line_in_degrees,
+    project_coordinates,
+    utm_zone,
+)
 from trailspark.functions.wkt import line_from_wkt, line_to_wkt, parse_lines
 
 BRITISH_GRID = TransverseMercator(27700, -2, 0.9996012717, 400_000, -100_000, 49, 6_377_563.396, 299.3249646)

@@ -30,7 +30,8 @@ def tiny_executors(spark):
 
 def _rows(spark, *columns, count=N_ROWS):
     """`id` counts from 1, and `key` is the same except that every third is 1."""
-    return spark.range(1, count + 1, numPartitions=8).selectExpr("*", "if(id % 3 = 1, 1, id) AS key").selectExpr(*columns)
+    ids = spark.range(1, count + 1, numPartitions=8)
+    return ids.selectExpr("id", "if(id % 3 = 1, 1, id) AS key").selectExpr(*columns)
 
 
 def _lines(spark, way_id, n_routes):

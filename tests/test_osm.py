@@ -20,6 +20,7 @@ from trailspark.queries import definition_sql
 from trailspark.queries import osm as queries
 from trailspark.queries.extraction import full_report
 from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS, XML_FILES
+from trailspark.sources import xml_splitting
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.osm_xml import read_osm, read_xml_folder
 from trailspark.sources.xml_parsing import Document
@@ -121,7 +122,8 @@ def _parsed_files(spark, folder, **options):
     )
 
 
-def test_huge_files_give_the_same_rows_when_many_tasks_read_them(spark, tmp_path):
+def test_huge_files_give_the_same_rows_when_many_tasks_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xml_splitting, "PIECE_BYTES", 200)
     refs = "".join(f'<nd ref="{i}"/>' for i in range(200))
     nodes = "\r\n".join(f'<node id="{i}" lat="1" lon="2"><tag k="name" v="Żleb > {i}"/></node>' for i in range(90))
     good = f'<?xml version="1.0"?><osm version="0.6"><bounds/>{nodes}<way id="1">{refs}</way><way id="2"/></osm>\n'
@@ -144,7 +146,9 @@ def test_huge_files_give_the_same_rows_when_many_tasks_read_them(spark, tmp_path
     assert [row["reason"] for row in split if row["name"] == "other-root.osm"] == ["not well-formed"]
 
 
-def test_a_bzip2_file_is_read_by_several_tasks(spark, tmp_path):
+def test_a_bzip2_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    # With pieces this large, there is one document per task.
+    monkeypatch.setattr(xml_splitting, "PIECE_BYTES", 10**9)
     text = "".join(f'<node id="{i}" lat="{i % 89}.{i**3}" lon="1"/>\n' for i in range(1, 12_001))
     (tmp_path / "area.osm.bz2").write_bytes(bz2.compress(f"<osm>{text}</osm>".encode(), compresslevel=1))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "15k"}):

@@ -74,11 +74,11 @@ def valid_posts(dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
 def as_posts(points: DataFrame, grid: Grid) -> DataFrame:
     """Heights at `x` and `y` as posts of the grid. One that lies between its posts fails the job."""
     off_grid = F.raise_error(F.format_string(f"%s %s is not on a grid of {grid.cell_size} m.", "x", "y"))
-    indices = (
-        F.when(F.abs(value - F.rint(value)) < _POST_TOLERANCE, F.rint(value)).otherwise(off_grid).cast("int").alias(name)
-        for name, value in grid.fractional_post().items()
-    )
-    return points.select(*indices, "elevation")
+
+    def nearest(index: Column) -> Column:
+        return F.when(F.abs(index - F.rint(index)) < _POST_TOLERANCE, F.rint(index)).otherwise(off_grid).cast("int")
+
+    return points.select(*(nearest(index).alias(name) for name, index in grid.fractional_post().items()), "elevation")
 
 
 def crop_dem(dem: DataFrame, area: Box, grid: Grid = MAP_GRID) -> DataFrame:

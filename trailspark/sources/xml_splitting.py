@@ -8,7 +8,7 @@ nests elements, or has them in comments, may be cut in a wrong place and is then
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,6 +22,10 @@ from trailspark.staging import stage_table
 
 TAG_START = "<"
 
+# Parquet is read thousands of rows at a time, so pieces must be small.
+PIECE_BYTES = 8 << 10
+
+_PIECES_PER_BATCH = 500
 _OPENING, _CLOSING = "<osm>", "</osm>"
 _BLOCK = {"file_id": pa.int64(), "file_name": pa.string(), "block": pa.int64()}
 _PIECE_SCHEMA = pa.schema({**_BLOCK, "place": pa.string(), "offset": pa.int64(), "text": pa.binary()})
@@ -51,26 +55,29 @@ def split_files(tags: DataFrame) -> DataFrame:
 
 def _as_documents(pieces: DataFrame) -> DataFrame:
     """Each inner piece, and each tail with the heads that follow it, inside a root element."""
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_starts = (
-        pieces.where("place != 'inner'")
-        .groupBy(*_BLOCK)
+    # The windows hold two small rows per block.
+    ends = stage_table(pieces.where("place != 'inner'"), "xml_ends")
+    in_file = Window.partitionBy("file_name")
+    block_starts = stage_table(
+        ends.groupBy(*_BLOCK)
         .agg(F.expr("max(offset + length(text)) AS size"))
-        .select(*_BLOCK, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+        .select(*_BLOCK, (F.sum("size").over(in_file.orderBy("block")) - F.col("size")).alias("start")),
+        "xml_blocks",
     )
-    pieces = pieces.join(stage_table(block_starts, "xml_blocks"), list(_BLOCK))
-    pieces = pieces.withColumn("offset", F.expr("start + offset"))
 
-    # These windows hold two small rows per block. Seam 0 has the file's own opening, the last its closing.
-    in_file, tails = Window.partitionBy("file_name"), F.expr("count_if(place = 'tail')")
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(block_starts, list(_BLOCK), "left").withColumn("offset", F.expr("start + offset"))
+
+    # Seam 0 has the file's own opening, and the last its closing.
+    tails = F.expr("count_if(place = 'tail')")
     seams = (
-        pieces.where("place != 'inner'")
+        placed(ends)
         .withColumns({"seam": tails.over(in_file.orderBy("block", "place")), "last_seam": tails.over(in_file)})
         .groupBy("file_id", "file_name", "seam", "last_seam")
         .agg(F.min("offset").alias("offset"), F.expr("listagg(text) WITHIN GROUP (ORDER BY offset) AS text"))
     )
     return (
-        pieces.where("place = 'inner'")
+        placed(pieces.where("place = 'inner'"))
         .unionByName(seams, allowMissingColumns=True)
         .selectExpr("*", f"binary(if(seam = 0, '', '{_OPENING}')) AS opening")
         .selectExpr(
@@ -92,20 +99,22 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
             yield block, separator + separator.join(batch["tag"][start:end].to_pylist())
 
 
+def _pieces(block: dict, texts: Iterable[bytes]) -> Iterator[dict]:
+    """A block as a 'head' before its first element, 'inner' runs of whole ones, and the last run as 'tail'."""
+    place, offset, pending = "head", 0, b""
+    for index, text in enumerate(texts):
+        # No separator comes before the first line of a file.
+        pending += text[1:] if block["block"] == index == 0 else text
+        start = 0
+        while cut := ELEMENT_START.search(pending, 0 if place == "head" else start + PIECE_BYTES):
+            yield {**block, "place": place, "offset": offset + start, "text": pending[start : cut.start()]}
+            place, start = "inner", cut.start()
+        offset, pending = offset + start, pending[start:]
+    yield {**block, "place": "head" if place == "head" else "tail", "offset": offset, "text": pending}
+
+
 def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block as a 'head' before its first element, 'inner' runs of whole ones, and its last as 'tail'."""
     for block, chunks in groupby(_chunks(batches), itemgetter(0)):
-        place, offset, pending = "head", 0, b""
-        for index, (_, text) in enumerate(chunks):
-            # No separator comes before the first line of a file.
-            pending += text[1:] if block["block"] == index == 0 else text
-            starts = [match.start() for match in ELEMENT_START.finditer(pending)]
-            if starts:
-                cut = starts[0 if place == "head" else -1]
-                yield _piece(block, place, offset, pending[:cut])
-                place, offset, pending = "inner", offset + cut, pending[cut:]
-        yield _piece(block, "head" if place == "head" else "tail", offset, pending)
-
-
-def _piece(block: dict, place: str, offset: int, text: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([{**block, "place": place, "offset": offset, "text": text}], _PIECE_SCHEMA)
+        pieces = _pieces(block, (text for _, text in chunks))
+        while some := list(islice(pieces, _PIECES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _PIECE_SCHEMA)
