@@ -90,6 +90,19 @@ def utm_zone(zone: int) -> TransverseMercator:
     return TransverseMercator(25800 + zone, 6.0 * zone - 183, 0.9996, 500_000.0, 0.0)
 
 
+def from_epsg(code: int) -> TransverseMercator:
+    """The Polish national grid, or a UTM zone on ETRS89 (258xx) or WGS 84 (326xx north, 327xx south)."""
+    family, zone = divmod(code, 100)
+    if code == POLAND_1992.srid:
+        return POLAND_1992
+    if family == 258:
+        return utm_zone(zone)
+    if family in (326, 327) and 1 <= zone <= 60:
+        northing = 10_000_000.0 if family == 327 else 0.0
+        return TransverseMercator(code, 6.0 * zone - 183, 0.9996, 500_000.0, northing, inverse_flattening=298.257223563)
+    raise ValueError(f"EPSG:{code} is not known by its code; give its parameters instead.")
+
+
 def _double(value: float) -> str:
     return f"({float(value)!r}D)"
 
@@ -100,23 +113,36 @@ def _series(projection: TransverseMercator, coefficients: tuple[tuple[float, ...
 
 
 def project_coordinates(rows: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
-    """Add `x` and `y` in metres, from `lon` and `lat` in degrees."""
+    """Add `x` and `y` in metres, from `lon` and `lat` in degrees.
+
+    With ζ = ξ + iη, the series is sin 2ζ times a cubic in cos 2ζ, and both follow by arithmetic from the
+    position on the conformal sphere. That saves two thirds of the costly trigonometric calls.
+    """
     e, radius = _double(projection.eccentricity), _double(projection.metres_per_radian)
-    conformal = rows.selectExpr(
-        "*",
-        f"sinh(atanh(sin(radians(lat))) - {e} * atanh({e} * sin(radians(lat)))) AS _tan_lat",
-        f"radians(lon - {_double(projection.central_meridian)}) AS _lon",
-    )
-    on_sphere = conformal.selectExpr(
-        "*", "atan2(_tan_lat, cos(_lon)) AS _xi", "atanh(sin(_lon) / hypot(1, _tan_lat)) AS _eta"
-    )
-    east = _series(projection, _SPHERE_TO_PLANE, "cos({k} * _xi) * sinh({k} * _eta)")
-    north = _series(projection, _SPHERE_TO_PLANE, "sin({k} * _xi) * cosh({k} * _eta)")
+    a2, a4, a6, a8 = projection.series(_SPHERE_TO_PLANE).values()
+    p0, p1, p2, p3 = map(_double, (a2 - a6, 2 * a4 - 4 * a8, 4 * a6, 8 * a8))
+    # Each step may use those before it. Complex numbers take two columns, `_re` and `_im`.
+    steps = {
+        "_lon": f"radians(lon - {_double(projection.central_meridian)})",
+        "_isometric_lat": f"atanh(sin(radians(lat))) - {e} * atanh({e} * sin(radians(lat)))",
+        "_east": "sin(_lon) / cosh(_isometric_lat)",
+        "_up": "cos(_lon) / cosh(_isometric_lat)",
+        "_north": "tanh(_isometric_lat)",
+        "_norm": "pow(_north * _north + _up * _up, 2)",
+        "_sin_re": "2 * _north * _up * (1 + _east * _east) / _norm",
+        "_sin_im": "2 * _east * (_up * _up - _north * _north) / _norm",
+        "_re": "(_up * _up - _north * _north) * (1 + _east * _east) / _norm",
+        "_im": "-4 * _north * _up * _east / _norm",
+    }
+    cubic_re = f"({p0} + _re * ({p1} + _re * ({p2} + _re * {p3})) - _im * _im * ({p2} + 3 * {p3} * _re))"
+    cubic_im = f"_im * ({p1} + 2 * {p2} * _re + {p3} * (3 * _re * _re - _im * _im))"
+    eta = f"atanh(_east) + (_sin_re * {cubic_im} + _sin_im * {cubic_re})"
+    xi = f"atan2(_north, _up) + (_sin_re * {cubic_re} - _sin_im * {cubic_im})"
     return with_computed(
-        on_sphere,
-        x=F.expr(f"{_double(projection.false_easting)} + {radius} * (_eta + ({east}))"),
-        y=F.expr(f"{_double(projection.northing_of_equator)} + {radius} * (_xi + ({north}))"),
-    ).drop("_tan_lat", "_lon", "_xi", "_eta")
+        rows.selectExpr("*", *(f"{value} AS {name}" for name, value in steps.items())),
+        x=F.expr(f"{_double(projection.false_easting)} + {radius} * ({eta})"),
+        y=F.expr(f"{_double(projection.northing_of_equator)} + {radius} * ({xi})"),
+    ).drop(*steps)
 
 
 def line_in_degrees(line: str, projection: TransverseMercator = POLAND_1992) -> Column:

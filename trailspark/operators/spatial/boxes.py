@@ -121,7 +121,7 @@ def _join_crowded(left: DataFrame, right: DataFrame, keys: list[str], block_rows
         still_crowded = crowded_keys(finer, block_rows).join(divisible, "_parent", "left_semi").drop("_parent")
         crowded = stage_table(crowded.join(divisible, keys, "left_anti").unionByName(still_crowded), "crowded_cells")
         if crowded.isEmpty():
-            return left.join(right, keys)
+            return left.join(shuffled(right), keys)
     return blocked_join(left, right, keys, crowded, block_rows)
 
 

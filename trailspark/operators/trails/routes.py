@@ -14,6 +14,7 @@ from trailspark.operators.trails.extraction import (
     join_relation_parts,
     relation_routes,
     track_candidates,
+    track_pieces,
 )
 from trailspark.staging import stage_table
 
@@ -116,16 +117,36 @@ def route_continuity(lines: DataFrame, rels: DataFrame) -> DataFrame:
     """Per trail route, how many unconnected sections its ways form, and the length of the longest."""
     members = distinct_members(trail_routes(lines, rels))
     members = stage_table(members.withColumn("node", F.monotonically_increasing_id()), "route_ways")
-    shapes = join_lookup(lines.where(F.size("way") >= 2), members.select("osm_id").distinct(), "osm_id", "left_semi")
-    shapes = shapes.select("osm_id", "way").distinct().withColumn("length_m", line_length("way"))
-    drawn = members.join(stage_table(shapes, "route_shapes"), "osm_id")
-    sections = touching_groups(drawn.select("rel_id", "node", F.inline("way")), within=["rel_id"])
+    usage = members.groupBy("osm_id").agg(F.count("*").alias("n_routes"))
+    pieces = stage_table(track_pieces(join_lookup(lines, usage, "osm_id"), "n_routes"), "route_pieces")
+    lengths = pieces.groupBy("osm_id").agg(F.sum(line_length("way")).alias("length_m"))
+    sections = touching_groups(_contacts_in_routes(pieces, members), within=["rel_id"])
     return (
-        drawn.groupBy("rel_id", "node")
-        .agg(F.sum("length_m").alias("length_m"))
+        join_lookup(members, lengths, "osm_id")
         .join(sections, "node", "left")
         .groupBy("rel_id", F.coalesce("component", "node"))
         .agg(F.count("*").alias("n_ways"), F.sum("length_m").alias("length_m"))
         .groupBy("rel_id")
         .agg(F.sum("n_ways").alias("n_ways"), F.count("*").alias("n_sections"), F.max("length_m").alias("longest_m"))
     )
+
+
+def _contacts_in_routes(pieces: DataFrame, members: DataFrame) -> DataFrame:
+    """The `members` at each `x` and `y` where their way could touch another of the same route.
+
+    Shared points are found once per way, not once per route. At each, the way in most routes is the hub,
+    and only the routes of the others are listed. So a long way in very many routes costs their sum, not
+    their product.
+    """
+    vertices = pieces.select("osm_id", "n_routes", F.inline("way"))
+    hubs = vertices.groupBy("x", "y").agg(
+        F.expr("max(struct(n_routes, osm_id)).osm_id AS hub"), F.expr("min(osm_id) < max(osm_id) AS is_shared")
+    )
+    spokes = join_lookup(vertices, hubs.where("is_shared"), ["x", "y"]).where("osm_id != hub")
+    return (
+        spokes.distinct()
+        .join(members.drop("node"), "osm_id")
+        .selectExpr("rel_id", "x", "y", "explode(array(osm_id, hub)) AS osm_id")
+        .distinct()
+        .join(members, ["rel_id", "osm_id"])
+    )

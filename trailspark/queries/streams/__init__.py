@@ -57,7 +57,7 @@ def stream_trail_table(spark: SparkSession, folder: str, output: str | None = No
 
 def stream_expired_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The 1 km tiles that the edit feed has made stale."""
-    return _caught_up(edits.follow_expired_tiles, edits.EXPIRED_TILES, spark, folder, output)
+    return _caught_up(edits.follow_expired_tiles, edits.EXPIRED_TILES.name, spark, folder, output)
 
 
 def stream_route_edits_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_route_edits_daily(spark: SparkSession, folder: str, output: str | Non
 
 def stream_window_contours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The contour data that map requests made the renderer draw, per hour and layer."""
-    return _caught_up(requests.follow_contour_load, requests.CONTOUR_LOAD, spark, folder, output)
+    return _caught_up(requests.follow_contour_load, requests.CONTOUR_LOAD.name, spark, folder, output)
 
 
 def stream_dem_mosaic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

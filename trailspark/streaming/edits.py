@@ -25,11 +25,11 @@ from trailspark.plans.trails import TRACKS, build_trail_map, refresh_tracks
 from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.staging import stage_table
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow, follow_rows, follow_totals, stored_matches
+from trailspark.streaming.sinks import CATCH_UP, Pace, Totals, first_deliveries, follow, follow_rows, stored_matches
 
 ELEMENT_STATE = "element_state"
 LIVE_CANDIDATES = "live_track_candidates"
-EXPIRED_TILES = "expired_tiles"
+EXPIRED_TILES = Totals("expired_tiles", ["tile_x", "tile_y"], {"n_changes": F.sum, "first_at": F.min, "last_at": F.max})
 WAY_EDITS = "way_edits"
 ROUTE_EDITS = "route_edits_daily"
 
@@ -37,8 +37,7 @@ ROUTE_EDITS = "route_edits_daily"
 def follow_element_state(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each edited element's winning change, deletes included, and its number of changes."""
     state = (
-        pace.read(source, CHANGES)
-        .dropDuplicates(["change_id"])
+        first_deliveries(pace.read(source, CHANGES), "change_id")
         .groupBy(*ELEMENT_KEY)
         .agg(winning_change(), F.count("*").alias("n_changes"))
         .select(*ELEMENT_KEY, "winner.*", "n_changes")
@@ -122,14 +121,13 @@ def expired_tiles(
 def follow_expired_tiles(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the tiles that must be drawn again, with how many changes touched each, and when."""
 
-    def contributions(changes: DataFrame) -> DataFrame:
-        return expired_tiles(changes, source.read(NODES), source.read(WAYS)).selectExpr(
-            "tile_x", "tile_y", "1L AS n_changes", "received_at AS first_at", "received_at AS last_at"
-        )
+    def add_changes(changes: DataFrame, batch_id: int) -> None:
+        tiles = expired_tiles(stage_table(changes, "batch", target.spark), source.read(NODES), source.read(WAYS))
+        expiries = tiles.selectExpr("*", "1L AS n_changes", "received_at AS first_at", "received_at AS last_at")
+        EXPIRED_TILES.add(target, expiries, batch_id)
 
-    changes = pace.read(source, CHANGES).drop("members", "tags").dropDuplicates(["change_id"])
-    totals = {"n_changes": F.sum, "first_at": F.min, "last_at": F.max}
-    return follow_totals(changes, target, EXPIRED_TILES, contributions, ["tile_x", "tile_y"], totals, pace)
+    changes = first_deliveries(pace.read(source, CHANGES).drop("members", "tags"), "change_id")
+    return follow(changes, target, EXPIRED_TILES.name, add_changes, pace)
 
 
 def route_edit_counts(edits: DataFrame, members: DataFrame) -> DataFrame:
@@ -159,16 +157,16 @@ def follow_route_edits(source: TableFolder, target: TableFolder, pace: Pace = CA
     """Keep the `route_edit_counts` of every route and UTC day.
 
     A batch stores its distinct edits, and counts again just the routes and days that they concern. Both
-    writes set values, so repeating them is harmless.
+    writes set values, so repeating them is harmless and the stream needs no state of its own.
     """
     # An account may be null, which a key can only be inside a struct.
-    edit = ["edit_day", "element_id", "version", "account"]
+    edit = ["edit_day", "element_id", "version", "account", "deleted"]
     members = without_copies(route_relations(source.read(RELATIONS))).select(
         F.col("id").alias("rel_id"), F.explode(F.array_distinct(member_refs("way"))).alias("element_id")
     )
 
     def recount(changed: DataFrame, _batch_id: int) -> None:
-        changed = stage_table(changed, "way_edits", target.spark)
+        changed = stage_table(changed.distinct(), "way_edits", target.spark)
         target.merge(WAY_EDITS, changed, edit)
         concerned = members.join(changed.select("element_id", "edit_day").distinct(), "element_id")
         their_ways = members.join(concerned.select("rel_id", "edit_day").distinct(), "rel_id")
@@ -179,8 +177,7 @@ def follow_route_edits(source: TableFolder, target: TableFolder, pace: Pace = CA
         pace.read(source, CHANGES)
         .where("element_type = 'way'")
         .withColumn("edit_day", F.expr("date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400)))"))
-        .withColumn("account", F.struct("uid"))
-        .groupBy(*edit)
-        .agg(F.expr("bool_or(change_type = 'delete') AS deleted"))
+        .withColumns({"account": F.struct("uid"), "deleted": F.col("change_type") == "delete"})
+        .select(*edit)
     )
     return follow(edits, target, ROUTE_EDITS, recount, pace)

@@ -12,10 +12,9 @@ from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.operators.terrain.grid import POST, SAMPLE_CELL_SIZE, Grid, samples_in_cells
 from trailspark.schemas import DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
-from trailspark.staging import stage_table
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow, stored_matches
+from trailspark.streaming.sinks import CATCH_UP, Pace, Totals, follow, stored_matches
 
-TILE_SUMS = "dem_tile_sums"
+TILE_SUMS = Totals("dem_tile_sums", [*POST, "tile"], {"total": F.sum, "n_samples": F.sum})
 
 
 def follow_mosaic(
@@ -27,16 +26,15 @@ def follow_mosaic(
 ) -> StreamingQuery:
     """Keep the target's height grid equal to the cell means of all samples so far, with `n_tiles`.
 
-    The stream keeps a running sum per cell and tile. A batch stores the sums it changed and recomputes
-    just their cells; both writes set values, so repeating them is harmless.
+    A batch adds to the stored sums per cell and tile, and recomputes just the cells that it touches. The
+    stream itself has no state, so it stays as light when the grid covers a continent.
     """
     layout = {"grid": asdict(Grid.of_cell_means(cell_size)), "srid": projection.srid}
 
-    def update_cells(changed: DataFrame, _batch_id: int) -> None:
-        changed = stage_table(changed, "tile_sums", target.spark)
-        target.merge(TILE_SUMS, changed, [*POST, "tile"])
+    def update_cells(samples: DataFrame, batch_id: int) -> None:
+        touched = TILE_SUMS.add(target, samples, batch_id)
         cells = (
-            stored_matches(target, TILE_SUMS, changed, POST)
+            stored_matches(target, TILE_SUMS.name, touched, POST)
             .groupBy(*POST)
             .agg(
                 F.expr("sum(total) / sum(n_samples) AS elevation"),
@@ -46,9 +44,6 @@ def follow_mosaic(
         )
         target.merge(DEM.name, cells, POST, properties=layout)
 
-    sums = (
-        samples_in_cells(pace.read(source, SAMPLES), projection, cell_size)
-        .groupBy(*POST, "tile")
-        .agg(F.sum("elevation").alias("total"), F.count("*").alias("n_samples"))
-    )
-    return follow(sums, target, DEM.name, update_cells, pace)
+    samples = samples_in_cells(pace.read(source, SAMPLES), projection, cell_size)
+    contributions = samples.selectExpr(*POST, "tile", "elevation AS total", "1L AS n_samples")
+    return follow(contributions, target, DEM.name, update_cells, pace)

@@ -10,26 +10,29 @@ from trailspark.functions.geometry import BOX
 from trailspark.operators.contours.styling import contours_in_windows
 from trailspark.schemas import CONTOURS, WINDOWS
 from trailspark.sources.folder import TableFolder
-from trailspark.streaming.sinks import CATCH_UP, Pace, follow_totals
+from trailspark.staging import stage_table
+from trailspark.streaming.sinks import CATCH_UP, Pace, Totals, first_deliveries, follow
 
-CONTOUR_LOAD = "contour_load_hourly"
+CONTOUR_LOAD = Totals(
+    "contour_load_hourly", ["hour_start", "layer"], dict.fromkeys(("n_windows", "n_lines", "n_points"), F.sum)
+)
 
 
 def follow_contour_load(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep, per UTC hour and contour layer, the windows, lines and points that had to be drawn."""
 
-    def contributions(windows: DataFrame) -> DataFrame:
+    def add_windows(windows: DataFrame, batch_id: int) -> None:
         # Equal views, such as the opening one, are looked up once per hour and weighted.
         views = windows.groupBy("hour_start", "map_scale", *BOX).agg(
             F.min("window_id").alias("view_id"), F.count("*").alias("n_windows")
         )
-        return (
-            contours_in_windows(source.read(CONTOURS), views)
+        drawn = (
+            contours_in_windows(source.read(CONTOURS), stage_table(views, "views", target.spark))
             .groupBy("hour_start", "layer", "view_id", "n_windows")
             .agg(F.expr("sum(n_windows) AS n_lines"), F.expr("sum(n_windows * n_points) AS n_points"))
         )
+        CONTOUR_LOAD.add(target, drawn, batch_id)
 
     hour = F.expr("timestamp_seconds(3600 * floor(unix_seconds(requested_at) / 3600))")
-    windows = pace.read(source, WINDOWS).dropDuplicates(["window_id"]).withColumn("hour_start", hour)
-    totals = dict.fromkeys(("n_windows", "n_lines", "n_points"), F.sum)
-    return follow_totals(windows, target, CONTOUR_LOAD, contributions, ["hour_start", "layer"], totals, pace)
+    windows = first_deliveries(pace.read(source, WINDOWS), "window_id").withColumn("hour_start", hour)
+    return follow(windows, target, CONTOUR_LOAD.name, add_windows, pace)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The rows of a stream without repeats of the integer `key`, however much later they come.
+
+    A stream's `dropDuplicates` shuffles every row first, so each task drops the repeats that it sees
+    together. A row that is delivered a billion times then does not swamp the one task that remembers it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def follow(
     stream: DataFrame, target: TableFolder, name: str, write_batch: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
@@ -61,36 +78,29 @@ def stored_matches(target: TableFolder, name: str, rows: DataFrame, keys: Sequen
     return join_lookup(in_range, rows.select(*keys).distinct(), keys, "left_semi")
 
 
-def follow_totals(
-    stream: DataFrame,
-    target: TableFolder,
-    name: str,
-    contributions: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    totals: Mapping[str, Callable[[str], Column]],
-    pace: Pace,
-) -> StreamingQuery:
-    """Keep `totals` per key: each batch's `contributions` are combined with the stored rows they touch.
-
-    Adding a batch twice would count it twice. So its number is committed together with its rows, and a
-    batch that the table already has is skipped.
-    """
-
-    def combined(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(total(column).alias(column) for column, total in totals.items()))
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        # Even a skipped batch must be read, because that is what advances the stream's own state.
-        batch = stage_table(batch, "batch", target.spark)
-        last_batch = target.properties(name).get("last_batch", -1)
-        if batch_id == last_batch:
-            return
-        if batch_id != last_batch + 1:
-            raise RuntimeError(f"Table {name} ends at batch {last_batch}, but its stream is at {batch_id}.")
-        rows = combined(contributions(batch))
-        if target.is_published(name):
-            rows = stage_table(rows, "batch_totals")
-            rows = combined(stored_matches(target, name, rows, keys).unionByName(rows))
-        target.merge(name, rows, keys, properties={"last_batch": batch_id})
-
-    return follow(stream, target, name, add_batch, pace)
+@dataclass(frozen=True)
+class Totals:
+    """A stored table of running totals: per `keys`, each of the `columns` under its aggregate."""
+
+    name: str
+    keys: Sequence[str]
+    columns: Mapping[str, Callable[[str], Column]]
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(total(name).alias(name) for name, total in self.columns.items()))
+
+    def add(self, target: TableFolder, contributions: DataFrame, batch_id: int) -> DataFrame:
+        """Combine a batch's `contributions` with the stored rows they touch, and return the batch's own totals.
+
+        Adding a batch twice would count it twice. So its number is committed together with its rows, and a
+        batch that the table already has is only read, which a stream needs in order to advance its state.
+        """
+        last_batch = target.properties(self.name).get("last_batch", -1)
+        if batch_id not in (last_batch, last_batch + 1):
+            raise RuntimeError(f"Table {self.name} ends at batch {last_batch}, but its stream is at {batch_id}.")
+        rows = added = stage_table(self.of(contributions), "batch_totals", target.spark)
+        if batch_id > last_batch:
+            if target.is_published(self.name):
+                rows = self.of(stored_matches(target, self.name, added, self.keys).unionByName(added))
+            target.merge(self.name, rows, self.keys, properties={"last_batch": batch_id})
+        return added
