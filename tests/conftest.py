@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -38,6 +39,13 @@ def target(spark: SparkSession, tmp_path: Path) -> TableFolder:
     return TableFolder(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def database_url(spark: SparkSession) -> str:
+    """A new database in the memory of Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Tasks so small that a few hundred rows take the same many-pass route as billions would."""

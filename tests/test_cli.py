@@ -6,9 +6,12 @@ from itertools import product
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import deliver, rows_of
+from tests.support import deliver, line, rows_of
 from trailspark.cli import main
-from trailspark.schemas import SAMPLES, MissingColumnsError
+from trailspark.plans.database import FETCHABLE
+from trailspark.queries.catalogue import QUERIES
+from trailspark.schemas import CONTOUR_TEXT, CONTOURS, SAMPLES, MissingColumnsError
+from trailspark.sources.folder import TableFolder
 
 # A tiny extract, made up for the test.
 EXTRACT = """<osm>
@@ -77,7 +80,47 @@ def test_exported_contour_sheets_are_loaded_together(tmp_path, target):
         main(["load-contours", str(exports), target.path, "--csv", "height"])
 
 
-def test_only_trail_extraction_takes_a_database(capsys):
+def test_map_tables_go_to_a_database_and_come_back(spark, tmp_path, target, database_url):
+    (downloads := tmp_path / "downloads").mkdir()
+    (downloads / "area.osm").write_text(EXTRACT)
+    main(["import", str(downloads), target.path])
+    main(["load-contours", deliver(tmp_path, CONTOUR_TEXT, [(1, 640.5, "LINESTRING (0.1 0,3 4)")]), target.path])
+    main(["to-database", target.path, database_url, "--write", "planet_osm_point", "planet_osm_polygon", *FETCHABLE])
+    assert spark.read.jdbc(database_url, "planet_osm_point").first().tourism == "alpine_hut"
+    assert spark.read.jdbc(database_url, "contour").columns == ["gid", "fid", "height", "the_geom", "srid"]
+
+    fetched = TableFolder(spark, str(tmp_path / "fetched"))
+    main(["from-database", database_url, fetched.path, "--read", *FETCHABLE])
+    for table in FETCHABLE.values():
+        before, after = (rows_of(folder.read(table).orderBy(table.schema.names[0])) for folder in (target, fetched))
+        assert before and after == before
+
+
+def test_contours_follow_the_given_style(tmp_path, target):
+    rule = {"layer": "quarter", "min_scale": 0, "max_scale": 20_000, "width": 2, "linejoin": None, "labelled": False}
+    style = tmp_path / "style.json"
+    style.write_text(json.dumps({"layers": [{"name": "quarter", "step": 25}], "rules": [rule]}))
+    source = deliver(tmp_path, CONTOURS, [(height, height, line((0, height), (900, height))) for height in (20, 75)])
+    main(["style-contours", source, target.path, "--contour-style", str(style)])
+    features = rows_of(target.read("contour_features").select("map_scale", "gid", "width"))
+    assert features == [{"map_scale": 10_000, "gid": 75, "width": 2.0}]
+    assert target.read("contour_label_positions").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["fill-dem", "jdbc:derby:memory:none", "anywhere"], "source of fill-dem must be a folder"),
+        (["to-database", "anywhere", "elsewhere", "--write", "contour"], "target of to-database must be a JDBC URL"),
+    ],
+)
+def test_a_job_says_whether_it_takes_a_folder_or_a_database(capsys, arguments, message):
     with pytest.raises(SystemExit):
-        main(["fill-dem", "jdbc:derby:memory:none", "anywhere"])
-    assert "works on folders" in capsys.readouterr().err
+        main(arguments)
+    assert message in capsys.readouterr().err
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    entries = [text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines() if text.startswith("  ")]
+    assert dict(entries) == {name: query.__doc__ for name, query in QUERIES.items()}

@@ -12,6 +12,7 @@ from trailspark.functions.geometry import line_length, way_area, z_curve
 from trailspark.functions.projection import (
     POLAND_1992,
     TransverseMercator,
+    from_epsg,
     line_in_degrees,
     project_coordinates,
     utm_zone,
@@ -69,6 +70,25 @@ def test_the_published_example_of_the_british_grid(spark):
     assert (row["x"], row["y"]) == pytest.approx((651_409.903, 313_177.270), abs=0.001)
 
 
+@pytest.mark.parametrize(
+    ("code", "place", "expected"),
+    [
+        (32631, (0.0, 0.0), (166_021.443, 0.0)),
+        (32631, (3.0, 90.0), (500_000.0, 9_997_964.943)),
+        (32731, (3.0, -45.0), (500_000.0, 5_017_049.600)),
+    ],
+)
+def test_utm_zones_by_their_code(spark, code, place, expected):
+    (row,) = rows_of(project_coordinates(frame(spark, "lon double, lat double", [place]), from_epsg(code)))
+    assert (row["x"], row["y"]) == pytest.approx(expected, abs=0.001)
+
+
+@pytest.mark.parametrize("code", [3857, 25801, 32661])
+def test_other_codes_are_refused(code):
+    with pytest.raises(ValueError):
+        from_epsg(code)
+
+
 @pytest.mark.parametrize("projection", [POLAND_1992, utm_zone(34), BRITISH_GRID])
 def test_unprojecting_returns_the_degrees(spark, projection):
     places = frame(spark, "lon double, lat double", product((5.0, 14.0, 25.0), (-30.0, 49.0, 70.0)))

@@ -5,10 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, frame, physical_plan, rows_of
+from tests.support import LINE_TYPE, configured, frame, physical_plan, rows_of
 from trailspark.operators.osm.importing import assemble_ways
 from trailspark.operators.trails.extraction import tracks_full, tracks_simple
+from trailspark.operators.trails.routes import route_continuity
 from trailspark.operators.trails.similarity import overlapping_routes
+from trailspark.operators.trails.surroundings import length_in_reserves, points_of_interest
 from trailspark.schemas import LINES
 
 N_ROWS = 60_000
@@ -61,3 +63,41 @@ def test_routes_along_one_corridor_do_not_meet_once_per_way(spark):
     pairs = rows_of(overlapping_routes(_lines(spark, "id", n_routes), rels))
     measures = Counter((row["n_shared"], row["shared_m"], row["jaccard"]) for row in pairs)
     assert measures == {(n_shared, 2 * n_shared, n_shared / (n_shared + 2)): n_routes * (n_routes - 1) // 2}
+
+
+def test_a_long_way_in_every_route_is_not_walked_once_per_route(spark):
+    """Way 1 is a spine of many pieces, and each route adds a spur. Every second spur misses the spine."""
+    n_routes = N_ROWS // 3
+
+    def piece(*points):
+        return f"array({', '.join(f'struct(double({x}) AS x, double({y}) AS y)' for x, y in points)}) AS way"
+
+    lines = frame(spark, LINES, [])
+    for columns in (
+        ("1L AS osm_id", piece(("id - 1", 0), ("id", 0))),
+        ("id + 1 AS osm_id", piece(("id", "id % 2"), ("id", 3))),
+        ("-id AS osm_id", "'yes' AS kct_red"),
+    ):
+        lines = lines.unionByName(_rows(spark, *columns, count=n_routes), True)
+    routes = rows_of(route_continuity(lines, _rows(spark, "id", "array(1L, id + 1) AS parts", count=n_routes)))
+    assert Counter((row["n_ways"], row["n_sections"], row["longest_m"]) for row in routes) == {
+        (2, 1, n_routes + 3): n_routes // 2,
+        (2, 2, n_routes): n_routes // 2,
+    }
+
+
+def test_copies_of_a_trail_do_not_each_meet_every_sight(spark):
+    way = "transform(array(-10D, 10D), dx -> struct(500000 + dx AS x, 459300D AS y)) AS way"
+    nodes = _rows(spark, "id", "19D AS lon", "52D AS lat", "map('amenity', 'bench') AS tags")
+    sights = rows_of(points_of_interest(_rows(spark, "id + 6 AS osm_id", way), nodes))
+    assert Counter((row["osm_id"], round(row["distance_m"])) for row in sights) == {(7, 9): N_ROWS}
+
+
+def test_copies_of_a_reserve_do_not_each_meet_every_trail(spark):
+    square = "arrays_zip(array(0D, 9D, 9D, 0D, 0D), array(0D, 0D, 9D, 9D, 0D))"
+    reserves = _rows(
+        spark, "id AS osm_id", "string(id) AS name", "'nature_reserve' AS leisure", f"{square}::{LINE_TYPE} AS way"
+    )
+    tracks = _rows(spark, "id AS osm_id", "transform(array(7D, 20D), y -> struct(id / 1e4 AS x, y)) AS way")
+    measured = rows_of(length_in_reserves(tracks, reserves))
+    assert Counter((row["n_ways"], round(row["length_m"])) for row in measured) == {(N_ROWS, 2 * N_ROWS): N_ROWS}

@@ -1,7 +1,6 @@
 """Folders, databases, layout by area, and staging."""
 
 import struct
-import uuid
 from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,10 +75,14 @@ def test_reading_an_area_finds_long_lines_and_skips_distant_sheets(spark, target
 
 
 @pytest.fixture
-def database(spark):
-    """An embedded database in memory, with a login that is made up for the test."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "tester", "made-up", connections=4)
+def database(spark, database_url):
+    """An embedded database, with a login that is made up for the test."""
+    return Database(spark, database_url, "tester", "made-up", connections=4)
+
+
+def _table_names(database):
+    listing = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names"
+    return [name.lower() for (name,) in _values(database.spark.read.jdbc(database.url, listing))]
 
 
 def test_a_database_returns_what_it_was_given(spark, database):
@@ -124,11 +128,26 @@ def test_the_geometry_of_a_spatial_database_is_read_to_the_last_bit(spark, datab
 
 
 def test_a_table_is_swapped_in_only_if_its_after_load_statements_succeed(spark, database):
-    database.after_load = ['CREATE UNIQUE INDEX {table}_id ON {table} ("id")']
+    database.after_load = {"numbers": ['CREATE UNIQUE INDEX {table}_id ON {table} ("id")']}
     numbers = database.replace("numbers", spark.range(2))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.write("numbers", spark.range(4).selectExpr("id div 2 + 7 AS id"))
-    assert _values(numbers) == [(0,), (1,)]
+    assert _values(numbers) == [(0,), (1,)] and _table_names(database) == ["numbers"]
+
+
+def test_rows_that_a_repeated_task_inserts_twice_never_reach_the_table(spark, database, monkeypatch):
+    insert, is_repeated = DataFrameWriter.jdbc, iter([True, False, True, True, True])
+
+    def insert_unreliably(writer, url, table, properties):
+        insert(writer, url, table, properties=properties)
+        if next(is_repeated):
+            insert(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_unreliably)
+    numbers = database.replace("numbers", spark.range(2))
+    with pytest.raises(RuntimeError, match="10 rows instead of 5"):
+        database.write("numbers", spark.range(5))
+    assert _values(numbers) == [(0,), (1,)] and _table_names(database) == ["numbers"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.catalogue import QUERIES
-from tests.support import SOME_TIME, assert_same_rows, defined_rows, deliver, open_tables, sql_rows
+from tests.support import SOME_TIME, assert_same_rows, defined_rows, deliver, frame, open_tables, sql_rows
 from trailspark.schemas import CHANGES, SAMPLES, WINDOWS
 from trailspark.sources.folder import TableFolder
 from trailspark.streaming import edits
-from trailspark.streaming.sinks import Pace
+from trailspark.streaming.sinks import Pace, Totals
 
 FEEDS = {
     "stream_element_state": CHANGES,
@@ -60,3 +61,23 @@ def test_a_late_old_edit_does_not_revive_a_trail(spark, tmp_path, target):
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 3
     assert [row.osm_id for row in target.read(edits.LIVE_CANDIDATES).collect()] == [2]
+
+
+def test_a_row_delivered_very_often_is_thinned_out_before_the_shuffle(spark, tmp_path, target):
+    change = {"change_type": "modify", "element_type": "node", "element_id": 1, "version": 1}
+    deliver(tmp_path, CHANGES, [change | {"change_id": i if i % 3 else 0} for i in range(30_000)])
+    query = edits.follow_element_state(TableFolder(spark, str(tmp_path)), target)
+    query.awaitTermination()
+    assert target.read(edits.ELEMENT_STATE).first().n_changes == 20_001
+    (memory,) = (state for state in query.lastProgress["stateOperators"] if state["operatorName"] == "dedupe")
+    assert memory["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
+def test_totals_refuse_a_stream_that_has_lost_its_place(spark, target):
+    totals = Totals("visits", ["hut"], {"n": F.sum})
+    batch = frame(spark, "hut int, n long", [(1, 2), (1, 3)])
+    for batch_id in (0, 1, 1):
+        assert totals.add(target, batch, batch_id).first().n == 5
+    with pytest.raises(RuntimeError, match="ends at batch 1"):
+        totals.add(target, batch, 0)
+    assert target.read("visits").first().n == 10

@@ -6,23 +6,24 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from trailspark.functions.contour_style import HIKING_CONTOURS, ContourStyle, LabelStyle, Layer, Rule
 from trailspark.functions.geometry import Box
-from trailspark.functions.projection import POLAND_1992, TransverseMercator, utm_zone
+from trailspark.functions.projection import POLAND_1992, TransverseMercator, from_epsg
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.operators.contours.shapes import SIMPLIFY_TOLERANCE
 from trailspark.operators.contours.tracing import CONTOUR_INTERVAL
 from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
 from trailspark.operators.trails.drawing import LANE_WIDTH
-from trailspark.plans import contours, osm, terrain, trails
-from trailspark.queries.catalogue import QUERIES, publish_report
+from trailspark.plans import contours, database, osm, terrain, trails
+from trailspark.queries.catalogue import QUERIES, describe_queries, publish_report
 from trailspark.schemas import CHANGES, CONTOUR_TEXT, XML_FILES
 from trailspark.session import LONG_RUNNING_STREAM_SETTINGS, build_session
-from trailspark.sources.database import Database, postgis_statements
+from trailspark.sources.database import Database
 from trailspark.sources.delimited import read_contour_csv
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.osm_xml import read_xml_folder
@@ -45,9 +46,7 @@ STREAMS = {
 def projection(text: str) -> TransverseMercator:
     """'2180', a UTM code such as '25834', or 'srid,meridian,scale,false easting,false northing[,origin latitude]'."""
     srid, *parameters = text.split(",")
-    if parameters:
-        return TransverseMercator(int(srid), *map(float, parameters))
-    return POLAND_1992 if int(srid) == POLAND_1992.srid else utm_zone(int(srid) - 25800)
+    return TransverseMercator(int(srid), *map(float, parameters)) if parameters else from_epsg(int(srid))
 
 
 def tag_style(path: str) -> TagStyle:
@@ -59,15 +58,28 @@ def tag_style(path: str) -> TagStyle:
     return TagStyle(**{name: frozen(value) for name, value in json.loads(Path(path).read_text()).items()})
 
 
+def contour_style(path: str) -> ContourStyle:
+    """A JSON file with the lists `layers` and `rules`, and optionally `label`, as in `ContourStyle`."""
+    fields = json.loads(Path(path).read_text())
+    return ContourStyle(
+        tuple(Layer(**layer) for layer in fields["layers"]),
+        tuple(Rule(**rule) for rule in fields["rules"]),
+        LabelStyle(**fields.get("label", {})),
+    )
+
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--projection": {"type": projection, "default": POLAND_1992, "help": projection.__doc__},
     "--style": {"type": tag_style, "default": HIKING_STYLE, "help": tag_style.__doc__},
+    "--contour-style": {"type": contour_style, "default": HIKING_CONTOURS, "help": contour_style.__doc__},
     "--xml-table": {"action": "store_true", "help": f"read the table {XML_FILES.name} instead of XML files"},
     "--simple": {"action": "store_true", "help": "use route relations alone"},
     "--user": {"help": "the database login"},
     "--password-file": {"type": Path, "help": "a file that holds the database password"},
     "--connections": {"type": int, "default": 8, "help": "the most database connections at once"},
-    "--postgis": {"action": "store_true", "help": "store lines as indexed PostGIS geometry instead of text"},
+    "--postgis": {"action": "store_true", "help": "store indexed PostGIS geometry instead of text"},
+    "--write": {"choices": database.EXPORTABLE, "nargs": "+", "required": True, "help": "the tables to replace"},
+    "--read": {"choices": list(database.FETCHABLE), "nargs": "+", "required": True, "help": "the tables to copy"},
     "--csv": {"metavar": "HEIGHT_COLUMN", "help": "read .csv files that have the column WKT and this one"},
     "--query": {"choices": sorted(QUERIES), "required": True, "metavar": "NAME", "help": "one of: %(choices)s"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
@@ -82,12 +94,27 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--table": {"choices": sorted(STREAMS), "required": True, "help": "the table to keep current"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop when caught up"},
 }
-_JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
+_LOGIN = ("--user", "--password-file", "--connections")
+
+_FOLDER, _DATABASE = "a folder", "a JDBC URL"
+
+
+class _Command(NamedTuple):
+    """A job, its options, and what its source and target may be."""
+
+    run: Job
+    options: Sequence[str]
+    places: dict[str, Sequence[str]]
+
 
+_COMMANDS: dict[str, _Command] = {}
 
-def _job(name: str, *options: str) -> Callable[[Job], Job]:
+
+def _job(
+    name: str, *options: str, source: Sequence[str] = (_FOLDER,), target: Sequence[str] = (_FOLDER,)
+) -> Callable[[Job], Job]:
     def register(job: Job) -> Job:
-        _JOBS[name] = job, options
+        _COMMANDS[name] = _Command(job, options, {"source": source, "target": target})
         return job
 
     return register
@@ -125,7 +152,9 @@ def _apply_changes(source: TableFolder, target: TableFolder, _args: Namespace) -
     osm.apply_changes(target, source.read(CHANGES))
 
 
-@_job("tracks", "--simple", "--projection", "--user", "--password-file", "--connections", "--postgis")
+@_job(
+    "tracks", "--simple", "--projection", "--postgis", *_LOGIN, source=(_FOLDER, _DATABASE), target=(_FOLDER, _DATABASE)
+)
 def _tracks(source: trails.Store, target: trails.Store, args: Namespace) -> None:
     """Rebuild the trail table from imported lines and relations. Source and target may be JDBC URLs."""
     extract = trails.extract_simple if args.simple else trails.extract_full
@@ -229,27 +258,39 @@ def _simplify_contours(source: TableFolder, target: TableFolder, args: Namespace
     contours.publish_simplified(source, target, args.tolerance)
 
 
-@_job("style-contours", "--scales")
+@_job("style-contours", "--scales", "--contour-style")
 def _style_contours(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Write the styled contour features and their label positions for each scale."""
-    contours.publish_features(source, target, args.scales)
-    contours.publish_labels(source, target, args.scales)
+    contours.publish_features(source, target, args.scales, args.contour_style)
+    contours.publish_labels(source, target, args.scales, args.contour_style)
 
 
-@_job("contour-tiles", "--tile-size")
+@_job("contour-tiles", "--tile-size", "--contour-style")
 def _contour_tiles(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Cut the drawn lines of the contour table into tiles."""
-    contours.publish_tiles(source, target, args.tile_size)
+    contours.publish_tiles(source, target, args.tile_size, args.contour_style)
 
 
-@_job("contour-map", "--scales", "--interval", "--cell-size", "--no-data", "--projection")
+@_job("contour-map", "--scales", "--interval", "--cell-size", "--no-data", "--projection", "--contour-style")
 def _contour_map(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Go from height samples to styled contour features, resuming after the last finished stage."""
     contours.build_contour_map(
-        source, target, args.scales, args.interval, args.cell_size, args.no_data, args.projection
+        source, target, args.scales, args.interval, args.cell_size, args.no_data, args.projection, args.contour_style
     )
 
 
+@_job("to-database", "--write", "--projection", "--postgis", *_LOGIN, target=(_DATABASE,))
+def _to_database(source: TableFolder, target: Database, args: Namespace) -> None:
+    """Replace map tables in the database that a renderer draws from."""
+    database.export_tables(source, target, args.write)
+
+
+@_job("from-database", "--read", *_LOGIN, source=(_DATABASE,))
+def _from_database(source: Database, target: TableFolder, args: Namespace) -> None:
+    """Copy lines, relations or contours out of a database, for the other jobs to work on."""
+    database.fetch_tables(source, target, args.read)
+
+
 @_job("follow", "--table", "--every")
 def _follow(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Keep a table current as files are delivered to the source."""
@@ -265,31 +306,38 @@ def _report(source: TableFolder, target: TableFolder, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="trailspark", description="Prepare trail and terrain data for hiking maps.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, (job, options) in _JOBS.items():
+    for name, (job, options, places) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("source", help="the folder to read")
-        command.add_argument("target", help="the folder to write")
+        for place, kinds in places.items():
+            command.add_argument(place, help=" or ".join(kinds))
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries and what each is for.")
     return parser
 
 
+def _kind(location: str) -> str:
+    return _DATABASE if location.startswith("jdbc:") else _FOLDER
+
+
 def _open(spark: SparkSession, location: str, args: Namespace) -> trails.Store:
-    if not location.startswith("jdbc:"):
+    if _kind(location) == _FOLDER:
         return TableFolder(spark, location)
     password = args.password_file.read_text().rstrip("\r\n") if args.password_file else None
-    after_load = postgis_statements(args.projection.srid) if args.postgis else ()
+    after_load = database.postgis_statements(args.projection.srid) if getattr(args, "postgis", False) else None
     return Database(spark, location, args.user, password, args.connections, after_load=after_load)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if "user" not in args and any(place.startswith("jdbc:") for place in (args.source, args.target)):
-        parser.error(f"{args.job} works on folders, not on databases")
-    spark = SparkSession.getActiveSession() or build_session(
-        f"trailspark {args.job}", LONG_RUNNING_STREAM_SETTINGS
-    )
-    job, _ = _JOBS[args.job]
+    if args.job == "queries":
+        print(describe_queries())
+        return
+    command = _COMMANDS[args.job]
+    for place, kinds in command.places.items():
+        if _kind(getattr(args, place)) not in kinds:
+            parser.error(f"the {place} of {args.job} must be {' or '.join(kinds)}")
+    spark = SparkSession.getActiveSession() or build_session(f"trailspark {args.job}", LONG_RUNNING_STREAM_SETTINGS)
     with temporary_staging():
-        job(_open(spark, args.source, args), _open(spark, args.target, args), args)
+        command.run(_open(spark, args.source, args), _open(spark, args.target, args), args)

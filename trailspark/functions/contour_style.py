@@ -54,6 +54,11 @@ class ContourStyle:
     rules: tuple[Rule, ...]
     label: LabelStyle = LabelStyle()
 
+    def __post_init__(self) -> None:
+        unknown = {rule.layer for rule in self.rules} - {layer.name for layer in self.layers}
+        if unknown:
+            raise ValueError(f"Rules name layers that the style lacks: {', '.join(sorted(unknown))}")
+
     def layer(self, name: str) -> Layer:
         return {layer.name: layer for layer in self.layers}[name]
 

@@ -15,7 +15,7 @@ def as_column(column: Column | str) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+    return reduce(or_, conditions, F.lit(False))
 
 
 def sql_literal(value: str | int) -> str:

@@ -10,6 +10,7 @@ from trailspark.functions.markings import KCT, colours_in_group
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import tag
 from trailspark.operators.contours.styling import drawn_contours
+from trailspark.operators.joins import join_lookup
 from trailspark.operators.spatial.lines import count_crossings, nearest_line
 from trailspark.operators.spatial.rings import length_in_rings
 from trailspark.operators.terrain.grid import MAP_GRID, Grid, drape
@@ -164,20 +165,24 @@ def points_of_interest(
     """Huts, springs, viewpoints and the like within `radius` of a trail, each with the nearest one."""
     kind = F.coalesce(*(F.concat(F.lit(f"{key}="), tag(key)) for key in POI_KEYS))
     sights = nodes.select(F.col("id").alias("node_id"), kind.alias("kind"), "lon", "lat").where("kind IS NOT NULL")
-    sights, pieces = stage_tables(
+    # Of ways with one shape only the smallest id can win, so the others stay out of the spatial join.
+    sights, shapes = stage_tables(
         sights=project_coordinates(sights.distinct(), projection).drop("lon", "lat"),
-        track_pieces=track_pieces(tracks).withColumnRenamed("osm_id", "line_id"),
+        track_shapes=tracks.groupBy("way").agg(F.min("osm_id").alias("line_id")),
     )
-    return nearest_line(sights, pieces, radius).selectExpr("node_id", "kind", "line_id AS osm_id", "distance_m")
+    return nearest_line(sights, shapes, radius).selectExpr("node_id", "kind", "line_id AS osm_id", "distance_m")
 
 
 def length_in_reserves(tracks: DataFrame, polygons: DataFrame) -> DataFrame:
     """Per nature reserve among the imported `polygons`, the trail ways and metres inside it."""
     reserves = polygons.where("leisure = 'nature_reserve'").selectExpr("osm_id AS reserve_id", "name", "way AS ring")
     reserves, pieces = stage_tables(reserves=reserves, track_pieces=track_pieces(tracks))
+    # A ring that is mapped many times is measured once.
+    rings = reserves.groupBy("ring").agg(F.min("reserve_id").alias("ring_id"))
     inside = (
-        length_in_rings(pieces, reserves.drop("name"))
-        .groupBy("reserve_id")
+        length_in_rings(pieces, rings)
+        .groupBy("ring_id")
         .agg(F.count_if(F.col("length_m") > _LEAST_INSIDE_M).alias("n_ways"), F.sum("length_m").alias("length_m"))
     )
-    return reserves.drop("ring").join(inside, "reserve_id", "left").fillna(0, ["n_ways", "length_m"])
+    measured = join_lookup(reserves, rings.join(inside, "ring_id"), "ring", "left")
+    return measured.select("reserve_id", "name", "n_ways", "length_m").fillna(0, ["n_ways", "length_m"])

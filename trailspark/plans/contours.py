@@ -108,9 +108,11 @@ def build_contour_map(
     return resume_or_build(target, FEATURES, contours, partial(publish_features, target, target, scales, style))
 
 
-def publish_tiles(source: TableFolder, target: TableFolder, tile_size: float = TILE_SIZE) -> DataFrame:
+def publish_tiles(
+    source: TableFolder, target: TableFolder, tile_size: float = TILE_SIZE, style: ContourStyle = HIKING_CONTOURS
+) -> DataFrame:
     """Store the drawn contours cut into tiles, so that each tile can be read and styled alone."""
-    drawn = styling.drawn_contours(source.read(CONTOURS))
+    drawn = styling.drawn_contours(source.read(CONTOURS), style)
     return replace_tiled(target, TILES, cut_into_tiles(drawn, "the_geom", tile_size))
 
 
@@ -128,6 +130,9 @@ def publish_simplified(
 
 
 @temporary_staging()
-def publish_labels(source: TableFolder, target: TableFolder, scales: Sequence[int] = MAP_SCALES) -> DataFrame:
+def publish_labels(
+    source: TableFolder, target: TableFolder, scales: Sequence[int] = MAP_SCALES, style: ContourStyle = HIKING_CONTOURS
+) -> DataFrame:
     """Write the positions of height labels, each scale in a folder of its own."""
-    return target.replace(LABELS, labelling.place_labels(source.read(CONTOURS), scales), partition_by=["map_scale"])
+    labels = labelling.place_labels(source.read(CONTOURS), scales, style=style)
+    return target.replace(LABELS, labels, partition_by=["map_scale"])

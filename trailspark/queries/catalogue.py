@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def describe_queries() -> str:
+    """The name and purpose of every query, by subject."""
+    width = max(map(len, QUERIES))
+    subjects = groupby(QUERIES.values(), inspect.getmodule)
+    return "\n\n".join(
+        "\n".join([module.__doc__, *(f"  {query.__name__:{width}}  {query.__doc__}" for query in queries)])
+        for module, queries in subjects
+    )
+
+
 def publish_report(name: str, source: TableFolder, target: TableFolder, file_format: str = "parquet") -> DataFrame:
     """Store a query's rows as the table `reports/<name>`. Any tables of its own go to the target too."""
     query = QUERIES[name]
