@@ -13,6 +13,7 @@ from itertools import count, pairwise, product
 from xml.etree import ElementTree
 
 import duckdb
+import numpy as np
 from duckdb import DuckDBPyConnection as Duck
 
 from tests.support import arrow_table, coordinates, defined_rows, sql_rows
@@ -495,3 +496,36 @@ def douglas_peucker_count(points: Sequence[Point], tolerance: float) -> int:
             kept += 1
             spans += [(first, farthest), (farthest, last)]
     return kept
+
+
+def _on_map(degrees: np.ndarray) -> np.ndarray:
+    """`lon + i lat` as `x + i y` in EPSG:2180, by Krüger's series with its published coefficients for GRS80."""
+    e, lon, sine = 0.0818191910428158, np.radians(degrees.real - 19), np.sin(np.radians(degrees.imag))
+    sphere = np.arctan(np.sinh(np.arctanh(sine) - e * np.arctanh(e * sine) + 1j * lon))
+    series = {2: 8.377318247344e-4, 4: 7.608527788826e-7, 6: 1.197638019173e-9, 8: 2.443376242510e-12}
+    plane = 0.9993 * 6367449.14577105 * (sphere + sum(a * np.sin(k * sphere) for k, a in series.items()))
+    return 500_000 + plane.imag + 1j * (plane.real - 5_300_000)
+
+
+def resample_dem(duck: Duck, cell_size: float = 25.0, spacing: Point = (2.5, 1.5)) -> list[dict]:
+    lon_step, lat_step = (seconds / 3600 for seconds in spacing)
+    readings = defaultdict(list)
+    for row in sql_rows(duck, "FROM elevation_samples WHERE elevation != -32768"):
+        readings[round(row["lon"] / lon_step), round(row["lat"] / lat_step)].append(row["elevation"])
+    raster = {place: sum(values) / len(values) for place, values in readings.items()}
+
+    near = np.round(_on_map(np.array([complex(e * lon_step, n * lat_step) for e, n in raster])) / cell_size)
+    reach = math.ceil(35 * max(spacing) / cell_size)
+    posts = np.unique(near[:, None] + [complex(*step) for step in product(range(-reach, reach + 1), repeat=2)])
+    degrees = np.full(len(posts), 19 + 52j)
+    for _ in range(30):
+        miss = (posts * cell_size - _on_map(degrees)) / 111_200
+        degrees += miss.real / np.cos(np.radians(degrees.imag)) + 1j * miss.imag
+
+    rows = []
+    for post, east, north in zip(posts, degrees.real / lon_step, degrees.imag / lat_step):
+        corners = [(math.floor(east) + e, math.floor(north) + n) for e, n in product((0, 1), repeat=2)]
+        if all(corner in raster for corner in corners):
+            height = sum(raster[e, n] * (1 - abs(east - e)) * (1 - abs(north - n)) for e, n in corners)
+            rows.append({"grid_col": int(post.real), "grid_row": int(post.imag), "elevation": float(height)})
+    return rows

@@ -33,6 +33,8 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(shared_folder),
+        # One test loses executors far more often than Spark would put up with.
+        "spark.stage.maxConsecutiveAttempts": "20",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -15,6 +15,7 @@ from trailspark.functions.geometry import Box
 from trailspark.operators.terrain.grid import Grid, drape
 from trailspark.operators.terrain.prominence import summit_prominence
 from trailspark.operators.terrain.relief import PERCENTILES, sheet_percentiles
+from trailspark.operators.terrain.resampling import SRTM_SPACING
 from trailspark.operators.terrain.voids import fill_voids
 from trailspark.plans import terrain as jobs
 from trailspark.schemas import DEM, SAMPLES
@@ -97,3 +98,19 @@ def test_a_grid_keeps_its_layout_from_job_to_job(spark, tmp_path, target):
         {"grid_col": 12500, "grid_row": 11482, "col_offset": 2, "row_offset": 0, "elevation": 15.5}
     ]
     assert cropped.properties(DEM.name)["offset_origin"] == [499_940, 459_300]
+
+
+@pytest.mark.parametrize("cell_size", [10.0, 200.0])
+def test_a_resampled_grid_has_gaps_only_around_voids(spark, tmp_path, target, cell_size):
+    generator = random.Random(4)
+    heights = {place: generator.randrange(-50, 900) for place in product(range(-6, 7), repeat=2)}
+    heights |= {(2, 2): None, (-3, 1): -32768}
+    samples = [("a", 24 + east / 1200, 50 + north / 1200, height) for (east, north), height in heights.items()]
+    other_tile = [("b", 24.0, 50 + north / 1200, 100) for north in range(-6, 7)]
+    source = deliver(tmp_path, SAMPLES, [*samples, *samples[:9], *other_tile])
+
+    posts = jobs.resample_grid(TableFolder(spark, source), target, cell_size)
+    assert_same_rows(posts, brute_force.resample_dem(open_tables(source), cell_size, SRTM_SPACING))
+    # Three arc seconds are 59.8 by 92.8 m here, and each void spoils four cells.
+    assert posts.count() == pytest.approx((12 * 12 - 8) * 59.8 * 92.8 / cell_size**2, rel=0.01, abs=5)
+    assert jobs.grid_of(target) == Grid(cell_size, no_data=None)

@@ -18,6 +18,7 @@ from trailspark.operators.contours.shapes import SIMPLIFY_TOLERANCE
 from trailspark.operators.contours.tracing import CONTOUR_INTERVAL
 from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
+from trailspark.operators.terrain.resampling import SRTM_SPACING, Spacing
 from trailspark.operators.trails.drawing import LANE_WIDTH
 from trailspark.plans import contours, database, osm, terrain, trails
 from trailspark.queries.catalogue import QUERIES, describe_queries, publish_report
@@ -85,6 +86,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--area": {"type": float, "nargs": 4, "required": True, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")},
     "--cell-size": {"type": float, "default": SAMPLE_CELL_SIZE, "help": "metres between posts"},
+    "--spacing": {"type": float, "nargs": 2, "default": SRTM_SPACING, "help": "arc seconds east and north per sample"},
     "--no-data": {"type": float, "default": SAMPLE_NO_DATA, "help": "the height that means no data"},
     "--interval": {"type": float, "default": CONTOUR_INTERVAL, "help": "metres between contours"},
     "--scales": {"type": int, "nargs": "+", "default": contours.MAP_SCALES, "help": "25000 means 1:25,000"},
@@ -215,6 +217,12 @@ def _prepare_dem(source: TableFolder, target: TableFolder, args: Namespace) -> N
     terrain.prepare_grid(source, target, args.projection, args.cell_size, args.no_data)
 
 
+@_job("resample-dem", "--cell-size", "--spacing", "--projection", "--no-data")
+def _resample_dem(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Project height samples and interpolate a grid between them, which may be finer than they are."""
+    terrain.resample_grid(source, target, args.cell_size, Spacing(*args.spacing), args.projection, args.no_data)
+
+
 @_job("crop-dem", "--area")
 def _crop_dem(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Cut a height grid to an area in metres."""

@@ -138,17 +138,20 @@ def neighbourhoods(dem: DataFrame, steps: Mapping[str, tuple[int, int]], grid: G
     )
 
 
+def bilinear(east: Column, north: Column) -> Column:
+    """The height between a cell's `CORNERS`, at these fractions of the way east and north."""
+    south_side = F.col("sw") + east * F.expr("se - sw")
+    north_side = F.col("nw") + east * F.expr("ne - nw")
+    return south_side + north * (north_side - south_side)
+
+
 def drape(points: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
     """Add `elevation_m`, the bilinear terrain height at `x` and `y`; null if a post of its cell is void."""
     position = grid.fractional_post()
     in_cells = points.withColumns({name: F.floor(value).try_cast("int") for name, value in position.items()})
-    east, north = (position[name] - F.col(name) for name in POST)
-    south_side = F.col("sw") + east * F.expr("se - sw")
-    north_side = F.col("nw") + east * F.expr("ne - nw")
+    height = bilinear(*(position[name] - F.col(name) for name in POST))
     cells = shuffled(neighbourhoods(dem, CORNERS, grid))
-    return join_lookup(in_cells, cells, POST, "left").select(
-        *points.columns, (south_side + north * (north_side - south_side)).alias("elevation_m")
-    )
+    return join_lookup(in_cells, cells, POST, "left").select(*points.columns, height.alias("elevation_m"))
 
 
 def drape_sparse(points: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:

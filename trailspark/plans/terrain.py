@@ -20,6 +20,7 @@ from trailspark.operators.terrain.grid import (
     crop_dem,
     warp_dem,
 )
+from trailspark.operators.terrain.resampling import SRTM_SPACING, Spacing, resample_dem
 from trailspark.operators.terrain.voids import fill_voids
 from trailspark.schemas import DEM, SAMPLES
 from trailspark.sources.delimited import read_xyz
@@ -69,6 +70,20 @@ def prepare_grid(
     return target.replace(DEM.name, warp_dem(source.read(SAMPLES), projection, cell_size, no_data), properties=layout)
 
 
+def resample_grid(
+    source: TableFolder,
+    target: TableFolder,
+    cell_size: float,
+    spacing: Spacing = SRTM_SPACING,
+    projection: TransverseMercator = POLAND_1992,
+    no_data: float = SAMPLE_NO_DATA,
+) -> DataFrame:
+    """Replace the height grid by one interpolated between the height samples, which may be finer than they are."""
+    layout = {"grid": asdict(Grid(cell_size, no_data=None)), "srid": projection.srid}
+    posts = resample_dem(source.read(SAMPLES), cell_size, spacing, projection, no_data)
+    return target.replace(DEM.name, posts, properties=layout)
+
+
 def crop_grid(source: TableFolder, target: TableFolder, area: Box) -> DataFrame:
     """Write the posts in `area`. The property `offset_origin` is the position of offset 0, 0."""
     grid = grid_of(source)
