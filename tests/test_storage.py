@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import LINE_TYPE, frame, line, physical_plan, rows_of
+from tests.support import LINE_TYPE, configured, frame, line, physical_plan, rows_of
 from trailspark.functions.geometry import Box
 from trailspark.parallel import concurrently
 from trailspark.schemas import RELS, MissingColumnsError, Table
@@ -74,6 +74,14 @@ def test_reading_an_area_finds_long_lines_and_skips_distant_sheets(spark, target
     assert "PushedFilters: [IsNotNull(xmin)" in physical_plan(found)
 
 
+def test_several_tasks_write_one_sheet_and_each_place_is_in_one_file(spark, target):
+    dots = spark.range(64 * 64).selectExpr("array(struct(id % 64 * 1e3 AS x, id div 64 * 1e3 AS y)) AS way")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written = replace_clustered(target, "dots", dots, "way")
+    blocks = written.selectExpr("cell_x div 16", "cell_y div 16", "_metadata.file_name").distinct()
+    assert len(written.inputFiles()) >= 4 and blocks.count() == 16
+
+
 @pytest.fixture
 def database(spark, database_url):
     """An embedded database, with a login that is made up for the test."""

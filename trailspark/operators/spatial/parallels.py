@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.expressions import with_computed
-from trailspark.functions.geometry import is_ring, point, segment_length, segments
+from trailspark.functions.geometry import first_point, is_ring, last_point, point, segment_length, segments
 
 
 def offset_lines(lines: DataFrame, mitre_limit: float = 2.0) -> DataFrame:
@@ -17,11 +17,8 @@ def offset_lines(lines: DataFrame, mitre_limit: float = 2.0) -> DataFrame:
     Rings stay closed. Lines of length 0 have no sides, and drop out.
     """
     rows = with_computed(lines, way=F.expr("filter(way, (p, i) -> NOT p <=> get(way, i - 1))"))
-    rows = with_computed(
-        rows.where(F.size("way") >= 2), _normals=F.transform(segments("way"), _left_normal), _is_ring=is_ring("way")
-    )
-    corners = F.transform("way", lambda vertex, index: _corner(vertex, index, mitre_limit))
-    rows = with_computed(rows, _corners=F.flatten(corners))
+    rows = with_computed(rows.where(F.size("way") >= 2), _normals=F.transform(segments("way"), _left_normal))
+    rows = with_computed(rows, _corners=F.flatten(F.transform(_bends(), lambda bend: _corner(bend, mitre_limit))))
     return rows.withColumn("way", F.filter("_corners", _runs_forward)["moved"]).select(*lines.columns)
 
 
@@ -30,21 +27,22 @@ def _left_normal(segment: Column) -> Column:
     return point((segment["y0"] - segment["y1"]) / length, (segment["x1"] - segment["x0"]) / length)
 
 
-def _normal(index: Column) -> Column:
-    """The normal of a segment. Beyond either end a ring goes round, and a line goes straight on."""
-    count = F.size("_normals")
-    clamped = F.least(F.greatest(index, F.lit(0)), count - 1)
-    return F.get("_normals", F.when(F.col("_is_ring"), F.pmod(index, count)).otherwise(clamped))
+def _bends() -> Column:
+    """Each `vertex` with the normals `before` and `after` it. At its ends a ring closes, and a line goes straight."""
+    first, last, closes = first_point("_normals"), last_point("_normals"), is_ring("way")
+    before = F.concat(F.array(F.when(closes, last).otherwise(first)), "_normals")
+    after = F.concat("_normals", F.array(F.when(closes, first).otherwise(last)))
+    return F.arrays_zip(F.col("way").alias("vertex"), before.alias("before"), after.alias("after"))
 
 
-def _corner(vertex: Column, index: Column, mitre_limit: float) -> Column:
-    """The one or two `moved` points that stand for a `vertex`."""
+def _corner(bend: Column, mitre_limit: float) -> Column:
+    """The one or two `moved` points that stand for the `vertex` of one of the `_bends`."""
+    vertex, before, after = bend["vertex"], bend["before"], bend["after"]
 
     def moved(dx: Column, dy: Column) -> Column:
         target = point(vertex["x"] + F.col("offset_m") * dx, vertex["y"] + F.col("offset_m") * dy)
         return F.struct(vertex.alias("vertex"), target.alias("moved"))
 
-    before, after = _normal(index - 1), _normal(index)
     # 2 where the line runs straight, 0 where it turns right round.
     bluntness = 1 + before["x"] * after["x"] + before["y"] * after["y"]
     mitre = F.array(moved((before["x"] + after["x"]) / bluntness, (before["y"] + after["y"]) / bluntness))

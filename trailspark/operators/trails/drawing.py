@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailspark.functions.geometry import BOX, bounding_box
 from trailspark.functions.markings import KCT, present_markings
 from trailspark.operators.graph.chains import merge_lines
+from trailspark.operators.joins import join_lookup
 from trailspark.operators.spatial.boxes import box_join
 from trailspark.operators.spatial.parallels import offset_lines
 from trailspark.operators.spatial.tiles import TILE_SIZE, cut_into_tiles
@@ -20,13 +21,16 @@ LANE_WIDTH = 5.0
 
 
 def ways_in_windows(tracks: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per distinct window and `osm_id`, the number of its rows whose box overlaps or touches the window."""
+    """Per distinct window and `osm_id`, the number of its rows whose box overlaps or touches the window.
+
+    The result is far larger than either input, so only the pairs of ways with several boxes are shuffled.
+    """
     boxes = tracks.withColumns(bounding_box("way")).groupBy("osm_id", *BOX).agg(F.count("*").alias("n_rows"))
-    return (
-        box_join(windows.select("window_id", *BOX).distinct(), stage_table(boxes, "track_boxes"), TILE_SIZE)
-        .groupBy("window_id", "osm_id")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    ways = boxes.groupBy("osm_id").agg(F.expr("sum(n_rows) > max(n_rows) AS is_split"))
+    boxes = stage_table(join_lookup(boxes, ways, "osm_id", "left"), "track_boxes")
+    pairs = box_join(windows.select("window_id", *BOX).distinct(), boxes, TILE_SIZE)
+    summed = pairs.where("is_split").groupBy("window_id", "osm_id").agg(F.sum("n_rows").alias("n_rows"))
+    return summed.unionByName(pairs.where("NOT is_split").drop("is_split"))
 
 
 def tiled_tracks(tracks: DataFrame, tile_size: float = TILE_SIZE) -> DataFrame:
