@@ -9,7 +9,7 @@ from tests.support import LINE_TYPE, configured, frame, physical_plan, rows_of
 from trailspark.operators.osm.importing import assemble_ways
 from trailspark.operators.trails.extraction import tracks_full, tracks_simple
 from trailspark.operators.trails.routes import route_continuity
-from trailspark.operators.trails.similarity import overlapping_routes
+from trailspark.operators.trails.similarity import near_duplicates, overlapping_routes
 from trailspark.operators.trails.surroundings import length_in_reserves, points_of_interest
 from trailspark.schemas import LINES
 
@@ -101,3 +101,15 @@ def test_copies_of_a_reserve_do_not_each_meet_every_trail(spark):
     tracks = _rows(spark, "id AS osm_id", "transform(array(7D, 20D), y -> struct(id / 1e4 AS x, y)) AS way")
     measured = rows_of(length_in_reserves(tracks, reserves))
     assert Counter((row["n_ways"], round(row["length_m"])) for row in measured) == {(N_ROWS, 2 * N_ROWS): N_ROWS}
+
+
+def test_the_pairs_of_a_much_copied_route_are_shared_among_tasks(spark):
+    """A third of the routes are equal. Each of the others has one more way, so all routes are near each other."""
+    count = 3300
+    rels = _rows(spark, "id", "array_append(sequence(1L, 9L), if(key = 1, 1, 9 + key)) AS parts", count=count)
+    copied = near_duplicates(rels, threshold=0.9).withColumn("task", F.spark_partition_id())
+    shares = rows_of(copied.groupBy("task").agg(F.count("*").alias("n"), F.expr("count_if(jaccard = 1) AS equal")))
+    n_copies, total = count // 3, sum(share["n"] for share in shares)
+    assert sum(share["equal"] for share in shares) == n_copies * (n_copies - 1) // 2
+    assert total == n_copies * (n_copies - 1) // 2 + n_copies * (count - n_copies)
+    assert max(share["n"] for share in shares) < total / 4

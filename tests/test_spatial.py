@@ -55,15 +55,24 @@ def test_an_empty_side_gives_no_pairs(spark):
     _assert_box_join(spark, [], [(0.0, 0.0, 1.0, 1.0)])
 
 
-def test_pairs_of_a_crowded_key_are_shared_among_tasks(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_pairs_of_a_crowded_key_are_shared_among_tasks(spark, adaptive):
     left, right = (spark.range(200).selectExpr("if(id < 150, 0, id) AS key", f"id AS {name}") for name in "ab")
     crowded = crowded_keys(count_sides(left, right, ["key"]), block_rows=10)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": adaptive}):
         pairs = blocked_join(left, right, ["key"], crowded, block_rows=10)
         assert_same_rows(pairs, left.join(right, "key"))
         assert max(row["count"] for row in rows_of(pairs.groupBy(F.spark_partition_id()).count())) < 150**2 / 4
 
 
+def test_a_crowded_key_without_partners_gives_no_pairs(spark):
+    left = spark.range(200).selectExpr("if(id < 150, 0, id) AS key", "id AS a")
+    right = spark.range(100, 300).selectExpr("id AS key", "id AS b")
+    crowded = crowded_keys(count_sides(left, right, ["key"]), block_rows=10)
+    assert [row["key"] for row in rows_of(crowded)] == [0]
+    assert_same_rows(blocked_join(left, right, ["key"], crowded, block_rows=10), left.join(right, "key"))
+
+
 def test_a_hot_key_of_a_lookup_is_split(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id & 1 = 0, 0, id) AS key", "md5(string(id)) AS text")
     settings = {

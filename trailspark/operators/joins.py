@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.expressions import with_computed
+from trailspark.parallel import share_out
 
 # A key is crowded if it pairs up more rows than a block of this many from each side would.
 BLOCK_ROWS = 1000
@@ -49,8 +50,8 @@ def count_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def crowded_keys(counts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The rows of `count_sides` whose key has too many pairs for one task."""
-    return counts.where(F.col("n_left").cast("double") * F.col("n_right") > block_rows**2)
+    """The rows of `count_sides` whose key has too many pairs, or too many rows, for one task."""
+    return counts.where(F.expr("greatest(double(n_left) * n_right, n_left, n_right)") > block_rows**2)
 
 
 def blocked_join(
@@ -64,16 +65,18 @@ def blocked_join(
     blocks = crowded.select(
         *keys, *(F.ceil(F.col(f"n_{side}") / block_rows).alias(f"_{side}_blocks") for side in ("left", "right"))
     )
+    block_pair = ["_left_block", "_right_block"]
 
     def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
-        return (
+        in_blocks = (
             rows.join(blocks, list(keys), "left")
             .fillna(1, ["_left_blocks", "_right_blocks"])
+            .where(f"_{other}_blocks > 0")
             .withColumn(f"_{side}_block", F.pmod(F.xxhash64(*rows.columns), f"_{side}_blocks"))
             .withColumn(f"_{other}_block", F.expr(f"explode(sequence(0L, _{other}_blocks - 1))"))
             .drop("_left_blocks", "_right_blocks")
         )
+        return share_out(in_blocks, *keys, *block_pair)
 
-    block_pair = ["_left_block", "_right_block"]
     pairs = dealt(left, "left", "right").join(shuffled(dealt(right, "right", "left")), [*keys, *block_pair])
     return pairs.drop(*block_pair)

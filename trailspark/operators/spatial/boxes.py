@@ -114,7 +114,7 @@ def _join_crowded(left: DataFrame, right: DataFrame, keys: list[str], block_rows
         finer = stage_table(_count_subcells(left, right, keys, crowded), "subcells")
         pairs_left = finer.groupBy("_parent").agg(F.expr("sum(double(n_left) * n_right) AS n_pairs"))
         divisible = crowded.withColumn("_parent", F.struct(*keys)).join(pairs_left, "_parent")
-        divisible = stage_table(divisible.where("2 * n_pairs <= double(n_left) * n_right"), "divisible_cells")
+        divisible = stage_table(divisible.where("2 * n_pairs < double(n_left) * n_right"), "divisible_cells")
         if divisible.isEmpty():
             break
         left, right = _subdivide(left, "left", keys, divisible), _subdivide(right, "right", keys, divisible)

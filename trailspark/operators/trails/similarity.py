@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.operators.joins import blocked_join, count_sides, crowded_keys, join_lookup
+from trailspark.operators.joins import BLOCK_ROWS, blocked_join, count_sides, crowded_keys, join_lookup
 from trailspark.operators.trails.routes import trail_routes, way_extents
+from trailspark.parallel import share_out
 from trailspark.staging import stage_table
 
 
@@ -98,11 +99,11 @@ def near_duplicates(rels: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _with_sets(relations: DataFrame) -> DataFrame:
-    """Per relation with members: its sorted distinct `members`, and the `set_id` that equal ones share."""
+    """Per relation with members: its sorted distinct `members`, and the `set_id` that `n_equal` ones share."""
     listed = relations.where(F.size("parts") > 0).select(
         "rel_id", F.sort_array(F.array_distinct("parts")).alias("members")
     )
-    sets = listed.groupBy("members").agg(F.min("rel_id").alias("set_id"))
+    sets = listed.groupBy("members").agg(F.min("rel_id").alias("set_id"), F.count("*").alias("n_equal"))
     return stage_table(join_lookup(listed, sets, "members"), "member_sets")
 
 
@@ -118,11 +119,19 @@ def _pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _relation_pairs(set_pairs: DataFrame, relations: DataFrame) -> DataFrame:
-    """Spell out pairs of sets as pairs of their relations, `rel_a` below `rel_b`."""
+    """Spell out pairs of sets as pairs of their relations, `rel_a` below `rel_b`.
+
+    A set's relations join in bundles of about `BLOCK_ROWS`, which are unpacked only once all tasks share them.
+    """
     measures = [column for column in set_pairs.columns if column not in ("set_a", "set_b")]
-    firsts = stage_table(set_pairs.join(relations.selectExpr("set_id AS set_a", "rel_id AS a"), "set_a"), "set_pairs")
+    bundle = F.pmod(F.xxhash64("rel_id"), F.ceil(F.col("n_equal") / BLOCK_ROWS))
+    bundles = relations.groupBy("set_id", bundle).agg(F.collect_list("rel_id"))
+    for side in "ab":
+        set_pairs = set_pairs.join(bundles.toDF(f"set_{side}", f"bundle_{side}", f"rels_{side}"), f"set_{side}")
     return (
-        _pair_up(firsts, relations.selectExpr("set_id AS set_b", "rel_id AS b"), "set_b")
+        share_out(set_pairs, "set_a", "set_b", "bundle_a", "bundle_b")
+        .withColumn("a", F.explode("rels_a"))
+        .withColumn("b", F.explode("rels_b"))
         .where("set_a != set_b OR a < b")
         .selectExpr("least(a, b) AS rel_a", "greatest(a, b) AS rel_b", *measures)
     )

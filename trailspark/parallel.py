@@ -46,6 +46,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` rows that are about to multiply. Adaptive execution would merge them by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that the tail of one leaves no core idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
