@@ -145,17 +145,32 @@ def project_coordinates(rows: DataFrame, projection: TransverseMercator = POLAND
     ).drop(*steps)
 
 
+def _inverse_steps(projection: TransverseMercator) -> list[str]:
+    """SQL that leads from a point of `x` and `y` to `[lon, lat]`. In each step, `_p` is the result of the last."""
+    radius = _double(projection.metres_per_radian)
+    return [
+        f"""named_struct(
+            'xi', (_p.y - {_double(projection.northing_of_equator)}) / {radius},
+            'eta', (_p.x - {_double(projection.false_easting)}) / {radius})""",
+        f"""named_struct(
+            'xi', _p.xi + ({_series(projection, _PLANE_TO_SPHERE, "sin({k} * _p.xi) * cosh({k} * _p.eta)")}),
+            'eta', _p.eta + ({_series(projection, _PLANE_TO_SPHERE, "cos({k} * _p.xi) * sinh({k} * _p.eta)")}))""",
+        "named_struct('lon', atan2(sinh(_p.eta), cos(_p.xi)), 'lat', asin(sin(_p.xi) / cosh(_p.eta)))",
+        f"""array(
+            {_double(projection.central_meridian)} + degrees(_p.lon),
+            degrees(_p.lat + ({_series(projection, _CONFORMAL_TO_GEODETIC, "sin({k} * _p.lat)")})))""",
+    ]
+
+
+def unproject_coordinates(rows: DataFrame, projection: TransverseMercator = POLAND_1992) -> DataFrame:
+    """Add `lon` and `lat` in degrees, from `x` and `y` in metres."""
+    for step in ["struct(x, y)", *_inverse_steps(projection)]:
+        rows = with_computed(rows, _p=F.expr(step))
+    return rows.withColumns({"lon": F.col("_p")[0], "lat": F.col("_p")[1]}).drop("_p")
+
+
 def line_in_degrees(line: str, projection: TransverseMercator = POLAND_1992) -> Column:
     """The points of the column `line` as an array of `[lon, lat]` pairs."""
-    radius = _double(projection.metres_per_radian)
-    on_plane = f"""transform({line}, p -> named_struct(
-        'xi', (p.y - {_double(projection.northing_of_equator)}) / {radius},
-        'eta', (p.x - {_double(projection.false_easting)}) / {radius}))"""
-    on_sphere = f"""transform({on_plane}, p -> named_struct(
-        'xi', p.xi + ({_series(projection, _PLANE_TO_SPHERE, "sin({k} * p.xi) * cosh({k} * p.eta)")}),
-        'eta', p.eta + ({_series(projection, _PLANE_TO_SPHERE, "cos({k} * p.xi) * sinh({k} * p.eta)")})))"""
-    conformal = f"""transform({on_sphere}, p -> named_struct(
-        'lon', atan2(sinh(p.eta), cos(p.xi)), 'lat', asin(sin(p.xi) / cosh(p.eta))))"""
-    return F.expr(f"""transform({conformal}, p -> array(
-        {_double(projection.central_meridian)} + degrees(p.lon),
-        degrees(p.lat + ({_series(projection, _CONFORMAL_TO_GEODETIC, "sin({k} * p.lat)")}))))""")
+    for step in _inverse_steps(projection):
+        line = f"transform({line}, _p -> {step})"
+    return F.expr(line)

@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions.expressions import with_computed
-from trailspark.functions.projection import POLAND_1992, TransverseMercator, line_in_degrees, project_coordinates
+from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates, unproject_coordinates
 from trailspark.operators.terrain.grid import CORNERS, POST, SAMPLE_NO_DATA, Grid, bilinear, neighbourhoods
 
 # Covers the flattening of the Earth, and the change of scale within one cell.
@@ -55,11 +54,9 @@ def resample_dem(
         .withColumns({"lon": (F.col("west") + 0.5) * lon_step, "lat": (F.col("south") + 0.5) * lat_step})
     )
     posts = _posts_near(project_coordinates(cells, projection), lon_step, lat_step, cell_size, projection)
-
-    degrees = F.col("degrees")
-    east, north = degrees[0] / lon_step - F.col("west"), degrees[1] / lat_step - F.col("south")
+    east, north = F.col("lon") / lon_step - F.col("west"), F.col("lat") / lat_step - F.col("south")
     return (
-        with_computed(posts, degrees=line_in_degrees("array(struct(x, y))", projection)[0])
+        unproject_coordinates(posts, projection)
         .where((F.floor(east) == 0) & (F.floor(north) == 0))
         .select(*POST, bilinear(east, north).alias("elevation"))
     )
