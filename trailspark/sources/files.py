@@ -32,19 +32,25 @@ class Files:
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):

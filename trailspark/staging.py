@@ -46,13 +46,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/trailspark/{name}-{uuid.uuid4().hex}"
 
 
-def stage_table(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+def stage_table(
+    rows: DataFrame, name: str, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Write `rows` to the shared folder now and return them as read back, by `spark` if given."""
     spark = spark or rows.sparkSession
     path = fresh_path(spark, name)
     if (staged := _staged.get()) is not None:
         staged.append((spark, path))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
