@@ -49,18 +49,23 @@ def follow_to_roots(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _local_roots(edges: Arrays) -> Arrays:
-    """For each node of one task's edges, the node of least rank that it is connected to."""
-    nodes, first, index = np.unique(np.concatenate([edges["a"], edges["b"]]), True, True)
-    by_rank = np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]])[first])
-    nodes = nodes[by_rank]
-    a, b = np.split(np.argsort(by_rank)[index], 2)
-    root = np.arange(len(nodes))
+def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` nodes, the least node that the edges from `a` to `b` connect it to."""
+    root = np.arange(count)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         root = follow_to_roots(root)
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _local_roots(edges: Arrays) -> Arrays:
+    """For each node of one task's edges, the node of least rank that it is connected to."""
+    nodes, first, index = np.unique(np.concatenate([edges["a"], edges["b"]]), True, True)
+    by_rank = np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]])[first])
+    nodes = nodes[by_rank]
+    root = least_connected(*np.split(np.argsort(by_rank)[index], 2), len(nodes))
     return {"node": nodes, "root": nodes[root], "place": np.full(len(nodes), edges["place"].min())}
 
 
