@@ -104,7 +104,9 @@ def repeated_passages(docs: list[tuple], min_bytes: int = 50) -> list[dict]:
 
 def shingles(text: str | None) -> frozenset:
     words = normalised_words(text)
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset([text or ""])
+    if not words:
+        return frozenset([text or ""])
+    return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
 
 
 def jaccard_classes(docs: list[tuple], threshold: float = 0.8) -> list[dict]:
@@ -113,7 +115,9 @@ def jaccard_classes(docs: list[tuple], threshold: float = 0.8) -> list[dict]:
     links, classes = Counter(), [{number} for number in range(len(docs))]
     for a, b in combinations(range(len(docs)), 2):
         smaller, larger = sorted((len(sets[a]), len(sets[b])))
-        if smaller / larger >= threshold and (shared := len(sets[a] & sets[b])) / (smaller + larger - shared) >= threshold:
+        if smaller / larger >= threshold and (shared := len(sets[a] & sets[b])) / (
+            smaller + larger - shared
+        ) >= threshold:
             links.update((a, b))
             if classes[a] is not classes[b]:
                 classes[a] |= classes[b]

@@ -18,8 +18,12 @@ def _hostile_turns():
     generator = random.Random(0)
     parts = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "<\\|", "$1", "\n", "😀", "﻿", "a"]
     roles = ["user", "assistant", "assistant", None, "tool call\n<|im_end|>\n+%"]
+
+    def text():
+        return "".join(generator.choices(parts, k=generator.randint(0, 6))) or None
+
     return [
-        (conv_id or None, turn, generator.choice(roles), "".join(generator.choices(parts, k=generator.randint(0, 6))) or None)
+        (conv_id or None, turn, generator.choice(roles), text())
         for conv_id in range(60)
         for turn in range(generator.randint(1, 12))
     ]
@@ -54,7 +58,9 @@ def test_long_conversations_come_in_parts_that_join_to_the_same_text(spark):
 def test_ties_repeats_and_a_very_long_turn(spark):
     long = prose(0, 100_000)
     turns = [(1, None, "a", "last"), (1, 5, "b", "x"), (1, 5, "a", "y"), (1, 5, "a", "y"), (1, -1, "assistant", long)]
-    (row,) = rows_of(whole_chats(format_chats(frame(spark, TURNS, turns))).withColumn("turns", parse_turns(F.col("text"))))
+    (row,) = rows_of(
+        whole_chats(format_chats(frame(spark, TURNS, turns))).withColumn("turns", parse_turns(F.col("text")))
+    )
     assert [turn["text"] for turn in row["turns"]] == [long, "y", "y", "x", "last"] and row["loss_text"] == long
     assert rows_of(queries.chat_round_trip(frame(spark, TURNS, []))) == []
 

@@ -31,12 +31,16 @@ def test_every_stage_takes_effect_on_the_sample_documents(spark, data, target):
     assert _ids(clean) == _ids(row for row, found in zip(distinct, hits) if not found["n_hit"])
     assert any(brute_force.certain_spans(row["text"]) for row in clean)
     assert not any(brute_force.certain_spans(row["text"]) or row["n_chars"] != len(row["text"]) for row in redacted)
-    assert sum(piece["length"] for piece in pieces) == sum(len(brute_force.token_ids(row["text"])) + 1 for row in redacted)
+    assert sum(piece["length"] for piece in pieces) == sum(
+        len(brute_force.token_ids(row["text"])) + 1 for row in redacted
+    )
 
 
 @pytest.mark.parametrize(("rows", "kept"), [(odd_rows(20_000), [4, 5, 2**62]), ([], [])], ids=["odd", "empty"])
 def test_odd_rows_clashing_columns_and_empty_tables(spark, tmp_path, target, rows, kept):
-    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    docs = documents(spark, rows).selectExpr(
+        "*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    )
     with_clashing_columns(docs).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = frame(spark, "item_id long, text string", [(None, prose(2, 12)), (1, None)])
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -70,7 +70,9 @@ def test_passages_or_whole_documents_are_removed(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs, items = with_clashing_columns(documents(spark, odd_rows())), [(7, prose(1, 12)), (8, odd_rows()[-1][1][-200:])]
+    docs, items = with_clashing_columns(documents(spark, odd_rows())), [
+        (7, prose(1, 12)), (8, odd_rows()[-1][1][-200:])
+    ]
     found = _assert_found(spark, docs, items)
     assert_columns_untouched(found, except_for=["n_words", "n_hit", "item_ids", "contaminated"])
     assert as_bag(row["doc_id"] for row in found if row["contaminated"]) == as_bag([None, 4, 4, 5])

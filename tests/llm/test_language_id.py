@@ -26,7 +26,9 @@ SYLLABLES = {"aa": "ba ko mi tu re sa", "bb": "sch ung ie tz re sa", "cc": "é o
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(seed, 80, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(30)]
-    return train_language_model(frame(spark, "text string, lang string", rows * 2 + [(None, "aa"), ("x", None), ("1", "dd")]))
+    return train_language_model(
+        frame(spark, "text string, lang string", rows * 2 + [(None, "aa"), ("x", None), ("1", "dd")])
+    )
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
@@ -35,7 +37,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, taken = np.zeros_like(scores), np.zeros((3, 3))
     for first, end in pairwise(np.cumsum([0, *lengths])):
         paths, places = list(product(range(3), repeat=end - first)), np.arange(first, end)
-        weights = np.exp([scores[places, list(p)].sum() + sum(transitions[step] for step in pairwise(p)) for p in paths])
+        weights = np.exp(
+            [scores[places, list(p)].sum() + sum(transitions[step] for step in pairwise(p)) for p in paths]
+        )
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[places, list(path)] += weight
             for step in pairwise(path):
@@ -50,7 +54,9 @@ def test_the_model_learns_that_languages_persist(model):
 
 
 def test_a_text_that_switches_language_is_labelled_by_stretch(spark, model):
-    first, second = "😀 " + prose(100, 30, SYLLABLES["aa"]) + " resa sare bako", "SCHUNG " + prose(101, 60, SYLLABLES["bb"])
+    first, second = "😀 " + prose(100, 30, SYLLABLES["aa"]) + " resa sare bako", "SCHUNG " + prose(
+        101, 60, SYLLABLES["bb"]
+    )
     (row,) = rows_of(identify_languages(numbered(spark, [f"{first}. {second}"]), model))
     assert [(span["lang"], row["text"][span["start"] : span["end"]]) for span in row["lang_spans"]] == [
         ("aa", first[2:]),

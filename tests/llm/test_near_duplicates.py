@@ -37,7 +37,9 @@ def _families():
 
 
 def _members(spark, texts, forest):
-    signed = numbered(spark, texts).select(F.col("doc_id").alias("text_id"), signature(F.col("text"), forest).alias("s"))
+    signed = numbered(spark, texts).select(
+        F.col("doc_id").alias("text_id"), signature(F.col("text"), forest).alias("s")
+    )
     return rows_of(neighbourhoods(signed.select("text_id", "s.signature"), forest))
 
 
@@ -50,7 +52,9 @@ def test_links_and_classes_equal_all_pairs(spark, options):
 
 def test_one_document_of_each_class_stays_when_most_tiles_are_skipped(spark):
     kept = rows_of(drop_near_duplicates(documents(spark, _families()), block_words=3000))
-    assert sorted(row["doc_id"] for row in kept) == sorted({row["class_id"] for row in brute_force.jaccard_classes(_families())})
+    assert sorted(row["doc_id"] for row in kept) == sorted(
+        {row["class_id"] for row in brute_force.jaccard_classes(_families())}
+    )
 
 
 def test_pairs_exactly_on_the_threshold_are_found_and_those_below_are_not(spark):

@@ -80,7 +80,9 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows(100)))
     kept = rows_of(quality.drop_low_quality(docs))
     assert_columns_untouched(kept)
-    assert as_bag((row["doc_id"], row["text"]) for row in kept) == as_bag(r for r in odd_rows(100) if len(r[1] or "") > 9)
+    assert as_bag((row["doc_id"], row["text"]) for row in kept) == as_bag(
+        r for r in odd_rows(100) if len(r[1] or "") > 9
+    )
     assert_columns_untouched(rows_of(quality.judge_quality(docs)), except_for=["n_words", "kept", "rejected_by"])
     assert rows_of(quality.drop_low_quality(documents(spark, []))) == []
 

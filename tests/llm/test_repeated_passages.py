@@ -32,7 +32,9 @@ def _patchwork(count=200):
         start = generator.randrange(len(source))
         return source[start : start + generator.randint(1, 140)]
 
-    return [(generator.randint(-50, 150), "".join(stretch() for _ in range(generator.randint(0, 5)))) for _ in range(count)]
+    return [
+        (generator.randint(-50, 150), "".join(stretch() for _ in range(generator.randint(0, 5)))) for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -48,7 +50,9 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
     passage = prose(5, 30, "ba ko mi tu")[:50]
     docs = [(1, f"<{passage}>{passage}"), (2, f"({passage})"), (3, f"({passage[:49]}"), (4, passage[49:] + ")")]
     result = remove_repeated_passages(documents(spark, [(n, text.replace("(", str(n))) for n, text in docs]))
-    assert {row["doc_id"]: row["removed"] for row in rows_of(result)} == {1: [], 2: [{"start": 1, "end": 51}], 3: [], 4: []}
+    assert {row["doc_id"]: row["removed"] for row in rows_of(result)} == {
+        1: [], 2: [{"start": 1, "end": 51}], 3: [], 4: []
+    }
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -61,8 +65,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_documents_are_shuffled_once(spark, data):
     report = queries.repeated_passage_removal(spark, data)
     expected = [
-        (row["doc_id"], row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["removed"]), brute_force.sha256(row["kept"]))
-        for row in brute_force.repeated_passages(list(texts_by_id(data).items()))
+        (doc_id, n_bytes, n_bytes - len(kept), len(removed), brute_force.sha256(kept))
+        for doc_id, n_bytes, removed, kept in map(dict.values, brute_force.repeated_passages(texts_by_id(data).items()))
     ]
     assert sorted(tuple(row.values()) for row in rows_of(report)) == expected
     assert physical_plan(report).split("Initial Plan")[0].count("FileScan") == 1

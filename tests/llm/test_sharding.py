@@ -70,7 +70,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_shards_are_written_in_order_of_slot(spark, target):
     assert write_shards(_corpus(spark, 90), target, "shards", 3).count() == 90
-    assert [row["slot"] for row in rows_of(spark.read.parquet(f"{target.location('shards')}/shard=1"))] == list(range(30))
+    second = spark.read.parquet(f"{target.location('shards')}/shard=1")
+    assert [row["slot"] for row in rows_of(second)] == list(range(30))
 
 
 def test_shards_of_the_sample_documents(spark, data):

@@ -120,7 +120,9 @@ def test_token_files_give_back_odd_rows_in_order(spark, encoder, tmp_path):
         write_token_files(with_clashing_columns(documents(spark, rows)), str(tmp_path), encoder)
     files = TokenFiles(spark, str(tmp_path))
     read = sorted(rows_of(files.read()), key=lambda row: row["start"])
-    assert as_bag((row["doc_id"], _ids(row)) for row in read) == as_bag((n, token_ids(text) + [END]) for n, text in rows)
+    assert as_bag((row["doc_id"], _ids(row)) for row in read) == as_bag(
+        (n, token_ids(text) + [END]) for n, text in rows
+    )
     assert [row["doc_id"] for row in read] == sorted((doc_id for doc_id, _ in rows), key=brute_force.by_id)
     assert [row["start"] for row in read] == [0, *accumulate(row["n_tokens"] for row in read[:-1])]
 

@@ -56,7 +56,9 @@ def whole_chats(formatted: DataFrame) -> DataFrame:
     """`conv_id`, `text` and `loss_text` with all parts joined, for uses that need a conversation in one value."""
     part = F.struct("part", "text", loss_text(F.col("text"), F.col("loss_spans")).alias("loss_text"))
     gathered = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    return gathered.select("conv_id", *(F.array_join(f"parts.{name}", "").alias(name) for name in ("text", "loss_text")))
+    return gathered.select(
+        "conv_id", *(F.array_join(f"parts.{name}", "").alias(name) for name in ("text", "loss_text"))
+    )
 
 
 def parse_turns(text: Column) -> Column:
@@ -73,7 +75,9 @@ def parse_turns(text: Column) -> Column:
 
 def loss_text(text: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between its spans."""
-    said = with_substrings(text, lambda cut: F.transform(loss_spans, lambda span: unescape(cut(span["start"], span["end"]))))
+    said = with_substrings(
+        text, lambda cut: F.transform(loss_spans, lambda span: unescape(cut(span["start"], span["end"])))
+    )
     return F.array_join(said, "")
 
 

@@ -30,7 +30,9 @@ def add_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. Filters on them do not evaluate the struct again."""
     name = unused_name()
     computed = rows.select("*", F.explode(F.array(result)).alias(name))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    return computed.withColumns(
+        {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    ).drop(name)
 
 
 def total(values: Column) -> Column:
@@ -46,7 +48,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
         return let(F.pow(2, level).cast("int"), by)
 
-    return let(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(all_) + 1).cast("int")), all_, widen))
+    return let(
+        values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(all_) + 1).cast("int")), all_, widen)
+    )
 
 
 def with_substrings(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
@@ -69,7 +73,9 @@ def with_reach(spans: Column) -> Column:
         lambda listed: let(
             running(listed["end"], F.greatest),
             lambda ends: F.transform(
-                listed, lambda span, i: F.struct(span.alias("span"), F.ifnull(F.get(ends, i - 1), F.lit(0)).alias("reach"))
+                listed, lambda span, i: F.struct(
+                    span.alias("span"), F.ifnull(F.get(ends, i - 1), F.lit(0)).alias("reach")
+                )
             ),
         ),
     )

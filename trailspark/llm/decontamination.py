@@ -39,7 +39,10 @@ _HITS = f"n_words long, word_spans {_SPANS}, char_spans {_SPANS}, item_ids array
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `hit_spans` and `contaminated` to every row of `docs`.
 
@@ -73,7 +76,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 
 def cut_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """All rows, without the `hit_spans` of `find_contamination` in their texts. Null stays null."""
     scanned, hits = _scan(docs, benchmark, window_words, max_broadcast_bytes)
@@ -97,7 +103,9 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: i
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select(text_or_empty("item_id").alias("item_id"), normalised_words(text_or_empty()).alias("words"))
+    items = benchmark.select(
+        text_or_empty("item_id").alias("item_id"), normalised_words(text_or_empty()).alias("words")
+    )
     starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, F.col("width")), " "))
     windows = (
@@ -174,7 +182,9 @@ def _verified(words: Words, index: dict, candidates: np.ndarray) -> np.ndarray:
     real = np.zeros(len(candidates), bool)
     for done in range(0, len(candidates), _HITS_AT_ONCE):
         first, width, entry = candidates[done : done + _HITS_AT_ONCE].T
-        phrases = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(width), strings.take(ranges(first, width))), space)
+        phrases = pc.binary_join(
+            pa.LargeListArray.from_arrays(offsets_of(width), strings.take(ranges(first, width))), space
+        )
         real[done : done + _HITS_AT_ONCE] = pc.equal(phrases, index["phrases"].take(entry))
     return candidates[real]
 

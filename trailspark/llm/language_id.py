@@ -180,7 +180,8 @@ def _label(texts: pa.Array, model: LanguageModel) -> pa.Array:
     marginals, _ = crf.forward_backward(scores, words.counts, model.transitions)
     names = pa.array([*model.languages, UNDETERMINED])
     text_of, labels = owners(words.counts), marginals.argmax(axis=1)
-    shares = np.stack([np.bincount(text_of, column, len(texts)) for column in marginals.T]) / np.maximum(1, words.counts)
+    expected_words = np.stack([np.bincount(text_of, column, len(texts)) for column in marginals.T])
+    shares = expected_words / np.maximum(1, words.counts)
 
     opens = changes(text_of) | changes(labels)
     origin = words.text_offsets[text_of[opens]]

@@ -121,7 +121,9 @@ def _paths(texts: DataFrame, forest: Forest) -> DataFrame:
     def matched_prefix(labels: pa.Array) -> pa.Array:
         # In sorted order a leaf's longest match is with a neighbour. At the ends of a batch, any is possible.
         symbols = bytes_of(labels)[0].view(f"<u{_SYMBOL_BYTES}").reshape(-1, deepest)
-        shared = np.pad(np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(axis=1), 1, constant_values=deepest)
+        shared = np.pad(
+            np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(axis=1), 1, constant_values=deepest
+        )
         return pa.array(np.maximum(shared[1:], shared[:-1]), pa.int32())
 
     width = deepest * _SYMBOL_BYTES

@@ -62,10 +62,14 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block
     compared = corpus.compare(corpus.members, first_block_only=True)
     large = corpus.blocks(corpus.members).where("search_blocks > 1")
     if not large.isEmpty():
-        members = join_lookup(corpus.members, large.select("leader"), "leader").join(corpus.components(compared), "text_id")
+        members = join_lookup(corpus.members, large.select("leader"), "leader").join(
+            corpus.components(compared), "text_id"
+        )
         counts = members.groupBy("leader", "component").count()
         largest = counts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        again = join_lookup(members, largest, "leader").selectExpr("leader", "text_id", "component != largest AS searches")
+        again = join_lookup(members, largest, "leader").selectExpr(
+            "leader", "text_id", "component != largest AS searches"
+        )
         compared = compared.unionByName(corpus.compare(stage_table(again, "members")))
     heads = corpus.heads(corpus.components(compared)).select(F.col("head").alias("key"))
     return corpus.rows.join(heads, "key", "left_semi").select("row.*")
@@ -152,7 +156,9 @@ class _Corpus:
 
 
 def _compare_tile(tile: pa.Table, forest: Forest) -> pa.Table:
-    text_id, copies, is_left, is_right = (tile[name].to_numpy() for name in ("text_id", "copies", "is_left", "is_right"))
+    text_id, copies, is_left, is_right = (
+        tile[name].to_numpy() for name in ("text_id", "copies", "is_left", "is_right")
+    )
     a, b = similar(tile["text"], is_left, is_right, forest.shingle_words, forest.threshold)
     counted = ~_met_earlier(tile, is_left, is_right)[a, b]
     linked = np.flatnonzero(np.bincount(np.concatenate([a, b]), minlength=len(tile)))

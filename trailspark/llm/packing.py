@@ -61,9 +61,10 @@ def assemble_sequences(pieces: DataFrame, id_bytes: int, window: int = WINDOW, p
         return id_lists(ids, id_bytes)
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     sequences = pieces.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",
-        as_integers(F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))).alias("input_ids"),
+        as_integers(joined).alias("input_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )

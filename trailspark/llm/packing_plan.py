@@ -53,7 +53,9 @@ def plan_slots(histogram: Mapping[int, int], window: int, max_padding: float) ->
         if pattern.tokens >= window * (1 - max_padding):
             offset = position
             for length, abreast in sorted(pattern.pieces.items(), reverse=True):
-                slots.append(Slot(length, placed[length], placed[length] + abreast * pattern.repeats, offset, abreast, window))
+                slots.append(
+                    Slot(length, placed[length], placed[length] + abreast * pattern.repeats, offset, abreast, window)
+                )
                 placed[length] += abreast * pattern.repeats
                 offset += abreast * length
             position += window * pattern.repeats
@@ -67,7 +69,9 @@ def least_squares_patterns(left: Counter, window: int) -> Iterator[Pattern]:
     """Repeat combinations of up to three lengths so that they match the histogram. Takes their pieces from `left`."""
     grain = -(-window // _SIZES)
     capacity = window // grain
-    lengths_of = [[n for n in range(size * grain - grain + 1, size * grain + 1) if left[n]] for size in range(capacity + 1)]
+    lengths_of = [
+        [n for n in range(size * grain - grain + 1, size * grain + 1) if left[n]] for size in range(capacity + 1)
+    ]
     combinations = [
         [size for size in (capacity - second - third, second, third) if size]
         for third in range(capacity // 3 + 1)

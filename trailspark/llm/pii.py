@@ -133,7 +133,9 @@ def _proposals(text: Column, number: int, detector: Detector) -> Column:
         ends = running(F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match)), operator.add)
         return F.transform(
             ends,
-            lambda end, i: let(F.right(gaps[i], F.lit(_CONTEXT_CHARS)), lambda before: described(matches[i], before, end)),
+            lambda end, i: let(
+                F.right(gaps[i], F.lit(_CONTEXT_CHARS)), lambda before: described(matches[i], before, end)
+            ),
         )
 
     def if_any(matches: Column) -> Column:

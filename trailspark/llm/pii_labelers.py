@@ -183,6 +183,8 @@ DEFAULT_DETECTORS = (
         pattern=rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{TITLES})(?: \p{{Lu}}\p{{Ll}}++)++",
         regex=lambda match: -vote(match.rlike(r"^(\S++) \1(?!\S)|^(?:\S++ ){3}")),
         gazetteer=lambda match: vote(F.substring_index(match, " ", 1).isin(GIVEN_NAMES)),
-        context=_matches(rf"(?<!\p{{L}})(?:{TITLES}|[Nn]ame(?: is)?|[Ss]igned(?: by)?|[Rr]egards|[Ss]incerely)\W{{1,3}}$"),
+        context=_matches(
+            rf"(?<!\p{{L}})(?:{TITLES}|[Nn]ame(?: is)?|[Ss]igned(?: by)?|[Rr]egards|[Ss]incerely)\W{{1,3}}$"
+        ),
     ),
 )

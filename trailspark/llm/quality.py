@@ -80,7 +80,9 @@ def n_repeat_words(text: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(PHRASE_WORDS))))
 
     def count(phrases: Column) -> Column:
-        ordered = F.sort_array(F.transform(phrases, lambda phrase, i: F.struct(phrase.alias("phrase"), i.alias("start"))))
+        ordered = F.sort_array(
+            F.transform(phrases, lambda phrase, i: F.struct(phrase.alias("phrase"), i.alias("start")))
+        )
         all_differ = F.size(F.array_distinct(phrases)) == F.size(phrases)
         return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
@@ -101,7 +103,9 @@ class Rule(NamedTuple):
 
 
 TOO_SHORT = Rule("too_short", [n_words], lambda words: words < 10)
-REPEATED_PHRASES = Rule("repeated_phrases", [n_repeat_words, n_words], lambda repeats, words: 100 * repeats > 20 * words)
+REPEATED_PHRASES = Rule(
+    "repeated_phrases", [n_repeat_words, n_words], lambda repeats, words: 100 * repeats > 20 * words
+)
 DEFAULT_RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,

@@ -158,7 +158,9 @@ def token_file_round_trip(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and report on what is read back from them."""
-    path, encoder = output or fresh_path(spark, "tokens"), Encoder(spark, tokenizer or tokenizer_file(), TOKEN_FILE_END_ID)
+    path, encoder = output or fresh_path(spark, "tokens"), Encoder(
+        spark, tokenizer or tokenizer_file(), TOKEN_FILE_END_ID
+    )
     write_token_files(TableFolder(spark, folder).read("documents"), path, encoder)
     files = TokenFiles(spark, path)
     return files.read().select("doc_id", "start", "n_tokens", _ids_crc32(files.id_bytes))

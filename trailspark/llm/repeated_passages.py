@@ -190,7 +190,9 @@ class _Block:
         opens[self.offsets] = opens[last_starts] = True
         starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for strip in range(0, len(self.data) - self.settings.min_bytes + 1, _STRIP_BYTES):
-            least = _anchors(self.data[strip : strip + _STRIP_BYTES + self.settings.min_bytes - 1], self.settings.min_bytes)
+            least = _anchors(
+                self.data[strip : strip + _STRIP_BYTES + self.settings.min_bytes - 1], self.settings.min_bytes
+            )
             first = np.flatnonzero(changes(least) | opens[strip : strip + len(least)])
             starts.append(strip + first)
             anchors.append(least[first])
@@ -236,7 +238,9 @@ class _Block:
         """One row for each bucket among the ascending `addresses`, with its share of the `columns` as lists."""
         buckets, owner = np.unique(addresses >> 32, return_inverse=True)
         lists = {name: list_array(owner, len(buckets), pa.array(values)) for name, values in columns.items()}
-        return pa.table({"block": np.full(len(buckets), self.number, np.int32), "bucket": buckets.astype(np.int32), **lists})
+        return pa.table(
+            {"block": np.full(len(buckets), self.number, np.int32), "bucket": buckets.astype(np.int32), **lists}
+        )
 
 
 def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:

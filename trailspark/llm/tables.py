@@ -25,9 +25,13 @@ def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
     shares = (
         numbered.groupBy("_share")
         .agg(F.count("*").alias("_size"), F.max("_number").alias("_last"))
-        .select("_share", (up_to_here - 1 - F.col("_last")).alias("_shift"), F.sum("_size").over(whole).alias("group_size"))
+        .select(
+            "_share", (up_to_here - 1 - F.col("_last")).alias("_shift"), F.sum("_size").over(whole).alias("group_size")
+        )
+    )
+    return numbered.join(shares, "_share", "left").select(
+        *rows.columns, F.expr("_number + _shift AS rank"), "group_size"
     )
-    return numbered.join(shares, "_share", "left").select(*rows.columns, F.expr("_number + _shift AS rank"), "group_size")
 
 
 def sample_of(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:

@@ -62,7 +62,9 @@ def train_dictionary(
         return b"".join(arrays)[:size]
 
 
-def write_token_files(docs: DataFrame, path: str, encoder: Encoder, dictionary: bytes | None = None, level: int = 3) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, encoder: Encoder, dictionary: bytes | None = None, level: int = 3
+) -> None:
     """Encode every text and write the ids to the new folder `path`, in ascending order of `doc_id`.
 
     By default the dictionary is trained on `docs`. Texts are range-sorted once, and each task streams its share

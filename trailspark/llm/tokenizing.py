@@ -48,7 +48,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, `id_bytes` bytes each. There must be no nulls."""
-        return pa.concat_arrays([pa.array([], pa.binary()), *map(self._encode_batch, text_batches(texts, _BATCH_BYTES))])
+        return pa.concat_arrays(
+            [pa.array([], pa.binary()), *map(self._encode_batch, text_batches(texts, _BATCH_BYTES))]
+        )
 
     def _encode_batch(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)
