@@ -34,24 +34,27 @@ def read_xml_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOL
     """
     listing = {"recursiveFileLookup": True, "pathGlobFilter": "*.{osm,xml}{,.gz,.bz2}"}
     files = spark.read.format("binaryFile").load(path, **listing)
-    whole = files.where(F.col("length") <= whole_file_bytes).selectExpr(
+    files = files.selectExpr(
         "unix_micros(modificationTime) AS file_id",
         "path AS file_name",
         "content AS xml_text",
         "0L AS shift",
         "length AS file_size",
     )
-    if files.where(F.col("length") > whole_file_bytes).isEmpty():
+    whole, large = (files.where(f"file_size {relation} {whole_file_bytes}") for relation in ("<=", ">"))
+    if large.isEmpty():
         return whole
     tags = spark.read.text(path, lineSep=TAG_START, **listing).where(F.col("_metadata.file_size") > whole_file_bytes)
-    return whole.unionByName(split_files(tags), allowMissingColumns=True)
+    return whole.unionByName(split_files(tags, large), allowMissingColumns=True)
 
 
 def _documents(files: DataFrame) -> DataFrame:
     # Text has been decoded already, whatever encoding it declares.
     encoding = "'utf-8'" if files.schema["xml_text"].dataType == TEXT else "string(NULL)"
     shift = "shift" if "shift" in files.columns else "0L AS shift"
-    return files.selectExpr("file_id", "file_name", "binary(xml_text) AS content", f"{encoding} AS encoding", shift)
+    damage = "damage" if "damage" in files.columns else "string(NULL) AS damage"
+    content = "binary(xml_text) AS content"
+    return files.selectExpr("file_id", "file_name", content, f"{encoding} AS encoding", shift, damage)
 
 
 def _raw_elements(files: DataFrame, part_bytes: int) -> DataFrame:

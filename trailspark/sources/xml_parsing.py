@@ -38,6 +38,13 @@ _ROOT_END = b"</osm>"
 _CHUNK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 10_000
 
+# A reader is in state 0 among elements, and in 1, 2 or 3 inside a comment, CDATA section or processing instruction.
+_SECTION_ENDS = (b"-->", b"]]>", b"?>")
+_SECTION = re.compile(rb"<(?:!--.*?(?:-->|\Z())|!\[CDATA\[.*?(?:]]>|\Z())|\?.*?(?:\?>|\Z()))", re.DOTALL)
+_TAG = re.compile(rb"""<[^<>"']*+(?:(?:"[^<"]*+"|'[^<']*+')[^<>"']*+)*+>""")
+_EMPTY_TAG = re.compile(_TAG.pattern + rb"(?<=/>)")
+NO_EFFECTS = [(state, 0) for state in range(4)]
+
 
 class Document(NamedTuple):
     """A file or a part of one. An `encoding` overrides the declared one; `shift` gives file offsets."""
@@ -47,6 +54,7 @@ class Document(NamedTuple):
     content: bytes | None
     encoding: str | None
     shift: int
+    damage: str | None = None
 
     def chunks(self, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
         stream = io.BytesIO(self.content)
@@ -58,6 +66,8 @@ class Document(NamedTuple):
 
     def error(self) -> str | None:
         """Why the whole document is unusable, or None. This is many times faster than listing it."""
+        if self.damage:
+            return f"not well-formed: {self.damage}"
         if not self.content:
             return "empty file"
         parser, roots = ParserCreate(self.encoding), []
@@ -142,6 +152,45 @@ class Document(NamedTuple):
         yield from finished
 
 
+def find_root(head: bytes, is_whole: bool) -> tuple[bytes, bytes] | None:
+    """The start of a file through its root's start tag, and the end tag for it. None if `head` is too short to tell.
+
+    Both are empty if the file is damaged before that, or its encoding does not extend ASCII.
+    """
+    parser, roots = ParserCreate(), []
+
+    def note_root(name: str, _attributes: dict) -> None:
+        roots.append((parser.CurrentByteIndex, name.encode()))
+        parser.StartElementHandler = None
+
+    parser.StartElementHandler = note_root
+    try:
+        parser.Parse(head, is_whole)
+    except (ExpatError, LookupError, ValueError):
+        is_whole = True
+    if not roots:
+        return (b"", b"") if is_whole else None
+    ((start, name),) = roots
+    if not head.startswith(b"<" + name, start):
+        return b"", b""
+    return head[: _TAG.match(head, start).end()], b"</" + name + b">"
+
+
+def effects(text: bytes) -> list[tuple[int, int]]:
+    """For each state in which a reader may come to `text`: its state afterwards, and how much deeper it is."""
+
+    def among_elements(rest: bytes) -> tuple[int, int]:
+        state = max((section.lastindex or 0 for section in _SECTION.finditer(rest)), default=0)
+        tags = _SECTION.sub(b"", rest)
+        return state, tags.count(b"<") - 2 * tags.count(b"</") - len(_EMPTY_TAG.findall(tags))
+
+    inside = (
+        among_elements(text.partition(end)[2]) if end in text else (state, 0)
+        for state, end in enumerate(_SECTION_ENDS, 1)
+    )
+    return [among_elements(text), *inside]
+
+
 def _documents(batch: pa.RecordBatch) -> Iterator[Document]:
     return (Document(*(value.as_py() for value in row)) for row in zip(*batch.columns))
 

@@ -1,8 +1,10 @@
 """XML extracts that are too large for one task, such as a country's, as many small documents.
 
-Spark's text source divides plain and bzip2 files into blocks. Each task cuts its block between elements,
-which leaves a loose head and tail; those are joined up across blocks. The files must be UTF-8. One that
-nests elements, or has them in comments, may be cut in a wrong place and is then rejected, never misread.
+Spark's text source divides plain and bzip2 files into blocks. Each task cuts its block wherever an element seems
+to start, which leaves a loose head and tail; those are joined up across blocks. A cut may lie in a comment or
+inside another element, and no task can tell on its own. So each piece reports what it does to a reader's state,
+the few pieces that do anything are followed in order, and the pieces around a wrong cut are joined again. Every
+piece then gets its file's own prolog, with the encoding and entities, and so reads as it does in the whole file.
 """
 
 from __future__ import annotations
@@ -13,11 +15,13 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trailspark.sources.xml_parsing import ELEMENT_START, Document
+from trailspark.functions.expressions import with_computed
+from trailspark.sources.xml_parsing import ELEMENT_START, NO_EFFECTS, Document, effects, find_root
 from trailspark.staging import stage_table
 
 TAG_START = "<"
@@ -26,23 +30,23 @@ TAG_START = "<"
 PIECE_BYTES = 8 << 10
 
 _PIECES_PER_BATCH = 500
-_OPENING, _CLOSING = "<osm>", "</osm>"
+_ZONE_BYTES = 1 << 20
 _BLOCK = {"file_id": pa.int64(), "file_name": pa.string(), "block": pa.int64()}
 _PIECE_SCHEMA = pa.schema({**_BLOCK, "place": pa.string(), "offset": pa.int64(), "text": pa.binary()})
+_ROOT = pa.struct({"opening": pa.binary(), "closing": pa.binary()})
+_IN_ORDER = "listagg(text) WITHIN GROUP (ORDER BY offset) AS text"
 
 
-def split_files(tags: DataFrame) -> DataFrame:
+def split_files(tags: DataFrame, files: DataFrame) -> DataFrame:
     """Documents for `read_osm` from a text scan whose line separator is `TAG_START`.
 
-    A file with any unusable part is reduced to that part, so that it is rejected whole.
+    `files` lists the `file_id` and `file_name` of what is scanned. A file with any unusable part is reduced
+    to that part, and one that cannot be unpacked to a row that names its `damage`, so both are rejected whole.
     """
-    blocks = tags.selectExpr(
-        "unix_micros(_metadata.file_modification_time) AS file_id",
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "binary(value) AS tag",
-    )
-    parts = _as_documents(stage_table(blocks.mapInArrow(_cut_blocks, from_arrow_schema(_PIECE_SCHEMA)), "xml_pieces"))
+    cut, unreadable = _read_pieces(tags)
+    pieces = _with_seams_joined(cut)
+    roots = _roots(pieces)
+    parts = _as_documents(_with_wrong_cuts_undone(_without_prolog(pieces, roots)), roots)
 
     @F.arrow_udf("boolean")
     def is_unusable(texts: pa.Array) -> pa.Array:
@@ -50,11 +54,48 @@ def split_files(tags: DataFrame) -> DataFrame:
 
     damaged = parts.where(is_unusable("xml_text")).groupBy("file_name")
     damaged = stage_table(damaged.agg(F.min_by(F.struct("*"), "shift").alias("part")).select("part.*"), "xml_damage")
-    return parts.join(damaged, "file_name", "left_anti").unionByName(damaged)
-
-
-def _as_documents(pieces: DataFrame) -> DataFrame:
-    """Each inner piece, and each tail with the heads that follow it, inside a root element."""
+    packed = files.where(F.col("file_name").isin(unreadable)).select(
+        "file_id", "file_name", F.lit("its compression is damaged").alias("damage")
+    )
+    usable = parts.join(damaged, "file_name", "left_anti")
+    return usable.unionByName(damaged).unionByName(packed, allowMissingColumns=True)
+
+
+def _read_pieces(tags: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The staged pieces of all blocks, and the files left out because a decompressor gave up on them."""
+    unreadable: list[str] = []
+    while True:
+        blocks = tags.where(~F.col("_metadata.file_path").isin(unreadable)).selectExpr(
+            "unix_micros(_metadata.file_modification_time) AS file_id",
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "binary(value) AS tag",
+        )
+        try:
+            return stage_table(
+                blocks.mapInArrow(_cut_blocks, from_arrow_schema(_PIECE_SCHEMA)), "xml_pieces"
+            ), unreadable
+        except Py4JJavaError as error:
+            name = _damaged_archive(error)
+            if name is None or name in unreadable:
+                raise
+            unreadable.append(name)
+
+
+def _damaged_archive(error: Py4JJavaError) -> str | None:
+    """The file that a job failed to read, if a decompressor and not the storage raised the error."""
+    cause, name = error.java_exception, None
+    while cause.getCause() is not None:
+        if cause.getClass().getSimpleName() == "SparkException":
+            name = cause.getMessageParameters().get("path") or name
+        cause = cause.getCause()
+    origin = cause.getStackTrace()[0].getClassName()
+    is_decompressor = origin.startswith(("org.apache.hadoop.io.compress.", "java.util.zip."))
+    return name.replace(":///", ":/", 1) if name and is_decompressor else None
+
+
+def _with_seams_joined(pieces: DataFrame) -> DataFrame:
+    """Each inner piece, and each tail with the heads that follow it, with its `offset` in the file."""
     # The windows hold two small rows per block.
     ends = stage_table(pieces.where("place != 'inner'"), "xml_ends")
     in_file = Window.partitionBy("file_name")
@@ -66,26 +107,95 @@ def _as_documents(pieces: DataFrame) -> DataFrame:
     )
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(block_starts, list(_BLOCK), "left").withColumn("offset", F.expr("start + offset"))
+        moved = {"in_block": F.col("offset"), "offset": F.expr("start + offset")}
+        return rows.join(block_starts, list(_BLOCK), "left").withColumns(moved)
 
-    # Seam 0 has the file's own opening, and the last its closing.
     tails = F.expr("count_if(place = 'tail')")
     seams = (
         placed(ends)
         .withColumns({"seam": tails.over(in_file.orderBy("block", "place")), "last_seam": tails.over(in_file)})
-        .groupBy("file_id", "file_name", "seam", "last_seam")
-        .agg(F.min("offset").alias("offset"), F.expr("listagg(text) WITHIN GROUP (ORDER BY offset) AS text"))
+        .groupBy("file_id", "file_name", "seam", F.expr("seam = last_seam AS is_last"))
+        .agg(F.min("offset").alias("offset"), F.min("in_block").alias("in_block"), F.expr(_IN_ORDER))
     )
+    seams = stage_table(seams.drop("seam"), "xml_seams")
+    inner = placed(pieces.where("place = 'inner'")).withColumn("is_last", F.lit(False))
+    return inner.select(*seams.columns).unionByName(seams)
+
+
+def _roots(pieces: DataFrame) -> DataFrame:
+    """Per file, its `opening` up to the root's start tag and the `closing` that matches it; see `find_root`."""
+
+    @F.arrow_udf(from_arrow_schema(pa.schema(_ROOT)))
+    def root(heads: pa.Array, is_whole: pa.Array) -> pa.Array:
+        return pa.array(list(map(find_root, heads.to_pylist(), is_whole.to_pylist())), _ROOT)
+
+    reach = PIECE_BYTES
+    while True:
+        heads = pieces.where(f"offset < {reach} AND in_block < {reach}").groupBy("file_name")
+        heads = heads.agg(F.expr(_IN_ORDER), F.bool_or("is_last").alias("is_whole"))
+        roots = stage_table(heads.select("file_name", F.inline(F.array(root("text", "is_whole")))), "xml_roots")
+        if roots.where("opening IS NULL").isEmpty():
+            return roots
+        reach *= 16
+
+
+def _without_prolog(pieces: DataFrame, roots: DataFrame) -> DataFrame:
+    skipped = F.expr("int(greatest(0, length(opening) - offset))")
     return (
-        placed(pieces.where("place = 'inner'"))
-        .unionByName(seams, allowMissingColumns=True)
-        .selectExpr("*", f"binary(if(seam = 0, '', '{_OPENING}')) AS opening")
-        .selectExpr(
-            "file_id",
-            "file_name",
-            f"concat(opening, text, binary(if(seam = last_seam, '', '{_CLOSING}'))) AS xml_text",
-            "offset - length(opening) AS shift",
-        )
+        pieces.join(roots, "file_name", "left")
+        .where(F.col("is_last") | (skipped < F.length("text")))
+        .withColumns({"text": F.substr("text", skipped + 1), "offset": F.col("offset") + skipped})
+        .select("file_id", "file_name", "is_last", "offset", "text")
+    )
+
+
+def _with_wrong_cuts_undone(pieces: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<array<int>>")
+    def effects_if_any(texts: pa.Array) -> pa.Array:
+        found = (effects(text.as_py()) for text in texts)
+        return pa.array([None if each == NO_EFFECTS else each for each in found], pa.list_(pa.list_(pa.int32())))
+
+    def zone(offset: str) -> Column:
+        return F.expr(f"{offset} div {_ZONE_BYTES}")
+
+    telling = with_computed(pieces, effects=effects_if_any("text")).where("effects IS NOT NULL").drop("text")
+    stretches = telling.groupBy("file_name").applyInArrow(_stretches, "file_name string, first long, last long")
+    zones = stretches.withColumn("zone", F.explode(F.sequence(zone("first"), zone("last"))))
+    zones = stage_table(zones.withColumnRenamed("file_name", "of_file"), "xml_stretches")
+    within = F.expr("file_name = of_file AND offset BETWEEN first AND last") & (zone("offset") == F.col("zone"))
+    rejoined = (
+        pieces.join(zones, within)
+        .groupBy("file_id", "file_name", "first")
+        .agg(F.bool_or("is_last").alias("is_last"), F.expr(_IN_ORDER))
+        .withColumnRenamed("first", "offset")
+    )
+    return pieces if zones.isEmpty() else pieces.join(zones, within, "left_anti").unionByName(rejoined)
+
+
+def _stretches(pieces: pa.Table) -> pa.Table:
+    """The runs of a file's pieces between which a reader is not directly under the root.
+
+    A run that never ends is not listed. Its first piece is not well-formed, and that rejects the file.
+    """
+    firsts, lasts, first, state, depth = [], [], None, 0, 0
+    for piece in pieces.sort_by("offset").to_pylist():
+        state, change = piece["effects"][state]
+        first, depth = piece["offset"] if first is None else first, depth + change
+        if state == 0 and (depth <= 0 if piece["is_last"] else depth == 0):
+            if first < piece["offset"]:
+                firsts.append(first)
+                lasts.append(piece["offset"])
+            first = None
+    offsets = {"first": pa.array(firsts, pa.int64()), "last": pa.array(lasts, pa.int64())}
+    return pa.table({"file_name": pa.repeat(pieces["file_name"][0], len(firsts)), **offsets})
+
+
+def _as_documents(pieces: DataFrame, roots: DataFrame) -> DataFrame:
+    return pieces.join(roots, "file_name", "left").selectExpr(
+        "file_id",
+        "file_name",
+        "concat(opening, text, if(is_last, binary(''), closing)) AS xml_text",
+        "offset - length(opening) AS shift",
     )
 
 
