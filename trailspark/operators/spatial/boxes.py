@@ -13,23 +13,27 @@ would break a single fixed grid:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import BOX, bounding_box
-from trailspark.operators.joins import BLOCK_ROWS, blocked_join, count_sides, crowded_keys, shuffled
+from trailspark.operators.joins import BLOCK_ROWS, blocked_join, count_sides, crowded_keys, join_lookup, shuffled
 from trailspark.staging import stage_table
 
 _MAX_CELLS_ACROSS = 16
 # A power of two, so that the cells of one grid nest in those of the next without rounding.
 _GRID_STEP = 8
 _MAX_SUBDIVISIONS = 4
-# Spark is free to broadcast only if one side was counted to cover no more cells than this.
+# Cells of this level are infinite, like the extent of the boxes that need them.
+_COARSEST_LEVEL = 400
+# Spark may broadcast only a side that was counted to cover no more cells than this.
 _BROADCAST_ROWS = 200_000
 # Spark sorts quickly only as far as the first key tells rows apart, so a hash of the cell leads.
-_CELL = ("_cell_hash", "_cell_x", "_cell_y", "_size", "_left_grid", "_right_grid")
+# Grids are named by integer levels, because Spark partitions anew by any floating-point join key.
+_CELL = ("_cell_hash", "_cell_x", "_cell_y", "_level", "_left_grid", "_right_grid")
 
 
 def box_join(
@@ -46,35 +50,36 @@ def box_join(
     """
     left, right = _with_grid(left, "left", cell_size), _with_grid(right, "right", cell_size)
     own_cells = count_sides(
-        _cover(left.withColumn("_size", F.col("_left_grid")), "left"),
-        _cover(right.withColumn("_size", F.col("_right_grid")), "right"),
-        [*on, "_size", "_cell_x", "_cell_y"],
+        _cover(left.withColumn("_level", F.col("_left_grid")), "left", cell_size),
+        _cover(right.withColumn("_level", F.col("_right_grid")), "right", cell_size),
+        [*on, "_level", "_cell_x", "_cell_y"],
     )
     # One row per grid in use, and each is eight times coarser than the last.
     grids = (
-        own_cells.groupBy(F.col("_size").alias("size"))
+        own_cells.groupBy(F.col("_level").alias("level"))
         .agg(
-            F.expr("sum(n_left) AS n_left"),
-            F.expr("sum(n_right) AS n_right"),
-            F.expr("max(double(n_left) * n_right) AS most_pairs"),
+            *(F.expr(f"{total}(n_{side}) AS {total}_{side}") for total in ("sum", "max") for side in ("left", "right"))
         )
         .collect()
     )
-    left = _meet_grids(left, "left", "right", [grid.size for grid in grids if grid.n_right])
-    right = _meet_grids(right, "right", "left", [grid.size for grid in grids if grid.n_left])
+    left_grids, right_grids = [grid for grid in grids if grid.sum_left], [grid for grid in grids if grid.sum_right]
+    left = _meet_grids(left, "left", "right", [grid.level for grid in right_grids], cell_size)
+    right = _meet_grids(right, "right", "left", [grid.level for grid in left_grids], cell_size)
+    n_left = len(right_grids) * sum(grid.sum_left for grid in grids)
+    n_right = len(left_grids) * sum(grid.sum_right for grid in grids)
     keys = [*_CELL, *on]
-    if any(grid.most_pairs > block_rows**2 for grid in grids):
+    if any(_most_pairs(*meeting) > block_rows**2 for meeting in product(left_grids, right_grids)):
         pairs = _join_crowded(left, right, keys, block_rows)
-    elif min(sum(grid.n_left for grid in grids), sum(grid.n_right for grid in grids)) > _BROADCAST_ROWS:
+    elif min(n_left, n_right) > _BROADCAST_ROWS:
         pairs = left.join(shuffled(right), keys)
     else:
-        pairs = left.join(right, keys)
+        pairs = join_lookup(left, right, keys) if n_right <= n_left else join_lookup(right, left, keys)
     return pairs.where(
         """_left.xmin <= _right.xmax AND _right.xmin <= _left.xmax
         AND _left.ymin <= _right.ymax AND _right.ymin <= _left.ymax
-        AND floor(greatest(_left.xmin, _right.xmin) / _size) = _cell_x
-        AND floor(greatest(_left.ymin, _right.ymin) / _size) = _cell_y"""
-    ).drop("_left", "_right", *_CELL)
+        AND floor(greatest(_left.xmin, _right.xmin) / _left_size) = _cell_x
+        AND floor(greatest(_left.ymin, _right.ymin) / _left_size) = _cell_y"""
+    ).drop("_left", "_right", "_left_size", "_right_size", *_CELL)
 
 
 def features_in_windows(
@@ -85,32 +90,43 @@ def features_in_windows(
 
 
 def _with_grid(rows: DataFrame, side: str, cell_size: float) -> DataFrame:
-    """Pack the box into one column and add the cell size of the finest grid that suits it."""
+    """Pack the box into one column and add the level of the finest grid that suits it."""
     extent = f"greatest(_{side}.xmax - _{side}.xmin, _{side}.ymax - _{side}.ymin)"
     widest = _MAX_CELLS_ACROSS * cell_size
-    factor = f"if({extent} > {widest}, pow({_GRID_STEP}, ceil(log({_GRID_STEP}, {extent} / {widest}))), 1D)"
+    level = f"if({extent} > {widest}, int(least({_COARSEST_LEVEL}, ceil(log({_GRID_STEP}, {extent} / {widest})))), 0)"
     boxed = with_computed(rows, **{f"_{side}": F.struct(*BOX)}).drop(*BOX)
     upright = boxed.where(f"_{side}.xmin <= _{side}.xmax AND _{side}.ymin <= _{side}.ymax")
-    return with_computed(upright, **{f"_{side}_grid": F.expr(factor) * cell_size})
+    return with_computed(upright, **{f"_{side}_grid": F.expr(level)})
 
 
-def _cover(rows: DataFrame, side: str) -> DataFrame:
-    """One row per cell of `_size` that the box touches."""
+def _most_pairs(left: Row, right: Row) -> int:
+    """A bound on the pairs in one cell where two grids meet. The finer one's cells are pooled there."""
+    pooled_left, pooled_right = (
+        _GRID_STEP ** (2 * (max(left.level, right.level) - grid.level)) for grid in (left, right)
+    )
+    return min(left.sum_left, left.max_left * pooled_left) * min(right.sum_right, right.max_right * pooled_right)
+
+
+def _cover(rows: DataFrame, side: str, cell_size: float) -> DataFrame:
+    """One row per cell of the grid `_level` that the box touches."""
+    rows = rows.withColumn(f"_{side}_size", F.pow(_GRID_STEP, "_level") * cell_size)
     for axis in "xy":
-        first, last = (f"floor(_{side}.{axis}{end} / _size)" for end in ("min", "max"))
+        first, last = (f"floor(_{side}.{axis}{end} / _{side}_size)" for end in ("min", "max"))
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
     return rows.withColumn("_cell_hash", F.hash("_cell_x", "_cell_y"))
 
 
-def _meet_grids(rows: DataFrame, side: str, other: str, other_grids: list[float]) -> DataFrame:
-    per_grid = rows.withColumn(f"_{other}_grid", F.explode(F.lit(other_grids).cast("array<double>")))
-    return _cover(per_grid.withColumn("_size", F.greatest("_left_grid", "_right_grid")), side)
+def _meet_grids(rows: DataFrame, side: str, other: str, other_grids: list[int], cell_size: float) -> DataFrame:
+    per_grid = rows.withColumn(f"_{other}_grid", F.explode(F.lit(other_grids).cast("array<int>")))
+    return _cover(per_grid.withColumn("_level", F.greatest("_left_grid", "_right_grid")), side, cell_size)
 
 
 def _join_crowded(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
     """Subdivide the crowded cells for as long as that halves their pairs; share out the rest."""
     crowded = stage_table(crowded_keys(count_sides(left, right, keys), block_rows), "crowded_cells")
     for _ in range(_MAX_SUBDIVISIONS):
+        if crowded.isEmpty():
+            return left.join(shuffled(right), keys)
         finer = stage_table(_count_subcells(left, right, keys, crowded), "subcells")
         pairs_left = finer.groupBy("_parent").agg(F.expr("sum(double(n_left) * n_right) AS n_pairs"))
         divisible = crowded.withColumn("_parent", F.struct(*keys)).join(pairs_left, "_parent")
@@ -120,8 +136,6 @@ def _join_crowded(left: DataFrame, right: DataFrame, keys: list[str], block_rows
         left, right = _subdivide(left, "left", keys, divisible), _subdivide(right, "right", keys, divisible)
         still_crowded = crowded_keys(finer, block_rows).join(divisible, "_parent", "left_semi").drop("_parent")
         crowded = stage_table(crowded.join(divisible, keys, "left_anti").unionByName(still_crowded), "crowded_cells")
-        if crowded.isEmpty():
-            return left.join(shuffled(right), keys)
     return blocked_join(left, right, keys, crowded, block_rows)
 
 
@@ -142,9 +156,10 @@ def _subdivide(rows: DataFrame, side: str, keys: list[str], cells: DataFrame) ->
 
 def _subcells(rows: DataFrame, side: str) -> DataFrame:
     """Replace each row's cell by those of its `_step` × `_step` parts that the box touches."""
-    rows = rows.withColumn("_size", F.expr("_size / _step"))
+    size = f"_{side}_size"
+    rows = rows.withColumns({size: F.expr(f"{size} / _step"), "_level": F.expr("_level - int(_step > 1)")})
     for axis in "xy":
-        first = f"greatest(floor(_{side}.{axis}min / _size), _cell_{axis} * _step)"
-        last = f"least(floor(_{side}.{axis}max / _size), (_cell_{axis} + 1) * _step - 1)"
+        first = f"greatest(floor(_{side}.{axis}min / {size}), _cell_{axis} * _step)"
+        last = f"least(floor(_{side}.{axis}max / {size}), (_cell_{axis} + 1) * _step - 1)"
         rows = rows.withColumn(f"_cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     return rows.withColumn("_cell_hash", F.hash("_cell_x", "_cell_y")).drop("_step")
