@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import tag
 from trailspark.operators.graph.chains import merge_lines
 from trailspark.operators.joins import join_lookup
-from trailspark.operators.osm.extract import Extract, member_refs, with_ids
+from trailspark.operators.osm.extract import Extract, member_refs
 from trailspark.operators.osm.importing import assemble_members, route_relations
 from trailspark.operators.terrain.grid import MAP_GRID, Grid, drape_sparse
 from trailspark.staging import stage_table
 
+# The tables of this many levels of a search are gathered into one, which keeps its plans small.
+_LEVELS_APART = 8
+
 
 def nested_ways(relations: DataFrame) -> DataFrame:
     """Per route or superroute, every way that it reaches through relation members of any depth.
@@ -27,10 +32,8 @@ def nested_ways(relations: DataFrame) -> DataFrame:
         return relations.select("id", refs.alias(name)).distinct()
 
     roots = relations.where(tag("type").isin("route", "superroute")).select("id").distinct()
-    below = with_ids(_descendants(members("relation", "via_id")), roots)
     return (
-        roots.selectExpr("id", "id AS via_id", "0 AS depth")
-        .unionByName(below)
+        _reached(roots, members("relation", "via_id"))
         .join(members("way", "way_id").withColumnRenamed("id", "via_id"), "via_id")
         .groupBy(F.col("id").alias("rel_id"), "way_id")
         .agg(F.min(F.struct("depth", "via_id")).alias("nearest"))
@@ -38,17 +41,22 @@ def nested_ways(relations: DataFrame) -> DataFrame:
     )
 
 
-def _descendants(children: DataFrame) -> DataFrame:
-    """The transitive closure of `id` to `via_id` with the least `depth`. Each pass doubles the reach."""
-    reach = 1
-    closure = stage_table(children.where("id != via_id").withColumn("depth", F.lit(reach)), "descendants")
-    while not (frontier := closure.where(F.col("depth") == reach)).isEmpty():
-        onward = closure.selectExpr("id AS middle", "via_id", f"depth + {reach} AS depth")
-        further = frontier.selectExpr("id", "via_id AS middle").join(onward, "middle").drop("middle")
-        both = closure.unionByName(further.where("id != via_id"))
-        closure = stage_table(both.groupBy("id", "via_id").agg(F.min("depth").alias("depth")), "descendants")
-        reach *= 2
-    return closure
+def _reached(roots: DataFrame, children: DataFrame) -> DataFrame:
+    """Each root's `id` with every relation `via_id` below it, itself included, at its least `depth`.
+
+    A breadth-first search from all roots at once. Relations that no root reaches cost nothing.
+    """
+    children = stage_table(children.selectExpr("id AS via_id", "via_id AS child"), "children")
+    levels = [frontier := stage_table(roots.selectExpr("id", "id AS via_id", "0 AS depth"), "reached")]
+    while not frontier.isEmpty():
+        if len(levels) > _LEVELS_APART:
+            levels = [stage_table(reduce(DataFrame.unionByName, levels), "reached")]
+        further = frontier.join(children, "via_id").selectExpr("id", "child AS via_id", "depth + 1 AS depth").distinct()
+        frontier = stage_table(
+            further.join(reduce(DataFrame.unionByName, levels), ["id", "via_id"], "left_anti"), "reached"
+        )
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def route_geometries(extract: Extract, projection: TransverseMercator = POLAND_1992) -> DataFrame:

@@ -22,7 +22,6 @@ from trailspark.operators.trails.surroundings import climbs
 
 _FEATURES = {"log_length": "ln(length_m)", "climb": "climb_per_km"}
 _RESTARTS = 40
-_MAX_PASSES = 50
 _SETTLED = 0.01
 
 # Bins are even in the inverse hyperbolic sine of a standardised feature. That is below 23 for any
@@ -106,7 +105,8 @@ def learn_classes(routes: DataFrame, n_classes: int = 4) -> DifficultyClasses:
         return DifficultyClasses(means, deviations)
     centres = _best_start(bins[:, :2], bins[:, 2], min(n_classes, len(bins))).tolist()
 
-    for _ in range(_MAX_PASSES):
+    # Every pass that does not settle lowers the summed squared distances, so this ends.
+    while True:
         used = centres
         classes = (
             DifficultyClasses(means, deviations, used)
@@ -143,11 +143,11 @@ def _best_start(points: np.ndarray, weights: np.ndarray, n_classes: int) -> np.n
         while len(centres) < n_classes:
             chances = weights * squared_distances(centres).min(axis=1)
             centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        for _ in range(_MAX_PASSES):
+        while True:
             shares = weights[:, None] * (squared_distances(centres).argmin(axis=1)[:, None] == np.arange(n_classes))
             totals = shares.sum(axis=0)[:, None]
             previous, centres = centres, np.divide(shares.T @ points, totals, out=centres.copy(), where=totals > 0)
-            if np.array_equal(previous, centres):
+            if np.allclose(previous, centres):
                 break
         return weights @ squared_distances(centres).min(axis=1), centres
 
