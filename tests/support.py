@@ -113,6 +113,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(rows: DataFrame) -> int:
+    """How many files the first scan in the plan of `rows` is left with after pruning."""
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-4) -> None:
     """The same bag of rows. Doubles may differ by `tolerance`, or by one part in a billion."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

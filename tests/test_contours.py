@@ -8,12 +8,14 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, coordinates, deliver, frame, line, rows_of, sql_rows
+from tests.support import assert_same_rows, coordinates, deliver, files_read, frame, line, rows_of, sql_rows
+from trailspark.functions.geometry import Box
 from trailspark.operators.contours import styling
 from trailspark.operators.contours.labelling import place_labels
 from trailspark.operators.contours.shapes import simplify
 from trailspark.operators.contours.tracing import SIDES, contour_segments, stitch_contours, trace_contours
 from trailspark.operators.terrain.grid import Grid
+from trailspark.operators.terrain.relief import contour_differences
 from trailspark.plans import contours as jobs
 from trailspark.queries import contours as queries
 from trailspark.schemas import CONTOUR_TEXT, CONTOURS, DEM, SAMPLES
@@ -135,19 +137,78 @@ def test_a_very_long_zigzag_keeps_its_shape(spark):
     assert coordinates(row["the_geom"]) == points
 
 
+def test_a_narrowing_zigzag_keeps_only_its_corners(spark):
+    corners = [(0, 0), *((60 * (i + 1), 0 if i % 2 else 3000 - 2 * i) for i in range(600))]
+    points = [(0, 0)]
+    for leg, ((x0, y0), (x1, y1)) in enumerate(pairwise(corners)):
+        steps = 2 if leg % 2 else 20
+        points += [(x0 + (x1 - x0) * k / steps, y0 + (y1 - y0) * k / steps) for k in range(1, steps + 1)]
+    (row,) = rows_of(simplify(frame(spark, CONTOURS, [(1, None, line(*points))])))
+    assert coordinates(row["the_geom"]) == corners
+
+
+def test_a_ring_in_several_parts_is_still_one_ring(spark, tmp_path):
+    cone = [(col, row, 45 - 4 * math.hypot(col - 12, row - 12)) for col, row in product(range(25), repeat=2)]
+    # The cone stands where four tiles meet, so its rings are put together from several fragments.
+    source = TableFolder(spark, deliver(tmp_path, DEM, [(col - 12, row - 12, height) for col, row, height in cone]))
+
+    def nesting(segments_per_part):
+        target = TableFolder(spark, str(tmp_path / str(segments_per_part)))
+        jobs.generate_contours(source, target, segments_per_part=segments_per_part)
+        n_rows = jobs.load_contours(target.read(CONTOUR_TEXT), target).contours.where("closed").count()
+        rings = {row["gid"]: row for row in rows_of(queries.contour_ring_nesting(spark, target.path))}
+        described = [
+            {"area": ring["area_m2"], "kind": ring["kind"], "parent": rings.get(ring["parent_gid"], {}).get("area_m2")}
+            for ring in rings.values()
+        ]
+        return n_rows, described
+
+    (n_whole, whole), (n_parts, in_parts) = nesting(100_000), nesting(10)
+    assert n_parts > n_whole == len(whole) == 5
+    assert_same_rows(in_parts, whole, tolerance=0.01)
+
+
+def test_labels_reach_every_scale_and_ignore_where_a_line_is_divided(spark):
+    wave = [(50 * i, 9000 + 400 * math.sin(i / 30)) for i in range(2001)]
+    contours = frame(spark, CONTOURS, [(i, 1200.0, line(*wave[i : i + 11])) for i in range(0, 2000, 10)])
+    labels = rows_of(place_labels(contours, [100_000, 160_000]))
+    assert all(n >= 100_000 / (0.05 * scale) for scale, n in Counter(label["map_scale"] for label in labels).items())
+    assert len({label["map_scale"] for label in labels}) == 2
+    assert_same_rows(place_labels(contours, [100_000, 160_000], segments_per_part=25), labels)
+
+
+def test_a_mislabelled_line_is_flagged_and_survey_noise_is_not(spark):
+    dem = frame(spark, DEM, [(col, row, 10.0 * col) for col, row in product(range(42), range(3))])
+    # The second survey is 9 m higher throughout, give or take 3 m. Two lines carry a wrong height.
+    errors = {gid: 9 + 3 * math.sin(gid) for gid in range(40)} | {7: 59.0, 20: -21.0}
+    lines = [(gid, 10.0 * gid + error, line((50 * gid, 10), (50 * gid, 60))) for gid, error in errors.items()]
+    across = (40, 209.0, line((500, 10), (1500, 10)))
+    checked = contour_differences(frame(spark, CONTOURS, [*lines, across]), dem)
+    assert sorted(row["gid"] for row in rows_of(checked.where("is_off"))) == [7, 20, 40]
+
+
+def test_one_view_reads_only_its_scale_and_sheet(spark, tmp_path, target):
+    lines = [(gid, 100.0, line((200_000 * gid, 0), (200_000 * gid + 500, 500))) for gid in range(4)]
+    jobs.publish_features(TableFolder(spark, deliver(tmp_path, CONTOURS, lines)), target)
+    view = jobs.features_in_view(target, 25_000, Box(199_000, -100, 200_100, 100))
+    assert [(row["gid"], row["map_scale"]) for row in rows_of(view)] == [(1, 25_000)]
+    assert files_read(view) == 1
+
+
 def test_labels_sit_on_their_lines_apart_and_inside_one_tile(spark, data, duck):
     labels = rows_of(queries.contour_label_positions(spark, data))
     lines = sql_rows(duck, "FROM contour WHERE len(the_geom) >= 2")
-    assert {label["map_scale"] for label in labels} == {10_000, 25_000, 50_000}
+    assert {label["map_scale"] for label in labels} == {5_000, 10_000, 25_000, 50_000, 100_000}
     for label in labels:
         centre, turn = (label["x"], label["y"]), 1j ** (label["angle_deg"] / 90)
         steps = (s for row in lines if row["height"] == label["height"] for s in pairwise(coordinates(row["the_geom"])))
         assert min(brute_force.distance_to_segment(centre, *step) for step in steps) < 1e-6
         assert float(label["text"]) == label["height"] and abs(label["angle_deg"]) <= 90 and label["bend_deg"] <= 40
-        assert label["layer"] == "contours_100" or label["map_scale"] == 10_000
+        assert label["layer"] == "contours_100" or label["map_scale"] <= 10_000
         halves = (complex(a * label["width_m"], b * label["height_m"]) for a, b in product((-0.5, 0.5), repeat=2))
         corners = [complex(*centre) + turn * half for half in halves]
-        assert len({(corner.real // 1000, corner.imag // 1000) for corner in corners}) == 1
+        tile = 256 * 0.00028 * label["map_scale"]
+        assert len({(corner.real // tile, corner.imag // tile) for corner in corners}) == 1
     for a, b in combinations(labels, 2):
         if a["map_scale"] == b["map_scale"]:
             assert math.hypot(a["x"] - b["x"], a["y"] - b["y"]) >= 0.025 * a["map_scale"] - 1e-6

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import LINE_TYPE, assert_same_rows, configured, frame, line, physical_plan, rows_of
+from trailspark.functions.geometry import BOX
 from trailspark.operators.joins import blocked_join, count_sides, crowded_keys, join_lookup
 from trailspark.operators.spatial.boxes import box_join
 from trailspark.operators.spatial.lines import count_crossings, nearest_line
@@ -65,6 +66,21 @@ def test_pairs_of_a_crowded_key_are_shared_among_tasks(spark, adaptive):
         assert max(row["count"] for row in rows_of(pairs.groupBy(F.spark_partition_id()).count())) < 150**2 / 4
 
 
+@pytest.mark.parametrize("width", [900, 17_000])
+def test_equal_windows_over_one_spot_are_shared_among_tasks(spark, width):
+    def boxes(name, low, high):
+        return spark.range(3000).selectExpr(
+            f"id AS {name}", *(f"{v}D AS {side}" for v, side in zip((low, low, high, high), BOX))
+        )
+
+    pairs = box_join(boxes("a", 0, width), boxes("b", 410, 410.1), cell_size=1000.0)
+    per_task = pairs.groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in rows_of(per_task)]
+    assert sum(counts) == 3000**2 and len(counts) >= 4 and max(counts) < 3000**2 / 2
+    shuffles = [row for row in physical_plan(per_task).splitlines() if "Exchange hashpartitioning(_cell_hash" in row]
+    assert shuffles and all("REPARTITION_BY_NUM" in row for row in shuffles)
+
+
 def test_a_crowded_key_without_partners_gives_no_pairs(spark):
     left = spark.range(200).selectExpr("if(id < 150, 0, id) AS key", "id AS a")
     right = spark.range(100, 300).selectExpr("id AS key", "id AS b")

@@ -1,5 +1,6 @@
 """Height grids. Tiles are tiny here, so that everything of interest crosses their borders."""
 
+import math
 import random
 import struct
 from bisect import bisect_left, bisect_right
@@ -10,15 +11,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests import brute_force
-from tests.support import assert_same_rows, defined_rows, deliver, frame, open_tables, rows_of
+from tests.support import assert_same_rows, defined_rows, deliver, frame, line, open_tables, rows_of
 from trailspark.functions.geometry import Box
 from trailspark.operators.terrain.grid import Grid, drape
 from trailspark.operators.terrain.prominence import summit_prominence
 from trailspark.operators.terrain.relief import PERCENTILES, sheet_percentiles
-from trailspark.operators.terrain.resampling import SRTM_SPACING
 from trailspark.operators.terrain.voids import fill_voids
+from trailspark.operators.trails.surroundings import walking_times
 from trailspark.plans import terrain as jobs
-from trailspark.schemas import DEM, SAMPLES
+from trailspark.queries import terrain as queries
+from trailspark.schemas import DEM, LINES, SAMPLES
 from trailspark.sources.folder import TableFolder
 
 
@@ -110,7 +112,29 @@ def test_a_resampled_grid_has_gaps_only_around_voids(spark, tmp_path, target, ce
     source = deliver(tmp_path, SAMPLES, [*samples, *samples[:9], *other_tile])
 
     posts = jobs.resample_grid(TableFolder(spark, source), target, cell_size)
-    assert_same_rows(posts, brute_force.resample_dem(open_tables(source), cell_size, SRTM_SPACING))
+    assert_same_rows(posts, brute_force.resample_dem(open_tables(source), cell_size, (3.0, 3.0)))
     # Three arc seconds are 59.8 by 92.8 m here, and each void spoils four cells.
     assert posts.count() == pytest.approx((12 * 12 - 8) * 59.8 * 92.8 / cell_size**2, rel=0.01, abs=5)
     assert jobs.grid_of(target) == Grid(cell_size, no_data=None)
+
+
+def test_resampling_finds_the_raster_or_keeps_the_earlier_grid(spark, tmp_path, target):
+    # Three arc seconds apart, and half a step off the whole degrees.
+    samples = [
+        ("a", 19 + (east + 0.5) / 1200, 52 + (north + 0.5) / 1200, 70) for east, north in product(range(11), repeat=2)
+    ]
+    n_posts = queries.resample_dem(spark, deliver(tmp_path, SAMPLES, samples), target.path).count()
+    assert n_posts == pytest.approx(100 * 57.2 * 92.7 / 25**2, rel=0.05)
+    with pytest.raises(ValueError, match="not evenly spaced in lon"):
+        queries.resample_dem(spark, deliver(tmp_path, SAMPLES, [("b", 19.0025, samples[0][2], 70)]), target.path)
+    assert target.read(DEM).count() == n_posts
+
+
+def test_walking_times_say_how_much_terrain_is_unknown(spark):
+    dem = frame(spark, DEM, [(col, row, 5.0 * col) for col, row in product(range(4), range(2))])
+    tracks = frame(spark, LINES, [{"osm_id": 1, "way": line((0, 10), (100, 10), (400, 10))}])
+    # 100 m at a grade of one in ten, and then 300 m beyond the grid, which are timed as flat.
+    flat = 3 * math.exp(3.5 * 0.05)
+    minutes = {"forward_min": math.exp(3.5 * 0.15) + flat, "backward_min": math.exp(3.5 * 0.05) + flat}
+    expected = {"osm_id": 1, "length_m": 400.0, "unknown_m": 300.0, "max_grade": 0.1, **minutes}
+    assert_same_rows(walking_times(tracks, dem), [expected])

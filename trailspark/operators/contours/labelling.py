@@ -21,7 +21,9 @@ from trailspark.functions.expressions import any_of
 from trailspark.functions.geometry import explode_segments, position_along, segment_length
 from trailspark.operators.contours.shapes import merge_pieces
 from trailspark.operators.contours.styling import contour_map
-from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
+from trailspark.operators.graph.chains import SEGMENTS_PER_PART, with_part_context
+from trailspark.operators.spatial.tiles import tile_of
+from trailspark.staging import stage_table
 
 # The standard rendering pixel in metres of paper, and the width of a digit in font sizes.
 _PIXEL = 0.00028
@@ -40,22 +42,25 @@ def place_labels(
     contours: DataFrame,
     scales: Sequence[int],
     spacing_mm: float = 25.0,
-    tile_size: float = TILE_SIZE,
+    tile_pixels: int = 256,
     style: ContourStyle = HIKING_CONTOURS,
+    segments_per_part: int = SEGMENTS_PER_PART,
 ) -> DataFrame:
     """One row per label and scale: its line's `gid`, `text`, centre, upright `angle_deg` and size.
 
-    `spacing_mm` is the least distance on paper between two labels' centres.
+    `spacing_mm` is the least distance on paper between two labels' centres. Tiles are `tile_pixels` wide at
+    every scale, and count from the map's origin.
     """
     labelled = {rule.layer for rule in style.rules if rule.labelled}
     is_labelled = any_of(style.layer(name).takes(height_to_int("height")) for name in sorted(labelled))
     # A line stored twice would make three ends meet, and stop its neighbours from merging.
     pieces = contours.where(is_labelled).groupBy("height", "the_geom").agg(F.min("gid").alias("gid"))
-    lines = contour_map(merge_pieces(pieces), scales, style).where("labelled")
-    return _thinned(_candidates(lines, tile_size, style.label), spacing_mm).drop("layer_order")
+    merged = with_part_context(stage_table(merge_pieces(pieces, segments_per_part), "lines"), "the_geom", "gid")
+    lines = contour_map(merged, scales, style).where("labelled")
+    return _thinned(_candidates(lines, tile_pixels, style.label), spacing_mm).drop("layer_order")
 
 
-def _candidates(lines: DataFrame, tile_size: float, label: LabelStyle) -> DataFrame:
+def _candidates(lines: DataFrame, tile_pixels: int, label: LabelStyle) -> DataFrame:
     """The slots of styled lines that are straight enough for a label, and where it fits in one tile."""
     pixel, halo = F.col("map_scale") * _PIXEL, 2 * label.halo_radius
     sized = lines.withColumn("text", F.regexp_replace(F.col("height").cast("string"), r"\.0$", "")).withColumns(
@@ -64,6 +69,7 @@ def _candidates(lines: DataFrame, tile_size: float, label: LabelStyle) -> DataFr
             "height_m": (label.font_size + halo) * pixel,
         }
     )
+    tile_size = pixel * tile_pixels
     x, y, width, height = map(F.col, ("x", "y", "width_m", "height_m"))
     cos, sin = F.abs(F.cos(F.radians("angle_deg"))), F.abs(F.sin(F.radians("angle_deg")))
     reach_x, reach_y = (width * cos + height * sin) / 2, (width * sin + height * cos) / 2
@@ -82,7 +88,8 @@ def _slots(lines: DataFrame) -> DataFrame:
     segment = F.col("segment")
     along_line = Window.partitionBy(*_LABEL, "part").orderBy("segment_pos")
     heading = F.expr("degrees(atan2(segment.y1 - segment.y0, segment.x1 - segment.x0))")
-    turn = F.abs(F.pmod(heading - F.lag(heading).over(along_line) + 180, 360) - 180)
+    arriving = F.expr("degrees(atan2(segment.y0 - point_before.y, segment.x0 - point_before.x))")
+    turn = F.abs(F.pmod(heading - F.coalesce(F.lag(heading).over(along_line), arriving) + 180, 360) - 180)
 
     def position(prefix: str, share: float) -> list[Column]:
         distance = (F.col("slot") + share) * F.col("width_m")
@@ -91,13 +98,13 @@ def _slots(lines: DataFrame) -> DataFrame:
         return [F.max(F.when(on_segment, value)).alias(prefix + axis) for axis, value in zip("xy", coordinates)]
 
     return (
-        explode_segments(lines.select(*_LABEL, "part", "the_geom"), "the_geom")
+        explode_segments(lines.select(*_LABEL, "part", "length_before", "point_before", "the_geom"), "the_geom")
         .withColumn("length", segment_length(segment))
         .where("length > 0")
-        .withColumns({"end": F.sum("length").over(along_line), "turn": turn})
-        .withColumn("start", F.lag("end", default=0.0).over(along_line))
+        .withColumns({"end": F.col("length_before") + F.sum("length").over(along_line), "turn": turn})
+        .withColumn("start", F.coalesce(F.lag("end").over(along_line), "length_before"))
         .withColumn("slot", F.expr("explode(sequence(floor(start / width_m), floor(end / width_m)))"))
-        .groupBy(*_LABEL, "part", "slot")
+        .groupBy(*_LABEL, "slot")
         .agg(
             *position("first_", 0.0),
             *position("", 0.5),

@@ -23,11 +23,11 @@ def parse_delivery(delivery: DataFrame) -> DataFrame:
 
 
 def loadable_lines(parsed: DataFrame) -> DataFrame:
-    """One row per line of `parse_delivery`: a new `gid`, its delivered `fid` and `height`, and `the_geom`.
+    """One row per line of `parse_delivery`: a new `gid`, `the_geom`, and all delivered columns but the text.
 
     `parsed` must be staged. The rows of a file keep their order, so a retried task numbers them the same.
     """
-    lines = parsed.select("fid", "height", F.explode("lines").alias("the_geom"))
+    lines = parsed.selectExpr("* EXCEPT (wkt, lines, reason)", "explode(lines) AS the_geom")
     return lines.select((F.monotonically_increasing_id() + 1).alias("gid"), "*")
 
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions.geometry import is_ring, way_area
-from trailspark.operators.graph.chains import merge_lines
+from trailspark.functions.geometry import is_ring, signed_area, way_area
+from trailspark.operators.graph.chains import SEGMENTS_PER_PART, merge_lines
 from trailspark.operators.spatial.lines import count_crossings
 from trailspark.operators.spatial.rings import points_in_rings
 from trailspark.staging import stage_table
@@ -16,17 +16,14 @@ from trailspark.staging import stage_table
 # The width of a 0.28 mm pixel at 1:50,000.
 SIMPLIFY_TOLERANCE = 14.0
 
-# A long zigzag would be split one point at a time. From this depth on, spans split in their middle half.
-_FREE_SPLITS = 64
-
 # A ring must be this much larger than another to enclose it, so that copies do not enclose each other.
 _ENCLOSING_MARGIN_M2 = 1.0
 
 
-def merge_pieces(contours: DataFrame) -> DataFrame:
+def merge_pieces(contours: DataFrame, segments_per_part: int = SEGMENTS_PER_PART) -> DataFrame:
     """Pieces of one height that share end points, as whole lines under their least `gid`."""
     pieces = contours.where("height IS NOT NULL AND size(the_geom) >= 2")
-    lines = merge_lines(pieces, "the_geom", same=["height"], rank=F.col("gid"))
+    lines = merge_lines(pieces, "the_geom", same=["height"], rank=F.col("gid"), segments_per_part=segments_per_part)
     return lines.selectExpr("line_rank AS gid", "part", "height", "closed", "n_pieces", "the_geom")
 
 
@@ -50,12 +47,14 @@ def simplify(contours: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> Data
 
 
 def _douglas_peucker(points: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which of the complex `points` stay. Each step splits the open spans of all lines at once."""
+    """Which of the complex `points` stay. Each step splits the open spans of all lines at once.
+
+    Of equally far points the most central one splits a span, so a regular zigzag is halved at each step.
+    """
     keep = np.zeros(len(points), bool)
     keep[first] = keep[last] = True
-    depth = 0
     while (is_open := last - first > 1).any():
-        first, last, depth = first[is_open], last[is_open], depth + 1
+        first, last = first[is_open], last[is_open]
         n_inner = last - first - 1
         span_start = np.cumsum(n_inner) - n_inner
         span = np.repeat(np.arange(len(first)), n_inner)
@@ -63,12 +62,13 @@ def _douglas_peucker(points: np.ndarray, first: np.ndarray, last: np.ndarray, to
 
         chord, offset = (points[last] - points[first])[span], points[inner] - points[first][span]
         along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
-        distance = np.abs(offset - np.clip(along, 0, 1) * chord)
+        beside = (along > 0) & (along < 1)
+        distance = np.abs(offset - (along >= 1) * chord)
+        np.divide(np.abs((offset * chord.conj()).imag), np.abs(chord), out=distance, where=beside)
         splits = np.maximum.reduceat(distance, span_start) > tolerance
-        if depth > _FREE_SPLITS:
-            distance[np.minimum(inner - first[span], last[span] - inner) < n_inner[span] // 4] = -1
         is_farthest = distance == np.maximum.reduceat(distance, span_start)[span]
-        farthest = np.minimum.reduceat(np.where(is_farthest, inner, len(points)), span_start)[splits]
+        off_centre = np.where(is_farthest, np.abs(2 * inner - (first + last)[span]), len(points))
+        farthest = np.minimum.reduceat(off_centre * len(points) + inner, span_start)[splits] % len(points)
 
         keep[farthest] = True
         first, last = np.append(first[splits], farthest), np.append(farthest, last[splits])
@@ -88,14 +88,38 @@ def _group_copies(contours: DataFrame, *same: str) -> tuple[DataFrame, DataFrame
     return shapes.drop("key"), copies
 
 
+def _rings_in_parts(contours: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that are no part of a longer ring; and any that are, with their ring's `shape` and `area_m2`."""
+    if "part" not in contours.columns:
+        return contours, None
+    long_rings = stage_table(contours.where("closed AND part > 0").select("line_id").distinct(), "long_rings")
+    if long_rings.isEmpty():
+        return contours, None
+    parts = contours.join(long_rings, "line_id", "left_semi")
+    firsts = parts.where("part = 0").selectExpr("line_id", "gid AS shape", "slice(the_geom, 1, 1) AS hub")
+    # The sectors that the parts span with the ring's first point add up to the ring.
+    sector = signed_area(F.concat("hub", "the_geom", "hub"))
+    areas = parts.join(firsts, "line_id").groupBy("line_id", "shape").agg(F.abs(F.sum(sector)).alias("area_m2"))
+    return contours.join(long_rings, "line_id", "left_anti"), stage_table(parts.join(areas, "line_id"), "ring_parts")
+
+
 def ring_nesting(contours: DataFrame) -> DataFrame:
-    """Per closed contour, the smallest ring around it, and whether that makes it a hill or a hollow."""
-    shapes, rings = _group_copies(contours.where(F.isnotnull("height") & is_ring("the_geom")))
-    shapes = shapes.withColumn("area_m2", way_area("the_geom"))
+    """Per closed contour, the smallest ring around it, and whether that makes it a hill or a hollow.
+
+    A ring that is stored in several parts is one ring, under the `gid` of its first part.
+    """
+    whole, parts = _rings_in_parts(contours.where("height IS NOT NULL"))
+    shapes, rings = _group_copies(whole.where(is_ring("the_geom")))
+    outlines = shapes = shapes.withColumn("area_m2", way_area("the_geom"))
+    as_parent = ["shape AS parent_gid", "area_m2 AS parent_m2", "the_geom AS ring"]
+    if parts is not None:
+        shapes = shapes.unionByName(parts.where("gid = shape").select(*shapes.columns))
+        rings = rings.unionByName(parts.where("gid = shape").select(*rings.columns))
     enclosed = points_in_rings(
         shapes.selectExpr("shape", "area_m2", "the_geom[0].x AS x", "the_geom[0].y AS y"),
-        shapes.selectExpr("shape AS parent_gid", "area_m2 AS parent_m2", "the_geom AS ring"),
+        outlines.selectExpr(*as_parent),
         eligible=F.expr("parent_m2 - area_m2") > _ENCLOSING_MARGIN_M2,
+        parts=None if parts is None else parts.selectExpr(*as_parent),
     )
     parents = (
         enclosed.groupBy("shape")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.contour_style import HIKING_CONTOURS, ContourStyle, Rule, height_to_int
 from trailspark.functions.expressions import any_of
-from trailspark.functions.geometry import n_items
+from trailspark.functions.geometry import BOX, n_items
 from trailspark.operators.spatial.boxes import features_in_windows
 
 _RULES_TYPE = """array<struct<
@@ -73,6 +73,13 @@ def contour_labels(styled: DataFrame, style: ContourStyle = HIKING_CONTOURS) ->
     return styled.where("labelled").withColumns({name: F.lit(value) for name, value in style.label._asdict().items()})
 
 
+def views(windows: DataFrame, most_ids: int = 4096) -> DataFrame:
+    """Each distinct area and scale with its `window_ids`, so that a popular view is looked up once for many."""
+    id_range = F.expr(f"window_id div {most_ids}")
+    grouped = windows.groupBy("map_scale", *BOX, id_range).agg(F.collect_set("window_id").alias("window_ids"))
+    return grouped.select("map_scale", *BOX, "window_ids")
+
+
 def contours_in_windows(contours: DataFrame, windows: DataFrame, style: ContourStyle = HIKING_CONTOURS) -> DataFrame:
     """Pairs of a window and a line that it shows at its `map_scale`, with the rule and `n_points`.
 

@@ -101,15 +101,21 @@ def stitch_contours(
         same=["level"],
         rank=F.xxhash64("head"),
         ends=(F.col("head"), F.col("tail")),
+        finished_rings=F.col("head") == F.col("tail"),
         segments_per_part=segments_per_part,
     )
     numbered = lines.withColumns({"gid": F.col("part_id") + 1, "height": F.col("level") * float(interval)})
     return numbered.select("gid", "height", "the_geom", "line_id", "part", "closed")
 
 
-def trace_contours(dem: DataFrame, interval: float = CONTOUR_INTERVAL, grid: Grid = MAP_GRID) -> DataFrame:
+def trace_contours(
+    dem: DataFrame,
+    interval: float = CONTOUR_INTERVAL,
+    grid: Grid = MAP_GRID,
+    segments_per_part: int = SEGMENTS_PER_PART,
+) -> DataFrame:
     """The contour lines of a height grid; see `stitch_contours`."""
-    return stitch_contours(contour_segments(dem, interval, grid), interval)
+    return stitch_contours(contour_segments(dem, interval, grid), interval, segments_per_part=segments_per_part)
 
 
 def _link_tile(rows: pa.Table) -> pa.Table:

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailspark.functions.geometry import first_point, last_point, place_of
+from trailspark.functions.geometry import first_point, last_point, line_length, place_of
 from trailspark.parallel import Arrays, map_partitions, task_count
 from trailspark.staging import stage_table
 
@@ -38,6 +38,7 @@ def merge_lines(
     *,
     ends: tuple[Column, Column] | None = None,
     summaries: Sequence[Column] = (),
+    finished_rings: Column | None = None,
     segments_per_part: int = SEGMENTS_PER_PART,
 ) -> DataFrame:
     """Merge pieces of at least two points wherever exactly two ends meet and agree in `same`.
@@ -48,6 +49,7 @@ def merge_lines(
     The result has the columns `same`, `line_id`, `line_rank` (that least rank), `closed`, `part`, a unique
     `part_id`, `n_pieces`, `geometry` and the aggregates `summaries`. A line is one row with `part` 0, unless
     it exceeds `segments_per_part`; its parts then follow each other in rising order and share end points.
+    Pieces known to be `finished_rings` are passed on without any shuffle, and get no summaries.
     """
     head, tail = ends or (first_point(geometry), last_point(geometry))
     numbered = {
@@ -58,6 +60,9 @@ def merge_lines(
         "_place": place_of(f"{geometry}[0].x", f"{geometry}[0].y"),
     }
     pieces = stage_table(pieces.withColumns(numbered), "pieces")
+    rings = None
+    if finished_rings is not None:
+        pieces, rings = pieces.where(~finished_rings), pieces.where(finished_rings)
     outlines = pieces.selectExpr("_id AS id", "_rank AS rank", "_size AS size", "0L AS anchor", "_place AS place")
     linked = outlines.join(_joints(pieces, same), "id")
     positions = _link(linked, depth=0, max_tasks_by_place=float("inf")).selectExpr(
@@ -70,7 +75,7 @@ def merge_lines(
     )
     in_order = f"""sort_array(collect_list(named_struct(
         'offset', _offset, 'points', if(_reversed, reverse({geometry}), {geometry})))).points"""
-    return (
+    lines = (
         pieces.join(positions, "_id", "left")
         .groupBy(
             F.expr("coalesce(_chain, _id) AS line_id"),
@@ -86,6 +91,45 @@ def merge_lines(
             *summaries,
         )
     )
+    if rings is None:
+        return lines
+    as_line = (
+        "_id AS line_id", "_rank AS line_rank", "true AS closed", "0 AS part", "_id AS part_id", "1L AS n_pieces"
+    )
+    return lines.unionByName(rings.selectExpr(*as_line, *same, geometry), allowMissingColumns=True)
+
+
+def with_part_context(lines: DataFrame, geometry: str, line: str) -> DataFrame:
+    """Add to the rows of `merge_lines` what each part must know of the rest of the line that `line` names.
+
+    These are the `length_before` it, and the nearest other `point_before` and `point_after` it, which go round a
+    ring. They are 0 and null for a line in one part. `lines` are read twice, so their ids must be stable.
+    """
+    points = F.col(geometry)
+    outlines = lines.select(
+        line,
+        "part",
+        "closed",
+        line_length(points).alias("length"),
+        first_point(F.filter(points, lambda point: point != points[0])).alias("second"),
+        last_point(F.filter(points, lambda point: point != last_point(points))).alias("last_but_one"),
+    )
+    in_order = Window.partitionBy(line).orderBy("part")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def or_round_the_ring(neighbour: Column, far_end: Column) -> Column:
+        return F.coalesce(neighbour.over(in_order), F.when(F.col("closed"), far_end.over(whole)))
+
+    context = outlines.select(
+        line,
+        "part",
+        F.count("*").over(whole).alias("n_parts"),
+        (F.sum("length").over(in_order) - F.col("length")).alias("length_before"),
+        or_round_the_ring(F.lag("last_but_one"), F.last("last_but_one")).alias("point_before"),
+        or_round_the_ring(F.lead("second"), F.first("second")).alias("point_after"),
+    )
+    context = stage_table(context.where("n_parts > 1").drop("n_parts"), "part_context")
+    return lines.join(context, [line, "part"], "left").fillna(0.0, ["length_before"])
 
 
 def _joints(pieces: DataFrame, same: Sequence[str]) -> DataFrame:

@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.expressions import with_computed
 from trailspark.functions.geometry import first_point, is_ring, last_point, point, segment_length, segments
+from trailspark.operators.spatial.loops import without_loops
+from trailspark.schemas import LINE
 
 
 def offset_lines(lines: DataFrame, mitre_limit: float = 2.0) -> DataFrame:
     """Move each `way` to its left by `offset_m`, or to its right if that is negative.
 
     Corners are mitred, or bevelled where the mitre would be over `mitre_limit` offsets long. Inside a
-    tight bend a parallel would run backwards and loop, so the points that cause that are left out.
-    Rings stay closed. Lines of length 0 have no sides, and drop out.
+    tight bend a parallel would run backwards and loop, so such points are left out and loops are cut at their
+    crossing. Rings stay closed, and the parts of a longer line, which have a `point_before` or `point_after`,
+    stay joined. Lines of length 0 have no sides, and drop out.
     """
     rows = with_computed(lines, way=F.expr("filter(way, (p, i) -> NOT p <=> get(way, i - 1))"))
     rows = with_computed(rows.where(F.size("way") >= 2), _normals=F.transform(segments("way"), _left_normal))
-    rows = with_computed(rows, _corners=F.flatten(F.transform(_bends(), lambda bend: _corner(bend, mitre_limit))))
-    return rows.withColumn("way", F.filter("_corners", _runs_forward)["moved"]).select(*lines.columns)
+
+    def corner(bend: Column, index: Column) -> Column:
+        # The bevel between two parts belongs to the first of them.
+        points = _corner(bend, mitre_limit)
+        return F.when((index == 0) & F.isnotnull("point_before"), F.slice(points, -1, 1)).otherwise(points)
+
+    rows = with_computed(rows, _corners=F.flatten(F.transform(_bends(), corner)))
+    trimmed = F.arrow_udf(_trimmed, LINE)(F.filter("_corners", _runs_forward), "offset_m")
+    return rows.withColumn("way", trimmed).select(*lines.columns)
+
+
+def _trimmed(corners: pa.Array, offsets: pa.Array) -> pa.Array:
+    moved, vertex = (
+        corners.flatten().field(name).field("x").to_numpy() + 1j * corners.flatten().field(name).field("y").to_numpy()
+        for name in ("moved", "vertex")
+    )
+    points, line = without_loops(moved, vertex, corners.value_parent_indices().to_numpy(), offsets.to_numpy())
+    bounds = np.searchsorted(line, np.arange(len(corners) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"]))
 
 
 def _left_normal(segment: Column) -> Column:
@@ -30,8 +52,11 @@ def _left_normal(segment: Column) -> Column:
 def _bends() -> Column:
     """Each `vertex` with the normals `before` and `after` it. At its ends a ring closes, and a line goes straight."""
     first, last, closes = first_point("_normals"), last_point("_normals"), is_ring("way")
-    before = F.concat(F.array(F.when(closes, last).otherwise(first)), "_normals")
-    after = F.concat("_normals", F.array(F.when(closes, first).otherwise(last)))
+    arriving = _left_normal(segments(F.array("point_before", first_point("way")))[0])
+    leaving = _left_normal(segments(F.array(last_point("way"), "point_after"))[0])
+    before = F.when(F.isnotnull("point_before"), arriving).when(closes, last).otherwise(first)
+    after = F.when(F.isnotnull("point_after"), leaving).when(closes, first).otherwise(last)
+    before, after = F.concat(F.array(before), "_normals"), F.concat("_normals", F.array(after))
     return F.arrays_zip(F.col("way").alias("vertex"), before.alias("before"), after.alias("after"))
 
 

@@ -32,8 +32,11 @@ EDGES_PER_BAND = 32
 _CELL_SIZE = 256.0
 
 
-def ring_bands(rings: DataFrame) -> DataFrame:
-    """Replace `ring` by bands from `south`, included, to `north`, each with its `edges` and box."""
+def ring_bands(rings: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """Replace `ring` by bands from `south`, included, to `north`, each with its `edges` and box.
+
+    `parts` has further rings, each in several rows that agree in all other columns.
+    """
     others = [column for column in rings.columns if column != "ring"]
     is_small = F.size("ring") <= EDGES_PER_BAND + 1
     whole = rings.where(is_small).select(
@@ -44,10 +47,19 @@ def ring_bands(rings: DataFrame) -> DataFrame:
     # that band borders are exact.
     box = bounding_box("ring")
     vertical_travel = array_sum(F.transform(segments("ring"), lambda edge: F.abs(edge["y1"] - edge["y0"])))
-    wanted = F.greatest((box["ymax"] - box["ymin"]) * EDGES_PER_BAND, vertical_travel) / F.size("ring")
-    height = F.pow(2.0, F.floor(F.log2(F.greatest(wanted, F.lit(1e-3)))))
+
+    def height(south: Column, north: Column, travel: Column, n_points: Column) -> Column:
+        wanted = F.greatest((north - south) * EDGES_PER_BAND, travel) / n_points
+        return F.pow(2.0, F.floor(F.log2(F.greatest(wanted, F.lit(1e-3)))))
+
+    large = with_computed(
+        rings.where(~is_small), _height=height(box["ymin"], box["ymax"], vertical_travel, F.size("ring"))
+    )
+    if parts is not None:
+        shared = height(F.min(box["ymin"]), F.max(box["ymax"]), F.sum(vertical_travel), F.sum(F.size("ring")))
+        large = large.unionByName(parts.join(parts.groupBy(*others).agg(shared.alias("_height")), others))
     cut = (
-        explode_segments(with_computed(rings.where(~is_small), _height=height), "ring", "edge")
+        explode_segments(large, "ring", "edge")
         .selectExpr("*", "explode(sequence(floor(edge.y0 / _height), floor(edge.y1 / _height))) AS _band")
         .groupBy(*others, F.expr("_band * _height AS south"), F.expr("(_band + 1) * _height AS north"))
         .agg(F.collect_list("edge").alias("edges"))
@@ -80,13 +92,16 @@ def _on_boundary(x: Column, y: Column) -> Column:
     return F.exists("edges", holds)
 
 
-def points_in_rings(points: DataFrame, rings: DataFrame, eligible: Column | None = None) -> DataFrame:
+def points_in_rings(
+    points: DataFrame, rings: DataFrame, eligible: Column | None = None, parts: DataFrame | None = None
+) -> DataFrame:
     """One row per point (`x`, `y`) and closed `ring` that has it strictly inside.
 
-    The other columns of `rings` must tell its rows apart. `eligible` may rule out pairs.
+    The other columns of `rings` must tell its rows apart. `eligible` may rule out pairs. For `parts`, see
+    `ring_bands`.
     """
     x, y = F.col("x"), F.col("y")
-    bands = stage_table(ring_bands(rings), "ring_bands")
+    bands = stage_table(ring_bands(rings, parts), "ring_bands")
     pairs = box_join(points.withColumns(box_around(x, y)), bands, _CELL_SIZE).where("south <= y AND y < north")
     if eligible is not None:
         pairs = pairs.where(eligible)

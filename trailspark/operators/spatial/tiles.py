@@ -14,7 +14,7 @@ TILE_SIZE = 1000.0
 _SLIVER_M = 0.001
 
 
-def tile_of(x: Column, y: Column, tile_size: float) -> Column:
+def tile_of(x: Column, y: Column, tile_size: Column | float) -> Column:
     """The struct of `tile_x` and `tile_y`. A border belongs to the tile east or north of it."""
     return F.struct(F.floor(x / tile_size).alias("tile_x"), F.floor(y / tile_size).alias("tile_y"))
 

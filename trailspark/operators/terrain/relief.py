@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
+from trailspark.operators.joins import join_lookup
 from trailspark.operators.terrain.grid import (
     MAP_GRID,
     POST,
@@ -18,6 +19,7 @@ from trailspark.operators.terrain.grid import (
     neighbourhoods,
     valid_posts,
 )
+from trailspark.staging import stage_table
 
 OVERVIEW_FACTORS = (2, 4, 8, 16)
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -109,15 +111,22 @@ def sample_differences(
 
 
 def contour_differences(
-    contours: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID, tolerance_m: float = 5.0
+    contours: DataFrame,
+    dem: DataFrame,
+    grid: Grid = MAP_GRID,
+    tolerance_m: float = 5.0,
+    spreads: float = 6.0,
+    district_m: float = 4000.0,
 ) -> DataFrame:
     """Per contour line with a height and points, how far above the grid it claims to be.
 
-    A line `is_off` if its points miss the grid by more than `tolerance_m` on average, which by default
-    is half a contour interval. A `mean_m` as large as `mean_abs_m` points to a wrong height, not place.
+    Two surveys always differ, so a line is judged against the others of its square district. It `is_off` if
+    its signed `mean_m` or its `mean_abs_m` departs from their median by more than `spreads` median absolute
+    deviations, about four standard deviations by default, and by more than `tolerance_m`, half a contour
+    interval. Both are compared in whole decimetres, which bounds what a median has to remember.
     """
     points = contours.where("height IS NOT NULL").select("gid", "height", F.inline("the_geom"))
-    return (
+    lines = (
         drape(points, dem, grid)
         .withColumn("error", F.expr("height - elevation_m"))
         .groupBy("gid", "height")
@@ -125,6 +134,28 @@ def contour_differences(
             F.count("error").alias("n_compared"),
             F.avg("error").alias("mean_m"),
             F.avg(F.abs("error")).alias("mean_abs_m"),
+            F.struct(*(F.floor(F.min(axis) / district_m).alias(axis) for axis in "xy")).alias("district"),
         )
-        .withColumn("is_off", F.col("mean_abs_m") > tolerance_m)
+    )
+    lines = stage_table(lines, "contour_differences").selectExpr(
+        "*", "floor(10 * mean_m + 1e-6) AS signed", "floor(10 * mean_abs_m + 1e-6) AS absolute"
+    )
+    typical = lines.groupBy("district").agg(
+        F.median("signed").alias("_signed"), F.median("absolute").alias("_absolute")
+    )
+    lines = join_lookup(lines, typical, "district", "left").selectExpr(
+        "*", "abs(signed - _signed) AS shifted", "abs(absolute - _absolute) AS scattered"
+    )
+    limits = (
+        F.greatest(spreads * F.median(name), F.lit(10 * tolerance_m)).alias(f"_{name}")
+        for name in ("shifted", "scattered")
+    )
+    return join_lookup(lines, lines.groupBy("district").agg(*limits), "district", "left").selectExpr(
+        "gid",
+        "height",
+        "n_compared",
+        "mean_m",
+        "mean_abs_m",
+        "_signed / 10 AS district_mean_m",
+        "shifted > _shifted OR absolute - _absolute > _scattered AS is_off",
     )

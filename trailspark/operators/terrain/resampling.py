@@ -10,51 +10,77 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates, unproject_coordinates
 from trailspark.operators.terrain.grid import CORNERS, POST, SAMPLE_NO_DATA, Grid, bilinear, neighbourhoods
+from trailspark.staging import stage_table
 
 # Covers the flattening of the Earth, and the change of scale within one cell.
 _REACH_MARGIN = 1.02
 
+_MEASURED_POSITIONS = 10_000
+# The share of a step by which rounding may have moved a sample off its raster.
+_RASTER_TOLERANCE = 0.05
+
 
 class Spacing(NamedTuple):
-    """The arc seconds between a raster's samples, which count from 0° east and 0° north."""
+    """The arc seconds between a raster's samples, and from 0° east and 0° north to one of them."""
 
     lon: float
     lat: float
+    lon_origin: float = 0.0
+    lat_origin: float = 0.0
+
 
+def measure_spacing(samples: DataFrame) -> Spacing:
+    """The raster on which the samples lie. It is an error if they lie on none, or in a single row or column.
 
-SRTM_SPACING = Spacing(3.0, 3.0)
+    Each axis is estimated from its first distinct values, and then held against every sample.
+    """
+    steps, origins = [], []
+    for axis in ("lon", "lat"):
+        seconds = stage_table(samples.select(F.round(F.col(axis) * 3600, 3).alias("at")).dropna().distinct(), "axis")
+        first = np.array([row.at for row in seconds.orderBy("at").limit(_MEASURED_POSITIONS).collect()])
+        if len(first) < 2:
+            raise ValueError(f"The height samples have fewer than two values of {axis}, so they span no raster.")
+        gaps = np.diff(first)
+        step = round(float(gaps.sum() / np.rint(gaps / np.quantile(gaps, 0.5, method="lower")).sum()), 6)
+        in_steps = (F.col("at") - first[0]) / step
+        if not seconds.where(F.abs(in_steps - F.rint(in_steps)) > _RASTER_TOLERANCE).isEmpty():
+            raise ValueError(f"The height samples are not evenly spaced in {axis}. Average them onto cells instead.")
+        steps.append(step)
+        origins.append(float(first[0]))
+    return Spacing(*steps, *origins)
 
 
 def resample_dem(
     samples: DataFrame,
     cell_size: float,
-    spacing: Spacing = SRTM_SPACING,
     projection: TransverseMercator = POLAND_1992,
     no_data: float = SAMPLE_NO_DATA,
 ) -> DataFrame:
     """The posts of `Grid(cell_size)` that have four usable samples around them, with their `elevation`.
 
-    Samples at one position of the raster, as on the edge that two tiles share, count as their mean.
+    Their raster is found by `measure_spacing`. Samples at one position of it, as on the edge that two tiles
+    share, count as their mean. Without any usable sample, there are no posts.
     """
-    lon_step, lat_step = (seconds / 3600 for seconds in spacing)
-    nearest = {"grid_col": F.col("lon") / lon_step, "grid_row": F.col("lat") / lat_step}
-    raster = (
-        samples.where(F.col("elevation") != no_data)
-        .groupBy(*(F.rint(index).cast("int").alias(name) for name, index in nearest.items()))
-        .agg(F.avg("elevation").alias("elevation"))
-    )
+    usable = samples.where(F.col("elevation") != no_data).dropna(subset=["lon", "lat"])
+    spacing = Spacing(1.0, 1.0) if usable.isEmpty() else measure_spacing(samples)
+    lon_step, lat_step, lon_origin, lat_origin = (seconds / 3600 for seconds in spacing)
+    column, row = (F.col("lon") - lon_origin) / lon_step, (F.col("lat") - lat_origin) / lat_step
+    nearest = (F.rint(index).cast("int").alias(name) for name, index in zip(POST, (column, row)))
+    raster = usable.groupBy(*nearest).agg(F.avg("elevation").alias("elevation"))
     cells = (
         neighbourhoods(raster, CORNERS, Grid(no_data=None))
         .withColumnsRenamed({"grid_col": "west", "grid_row": "south"})
-        .withColumns({"lon": (F.col("west") + 0.5) * lon_step, "lat": (F.col("south") + 0.5) * lat_step})
+        .withColumn("lon", lon_origin + (F.col("west") + 0.5) * lon_step)
+        .withColumn("lat", lat_origin + (F.col("south") + 0.5) * lat_step)
     )
     posts = _posts_near(project_coordinates(cells, projection), lon_step, lat_step, cell_size, projection)
-    east, north = F.col("lon") / lon_step - F.col("west"), F.col("lat") / lat_step - F.col("south")
+    east, north = column - F.col("west"), row - F.col("south")
     return (
         unproject_coordinates(posts, projection)
         .where((F.floor(east) == 0) & (F.floor(north) == 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import BOX, bounding_box
 from trailspark.functions.markings import KCT, present_markings
-from trailspark.operators.graph.chains import merge_lines
+from trailspark.operators.graph.chains import SEGMENTS_PER_PART, merge_lines, with_part_context
 from trailspark.operators.joins import join_lookup
 from trailspark.operators.spatial.boxes import box_join
 from trailspark.operators.spatial.parallels import offset_lines
@@ -39,7 +39,7 @@ def tiled_tracks(tracks: DataFrame, tile_size: float = TILE_SIZE) -> DataFrame:
     return cut_into_tiles(tracks.groupBy("osm_id", "way").agg(*labels), "way", tile_size)
 
 
-def merged_strokes(tracks: DataFrame) -> DataFrame:
+def merged_strokes(tracks: DataFrame, segments_per_part: int = SEGMENTS_PER_PART) -> DataFrame:
     """Consecutive pieces of trail with the same markings as one line each; see `merge_lines`."""
     return merge_lines(
         track_pieces(tracks, *KCT),
@@ -47,6 +47,7 @@ def merged_strokes(tracks: DataFrame) -> DataFrame:
         same=KCT,
         rank=F.xxhash64("osm_id", "way"),
         summaries=[F.min("osm_id").alias("min_osm_id")],
+        segments_per_part=segments_per_part,
     ).drop("line_rank")
 
 
@@ -70,5 +71,6 @@ def offset_strokes(strokes: DataFrame, lane_width: float = LANE_WIDTH) -> DataFr
 
     Give it `merged_strokes`, so that colours neither swap sides nor jump where one way meets the next.
     """
+    strokes = with_part_context(stage_table(strokes, "strokes"), "way", "line_id")
     lanes = with_lanes(strokes).withColumn("offset_m", F.col("lane_offset") * lane_width)
-    return offset_lines(lanes.drop("lane_offset"))
+    return offset_lines(lanes).drop("lane_offset", "length_before", "point_before", "point_after")

@@ -31,7 +31,7 @@ _LEAST_STEP_M = 1e-6
 _TOP_SPEED, _EASIEST_GRADE, _SLOWDOWN = 100.0, -0.05, 3.5
 
 # Nobody walks a steeper grade. Where the terrain shows one, there are steps or it is an error.
-_STEEPEST_GRADE = 1.0
+STEEPEST_GRADE = 1.0
 
 # A way with less than this inside a reserve only grazes it.
 _LEAST_INSIDE_M = 0.01
@@ -59,38 +59,52 @@ def _ascent(rise: Column) -> Column:
     return F.sum(F.when(rise >= _LEAST_STEP_M, rise).otherwise(0.0))
 
 
-def _minutes(rise: Column) -> Column:
+def _minutes(rise: Column, steepest_grade: float) -> Column:
     """Aggregate: the time that `_steps` take by Tobler's hiking function (1993). Unknown terrain is flat."""
     grade = F.coalesce(F.try_divide(rise, "run"), F.lit(0.0))
-    walked = F.least(F.greatest(grade, F.lit(-_STEEPEST_GRADE)), F.lit(_STEEPEST_GRADE))
+    walked = F.least(F.greatest(grade, F.lit(-steepest_grade)), F.lit(steepest_grade))
     return F.sum(F.col("run") / _TOP_SPEED * F.exp(_SLOWDOWN * F.abs(walked - _EASIEST_GRADE)))
 
 
-def walking_times(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
-    """Per trail way, the minutes it takes to walk as stored and the other way, and its steepest grade."""
+def _unknown_length() -> Column:
+    """Aggregate: the length of those `_steps` that lack a height at either end."""
+    return F.expr("sum(if(rise IS NULL, run, 0D)) AS unknown_m")
+
+
+def walking_times(
+    tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID, steepest_grade: float = STEEPEST_GRADE
+) -> DataFrame:
+    """Per trail way, the minutes it takes to walk as stored and the other way, and its steepest grade.
+
+    `unknown_m` of it has no known slope and is timed as flat. Any steeper step is timed at `steepest_grade`.
+    """
     return (
         _steps(track_pieces(tracks), dem, grid)
         .groupBy("osm_id")
         .agg(
             F.sum("run").alias("length_m"),
-            _minutes(F.col("rise")).alias("forward_min"),
-            _minutes(-F.col("rise")).alias("backward_min"),
+            _unknown_length(),
+            _minutes(F.col("rise"), steepest_grade).alias("forward_min"),
+            _minutes(-F.col("rise"), steepest_grade).alias("backward_min"),
             F.max(F.abs(F.try_divide("rise", "run"))).alias("max_grade"),
         )
     )
 
 
-def signpost_times(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFrame:
+def signpost_times(
+    tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID, steepest_grade: float = STEEPEST_GRADE
+) -> DataFrame:
     """Per junction or dead end and trail that leaves it: where the next one is, how far, and how long it takes.
 
-    A ring that touches no other trail has nowhere to put a signpost, and gives no rows.
+    A ring that touches no other trail has nowhere to put a signpost, and gives no rows. `unknown_m` and
+    `steepest_grade` are as in `walking_times`.
     """
     place, order = F.struct("x", "y"), F.struct("part", "pos")
     first, last = F.min_by(place, order), F.max_by(place, order)
 
     def walk(start: Column, end: Column, rise: Column) -> Column:
         ends = (point[axis].alias(f"{name}_{axis}") for name, point in (("from", start), ("to", end)) for axis in "xy")
-        return F.struct(*ends, _ascent(rise).alias("ascent_m"), _minutes(rise).alias("minutes"))
+        return F.struct(*ends, _ascent(rise).alias("ascent_m"), _minutes(rise, steepest_grade).alias("minutes"))
 
     return (
         _steps(sections(tracks).where("NOT closed").select("line_id", "part", "way", *KCT), dem, grid)
@@ -98,6 +112,7 @@ def signpost_times(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) ->
         .agg(
             F.array(walk(first, last, F.col("rise")), walk(last, first, -F.col("rise"))).alias("walks"),
             F.sum("run").alias("length_m"),
+            _unknown_length(),
             colours_in_group().alias("colours"),
         )
         .select(F.inline("walks"), "length_m", "colours")
@@ -120,12 +135,15 @@ def climbs(tracks: DataFrame, dem: DataFrame, grid: Grid = MAP_GRID) -> DataFram
     )
 
 
-def unbridged_crossings(tracks: DataFrame, lines: DataFrame) -> DataFrame:
-    """Trail ways that cross a waterway or railway with no bridge or tunnel on either, and no shared point.
+def unbridged_crossings(tracks: DataFrame, lines: DataFrame, ways: DataFrame) -> DataFrame:
+    """Trail ways that cross a waterway or railway with no bridge, tunnel or ford on either, and no shared point.
 
-    `lines` is the table that the import writes, with one row per way.
+    `lines` is the table that the import writes, with one row per way. Fords are not drawn, so only the raw
+    `ways` have that tag. A ford that is mapped as a node is a shared point.
     """
+    fords = ways.where(tag("ford") != "no").select(F.col("id").alias("osm_id"))
     on_the_ground = lines.where("coalesce(bridge, 'no') = 'no' AND coalesce(tunnel, 'no') = 'no'")
+    on_the_ground = on_the_ground.join(fords, "osm_id", "left_anti")
     obstacle = F.coalesce(*(F.concat(F.lit(f"{key}="), key) for key in OBSTACLE_KEYS))
     trails, obstacles = stage_tables(
         trails=on_the_ground.join(tracks, "osm_id", "left_semi").select("osm_id", "way"),

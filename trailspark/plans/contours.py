@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.contour_style import HIKING_CONTOURS, ContourStyle
+from trailspark.functions.geometry import Box
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.wkt import line_to_wkt
 from trailspark.operators.contours import labelling, loading, shapes, styling
 from trailspark.operators.contours.tracing import CONTOUR_INTERVAL, trace_contours
+from trailspark.operators.graph.chains import SEGMENTS_PER_PART
 from trailspark.operators.spatial.tiles import TILE_SIZE, cut_into_tiles
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
 from trailspark.parallel import concurrently
@@ -21,7 +23,7 @@ from trailspark.plans.stages import resume_or_build
 from trailspark.plans.terrain import grid_of, prepare_grid
 from trailspark.schemas import CONTOUR_TEXT, CONTOURS, DEM, SAMPLES
 from trailspark.sources.folder import TableFolder
-from trailspark.sources.layout import replace_clustered, replace_tiled
+from trailspark.sources.layout import LAYOUT_COLUMNS, read_area, replace_clustered, replace_tiled
 from trailspark.staging import stage_table, temporary_staging
 
 QUARANTINE = "contour_quarantine"
@@ -40,12 +42,20 @@ class LoadedContours(NamedTuple):
 
 
 @temporary_staging()
-def generate_contours(source: TableFolder, target: TableFolder, interval: float = CONTOUR_INTERVAL) -> DataFrame:
-    """Trace the source's height grid and write the lines as the text that `load_contours` takes."""
-    text = trace_contours(source.read(DEM), interval, grid_of(source)).select(
+def generate_contours(
+    source: TableFolder,
+    target: TableFolder,
+    interval: float = CONTOUR_INTERVAL,
+    segments_per_part: int = SEGMENTS_PER_PART,
+) -> DataFrame:
+    """Trace the source's height grid and write the lines as the text that `load_contours` takes.
+
+    The rows of a very long line share a `line_id`, which every table made from them keeps.
+    """
+    text = trace_contours(source.read(DEM), interval, grid_of(source), segments_per_part).select(
         F.col("gid").alias("fid"), "height", line_to_wkt("the_geom").alias("wkt"), "line_id", "part", "closed"
     )
-    return target.replace(CONTOUR_TEXT.name, text)
+    return target.replace(CONTOUR_TEXT.name, text, properties={"srid": source.properties(DEM.name).get("srid")})
 
 
 def publish_contours(
@@ -76,9 +86,14 @@ def publish_features(
     style: ContourStyle = HIKING_CONTOURS,
     properties: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Write the styled contours with their geometry, each scale in a folder of its own."""
+    """Write the styled contours with their geometry, each scale in a folder of its own and laid out by area."""
     features = styling.contour_map(source.read(CONTOURS), scales, style)
-    return target.replace(FEATURES, features, partition_by=["map_scale"], properties=properties)
+    return replace_clustered(target, FEATURES, features, "the_geom", split_by=["map_scale"], properties=properties)
+
+
+def features_in_view(folder: TableFolder, scale: int, area: Box) -> DataFrame:
+    """The published features that one map view shows. Other scales and distant sheets are not read."""
+    return read_area(folder, FEATURES, area).where(F.col("map_scale") == scale).drop(*LAYOUT_COLUMNS)
 
 
 @temporary_staging()

@@ -20,7 +20,7 @@ from trailspark.operators.terrain.grid import (
     crop_dem,
     warp_dem,
 )
-from trailspark.operators.terrain.resampling import SRTM_SPACING, Spacing, resample_dem
+from trailspark.operators.terrain.resampling import resample_dem
 from trailspark.operators.terrain.voids import fill_voids
 from trailspark.schemas import DEM, SAMPLES
 from trailspark.sources.delimited import read_xyz
@@ -37,6 +37,11 @@ def grid_of(folder: TableFolder) -> Grid:
     return Grid(**recorded) if recorded else MAP_GRID
 
 
+def _inherited_layout(source: TableFolder) -> dict[str, Any]:
+    """The properties of a grid with the source's posts and projection, and nulls for missing heights."""
+    return {"grid": asdict(replace(grid_of(source), no_data=None)), "srid": source.properties(DEM.name).get("srid")}
+
+
 def import_samples(tiles_path: str, target: TableFolder) -> DataFrame:
     """Replace the height samples by those of a folder of SRTM tiles."""
     return target.replace(SAMPLES.name, read_hgt_folder(target.spark, tiles_path))
@@ -70,17 +75,17 @@ def prepare_grid(
     return target.replace(DEM.name, warp_dem(source.read(SAMPLES), projection, cell_size, no_data), properties=layout)
 
 
+@temporary_staging()
 def resample_grid(
     source: TableFolder,
     target: TableFolder,
     cell_size: float,
-    spacing: Spacing = SRTM_SPACING,
     projection: TransverseMercator = POLAND_1992,
     no_data: float = SAMPLE_NO_DATA,
 ) -> DataFrame:
     """Replace the height grid by one interpolated between the height samples, which may be finer than they are."""
     layout = {"grid": asdict(Grid(cell_size, no_data=None)), "srid": projection.srid}
-    posts = resample_dem(source.read(SAMPLES), cell_size, spacing, projection, no_data)
+    posts = resample_dem(source.read(SAMPLES), cell_size, projection, no_data)
     return target.replace(DEM.name, posts, properties=layout)
 
 
@@ -89,16 +94,15 @@ def crop_grid(source: TableFolder, target: TableFolder, area: Box) -> DataFrame:
     grid = grid_of(source)
     first = grid.posts_in(area)
     origin = [grid.origin_x + first.xmin * grid.cell_size, grid.origin_y + first.ymin * grid.cell_size]
-    layout = {"grid": asdict(replace(grid, no_data=None)), "offset_origin": origin}
+    layout = {**_inherited_layout(source), "offset_origin": origin}
     return target.replace(DEM.name, crop_dem(source.read(DEM), area, grid), properties=layout)
 
 
 @temporary_staging()
 def fill_grid(source: TableFolder, target: TableFolder) -> DataFrame:
     """Write the whole grid with its voids filled."""
-    grid = grid_of(source)
-    layout = {"grid": asdict(replace(grid, no_data=None))}
-    return target.replace(DEM.name, fill_voids(source.read(DEM), grid), properties=layout)
+    filled = fill_voids(source.read(DEM), grid_of(source))
+    return target.replace(DEM.name, filled, properties=_inherited_layout(source))
 
 
 def build_overviews(

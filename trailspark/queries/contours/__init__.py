@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions import contour_style
 from trailspark.functions.expressions import with_computed
-from trailspark.functions.geometry import BOX, bounding_box, enclosing_box, line_length, measures, n_items
+from trailspark.functions.geometry import bounding_box, enclosing_box, line_length, measures, n_items
 from trailspark.functions.wkt import line_from_wkt
 from trailspark.operators.contours import shapes, styling, tracing
 from trailspark.operators.spatial.tiles import length_per_tile
@@ -69,12 +69,10 @@ def load_contours(spark: SparkSession, folder: str, output: str | None = None) -
 
 def build_contour_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the terrain workflow from samples to styled features, and total the lines by scale and height."""
-    target = output_folder(spark, output)
-    features = jobs.build_contour_map(TableFolder(spark, folder), target)
+    features = jobs.build_contour_map(TableFolder(spark, folder), output_folder(spark, output))
     styled_height = ("map_scale", "height", "layer", "width", "labelled")
     return (
         features.withColumns({"length_m": line_length("the_geom"), "height": F.col("rounded_height")})
-        .join(target.read(CONTOURS.name).select("gid", "line_id", "closed"), "gid")
         .groupBy("line_id", "closed", *styled_height)
         .agg(F.sum("length_m").alias("length_m"))
         .groupBy(*styled_height)
@@ -149,16 +147,15 @@ def contour_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def contour_label_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write where heights are printed at each map scale: clear of sharp bends, tile seams and each other."""
-    return jobs.publish_labels(TableFolder(spark, folder), output_folder(spark, output)).select(
+    return jobs.publish_labels(TableFolder(spark, folder), output_folder(spark, output), STANDARD_SCALES).select(
         "map_scale", "gid", "layer", "height", "text", "x", "y", "angle_deg", "width_m", "height_m", "bend_deg"
     )
 
 
 def contours_in_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The styled lines that each requested map view shows, by its area and its scale."""
-    windows = read(spark, folder, WINDOWS).select("window_id", "map_scale", *BOX).distinct()
-    shown = styling.contours_in_windows(read(spark, folder, CONTOURS), windows)
-    return shown.select("window_id", "gid", "layer", "height", "width", "labelled")
+    shown = styling.contours_in_windows(read(spark, folder, CONTOURS), styling.views(read(spark, folder, WINDOWS)))
+    return shown.select(F.explode("window_ids").alias("window_id"), "gid", "layer", "height", "width", "labelled")
 
 
 def cut_contours_into_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailspark.functions.geometry import Box
 from trailspark.operators.terrain import grid, peaks, prominence, relief
-from trailspark.operators.terrain.resampling import Spacing
 from trailspark.plans import terrain as jobs
 from trailspark.queries import output_folder, read, read_grid
 from trailspark.schemas import NODES, SAMPLES
@@ -15,9 +14,6 @@ from trailspark.sources.folder import TableFolder
 # In metres of the map's projection.
 MAP_AREA = Box(250_400, 200_300, 700_000, 650_000)
 
-# In arc seconds; about 50 m each way at the map's latitude.
-SAMPLE_SPACING = Spacing(lon=2.5, lat=1.5)
-
 
 def prepare_dem(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish a height grid of 100 m cells from unprojected height samples."""
@@ -29,15 +25,9 @@ def warp_dem(spark: SparkSession, folder: str) -> DataFrame:
     return grid.warp_dem(read(spark, folder, SAMPLES))
 
 
-def resample_dem(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    cell_size: float = 25.0,
-    spacing: Spacing = SAMPLE_SPACING,
-) -> DataFrame:
+def resample_dem(spark: SparkSession, folder: str, output: str | None = None, cell_size: float = 25.0) -> DataFrame:
     """Publish a gapless height grid that is finer than the samples, for smooth contours at large scales."""
-    return jobs.resample_grid(TableFolder(spark, folder), output_folder(spark, output), cell_size, spacing)
+    return jobs.resample_grid(TableFolder(spark, folder), output_folder(spark, output), cell_size)
 
 
 def crop_dem(spark: SparkSession, folder: str, output: str | None = None, area: Box = MAP_AREA) -> DataFrame:

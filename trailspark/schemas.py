@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -38,10 +39,16 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and the columns that a reader needs from it. It may have more."""
+    """A table's name and the columns that a reader needs from it. Of any others, readers get the `optional` ones."""
 
     name: str
     schema: StructType
+    optional: tuple[StructField, ...] = ()
+
+    def schema_among(self, present: list[str]) -> StructType:
+        """The columns to read from a stored table that has those `present`."""
+        self.require_columns(present)
+        return StructType([*self.schema, *(field for field in self.optional if field.name in present)])
 
     def require_columns(self, present: list[str]) -> None:
         """Fail unless all declared columns are present; Spark would read a missing one as null."""
@@ -82,8 +89,10 @@ RELS = Table("planet_osm_rels", _struct(id=LONG, parts=IDS))
 
 SAMPLES = Table("elevation_samples", _struct(tile=TEXT, lon=DOUBLE, lat=DOUBLE, elevation=INT))
 DEM = Table("dem", _struct(grid_col=INT, grid_row=INT, elevation=DOUBLE))
-CONTOUR_TEXT = Table("contour_wkt", _struct(fid=LONG, height=DOUBLE, wkt=TEXT))
-CONTOURS = Table("contour", _struct(gid=LONG, height=DOUBLE, the_geom=LINE))
+# A traced line too long for one row has several, with one `line_id` and rising `part`. `closed` is of the whole.
+LINE_PARTS = tuple(_struct(line_id=LONG, part=INT, closed=BooleanType()))
+CONTOUR_TEXT = Table("contour_wkt", _struct(fid=LONG, height=DOUBLE, wkt=TEXT), LINE_PARTS)
+CONTOURS = Table("contour", _struct(gid=LONG, height=DOUBLE, the_geom=LINE), LINE_PARTS)
 WINDOWS = Table(
     "map_windows",
     _struct(

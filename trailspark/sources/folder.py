@@ -60,11 +60,9 @@ class TableFolder:
         version = self._current(table.name)
         if version:
             rows = self._rows(table.name, version)
-            table.require_columns(rows.columns)
-            return rows.select(*table.schema.names)
+            return rows.select(*table.schema_among(rows.columns).names)
         path = self._plain_location(table.name)
-        table.require_columns(self.spark.read.parquet(path).columns)
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self.spark.read.schema(table.schema_among(self.spark.read.parquet(path).columns)).parquet(path)
 
     def read_stream(self, table: Table, **options: str | int) -> DataFrame:
         """A plain Parquet table as a stream of the files that are, or will be, delivered to it."""
@@ -126,7 +124,7 @@ class TableFolder:
         return version.properties if version else {}
 
     def location(self, name: str) -> str:
-        """The folder to hand to other tools. It holds the table as of its last `replace`."""
+        """The folder of the table's last `replace`. Merges since then are not in it; `exports.export` gives all."""
         version = self._current(name)
         return f"{self.path}/{name}/{version.rows}" if version else self._plain_location(name)
 
