@@ -136,6 +136,7 @@ def signpost_times(duck: Duck) -> list[dict]:
             "ascent_m": sum((rise for _, rise in steps if rise >= 1e-6), 0.0),
             "minutes": sum(0.06 * run / speed for (run, _), speed in zip(steps, km_per_hour)),
             "length_m": length(path),
+            "unknown_m": sum((math.dist(a, b) for a, b in pairwise(path) if None in (ground[a], ground[b])), 0.0),
             "colours": ",".join(c for c in COLOURS if any(f"kct_{c}" in links[a][b] for a, b in pairwise(path))),
         }
 
@@ -229,24 +230,90 @@ def _rings_of(ways: list[list[int]]) -> list[list[int]] | None:
     return rings
 
 
-def assemble_multipolygons(duck: Duck) -> list[dict]:
+def _multipolygons(duck: Duck) -> dict[int, list[list[list[Point]]] | None]:
+    """Per relation, its outer and its inner rings, if it is sound."""
     place = {row["id"]: (row["x"], row["y"]) for row in defined_rows(duck, "project_coordinates")}
     ways = sql_rows(duck, "SELECT id, refs FROM osm_ways WHERE len(refs) >= 2")
     refs = {way["id"]: way["refs"] for way in ways if all(ref in place for ref in way["refs"])}
-    result = []
+    result = {}
     relations = "SELECT DISTINCT id, members FROM osm_relations WHERE tags['type'] = 'multipolygon'"
     for relation in sql_rows(duck, relations):
         members = {(m["ref"], m["role"] == "inner") for m in relation["members"] or () if m["type"] == "way"}
-        row = {"id": relation["id"], "assembled": False, "n_outer": None, "n_inner": None, "way_area": None}
+        result[relation["id"]] = None
         if all(way in refs for way, _ in members):
             outer, inner = (_rings_of([refs[way] for way, is_inner in members if is_inner == side]) for side in (0, 1))
             if outer and inner is not None:
-                gross, holes = (sum(area([place[node] for node in ring]) for ring in side) for side in (outer, inner))
-                row |= {"assembled": True, "n_outer": len(outer), "n_inner": len(inner), "way_area": gross - holes}
+                result[relation["id"]] = [[[place[node] for node in ring] for ring in side] for side in (outer, inner)]
+    return result
+
+
+def assemble_multipolygons(duck: Duck) -> list[dict]:
+    result = []
+    for relation, sides in _multipolygons(duck).items():
+        row = {"id": relation, "assembled": False, "n_outer": None, "n_inner": None, "way_area": None}
+        if sides:
+            gross, holes = (sum(map(area, side)) for side in sides)
+            row |= {"assembled": True, "n_outer": len(sides[0]), "n_inner": len(sides[1]), "way_area": gross - holes}
         result.append(row)
     return result
 
 
+def _steps_in_tiles(points: Sequence[Point], size: float) -> Iterable[tuple[Point, Point]]:
+    for a, b in pairwise(points):
+        borders = [(k, size * n) for k in (0, 1) for n in range(*sorted(int(end[k] // size) + 1 for end in (a, b)))]
+        cuts = sorted({0, 1, *((border - a[k]) / (b[k] - a[k]) for k, border in borders)})
+        yield from pairwise((a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1])) for t in cuts)
+
+
+def areas_in_tiles(ring: Sequence[Point], size: float) -> dict[tuple[int, int], float]:
+    """By summing, for every step of the ring, the part of each tile that lies south of it."""
+    areas, lowest = defaultdict(float), int(min(y for _, y in ring) // size)
+    for (x0, y0), (x1, y1) in _steps_in_tiles(ring, size):
+        for row in range(lowest, int((y0 + y1) / 2 // size) + 1):
+            areas[int((x0 + x1) / 2 // size), row] += (x0 - x1) * min(size, (y0 + y1) / 2 - row * size)
+    return {tile: -value if sum(areas.values()) < -1e-6 else value for tile, value in areas.items()}
+
+
+def build_base_map(duck: Duck, size: float = 1000.0) -> list[dict]:
+    lengths, areas, rings = defaultdict(float), defaultdict(float), []
+    for row in sql_rows(duck, f"SELECT id, way, is_polygon FROM ({definition_sql('feature_rows')})"):
+        if row["is_polygon"]:
+            rings.append(("polygon", row["id"], 1, coordinates(row["way"])))
+        elif row["is_polygon"] is not None:
+            for a, b in _steps_in_tiles(coordinates(row["way"]), size):
+                lengths[*(int((a[k] + b[k]) / 2 // size) for k in (0, 1)), "line", row["id"]] += math.dist(a, b)
+    for relation, sides in _multipolygons(duck).items():
+        rings += [("multipolygon", relation, sign, ring) for sign, side in zip((1, -1), sides or ()) for ring in side]
+    for kind, feature, sign, ring in rings:
+        for tile, value in areas_in_tiles(ring, size).items():
+            areas[*tile, kind, feature] += sign * value
+    points = defined_rows(duck, "import_points")
+    rows = [(int(row["x"] // size), int(row["y"] // size), "point", row["osm_id"], None, None) for row in points]
+    rows += [(*key, value, None) for key, value in lengths.items() if value > 0.001]
+    rows += [(*key, None, value) for key, value in areas.items() if value > 0.01]
+    return [dict(zip(("tile_x", "tile_y", "kind", "id", "length_m", "area_m2"), row)) for row in rows]
+
+
+def select_name_labels(duck: Duck) -> list[dict]:
+    def rank(point: dict) -> tuple:
+        height = re.fullmatch(r" *(-?[0-9]+(?:[.,][0-9]+)?)(?: ?m)? *", point["ele"] or "")
+        known = (point["population"], height and float(height[1].replace(",", ".")))
+        return *(math.inf if value is None else -value for value in known), point["osm_id"]
+
+    named = sorted((row for row in defined_rows(duck, "import_points") if (row["name"] or "").strip(" ")), key=rank)
+    result = []
+    for scale in (10_000, 25_000, 50_000, 100_000):
+        shown = {}
+        for point in named:
+            place = point["x"], point["y"]
+            rival = next((other for other in shown if math.dist(place, shown[other]) < scale / 100), None)
+            if rival is None:
+                shown[point["osm_id"]] = place
+            described = {name: point[name] for name in ("osm_id", "name")}
+            result.append({"map_scale": scale, **described, "shown": rival is None, "hidden_by": rival})
+    return result
+
+
 def nearest_sources(links: Iterable[tuple[int, int, float]], sources: Iterable[int]) -> dict[int, tuple]:
     """Per node, the distance to its nearest source and that source, by Dijkstra's algorithm."""
     neighbours = defaultdict(list)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from tests.support import deliver, line, rows_of
 from trailspark.cli import main
 from trailspark.plans.database import FETCHABLE
+from trailspark.plans.projections import ProjectionConflictError
 from trailspark.queries.catalogue import QUERIES
 from trailspark.schemas import CONTOUR_TEXT, CONTOURS, SAMPLES, MissingColumnsError
 from trailspark.sources.folder import TableFolder
@@ -28,12 +29,14 @@ EXTRACT = """<osm>
 def test_from_xml_files_to_geojson(tmp_path, target):
     (downloads := tmp_path / "downloads").mkdir()
     (downloads / "area.osm").write_text(EXTRACT)
-    utm = ["--projection", "25834"]
-    main(["import", str(downloads), target.path, *utm])
-    main(["tracks", target.path, target.path, "--simple", *utm])
-    main(["track-geojson", target.path, target.path, *utm])
-
-    (feature,) = (json.loads(row["value"]) for row in rows_of(target.read("track_geojson")))
+    main(["import", str(downloads), target.path, "--projection", "25834"])
+    main(["tracks", target.path, target.path, "--simple"])
+    main(["track-geojson", target.path, target.path])
+    for job in ("tracks", "track-geojson"):
+        with pytest.raises(ProjectionConflictError, match="EPSG:25834"):
+            main([job, target.path, target.path, "--projection", "2180"])
+
+    (feature,) = (json.loads(row["value"]) for row in rows_of(target.spark.read.text(f"{target.path}/track_geojson")))
     assert {name: value for name, value in feature["properties"].items() if value} == {
         "osm_id": 5,
         "name": "Ridge",
@@ -87,6 +90,7 @@ def test_map_tables_go_to_a_database_and_come_back(spark, tmp_path, target, data
     main(["load-contours", deliver(tmp_path, CONTOUR_TEXT, [(1, 640.5, "LINESTRING (0.1 0,3 4)")]), target.path])
     main(["to-database", target.path, database_url, "--write", "planet_osm_point", "planet_osm_polygon", *FETCHABLE])
     assert spark.read.jdbc(database_url, "planet_osm_point").first().tourism == "alpine_hut"
+    assert {"osmc:symbol", "addr:housenumber"} <= set(spark.read.jdbc(database_url, "planet_osm_line").columns)
     assert spark.read.jdbc(database_url, "contour").columns == ["gid", "fid", "height", "the_geom", "srid"]
 
     fetched = TableFolder(spark, str(tmp_path / "fetched"))

@@ -1,10 +1,13 @@
 """Trail geometry for renderers: tiles, parallel strokes and GeoJSON."""
 
 import json
-from itertools import pairwise
+import math
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import LINE_TYPE, assert_same_rows, coordinates, defined_rows, frame, line, rows_of
@@ -15,6 +18,7 @@ from trailspark.operators.trails.drawing import merged_strokes, offset_strokes
 from trailspark.plans import trails as jobs
 from trailspark.queries import trails as queries
 from trailspark.schemas import LINES
+from trailspark.sources.folder import TableFolder
 from trailspark.sources.layout import read_tile
 
 
@@ -70,6 +74,39 @@ def test_a_hairpin_throws_no_spike(spark):
         assert all(min(brute_force.distance_to_segment(p, *step) for step in pairwise(hairpin)) <= 2 for p in parallel)
 
 
+def _crosses_itself(points):
+    def side(a, b, c):
+        return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+    return any(
+        side(a, b, c) * side(a, b, d) < -1e-9 and side(c, d, a) * side(c, d, b) < -1e-9
+        for (a, b), (c, d) in combinations(pairwise(points), 2)
+    )
+
+
+def test_a_bend_tighter_than_the_offset_leaves_no_loop(spark):
+    bend = [(0.3 * math.sin(step / 4), 0.3 - 0.3 * math.cos(step / 4)) for step in range(11)]
+    for parallel in _parallels(
+        spark, [*((x, 0) for x in range(-20, 0)), *bend, *((-0.8 * k, 0.6 + 0.6 * k) for k in range(1, 20))]
+    ):
+        assert not _crosses_itself(parallel)
+
+
+def test_the_parallels_of_a_line_in_parts_stay_joined(spark):
+    corners = [(0, 0), (20, 0), (20, 20), (0, 20), (0, 0)]
+    rows = [{"osm_id": 1, "kct_red": "yes", "kct_blue": "ski", "way": line(*side)} for side in pairwise(corners)]
+    parts = rows_of(offset_strokes(merged_strokes(frame(spark, LINES, rows), segments_per_part=1), lane_width=2.0))
+    assert len(parts) == 8
+    assert {value for part in parts for point in coordinates(part["way"]) for value in point} == {-1, 1, 19, 21}
+
+
+def test_sample_parallels_cross_themselves_only_where_their_lines_do(spark, data, target):
+    tracks = jobs.extract_full(TableFolder(spark, data), target)
+    tangled = {row["min_osm_id"] for row in rows_of(merged_strokes(tracks)) if _crosses_itself(coordinates(row["way"]))}
+    lanes = rows_of(jobs.publish_colour_strokes(tracks, target))
+    assert {row["min_osm_id"] for row in lanes if _crosses_itself(coordinates(row["way"]))} <= tangled
+
+
 def test_every_colour_of_every_stroke_gets_a_parallel_of_about_its_length(spark, data, duck):
     strokes = [stroke for stroke in brute_force.merge_track_chains(duck) if stroke["length_m"] > 0]
     lanes = [(stroke, name) for stroke in strokes for name in KCT if stroke[name] is not None]
@@ -83,8 +120,13 @@ def test_every_colour_of_every_stroke_gets_a_parallel_of_about_its_length(spark,
 def test_geojson_files_hold_one_feature_per_line(spark, target):
     properties = {"osm_id": 2**53 + 1, "name": 'a "b"\n\\ Żleb ', "ref": "", "route": None}
     rows = [{**properties, "way": line((500_000, 459_309.209), (637_253.161, 461_197.243))}, {"osm_id": 2}]
-    jobs.export_geojson(frame(spark, LINES, rows).select(*properties, "way"), target)
-    files = Path(target.location(jobs.TRACK_FEATURES)).glob("part-*")
+    for _ in range(2):
+        jobs.export_geojson(frame(spark, LINES, rows).select(*properties, "way"), target)
+    with pytest.raises(PySparkException, match="stopped"):
+        jobs.export_geojson(
+            frame(spark, LINES, rows).withColumn("name", F.raise_error("stopped").cast("string")), target
+        )
+    files = Path(target.path, jobs.TRACK_FEATURES).rglob("part-*")
     (feature,) = (json.loads(text) for file in files for text in file.read_text().splitlines())
     degrees = [pytest.approx([19, 52], abs=1e-7), pytest.approx([21, 52], abs=1e-7)]
     geometry = {"type": "LineString", "coordinates": degrees}

@@ -12,6 +12,7 @@ from tests import awkward, brute_force
 from tests.support import SOME_TIME, assert_same_rows, configured, deliver, frame, open_tables, rows_of, sql_rows
 from trailspark.functions.projection import utm_zone
 from trailspark.functions.tags import TagStyle
+from trailspark.operators.osm import relations
 from trailspark.operators.osm.areas import multipolygon_areas, multipolygon_rings
 from trailspark.operators.osm.relations import nested_ways
 from trailspark.plans import osm as jobs
@@ -24,6 +25,7 @@ from trailspark.sources import xml_splitting
 from trailspark.sources.folder import TableFolder
 from trailspark.sources.osm_xml import read_osm, read_xml_folder
 from trailspark.sources.xml_parsing import Document
+from trailspark.staging import stage_table
 
 HUT = """<osm>
  <node id="1" lat="52" lon="19" version="{version}" timestamp="2020-01-02T03:04:05">
@@ -127,6 +129,7 @@ def test_huge_files_give_the_same_rows_when_many_tasks_read_them(spark, tmp_path
     refs = "".join(f'<nd ref="{i}"/>' for i in range(200))
     nodes = "\r\n".join(f'<node id="{i}" lat="1" lon="2"><tag k="name" v="Żleb > {i}"/></node>' for i in range(90))
     good = f'<?xml version="1.0"?><osm version="0.6"><bounds/>{nodes}<way id="1">{refs}</way><way id="2"/></osm>\n'
+    entities = """<!DOCTYPE osm [<!ENTITY z "Żleb"><!ENTITY w "<way id='7'/>">]>"""
     files = {
         "good.osm": good,
         "no elements.osm": f"<osm>{'<note/>' * 200}</osm>",
@@ -134,16 +137,29 @@ def test_huge_files_give_the_same_rows_when_many_tasks_read_them(spark, tmp_path
         "cut-off.osm": good[:-3],
         "damaged.osm": good.replace('id="45"', 'id="45'),
         "other-root.osm": good.replace("osm", "html"),
+        "comments.osm": f"<!-- {nodes} --><osm><way id='1'/><!-- <![CDATA[ {nodes} -->{nodes}</osm><!-- {nodes} -->",
+        "cdata.osm": f"<osm><![CDATA[ <!-- </osm> {nodes} ]]><way a='/> -->'></way><?x {nodes} ?>{nodes}</osm>",
+        "nested.osm": f"<osm><old>{nodes}</old><way id='1'>{nodes}</way><way id='2'/></osm>",
+        "entities.osm": f"{entities}<osm>&w;{nodes.replace('Żleb', '&z;')}</osm>",
+        "open-comment.osm": f"<osm>{nodes}<!-- {nodes}</osm>",
+        "two-roots.osm": f"<osm>{nodes}</osm><osm>{nodes}</osm>",
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     (tmp_path / "good.osm.gz").write_bytes(gzip.compress(good.encode()))
+    (tmp_path / "cut-off.osm.gz").write_bytes(gzip.compress(good.encode())[:-40])
+    for encoding in ("ISO-8859-2", "UTF-16"):
+        (tmp_path / f"{encoding}.osm").write_bytes(good.replace("?>", f' encoding="{encoding}"?>').encode(encoding))
     whole = rows_of(_parsed_files(spark, tmp_path))
-    tiny = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": "2999",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "11",
+    }
     with configured(spark, tiny):
-        split = rows_of(_parsed_files(spark, tmp_path, whole_file_bytes=100))
-    assert_same_rows(*([row for row in rows if row["name"] != "other-root.osm"] for rows in (split, whole)))
-    assert [row["reason"] for row in split if row["name"] == "other-root.osm"] == ["not well-formed"]
+        assert_same_rows(_parsed_files(spark, tmp_path, whole_file_bytes=100), whole)
+    rejected = {"cut-off.osm", "cut-off.osm.gz", "damaged.osm", "other-root.osm", "open-comment.osm", "two-roots.osm"}
+    assert {row["name"] for row in whole if row["reason"] not in (None, "bad id")} == rejected
 
 
 def test_a_bzip2_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
@@ -195,6 +211,30 @@ def test_routes_nest_to_any_depth_and_in_cycles(spark):
     assert_same_rows(nested_ways(frame(spark, RELATIONS, rows)), expected)
 
 
+def test_relations_that_no_route_reaches_are_not_searched(spark, monkeypatch):
+    staged = []
+
+    def stage_and_count(rows, name):
+        staged.append((table := stage_table(rows, name)).count())
+        return table
+
+    monkeypatch.setattr(relations, "stage_table", stage_and_count)
+    chain = [(parent, _members("relation", parent + 1), None) for parent in range(1, 201)]
+    assert nested_ways(frame(spark, RELATIONS, [*chain, (900, _members("way", 5), {"type": "route"})])).count() == 1
+    assert sum(staged) <= len(chain) + 1
+
+
+def test_bridges_and_fords_excuse_a_crossing(spark, tmp_path):
+    banks = [(10 * n + end, 19 + n / 100, 51.99 + end / 50) for n in range(1, 6) for end in (0, 1)]
+    deliver(tmp_path, NODES, [(1, 19.0, 52.0), (2, 19.1, 52.0), *banks])
+    deliver(tmp_path, RELATIONS, [])
+    extras = {1: {}, 2: {"bridge": "yes"}, 3: {"ford": "yes"}, 4: {"ford": "no"}, 5: {"tunnel": "culvert"}}
+    trails = [(n, [10 * n, 10 * n + 1], {"kct_red": "yes", **tags}) for n, tags in extras.items()]
+    folder = deliver(tmp_path, WAYS, [(99, [1, 2], {"waterway": "stream"}), *trails])
+    expected = [{"osm_id": n, "obstacle_id": 99, "obstacle": "waterway=stream", "n_crossings": 1} for n in (1, 4)]
+    assert_same_rows(queries.unbridged_trail_crossings(spark, folder), expected)
+
+
 def test_estimated_counts_are_close(spark, data, duck):
     exact = f"""
         SELECT tag_key, count(DISTINCT tag_value) AS n_values, count(DISTINCT uid) AS n_mappers
@@ -237,6 +277,14 @@ def test_a_refreshed_trail_table_equals_a_rebuild(source, target, tmp_path):
     assert trail_jobs.refresh_tracks(source, target, source.read(CHANGES)).isEmpty()
     expected = full_report(trail_jobs.build_trail_map(rebuilt, rebuilt))
     assert_same_rows(full_report(target.read(trail_jobs.TRACKS)), expected)
+    trail_jobs.export_tracks(target, target)
+    assert_same_rows(full_report(target.spark.read.parquet(f"{target.path}/planet_osm_track.parquet")), expected)
+
+
+def test_a_second_run_still_reports_what_the_feed_changed(source, target):
+    first, second = (rows_of(queries.apply_osm_changes(source.spark, source.path, target.path)) for _ in range(2))
+    assert any(row["changed"] for row in first)
+    assert_same_rows(second, first)
 
 
 def test_feeds_build_on_each_other_until_the_trail_table_is_rebuilt(spark, tmp_path, target):

@@ -4,14 +4,17 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.catalogue import QUERIES
-from tests.support import SOME_TIME, assert_same_rows, defined_rows, deliver, frame, open_tables, sql_rows
-from trailspark.schemas import CHANGES, SAMPLES, WINDOWS
+from tests.support import SOME_TIME, assert_same_rows, configured, defined_rows, deliver, frame, open_tables, sql_rows
+from trailspark.plans import trails
+from trailspark.plans.extract_index import INDEX, ExtractIndex
+from trailspark.schemas import CHANGES, NODES, RELATIONS, SAMPLES, WAYS, WINDOWS
 from trailspark.sources.folder import TableFolder
 from trailspark.streaming import edits
 from trailspark.streaming.sinks import Pace, Totals
@@ -81,3 +84,28 @@ def test_totals_refuse_a_stream_that_has_lost_its_place(spark, target):
     with pytest.raises(RuntimeError, match="ends at batch 1"):
         totals.add(target, batch, 0)
     assert target.read("visits").first().n == 10
+
+
+def test_a_batch_of_one_edit_opens_no_distant_file(spark, tmp_path, target):
+    deliver(tmp_path, NODES, [(n, 19 + n / 1e4, 52.0, None, 1) for n in range(1, 402)])
+    deliver(tmp_path, WAYS, [(n, [n, n + 1], {"highway": "path"}, 1) for n in range(1, 401)])
+    routes = [
+        (n, [{"type": "way", "ref": n, "role": ""}], {"type": "route", "kct_red": "yes"}, 1) for n in range(1, 401)
+    ]
+    source = TableFolder(spark, deliver(tmp_path, RELATIONS, routes))
+    trails.build_trail_map(source, target)
+    index = ExtractIndex(source, target)
+
+    def move(node):
+        change = {"change_id": node, "change_type": "modify", "element_type": "node", "element_id": node, "version": 2}
+        feed = frame(spark, CHANGES, [change | {"lon": 19.0, "lat": 52.1}])
+        return sorted(row.osm_id for row in trails.refresh_tracks(source, target, feed, index=index).collect())
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert move(10) == [9, 10]
+    files = Path(target.path, INDEX).rglob("part-*.parquet")
+    distant = [file for file in files if min(pq.read_table(file)["id"].to_pylist()) > 30]
+    assert len(distant) == 5 * 7
+    for file in distant:
+        file.write_text("Spoilt on purpose, so that reading it fails.")
+    assert move(20) == [19, 20]

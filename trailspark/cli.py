@@ -18,9 +18,9 @@ from trailspark.operators.contours.shapes import SIMPLIFY_TOLERANCE
 from trailspark.operators.contours.tracing import CONTOUR_INTERVAL
 from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.terrain.grid import SAMPLE_CELL_SIZE, SAMPLE_NO_DATA
-from trailspark.operators.terrain.resampling import SRTM_SPACING, Spacing
 from trailspark.operators.trails.drawing import LANE_WIDTH
-from trailspark.plans import contours, database, osm, terrain, trails
+from trailspark.plans import contours, database, maps, osm, terrain, trails
+from trailspark.plans.projections import inherited_srid, srid_of
 from trailspark.queries.catalogue import QUERIES, describe_queries, publish_report
 from trailspark.schemas import CHANGES, CONTOUR_TEXT, XML_FILES
 from trailspark.session import LONG_RUNNING_STREAM_SETTINGS, build_session
@@ -69,8 +69,12 @@ def contour_style(path: str) -> ContourStyle:
     )
 
 
+# The option --projection of a job that reads projected tables.
+_INHERITED = "--projection inherited"
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--projection": {"type": projection, "default": POLAND_1992, "help": projection.__doc__},
+    _INHERITED: {"type": projection, "help": f"by default that of the input; otherwise {projection.__doc__}"},
     "--style": {"type": tag_style, "default": HIKING_STYLE, "help": tag_style.__doc__},
     "--contour-style": {"type": contour_style, "default": HIKING_CONTOURS, "help": contour_style.__doc__},
     "--xml-table": {"action": "store_true", "help": f"read the table {XML_FILES.name} instead of XML files"},
@@ -86,10 +90,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--area": {"type": float, "nargs": 4, "required": True, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")},
     "--cell-size": {"type": float, "default": SAMPLE_CELL_SIZE, "help": "metres between posts"},
-    "--spacing": {"type": float, "nargs": 2, "default": SRTM_SPACING, "help": "arc seconds east and north per sample"},
     "--no-data": {"type": float, "default": SAMPLE_NO_DATA, "help": "the height that means no data"},
     "--interval": {"type": float, "default": CONTOUR_INTERVAL, "help": "metres between contours"},
     "--scales": {"type": int, "nargs": "+", "default": contours.MAP_SCALES, "help": "25000 means 1:25,000"},
+    "--scale": {"type": int, "required": True, "help": "one of the scales that the features were written for"},
     "--tolerance": {"type": float, "default": SIMPLIFY_TOLERANCE, "help": "metres that a line may move"},
     "--tile-size": {"type": float, "default": TILE_SIZE, "help": "in metres"},
     "--lane-width": {"type": float, "default": LANE_WIDTH, "help": "in metres"},
@@ -154,13 +158,12 @@ def _apply_changes(source: TableFolder, target: TableFolder, _args: Namespace) -
     osm.apply_changes(target, source.read(CHANGES))
 
 
-@_job(
-    "tracks", "--simple", "--projection", "--postgis", *_LOGIN, source=(_FOLDER, _DATABASE), target=(_FOLDER, _DATABASE)
-)
+@_job("tracks", "--simple", _INHERITED, "--postgis", *_LOGIN, source=(_FOLDER, _DATABASE), target=(_FOLDER, _DATABASE))
 def _tracks(source: trails.Store, target: trails.Store, args: Namespace) -> None:
     """Rebuild the trail table from imported lines and relations. Source and target may be JDBC URLs."""
     extract = trails.extract_simple if args.simple else trails.extract_full
-    extract(source, target, args.projection.srid)
+    srid = trails.srid_of_lines(source, _given_srid(args))
+    extract(source, _with_geometry(target, srid, args), srid)
 
 
 @_job("trail-map", "--style", "--projection")
@@ -169,16 +172,24 @@ def _trail_map(source: TableFolder, target: TableFolder, args: Namespace) -> Non
     trails.build_trail_map(source, target, args.style, args.projection)
 
 
-@_job("refresh-tracks", "--style", "--projection")
+@_job("refresh-tracks", "--style", _INHERITED)
 def _refresh_tracks(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Update the target's trail table for the edit feed that lies beside the source's extract."""
     trails.refresh_tracks(source, target, source.read(CHANGES), args.style, args.projection)
+    trails.export_tracks(target, target)
 
 
-@_job("follow-tracks", "--every", "--style", "--projection")
+@_job("follow-tracks", "--every", "--style", _INHERITED)
 def _follow_tracks(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Build the full trail table if need be, and keep it current as edits are delivered to the source."""
     edits.follow_tracks(source, target, Pace(args.every), args.style, args.projection).awaitTermination()
+    trails.export_tracks(target, target)
+
+
+@_job("track-parquet")
+def _track_parquet(source: TableFolder, target: TableFolder, _args: Namespace) -> None:
+    """Export the current trail table as plain Parquet, also while a stream keeps it current."""
+    trails.export_tracks(source, target)
 
 
 @_job("track-tiles", "--tile-size")
@@ -193,7 +204,7 @@ def _track_strokes(source: TableFolder, target: TableFolder, args: Namespace) ->
     trails.publish_colour_strokes(source.read(trails.TRACKS), target, args.lane_width)
 
 
-@_job("track-geojson", "--projection")
+@_job("track-geojson", _INHERITED)
 def _track_geojson(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Export a published trail table as GeoJSON."""
     trails.export_geojson(source.read(trails.TRACKS), target, args.projection)
@@ -217,10 +228,10 @@ def _prepare_dem(source: TableFolder, target: TableFolder, args: Namespace) -> N
     terrain.prepare_grid(source, target, args.projection, args.cell_size, args.no_data)
 
 
-@_job("resample-dem", "--cell-size", "--spacing", "--projection", "--no-data")
+@_job("resample-dem", "--cell-size", "--projection", "--no-data")
 def _resample_dem(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Project height samples and interpolate a grid between them, which may be finer than they are."""
-    terrain.resample_grid(source, target, args.cell_size, Spacing(*args.spacing), args.projection, args.no_data)
+    terrain.resample_grid(source, target, args.cell_size, args.projection, args.no_data)
 
 
 @_job("crop-dem", "--area")
@@ -247,11 +258,12 @@ def _trace_contours(source: TableFolder, target: TableFolder, args: Namespace) -
     contours.generate_contours(source, target, args.interval)
 
 
-@_job("load-contours", "--csv", "--projection")
+@_job("load-contours", "--csv", _INHERITED)
 def _load_contours(source: TableFolder, target: TableFolder, args: Namespace) -> None:
     """Check contour text and load it as the contour table."""
     delivery = read_contour_csv(source.spark, source.path, args.csv) if args.csv else source.read(CONTOUR_TEXT)
-    contours.load_contours(delivery, target, args.projection.srid)
+    traced_in = None if args.csv else source.properties(CONTOUR_TEXT.name).get("srid")
+    contours.load_contours(delivery, target, inherited_srid(traced_in, _given_srid(args)))
 
 
 @_job("merge-contours")
@@ -287,10 +299,30 @@ def _contour_map(source: TableFolder, target: TableFolder, args: Namespace) -> N
     )
 
 
-@_job("to-database", "--write", "--projection", "--postgis", *_LOGIN, target=(_DATABASE,))
+@_job("base-map", "--tile-size", "--style", "--projection")
+def _base_map(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Import an extract and cut its points, lines and areas into tiles."""
+    maps.build_base_map(source, target, args.tile_size, args.style, args.projection)
+
+
+@_job("map-view", "--scale", "--area")
+def _map_view(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Export the styled contours and simple trails of one view, given in metres, as map_view.parquet."""
+    maps.export_view(source, f"{target.path}/map_view.parquet", args.scale, Box(*args.area))
+
+
+@_job("load-files", "--style")
+def _load_files(source: TableFolder, target: TableFolder, args: Namespace) -> None:
+    """Export the imported tables as bulk-load files for PostGIS, with their SQL definitions."""
+    maps.export_load_files(source, target, args.style)
+
+
+@_job("to-database", "--write", "--style", _INHERITED, "--postgis", *_LOGIN, target=(_DATABASE,))
 def _to_database(source: TableFolder, target: Database, args: Namespace) -> None:
     """Replace map tables in the database that a renderer draws from."""
-    database.export_tables(source, target, args.write)
+    for name in args.write:
+        srid = inherited_srid(srid_of(source.read(name)), _given_srid(args))
+        database.export_tables(source, _with_geometry(target, srid, args), [name], args.style)
 
 
 @_job("from-database", "--read", *_LOGIN, source=(_DATABASE,))
@@ -319,7 +351,7 @@ def _parser() -> ArgumentParser:
         for place, kinds in places.items():
             command.add_argument(place, help=" or ".join(kinds))
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(option.split()[0], **_OPTIONS[option])
     commands.add_parser("queries", help="List the ready-made queries and what each is for.")
     return parser
 
@@ -332,8 +364,18 @@ def _open(spark: SparkSession, location: str, args: Namespace) -> trails.Store:
     if _kind(location) == _FOLDER:
         return TableFolder(spark, location)
     password = args.password_file.read_text().rstrip("\r\n") if args.password_file else None
-    after_load = database.postgis_statements(args.projection.srid) if getattr(args, "postgis", False) else None
-    return Database(spark, location, args.user, password, args.connections, after_load=after_load)
+    return Database(spark, location, args.user, password, args.connections)
+
+
+def _given_srid(args: Namespace) -> int | None:
+    return args.projection and args.projection.srid
+
+
+def _with_geometry(target: trails.Store, srid: int, args: Namespace) -> trails.Store:
+    """Have a database turn the map's tables into geometry of this srid, if that was asked for."""
+    if args.postgis and isinstance(target, Database):
+        target.after_load = database.postgis_statements(srid)
+    return target
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -72,6 +72,10 @@ class TagStyle:
     def keys(self, element_type: str) -> tuple[str, ...]:
         return self.node_keys if element_type == "node" else self.way_keys
 
+    def keys_by_column(self) -> dict[str, str]:
+        """The tag key that each of the style's columns holds."""
+        return {column_name(key): key for key in (*self.node_keys, *self.way_keys)}
+
 
 HIKING_STYLE = TagStyle()
 

@@ -83,9 +83,8 @@ def track_edits(
 ) -> DataFrame:
     """The rows to insert, update or delete so that `tracks` equals a rebuild from the extract `after`.
 
-    Only the `affected_ways` are assembled again. A row holds its new values, or for a delete its old.
+    Only the staged `affected_ways` are assembled again. A row holds its new values, or for a delete its old.
     """
-    affected = stage_table(affected, "affected_ways")
     listing = referring_to(after.relations, member_refs("way"), affected)
     ways, relations = stage_tables(
         ways=after.ways.join(affected, "id", "left_semi"), relations=with_ids(after.relations, listing)

@@ -105,6 +105,13 @@ def route_relations(relations: DataFrame) -> DataFrame:
     return relations.where(tag("type") == "route")
 
 
+def drawn_or_routed(extract: Extract, style: TagStyle = HIKING_STYLE) -> DataFrame:
+    """The ways that have a style tag or belong to a route. No other needs its nodes looked up."""
+    is_styled = F.when(F.size("tags") > 0, F.size(style_tags(style, "way")) > 0).otherwise(False)
+    members = route_relations(extract.relations).select(F.explode(member_refs("way")).alias("id"))
+    return extract.ways.where(is_styled).unionByName(with_ids(extract.ways.where(~is_styled), members))
+
+
 def route_lines(relations: DataFrame, style: TagStyle = HIKING_STYLE) -> DataFrame:
     """Each route with its `id` negated, a null `way` and its style `tags`."""
     return without_copies(route_relations(relations)).select(

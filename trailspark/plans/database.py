@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from trailspark.functions.tags import HIKING_STYLE, TagStyle
 from trailspark.plans.osm import POINTS, POLYGONS
 from trailspark.plans.trails import TRACKS
 from trailspark.schemas import CONTOURS, LINES, RELS
@@ -27,10 +28,13 @@ def postgis_statements(srid: int) -> dict[str, list[str]]:
     }
 
 
-def export_tables(source: TableFolder, target: Database, names: Iterable[str]) -> None:
-    """Replace `EXPORTABLE` tables in the database. They go one by one, to keep within its connections."""
+def export_tables(source: TableFolder, target: Database, names: Iterable[str], style: TagStyle = HIKING_STYLE) -> None:
+    """Replace `EXPORTABLE` tables in the database. They go one by one, to keep within its connections.
+
+    Tag columns get the tags' own names, such as `osmc:symbol`, which is what map styles ask for.
+    """
     for name in names:
-        target.write(name, source.read(name).drop(*LAYOUT_COLUMNS))
+        target.write(name, source.read(name).drop(*LAYOUT_COLUMNS).withColumnsRenamed(style.keys_by_column()))
 
 
 def fetch_tables(source: Database, target: TableFolder, names: Iterable[str]) -> None:

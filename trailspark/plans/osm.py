@@ -93,7 +93,7 @@ class Importer:
 
     @temporary_staging()
     def lines(self, extract: Extract, properties: Mapping[str, Any] | None = None) -> DataFrame:
-        lines, _ = self._lines_and_polygons(extract)
+        lines, _ = self._lines_and_polygons(extract, with_polygons=False)
         return self._publish(LINES.name, lines, properties)
 
     def polygons(self, ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -110,9 +110,13 @@ class Importer:
     def relation_parts(self, relations: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         return self.target.replace(RELS.name, importing.relation_parts(relations), properties=properties)
 
-    def _lines_and_polygons(self, extract: Extract) -> tuple[DataFrame, DataFrame]:
-        features = importing.classify_features(extract.ways, extract.nodes, self.style, self.projection)
-        features = stage_table(features, "features")
+    def _lines_and_polygons(self, extract: Extract, with_polygons: bool = True) -> tuple[DataFrame, DataFrame]:
+        ways = importing.drawn_or_routed(extract, self.style)
+        features = importing.classify_features(ways, extract.nodes, self.style, self.projection)
+        # Of a way that is not written, routes need only the id.
+        is_written = F.isnotnull("is_polygon") if with_polygons else ~F.col("is_polygon")
+        wanted = {name: F.when(is_written, F.col(name)) for name in ("way", "tags")}
+        features = stage_table(features.withColumns(wanted), "features")
         routes = importing.relation_lines(extract.relations, features, self.style)
         return importing.line_table(features, routes, self.style), importing.polygon_table(features, self.style)
 

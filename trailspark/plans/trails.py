@@ -10,17 +10,28 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.projection import POLAND_1992, TransverseMercator
 from trailspark.functions.tags import HIKING_STYLE, TagStyle
-from trailspark.operators.osm.changes import ELEMENT_KEY, affected_ways, effective_changes, track_edits, updated
+from trailspark.operators.osm.changes import (
+    ELEMENT_KEY,
+    affected_ways,
+    as_elements,
+    effective_changes,
+    track_edits,
+    updated,
+)
+from trailspark.operators.osm.extract import Extract, with_ids
 from trailspark.operators.profile import table_stats
 from trailspark.operators.spatial.tiles import TILE_SIZE
 from trailspark.operators.trails import difficulty, drawing, surface_model
 from trailspark.operators.trails.extraction import TRACK_COLUMNS, track_candidates, tracks_full, tracks_simple
 from trailspark.parallel import concurrently
+from trailspark.plans.extract_index import ExtractIndex
 from trailspark.plans.osm import Importer, read_extract
+from trailspark.plans.projections import inherited_projection, inherited_srid, srid_of
 from trailspark.plans.stages import resume_or_build
 from trailspark.plans.terrain import grid_of
 from trailspark.schemas import DEM, ELEMENT_TABLES, LINES, LINES_WITH_SURFACE, RELS
 from trailspark.sources.database import Database
+from trailspark.sources.exports import export
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.sources.geojson import to_features
 from trailspark.sources.layout import replace_clustered, replace_tiled
@@ -62,15 +73,30 @@ def publish_tracks(tracks: DataFrame, target: Store, srid: int = POLAND_1992.sri
     return target.replace(TRACKS, tracks.withColumn("srid", F.lit(srid)))
 
 
-def extract_full(source: Store, target: Store, srid: int = POLAND_1992.srid) -> DataFrame:
-    """Rebuild the trail table from marked ways and the members of routes."""
-    tracks = tracks_full(source.read(LINES), source.read(RELS), _stored_candidates(source, target))
+def srid_of_lines(source: Store, given: int | None = None) -> int:
+    """The srid that the line table passes on. `given` counts only if the table has none, and must not differ."""
+    lines = source.as_stored(LINES.name) if isinstance(source, Database) else source.read(LINES.name)
+    return inherited_srid(srid_of(lines), given)
+
+
+def _lines(source: Store) -> DataFrame:
+    """The line table, which an extraction reads several times. A database is asked for it once."""
+    return stage_table(source.read(LINES), "lines") if isinstance(source, Database) else source.read(LINES)
+
+
+@temporary_staging()
+def extract_full(source: Store, target: Store, srid: int | None = None) -> DataFrame:
+    """Rebuild the trail table from marked ways and the members of routes, in the lines' projection."""
+    srid = srid_of_lines(source, srid)
+    tracks = tracks_full(_lines(source), source.read(RELS), _stored_candidates(source, target))
     return publish_tracks(tracks, target, srid)
 
 
-def extract_simple(source: Store, target: Store, srid: int = POLAND_1992.srid) -> DataFrame:
+@temporary_staging()
+def extract_simple(source: Store, target: Store, srid: int | None = None) -> DataFrame:
     """Rebuild the trail table from routes alone. In a folder it is laid out by area and profiled."""
-    tracks = tracks_simple(source.read(LINES), source.read(RELS), _stored_candidates(source, target))
+    srid = srid_of_lines(source, srid)
+    tracks = tracks_simple(_lines(source), source.read(RELS), _stored_candidates(source, target))
     if isinstance(target, Database):
         return publish_tracks(tracks, target, srid)
     rows = tracks.withColumn("srid", F.lit(srid))
@@ -101,24 +127,30 @@ def refresh_tracks(
     target: TableFolder,
     changes: DataFrame,
     style: TagStyle = HIKING_STYLE,
-    projection: TransverseMercator = POLAND_1992,
+    projection: TransverseMercator | None = None,
+    index: ExtractIndex | None = None,
 ) -> DataFrame:
     """Merge into the published trail table what `changes` to the extract alter, and return those rows.
 
     The source's extract stays as it is. The changes that have applied since the trail table was built are
     kept beside it, so feeds may follow each other in any order and overlap. After a stop, give the same
-    feed again.
+    feed again. With an `index`, only the elements around the changes are read; without, the extract is scanned,
+    which is cheaper for a single large feed.
     """
-    extract = read_extract(source)
+    projection = inherited_projection(srid_of(target.spark.read.parquet(target.location(TRACKS))), projection)
     # Rebuilding the trail table drops this property, and with it all changes applied so far.
     applied = target.properties(TRACKS).get("applied_changes", f"{APPLIED_CHANGES}/{uuid.uuid4().hex}")
     earlier = target.read(applied) if target.is_published(applied) else changes.limit(0)
     edited = changes.select(*ELEMENT_KEY).distinct()
     changes = changes.unionByName(earlier.join(edited, list(ELEMENT_KEY), "left_semi"))
+    extract = _around_edits(index, edited) if index else read_extract(source)
     effective = stage_table(effective_changes(extract, changes), "effective_changes")
-    after = updated(extract, effective.unionByName(earlier.join(edited, list(ELEMENT_KEY), "left_anti")))
+    in_force = effective.unionByName(earlier.join(edited, list(ELEMENT_KEY), "left_anti"))
+    affected = stage_table(affected_ways(extract, updated(extract, in_force), changes), "affected_ways")
+    if index:
+        extract = _around_ways(index, affected, in_force)
 
-    edits = track_edits(target.read(TRACKS), after, affected_ways(extract, after, changes), style, projection)
+    edits = track_edits(target.read(TRACKS), updated(extract, in_force), affected, style, projection)
     edits = stage_table(edits, "track_edits")
     merged = edits.withColumns({"srid": F.lit(projection.srid), DELETED: F.col("operation") == "delete"})
     target.merge(TRACKS, merged, ["osm_id"], properties={"applied_changes": applied})
@@ -126,8 +158,35 @@ def refresh_tracks(
     return edits
 
 
-def cluster_lines(source: TableFolder, target: TableFolder, srid: int = POLAND_1992.srid) -> DataFrame:
+def _around_edits(index: ExtractIndex, edited: DataFrame) -> Extract:
+    """The stored elements that were edited, and the ways through the edited nodes."""
+    nodes, ways, relations = (
+        edited.where(F.col("element_type") == kind).select("element_id") for kind in ELEMENT_TABLES
+    )
+    ids = dict(zip(ELEMENT_TABLES, (nodes, ways.union(index.ways_through(nodes)), relations)))
+    return Extract(*concurrently(edited.sparkSession, *(partial(index.elements, *wanted) for wanted in ids.items())))
+
+
+def _around_ways(index: ExtractIndex, way_ids: DataFrame, in_force: DataFrame) -> Extract:
+    """These stored ways, the relations that list them, and their nodes before or after the changes in force."""
+    ways = stage_table(index.elements("way", way_ids), "ways")
+    refs = ways.select("refs").union(with_ids(as_elements(in_force, "way"), way_ids).select("refs"))
+    nodes, relations = concurrently(
+        way_ids.sparkSession,
+        partial(index.elements, "node", refs.select(F.explode("refs"))),
+        lambda: index.elements("relation", index.relations_listing(way_ids)),
+    )
+    return Extract(nodes, ways, relations)
+
+
+def export_tracks(source: TableFolder, target: TableFolder) -> DataFrame:
+    """Write the trail table with all its merges as plain Parquet, always at `planet_osm_track.parquet`."""
+    return export(source.read(TRACKS), f"{target.path}/{TRACKS}.parquet")
+
+
+def cluster_lines(source: TableFolder, target: TableFolder, srid: int | None = None) -> DataFrame:
     """Store all columns of the line table for reads by area."""
+    srid = srid_of_lines(source, srid)
     return replace_clustered(target, LINES.name, source.read(LINES.name).withColumn("srid", F.lit(srid)), "way")
 
 
@@ -150,10 +209,11 @@ def publish_colour_strokes(
     return target.replace(COLOUR_STROKES, drawing.offset_strokes(drawing.merged_strokes(tracks), lane_width))
 
 
-def export_geojson(tracks: DataFrame, target: TableFolder, projection: TransverseMercator = POLAND_1992) -> DataFrame:
-    """Write the trails as text files of GeoJSON features, and return those lines as read back."""
+def export_geojson(tracks: DataFrame, target: TableFolder, projection: TransverseMercator | None = None) -> DataFrame:
+    """Replace the folder `track_geojson` by text files of GeoJSON features, and return those lines as read back."""
+    projection = inherited_projection(srid_of(tracks), projection)
     trails = tracks.select(*(name for name in tracks.columns if name in TRACK_COLUMNS))
-    return target.replace(TRACK_FEATURES, to_features(trails, "way", projection), file_format="text")
+    return export(to_features(trails, "way", projection), f"{target.path}/{TRACK_FEATURES}", "text")
 
 
 @temporary_staging()

@@ -8,12 +8,12 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from trailspark.queries import contours, extraction, osm, streams, terrain, trails
+from trailspark.queries import contours, extraction, maps, osm, streams, terrain, trails
 from trailspark.sources.folder import TableFolder
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (extraction, trails, osm, terrain, contours, streams)
+    for module in (extraction, trails, osm, terrain, contours, maps, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

@@ -133,6 +133,7 @@ def refresh_tracks_from_changes(spark: SparkSession, folder: str, output: str |
     source, target = TableFolder(spark, folder), output_folder(spark, output)
     trail_jobs.build_trail_map(source, target)
     edits = trail_jobs.refresh_tracks(source, target, source.read(CHANGES))
+    trail_jobs.export_tracks(target, target)
     return edits.select("osm_id", "operation", *TRACK_TAGS, *measures("way"))
 
 
@@ -140,22 +141,26 @@ def unbridged_trail_crossings(spark: SparkSession, folder: str, output: str | No
     """Build the trail map, and list the trails that cross water or rails without a bridge, tunnel or ford."""
     target = output_folder(spark, output)
     tracks = trail_jobs.build_trail_map(TableFolder(spark, folder), target)
-    return unbridged_crossings(tracks, target.read(LINES.name))
+    return unbridged_crossings(tracks, target.read(LINES.name), read(spark, folder, WAYS))
 
 
 def apply_osm_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the edit feed into a stored copy of the extract, and list the elements that then exist."""
     source, store = TableFolder(spark, folder), output_folder(spark, output)
     jobs.store_extract(source, store)
-    applied = jobs.apply_changes(store, source.read(CHANGES))
+    jobs.apply_changes(store, source.read(CHANGES))
+    # Only newer versions apply, so the given extract tells what has changed, in this run or an earlier one.
+    state = F.struct("id", "element_type", "version").alias("state")
+    given = jobs.read_extract(source).stacked().select(state, F.lit(True).alias("as_given")).distinct()
     return (
         jobs.read_extract(store)
         .stacked()
-        .join(applied.selectExpr("element_type", "element_id AS id", "change_id"), ["id", "element_type"], "left")
+        .select("*", state)
+        .join(given, "state", "left")
         .select(
             "element_type",
             "id",
-            F.isnotnull("change_id").alias("changed"),
+            F.isnull("as_given").alias("changed"),
             "version",
             "lon",
             "lat",

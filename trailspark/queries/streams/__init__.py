@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailspark.functions.geometry import n_items
-from trailspark.plans.trails import TRACKS
+from trailspark.plans.trails import TRACKS, export_tracks
 from trailspark.queries import output_folder
 from trailspark.queries.extraction import full_report
 from trailspark.schemas import DEM
@@ -51,8 +51,10 @@ def stream_track_candidates(spark: SparkSession, folder: str, output: str | None
 
 
 def stream_trail_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The full trail table of the extract, kept current from the edit feed."""
-    return full_report(_caught_up(edits.follow_tracks, TRACKS, spark, folder, output))
+    """The full trail table of the extract, kept current from the edit feed and exported once caught up."""
+    target = output_folder(spark, output)
+    _caught_up(edits.follow_tracks, TRACKS, spark, folder, target.path)
+    return full_report(export_tracks(target, target))
 
 
 def stream_expired_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -56,5 +56,11 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"Another writer created {path} first.")
 
+    def move(self, path: str, destination: str) -> None:
+        """Rename a file or folder to a `destination` that does not exist yet."""
+        self._system.mkdirs(self._path(destination).getParent())
+        if self.exists(destination) or not self._system.rename(self._path(path), self._path(destination)):
+            raise OSError(f"Could not move {path} to {destination}.")
+
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)

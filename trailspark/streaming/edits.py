@@ -17,12 +17,13 @@ from trailspark.functions.markings import (
 from trailspark.functions.projection import POLAND_1992, TransverseMercator, project_coordinates
 from trailspark.functions.tags import HIKING_STYLE, TagStyle, column_name, tag
 from trailspark.operators.osm.changes import ELEMENT_KEY, winning_change
-from trailspark.operators.osm.extract import member_refs, with_ids, without_copies
+from trailspark.operators.osm.extract import member_refs, without_copies
 from trailspark.operators.osm.importing import route_relations
 from trailspark.operators.spatial.tiles import TILE_SIZE, tile_of
 from trailspark.operators.trails.extraction import normalize_markings
+from trailspark.plans.extract_index import ExtractIndex
 from trailspark.plans.trails import TRACKS, build_trail_map, refresh_tracks
-from trailspark.schemas import CHANGES, NODES, RELATIONS, WAYS
+from trailspark.schemas import CHANGES
 from trailspark.sources.folder import DELETED, TableFolder
 from trailspark.staging import stage_table
 from trailspark.streaming.sinks import CATCH_UP, Pace, Totals, first_deliveries, follow, follow_rows, stored_matches
@@ -77,25 +78,25 @@ def follow_tracks(
     target: TableFolder,
     pace: Pace = CATCH_UP,
     style: TagStyle = HIKING_STYLE,
-    projection: TransverseMercator = POLAND_1992,
+    projection: TransverseMercator | None = None,
 ) -> StreamingQuery:
     """Keep the full trail table equal to a rebuild from the source's extract and all edits so far.
 
     The table is built first if the target lacks it. Refreshing it twice with one batch changes nothing.
     """
+    index = ExtractIndex(source, target)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        refresh_tracks(source, target, stage_table(batch, "batch", target.spark), style, projection)
+        refresh_tracks(source, target, stage_table(batch, "batch", target.spark), style, projection, index)
 
     if not target.is_published(TRACKS):
-        build_trail_map(source, target, style, projection)
+        build_trail_map(source, target, style, projection or POLAND_1992)
     return follow(pace.read(source, CHANGES), target, TRACKS, refresh, pace)
 
 
 def expired_tiles(
     changes: DataFrame,
-    nodes: DataFrame,
-    ways: DataFrame,
+    index: ExtractIndex,
     tile_size: float = TILE_SIZE,
     projection: TransverseMercator = POLAND_1992,
 ) -> DataFrame:
@@ -103,8 +104,7 @@ def expired_tiles(
     change = ["change_id", "received_at"]
     of_nodes = changes.where("element_type = 'node'")
     of_ways = changes.where("element_type = 'way'").withColumnRenamed("element_id", "id")
-    # The stored tables are first cut down to what the batch names, which needs no shuffle if it is small.
-    old_refs = with_ids(ways, of_ways).select("id", "refs").distinct()
+    old_refs = index.elements("way", of_ways.select("id")).select("id", "refs").distinct()
     touched = (
         of_ways.select(*change, "refs")
         .unionByName(of_ways.select(*change, "id").join(old_refs, "id").drop("id"))
@@ -112,7 +112,7 @@ def expired_tiles(
         .unionByName(of_nodes.selectExpr(*change, "element_id AS id"))
     )
     touched = stage_table(touched, "touched_nodes")
-    positions = with_ids(nodes, touched).select("id", "lon", "lat").distinct()
+    positions = index.elements("node", touched.select("id")).select("id", "lon", "lat").distinct()
     places = touched.join(positions, "id").drop("id").unionByName(of_nodes.select(*change, "lon", "lat"))
     placed = project_coordinates(places.where("lon IS NOT NULL AND lat IS NOT NULL"), projection)
     return placed.withColumn("tile", tile_of(F.col("x"), F.col("y"), tile_size)).select(*change, "tile.*").distinct()
@@ -120,9 +120,10 @@ def expired_tiles(
 
 def follow_expired_tiles(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the tiles that must be drawn again, with how many changes touched each, and when."""
+    index = ExtractIndex(source, target)
 
     def add_changes(changes: DataFrame, batch_id: int) -> None:
-        tiles = expired_tiles(stage_table(changes, "batch", target.spark), source.read(NODES), source.read(WAYS))
+        tiles = expired_tiles(stage_table(changes, "batch", target.spark), index)
         expiries = tiles.selectExpr("*", "1L AS n_changes", "received_at AS first_at", "received_at AS last_at")
         EXPIRED_TILES.add(target, expiries, batch_id)
 
@@ -161,13 +162,15 @@ def follow_route_edits(source: TableFolder, target: TableFolder, pace: Pace = CA
     """
     # An account may be null, which a key can only be inside a struct.
     edit = ["edit_day", "element_id", "version", "account", "deleted"]
-    members = without_copies(route_relations(source.read(RELATIONS))).select(
-        F.col("id").alias("rel_id"), F.explode(F.array_distinct(member_refs("way"))).alias("element_id")
-    )
+    index = ExtractIndex(source, target)
 
     def recount(changed: DataFrame, _batch_id: int) -> None:
         changed = stage_table(changed.distinct(), "way_edits", target.spark)
         target.merge(WAY_EDITS, changed, edit)
+        listing = index.elements("relation", index.relations_listing(changed.select("element_id")))
+        members = without_copies(route_relations(listing)).select(
+            F.col("id").alias("rel_id"), F.explode(F.array_distinct(member_refs("way"))).alias("element_id")
+        )
         concerned = members.join(changed.select("element_id", "edit_day").distinct(), "element_id")
         their_ways = members.join(concerned.select("rel_id", "edit_day").distinct(), "rel_id")
         counts = route_edit_counts(stored_matches(target, WAY_EDITS, changed, ["edit_day"]), their_ways)

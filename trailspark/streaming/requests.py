@@ -8,26 +8,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailspark.functions.geometry import BOX
 from trailspark.operators.contours.styling import contours_in_windows
+from trailspark.plans.stages import resume_or_build
 from trailspark.schemas import CONTOURS, WINDOWS
 from trailspark.sources.folder import TableFolder
+from trailspark.sources.layout import covering_areas, read_area, replace_clustered
 from trailspark.staging import stage_table
 from trailspark.streaming.sinks import CATCH_UP, Pace, Totals, first_deliveries, follow
 
+CONTOURS_BY_AREA = "contour_by_area"
 CONTOUR_LOAD = Totals(
     "contour_load_hourly", ["hour_start", "layer"], dict.fromkeys(("n_windows", "n_lines", "n_points"), F.sum)
 )
 
 
 def follow_contour_load(source: TableFolder, target: TableFolder, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep, per UTC hour and contour layer, the windows, lines and points that had to be drawn."""
+    """Keep, per UTC hour and contour layer, the windows, lines and points that had to be drawn.
+
+    The contours are first copied to the target by area, so that a batch reads only the regions that it shows.
+    """
+
+    def arrange(properties: dict) -> DataFrame:
+        return replace_clustered(target, CONTOURS_BY_AREA, source.read(CONTOURS), "the_geom", properties=properties)
+
+    resume_or_build(target, CONTOURS_BY_AREA, source.fingerprint([CONTOURS]), arrange)
 
     def add_windows(windows: DataFrame, batch_id: int) -> None:
         # Equal views, such as the opening one, are looked up once per hour and weighted.
         views = windows.groupBy("hour_start", "map_scale", *BOX).agg(
             F.min("window_id").alias("view_id"), F.count("*").alias("n_windows")
         )
+        views = stage_table(views, "views", target.spark)
+        nearby = read_area(target, CONTOURS_BY_AREA, *covering_areas(views)).select(*CONTOURS.schema.names)
         drawn = (
-            contours_in_windows(source.read(CONTOURS), stage_table(views, "views", target.spark))
+            contours_in_windows(nearby, views)
             .groupBy("hour_start", "layer", "view_id", "n_windows")
             .agg(F.expr("sum(n_windows) AS n_lines"), F.expr("sum(n_windows * n_points) AS n_points"))
         )
