@@ -115,7 +115,7 @@ def signpost_times(
             _unknown_length(),
             colours_in_group().alias("colours"),
         )
-        .select(F.inline("walks"), "length_m", "colours")
+        .select(F.inline("walks"), "length_m", "unknown_m", "colours")
     )
 
 
