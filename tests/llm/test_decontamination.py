@@ -18,7 +18,7 @@ from tests.llm.support import (
     texts_by_id,
     with_clashing_columns,
 )
-from tests.support import frame, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, sql_rows
 from trailspark.llm import decontamination, queries
 from trailspark.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from trailspark.llm.words import Words
@@ -84,7 +84,7 @@ def test_empty_tables(spark):
     assert len(_assert_found(spark, numbered(spark, ["a", None]), [])) == 2
 
 
-def test_overlap_of_the_sample_documents(spark, data):
+def test_overlap_of_the_sample_documents(spark, data, duck):
     texts, rows = texts_by_id(data), rows_of(queries.benchmark_overlap(spark, data))
     items = [(item["item_id"], item["text"]) for item in table_rows(data, "benchmark")]
     assert len(rows) == len(texts) and any(row["contaminated"] for row in rows)
@@ -92,3 +92,4 @@ def test_overlap_of_the_sample_documents(spark, data):
         ids = expected.pop("item_ids")
         expected |= {"n_items": len(ids), "items_sha256": brute_force.sha256(",".join(ids)), "contaminated": bool(ids)}
         assert row == {"doc_id": row["doc_id"], **expected}
+    assert_same_rows(rows, sql_rows(duck, queries.BENCHMARK_OVERLAP_SQL))

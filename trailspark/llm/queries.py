@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ ROW_OVERHEAD_BYTES = 16
 PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 
+# The result of `benchmark_overlap`, stated independently in DuckDB's dialect.
+BENCHMARK_OVERLAP_SQL = Path(__file__).with_name("benchmark_overlap.sql").read_text()
+
 _FEW_DOCUMENTS = 100_000
 
 
