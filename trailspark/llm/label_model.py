@@ -13,7 +13,7 @@ import numpy as np
 _PRIOR_ACCURACY = 0.85
 _PRIOR_SHARE = 0.3
 _PRIOR_WEIGHT = 10.0
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-5
 
 
 class LabelModel(NamedTuple):

@@ -131,7 +131,8 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
             if (trial > 0).all():
                 break
             current = solution[free]
-            reach = np.where(trial > 0, np.inf, current / np.maximum(current - trial, 1e-300))
+            reach = np.where(trial > 0, np.inf, 0.0)
+            np.divide(current, current - trial, out=reach, where=(trial <= 0) & (current > 0))
             solution[free] = np.maximum(0, current + reach.min() * (trial - current))
             solution[free[reach.argmin()]] = 0
             free = np.delete(free, reach.argmin())
