@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +34,12 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     step_offsets = offsets_of(still_running)
     slot = step_offsets[ranges(0, lengths)] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
-    steps = [(slice(a, a + c - b), slice(b, c)) for (a, b), (_, c) in pairwise(pairwise(step_offsets.tolist()))]
+    later_steps = range(1, len(still_running))
+
+    def tokens_of(step: int) -> tuple[slice, slice]:
+        """The tokens before those of a step, and its own."""
+        previous, first, end = step_offsets[step - 1 : step + 2].tolist()
+        return slice(previous, previous + end - first), slice(first, end)
 
     moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
     summed = np.ones((len(moves), 1), scores.dtype)
@@ -43,14 +47,14 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     evidence[slot] = np.exp(scores - scores.max(axis=1, keepdims=True))
 
     forward = evidence / evidence.dot(summed)
-    for before, here in steps:
+    for before, here in map(tokens_of, later_steps):
         belief = forward[before].dot(moves) * evidence[here]
         np.divide(belief, belief.dot(summed), out=forward[here])
 
     # Going back, each step weighs its forward belief by how far the next step's marginal exceeds its prediction.
     marginals, gain = forward.copy(), np.zeros_like(forward)
     predicted = forward.dot(moves)
-    for before, here in reversed(steps):
+    for before, here in map(tokens_of, reversed(later_steps)):
         marginals[before] *= np.divide(marginals[here], predicted[before], out=gain[before]).dot(moves.T)
     marginals /= marginals.dot(summed)
     return marginals.take(slot, axis=0), moves * forward.T.dot(gain)
