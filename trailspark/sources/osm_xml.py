@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailspark.functions.tags import whole_number
 from trailspark.functions.wkt import DECIMAL_NUMBER
-from trailspark.parallel import spread
+from trailspark.parallel import share_out, spread
 from trailspark.schemas import ELEMENT_TABLES, TEXT
 from trailspark.sources.xml_parsing import ELEMENT_SCHEMA, list_elements, split_documents
 from trailspark.sources.xml_splitting import TAG_START, split_files
@@ -58,11 +58,16 @@ def _documents(files: DataFrame) -> DataFrame:
 
 
 def _raw_elements(files: DataFrame, part_bytes: int) -> DataFrame:
-    # A stated size tells large files from small ones without reading them, so each is read once.
-    size = F.col("file_size") if "file_size" in files.columns else F.octet_length("xml_text")
-    large = _documents(files.where(size > part_bytes))
-    parts = large.mapInArrow(partial(split_documents, size=part_bytes), large.schema)
-    even = spread(_documents(files.where(size.isNull() | (size <= part_bytes)))).unionByName(parts.hint("rebalance"))
+    def in_parts(chosen: DataFrame) -> DataFrame:
+        documents = _documents(chosen)
+        return documents.mapInArrow(partial(split_documents, size=part_bytes), documents.schema)
+
+    # Each text is scanned once. A stated size also spares the small ones the shuffle.
+    if "file_size" in files.columns:
+        is_large = F.ifnull(F.col("file_size") > part_bytes, F.lit(False))
+        even = spread(_documents(files.where(~is_large))).unionByName(in_parts(files.where(is_large)).hint("rebalance"))
+    else:
+        even = share_out(in_parts(files), "file_id", "file_name", "shift")
     return even.mapInArrow(list_elements, from_arrow_schema(ELEMENT_SCHEMA))
 
 

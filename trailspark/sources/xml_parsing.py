@@ -16,6 +16,7 @@ from typing import NamedTuple
 from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ATTRIBUTES = ("id", "lon", "lat", "version", "timestamp", "changeset", "uid")
 ELEMENT_SCHEMA = pa.schema(
@@ -198,7 +199,9 @@ def _documents(batch: pa.RecordBatch) -> Iterator[Document]:
 def split_documents(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows of `Document` as rows of their parts. An unusable one stays whole, to be rejected whole."""
     for batch in batches:
-        for document in _documents(batch):
+        is_large = pc.greater(pc.binary_length(batch["content"]), size).fill_null(False)
+        yield batch.filter(pc.invert(is_large))
+        for document in _documents(batch.filter(is_large)):
             for part in [document] if document.error() else document.parts(size):
                 yield pa.RecordBatch.from_pylist([part._asdict()], batch.schema)
 

@@ -178,7 +178,8 @@ def _stretches(pieces: pa.Table) -> pa.Table:
     A run that never ends is not listed. Its first piece is not well-formed, and that rejects the file.
     """
     firsts, lasts, first, state, depth = [], [], None, 0, 0
-    for piece in pieces.sort_by("offset").to_pylist():
+    in_order = pieces.sort_by("offset").to_batches(_PIECES_PER_BATCH)
+    for piece in (piece for batch in in_order for piece in batch.to_pylist()):
         state, change = piece["effects"][state]
         first, depth = piece["offset"] if first is None else first, depth + change
         if state == 0 and (depth <= 0 if piece["is_last"] else depth == 0):
