@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import first_point, last_point, line_length, place_of
-from trailspark.parallel import Arrays, map_partitions, task_count
+from trailspark.parallel import Arrays, in_ranges, map_partitions, task_count
 from trailspark.staging import stage_table
 
 # A longer line is stored as several rows, so that no row or group grows without bound.
@@ -226,7 +226,7 @@ def _link(pieces: DataFrame, depth: int, max_tasks_by_place: float) -> DataFrame
     # all joints then get both their pieces.
     random_joint = F.least(*(F.when(F.col(e) != LOOSE, F.xxhash64(e, F.lit(depth))) for e in ("head", "tail")))
     order = ["place", "id"] if by_place else [random_joint]
-    local = map_partitions(pieces.repartitionByRange(tasks, *order), _fragments, _FRAGMENT_SCHEMA)
+    local = map_partitions(in_ranges(pieces, tasks, *order), _fragments, _FRAGMENT_SCHEMA)
     if tasks == 1:
         return local.select(*_POSITION)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trailspark.functions.geometry import place_of
 from trailspark.operators.joins import join_lookup
-from trailspark.parallel import Arrays, map_partitions, task_count
+from trailspark.parallel import Arrays, in_ranges, map_partitions, task_count
 from trailspark.staging import stage_table
 
 
@@ -75,7 +75,7 @@ def _components(edges: DataFrame, depth: int, max_tasks_by_place: float) -> Data
     by_place = tasks <= max_tasks_by_place
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(depth)) for end in "ab"})
     order = ["place" if by_place else F.greatest("rank_a", "rank_b"), "a", "b"]
-    local = map_partitions(ranked.repartitionByRange(tasks, *order), _local_roots, "node long, root long, place long")
+    local = map_partitions(in_ranges(ranked, tasks, *order), _local_roots, "node long, root long, place long")
     if tasks == 1:
         return local.select("node", F.col("root").alias("component"))
 

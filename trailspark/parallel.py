@@ -11,7 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 Arrays = Mapping[str, np.ndarray]
@@ -26,6 +26,11 @@ def task_count(rows: DataFrame) -> int:
     return max(1, math.ceil(rows.count() / limit))
 
 
+def in_ranges(rows: DataFrame, tasks: int, *order: Column | str) -> DataFrame:
+    """Deal `rows` to `tasks` tasks by ranges of `order`. Rows that fit one task need no sample and no shuffle."""
+    return rows.coalesce(1) if tasks == 1 else rows.repartitionByRange(tasks, *order)
+
+
 def as_arrays(table: pa.Table) -> Arrays:
     return {name: table[name].to_numpy() for name in table.column_names}
 
