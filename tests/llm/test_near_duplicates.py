@@ -17,9 +17,10 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import rows_of
-from trailspark.llm import queries
+from trailspark.llm import near_duplicates, queries
 from trailspark.llm.lsh_forest import Forest, neighbourhoods, signature
 from trailspark.llm.near_duplicates import drop_near_duplicates, jaccard_join
+from trailspark.staging import stage_table
 
 
 def _families():
@@ -43,7 +44,7 @@ def _members(spark, texts, forest):
     return rows_of(neighbourhoods(signed.select("text_id", "s.signature"), forest))
 
 
-@pytest.mark.parametrize("options", [{}, {"block_words": 5000, "forest": Forest(crowd=4)}], ids=["whole", "in_tiles"])
+@pytest.mark.parametrize("options", [{}, {"block_words": 10_000, "forest": Forest(crowd=4)}], ids=["whole", "in_tiles"])
 def test_links_and_classes_equal_all_pairs(spark, options):
     expected = brute_force.jaccard_classes(_families())
     assert 6 < len({row["class_id"] for row in expected}) < len(expected) / 2
@@ -51,12 +52,33 @@ def test_links_and_classes_equal_all_pairs(spark, options):
 
 
 def test_one_document_of_each_class_stays_when_most_tiles_are_skipped(spark):
-    kept = rows_of(drop_near_duplicates(documents(spark, _families()), block_words=3000))
+    kept = rows_of(drop_near_duplicates(documents(spark, _families()), block_words=6000))
     assert sorted(row["doc_id"] for row in kept) == sorted(
         {row["class_id"] for row in brute_force.jaccard_classes(_families())}
     )
 
 
+def test_links_within_a_mass_of_near_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    words = prose(0, 150).split()
+
+    def edited(number, edits):
+        places = {(number + 7 * edit) % 150 for edit in range(edits)}
+        return " ".join(str(number) if place in places else word for place, word in enumerate(words))
+
+    rows = [(n, edited(n % 380, 1 if n % 40 else 2 + n % 3)) for n in range(400)]
+    sizes = {}
+
+    def stage_and_count(table, name, **options):
+        sizes[name] = (table := stage_table(table, name, **options)).count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stage_table", stage_and_count)
+    result = jaccard_join(documents(spark, rows), block_words=16_000)
+    assert as_bag(rows_of(result)) == as_bag(brute_force.jaccard_classes(rows))
+    # With all 19 by 19 tiles of even one neighbourhood, each text would be in 37 of them.
+    assert sizes["cores"] > 360 and sizes["compared"] < 37 * 380 / 2
+
+
 def test_pairs_exactly_on_the_threshold_are_found_and_those_below_are_not(spark):
     texts = [prose(seed, words) for seed in range(600) for words in (54, 44 if seed < 500 else 43)]
     linked = {row["doc_id"] for row in rows_of(jaccard_join(numbered(spark, texts))) if row["n_links"]}

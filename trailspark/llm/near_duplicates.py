@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.llm.columns import add_fields, text_bytes
 from trailspark.llm.lsh_forest import Forest, neighbourhoods, signature
-from trailspark.llm.shingle_overlap import overlaps, similar
+from trailspark.llm.shingle_overlap import near_consensus, overlaps, similar
 from trailspark.llm.tables import without_repeats
 from trailspark.operators.graph.components import connected_components, least_connected
 from trailspark.operators.joins import join_lookup
@@ -25,7 +25,8 @@ DEFAULT_FOREST = Forest()
 BLOCK_WORDS = 400_000
 
 # Every text counts as at least so many words, which bounds the number of texts in a block too.
-_LEAST_WORDS = 400
+_LEAST_WORDS = 800
+_JURORS = 15
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -36,19 +37,29 @@ def jaccard_join(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_words:
     documents connected by links, and is named by its least id. Every link is verified, and each is found with at
     least the forest's recall. A task compares two blocks of about `block_words` words at a time.
 
+    In a mass of near copies, the texts close enough to their consensus form a *core* whose links are proven by
+    that closeness and counted, not compared. Only the texts outside it take time in proportion to the mass.
+
     A text shorter than a shingle is one shingle. A text without words is linked only to its exact copies, and a
     null text is empty. Rows that repeat both id and text are one document with one result. A null id comes after
     all others. Other columns are ignored.
     """
     corpus = _Corpus(docs, forest, block_words)
-    compared = corpus.compare(corpus.members)
+    if corpus.large.isEmpty():
+        compared = corpus.compare(corpus.members)
+    else:
+        cores = corpus.cores()
+        members = corpus.members.drop("core").join(cores.selectExpr("text_id", "root AS core"), "text_id", "left")
+        members = join_lookup(members, members.groupBy("leader").agg(F.mode("core").alias("main")), "leader", "left")
+        members = stage_table(members.withColumn("inner", F.expr("ifnull(core = main, false)")), "members")
+        compared = corpus.compare(members).unionByName(cores)
+    components = stage_table(corpus.components(compared), "classes")
     links = compared.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
-    texts = corpus.classes(compared).join(links, "text_id", "left")
-    return corpus.rows.select("doc_id", "digest").join(texts, "digest", "left").select(
-        "doc_id",
-        F.col("head.doc_id").alias("class_id"),
-        "class_size",
-        F.expr("ifnull(n_links, 0) + copies - 1 AS n_links"),
+    texts = join_lookup(components, _heads(components), "component", "left").join(links, "text_id", "left")
+    return (
+        corpus.rows.select("doc_id", "digest")
+        .join(texts, "digest", "left")
+        .selectExpr("doc_id", "head.doc_id AS class_id", "class_size", "ifnull(n_links, 0) + copies - 1 AS n_links")
     )
 
 
@@ -60,23 +71,21 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block
     """
     corpus = _Corpus(docs, forest, block_words)
     compared = corpus.compare(corpus.members, first_block_only=True)
-    large = corpus.blocks(corpus.members).where("search_blocks > 1")
-    if not large.isEmpty():
-        members = join_lookup(corpus.members, large.select("leader"), "leader").join(
-            corpus.components(compared), "text_id"
-        )
+    if not corpus.large.isEmpty():
+        members = stage_table(corpus.large.join(corpus.components(compared).drop("n_words"), "text_id"), "members")
         counts = members.groupBy("leader", "component").count()
         largest = counts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        again = join_lookup(members, largest, "leader").selectExpr(
-            "leader", "text_id", "component != largest AS searches"
-        )
-        compared = compared.unionByName(corpus.compare(stage_table(again, "members")))
-    heads = corpus.heads(corpus.components(compared)).select(F.col("head").alias("key"))
-    return corpus.rows.join(heads, "key", "left_semi").select("row.*")
+        again = join_lookup(members, largest, "leader").withColumn("searches", F.expr("component != largest"))
+        compared = compared.unionByName(corpus.compare(stage_table(again.select(*corpus.members.columns), "members")))
+    heads = _heads(corpus.components(compared)).select(F.col("head").alias("key"))
+    return corpus.rows.join(heads.hint("shuffle_hash"), "key", "left_semi").select("row.*")
 
 
 class _Corpus:
-    """The documents, their distinct `texts`, and the `members` of all neighbourhoods."""
+    """The documents, their distinct `texts`, the `members` of all neighbourhoods, and those of the `large` ones.
+
+    A member may belong to a `core`, and is `inner` if that is the main core of its neighbourhood.
+    """
 
     def __init__(self, docs: DataFrame, forest: Forest, block_words: int) -> None:
         self.forest, self.block_words = forest, block_words
@@ -84,58 +93,79 @@ class _Corpus:
         rows = without_repeats(rows.withColumn("digest", F.unhex(F.sha2("text", 256))), "digest")
         self.rows = rows.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
 
-        texts = add_fields(self.rows, signature(F.col("text"), forest)).groupBy("digest").agg(
-            F.min("key").alias("key"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_words", "signature")),
+        signed = add_fields(self.rows.drop("row"), signature(F.col("text"), forest))
+        texts = signed.groupBy("digest", "n_words", "signature").agg(
+            F.min("key").alias("key"), F.count("*").alias("copies")
         )
         self.texts = stage_table(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
-        self.members = stage_table(neighbourhoods(self.texts, forest), "members")
-
-    def blocks(self, members: DataFrame) -> DataFrame:
-        """Into how many blocks each neighbourhood's searching texts, and all its texts, are dealt."""
-        weight = F.greatest("n_words", F.lit(_LEAST_WORDS))
-
-        def enough_for(chosen: Column) -> Column:
-            return F.least(F.count_if(chosen), F.ceil(F.sum(F.when(chosen, weight)) / self.block_words))
-
-        weighed = members.join(self.texts.select("text_id", "n_words"), "text_id")
-        return weighed.groupBy("leader").agg(
-            enough_for(F.col("searches")).alias("search_blocks"), enough_for(F.lit(True)).alias("member_blocks")
+        members = neighbourhoods(self.texts, forest).join(self.texts.select("text_id", "n_words"), "text_id")
+        self.members = stage_table(members, "members").selectExpr("*", "bigint(NULL) AS core", "false AS inner")
+
+        wanted = self.texts.select("text_id", "key", "copies").join(self.members, "text_id", "left_semi")
+        contents = self.rows.select("key", "text").join(wanted.hint("shuffle_hash"), "key").drop("key")
+        self.contents = stage_table(contents, "candidates", compression="zstd")
+        sizes = self.members.groupBy("leader").agg(self._blocks("true").alias("blocks"), F.count("*").alias("size"))
+        self.large = self.members.join(stage_table(sizes.where("blocks > 1"), "large"), "leader")
+
+    def cores(self) -> DataFrame:
+        """`text_id`, `root` and `n_links` within cores. A text is held against its largest neighbourhood's jury."""
+        homes = self.large.groupBy("text_id").agg(F.max(F.struct("size", "leader", "blocks")).alias("home"))
+        homes = stage_table(homes.select("text_id", "home.leader", "home.blocks"), "homes")
+        drawn = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64("text_id")))
+        jurors = homes.withColumn("drawn", drawn).where(F.col("drawn") <= _JURORS)
+        judged = homes.selectExpr("text_id", "leader", "pmod(xxhash64(text_id), blocks) AS block", "false AS is_juror")
+        seated = judged.union(jurors.selectExpr("text_id", "leader", "explode(sequence(0L, blocks - 1))", "true"))
+        forest = self.forest
+        close = (
+            share_out(seated.join(self.contents, "text_id"), "leader", "block")
+            .groupBy("leader", "block")
+            .applyInArrow(lambda block: _close_to_jury(block, forest), "leader long, text_id long, copies long")
         )
+        close = stage_table(close, "cores")
+        totals = close.groupBy("leader").agg(F.min("text_id").alias("root"), F.sum("copies").alias("size"))
+        return join_lookup(close, totals, "leader").selectExpr("text_id", "root", "size - copies AS n_links")
 
     def compare(self, members: DataFrame, first_block_only: bool = False) -> DataFrame:
-        """Per tile and linked text: `text_id`, the `root` of its class in that tile, and its `n_links` there."""
-        seats = join_lookup(members, self.blocks(members).where("search_blocks > 0"), "leader")
-        seat = F.struct("leader", "searches", "search_blocks", "member_blocks")
-        wanted = (
-            seats.groupBy("text_id")
-            .agg(F.collect_list(seat).alias("seats"))
-            .join(self.texts.select("text_id", "key", "copies"), "text_id")
+        """Per tile and linked text: `text_id`, the `root` of its class in that tile, and its `n_links` there.
+
+        The searching members are dealt into rows of tiles, and all members into columns. Inner members have rows
+        and columns of their own, with negative numbers, and no tile is made where two of those meet.
+        """
+        grid = members.groupBy("leader").agg(
+            self._blocks("searches AND inner").alias("inner_rows"),
+            self._blocks("searches AND NOT inner").alias("outer_rows"),
+            self._blocks("inner").alias("inner_columns"),
+            self._blocks("NOT inner").alias("outer_columns"),
         )
+        seats = join_lookup(members, grid, "leader")
+        for axis in ("row", "column"):
+            own = f"if(inner, -1 - pmod(xxhash64(text_id), inner_{axis}s), pmod(xxhash64(text_id), outer_{axis}s))"
+            met = f"filter(sequence(if(inner, 0, -inner_{axis}s), outer_{axis}s), number -> number < outer_{axis}s)"
+            has_own = F.col("searches") | F.lit(axis == "column")
+            seats = seats.withColumns({f"own_{axis}": F.when(has_own, F.expr(own)), f"met_{axis}s": F.expr(met)})
+        seat = F.struct("leader", "own_row", "own_column", "met_rows", "met_columns")
         tiles = (
-            self.rows.select("key", "text")
-            .join(wanted.hint("shuffle_hash"), "key")
+            self.contents.join(seats.groupBy("text_id", "core").agg(F.collect_list(seat).alias("seats")), "text_id")
+            .withColumn("member_of", F.col("seats.leader"))
+            .withColumn("searcher_of", F.expr("filter(seats, seat -> seat.own_row IS NOT NULL).leader"))
+            .selectExpr("* EXCEPT (seats)", "inline(seats)")
+            .selectExpr(
+                "* EXCEPT (met_rows, met_columns)",
+                """inline(concat(
+                    transform(filter(met_rows, n -> NOT n <=> own_row), n -> struct(n AS row, own_column AS column)),
+                    transform(met_columns, n -> struct(own_row AS row, n AS column))
+                ))""",
+            )
+            .where("row = 0" if first_block_only else "row IS NOT NULL")
             .selectExpr(
-                "text_id",
-                "text",
-                "copies",
-                "seats.leader AS member_of",
-                "filter(seats, seat -> seat.searches).leader AS searcher_of",
-                "inline(seats)",
+                "* EXCEPT (own_row, own_column)", "row <=> own_row AS is_left", "column = own_column AS is_right"
             )
-            .withColumn("own_row", F.when(F.col("searches"), F.pmod(F.xxhash64("text_id"), F.col("search_blocks"))))
-            .withColumn("own_column", F.pmod(F.xxhash64("text_id"), F.col("member_blocks")))
-            .withColumn("rows", F.lit(1) if first_block_only else F.col("search_blocks"))
-            .withColumn("row", F.expr("explode(sequence(0L, rows - 1))"))
-            .withColumn("is_left", F.expr("row <=> own_row"))
-            .withColumn("column", F.expr("explode(if(is_left, sequence(0L, member_blocks - 1), array(own_column)))"))
-            .withColumn("is_right", F.expr("column = own_column"))
-            .drop("searches", "search_blocks", "member_blocks", "own_row", "own_column", "rows")
         )
         forest, tile = self.forest, ["leader", "row", "column"]
-        compared = share_out(tiles, *tile).groupBy(*tile).applyInArrow(
-            lambda texts: _compare_tile(texts, forest), "text_id long, root long, n_links long"
+        compared = (
+            share_out(tiles, *tile)
+            .groupBy(*tile)
+            .applyInArrow(lambda texts: _compare_tile(texts, forest), "text_id long, root long, n_links long")
         )
         return stage_table(compared, "compared")
 
@@ -146,13 +176,20 @@ class _Corpus:
         texts = self.texts.drop("signature").join(found, "text_id", "left")
         return texts.withColumn("component", F.coalesce("component", "text_id"))
 
-    @staticmethod
-    def heads(components: DataFrame) -> DataFrame:
-        return components.groupBy("component").agg(F.min("key").alias("head"), F.sum("copies").alias("class_size"))
+    def _blocks(self, chosen: str) -> Column:
+        """Aggregate: how many blocks the members that meet a condition need."""
+        words = F.expr(f"sum(if({chosen}, greatest(n_words, {_LEAST_WORDS}), 0))")
+        return F.least(F.count_if(F.expr(chosen)), F.ceil(words / self.block_words))
+
+
+def _heads(components: DataFrame) -> DataFrame:
+    return components.groupBy("component").agg(F.min("key").alias("head"), F.sum("copies").alias("class_size"))
+
 
-    def classes(self, compared: DataFrame) -> DataFrame:
-        components = stage_table(self.components(compared), "classes")
-        return join_lookup(components, self.heads(components), "component", "left")
+def _close_to_jury(block: pa.Table, forest: Forest) -> pa.Table:
+    is_juror = block["is_juror"].to_numpy()
+    is_close = near_consensus(block["text"], is_juror, forest.shingle_words, forest.threshold)
+    return block.select(["leader", "text_id", "copies"]).filter(is_close & ~is_juror)
 
 
 def _compare_tile(tile: pa.Table, forest: Forest) -> pa.Table:
@@ -160,7 +197,8 @@ def _compare_tile(tile: pa.Table, forest: Forest) -> pa.Table:
         tile[name].to_numpy() for name in ("text_id", "copies", "is_left", "is_right")
     )
     a, b = similar(tile["text"], is_left, is_right, forest.shingle_words, forest.threshold)
-    counted = ~_met_earlier(tile, is_left, is_right)[a, b]
+    core = tile["core"].fill_null(-1).to_numpy()
+    counted = ~_met_earlier(tile, is_left, is_right)[a, b] & ((core[a] != core[b]) | (core[a] < 0))
     linked = np.flatnonzero(np.bincount(np.concatenate([a, b]), minlength=len(tile)))
     return pa.table(
         {

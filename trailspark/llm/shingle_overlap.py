@@ -39,12 +39,25 @@ def similar(
     return a[linked], b[linked]
 
 
+def near_consensus(texts: pa.ChunkedArray, is_juror: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """Which texts are so close to the shingles of most jurors that any two such texts must reach the `threshold`.
+
+    If two texts together lack m of those c shingles and have e others, their similarity is at least
+    (c - m) / (c + e). That reaches t if m + t e ≤ (1 - t) c, so each text may use up to half of this allowance.
+    """
+    text, shingle = shingle_sets(texts, width)
+    agreed = 2 * np.bincount(shingle, is_juror[text]) > is_juror.sum()
+    shared, extra = (np.bincount(text, side[shingle], len(texts)) for side in (agreed, ~agreed))
+    return 2 * (agreed.sum() - shared + threshold * extra) < (1 - threshold) * agreed.sum() - 1e-6
+
+
 def overlaps(*sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For two lists of distinct (set, element) pairs: the pairs of sets that intersect, and by how many elements."""
     elements = np.intersect1d(*(element for _, element in sides))
     sets, cells = [], []
     for owner, element in sides:
-        chosen = np.isin(element, elements)
+        chosen = np.flatnonzero(np.isin(element, elements))
+        chosen = chosen[np.argsort(element[chosen], kind="stable")]
         names, row = np.unique(owner[chosen], return_inverse=True)
         sets.append(names)
         cells.append((row, np.searchsorted(elements, element[chosen])))
@@ -53,7 +66,7 @@ def overlaps(*sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndar
     for first in range(0, len(elements), _COLUMNS_AT_ONCE):
         matrices = [np.zeros((len(names), min(_COLUMNS_AT_ONCE, len(elements))), np.float32) for names in sets]
         for matrix, (row, column) in zip(matrices, cells):
-            inside = (column >= first) & (column < first + _COLUMNS_AT_ONCE)
+            inside = slice(*np.searchsorted(column, [first, first + _COLUMNS_AT_ONCE]))
             matrix[row[inside], column[inside] - first] = 1
         counts += (matrices[0] @ matrices[1].T).astype(np.int64)
     a, b = np.nonzero(counts)
