@@ -71,11 +71,12 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block
     """
     corpus = _Corpus(docs, forest, block_words)
     compared = corpus.compare(corpus.members, first_block_only=True)
-    if not corpus.large.isEmpty():
-        members = stage_table(corpus.large.join(corpus.components(compared).drop("n_words"), "text_id"), "members")
+    unfinished = corpus.large.where("search_blocks > 1")
+    if not unfinished.isEmpty():
+        members = stage_table(unfinished.join(corpus.components(compared).drop("n_words"), "text_id"), "members")
         counts = members.groupBy("leader", "component").count()
         largest = counts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        again = join_lookup(members, largest, "leader").withColumn("searches", F.expr("component != largest"))
+        again = join_lookup(members, largest, "leader").withColumn("inner", F.expr("component = largest"))
         compared = compared.unionByName(corpus.compare(stage_table(again.select(*corpus.members.columns), "members")))
     heads = _heads(corpus.components(compared)).select(F.col("head").alias("key"))
     return corpus.rows.join(heads.hint("shuffle_hash"), "key", "left_semi").select("row.*")
@@ -84,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block
 class _Corpus:
     """The documents, their distinct `texts`, the `members` of all neighbourhoods, and those of the `large` ones.
 
-    A member may belong to a `core`, and is `inner` if that is the main core of its neighbourhood.
+    A member may belong to a `core`, and `inner` members of a neighbourhood need not be compared with each other.
     """
 
     def __init__(self, docs: DataFrame, forest: Forest, block_words: int) -> None:
@@ -104,7 +105,11 @@ class _Corpus:
         wanted = self.texts.select("text_id", "key", "copies").join(self.members, "text_id", "left_semi")
         contents = self.rows.select("key", "text").join(wanted.hint("shuffle_hash"), "key").drop("key")
         self.contents = stage_table(contents, "candidates", compression="zstd")
-        sizes = self.members.groupBy("leader").agg(self._blocks("true").alias("blocks"), F.count("*").alias("size"))
+        sizes = self.members.groupBy("leader").agg(
+            F.count("*").alias("size"),
+            self._blocks("true").alias("blocks"),
+            self._blocks("searches").alias("search_blocks"),
+        )
         self.large = self.members.join(stage_table(sizes.where("blocks > 1"), "large"), "leader")
 
     def cores(self) -> DataFrame:
