@@ -14,79 +14,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.expressions import let
-from trailspark.llm.columns import add_fields, text_or_empty, total
+from trailspark.llm.columns import add_fields, text_or_empty, total, unused_name
 from trailspark.llm.tables import sample_of
 
-Measure = Callable[[Column], Column]
-
 PHRASE_WORDS = 5
 
+# A working column. Nearly every measure needs the words of a text, so they are split off once.
+_WORDS = unused_name()
+_START_BITS = 31
 
-def n_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"\S+"))
 
+class Text(NamedTuple):
+    whole: Column
+    words: Column
 
-def word_chars(text: Column) -> Column:
-    """Code points in words."""
-    for space in " \t\n\v\f\r":
-        text = F.replace(text, F.lit(space))
-    return F.length(text)
+    @property
+    def lines(self) -> Column:
+        """The lines that have a word."""
+        return F.filter(F.split(self.whole, "\n"), lambda line: line.rlike(r"\S"))
 
 
-def n_symbols(text: Column) -> Column:
-    """Characters that mark markup, tables and spam."""
-    return F.regexp_count(text, F.lit("[#*$%&|<>]"))
+Measure = Callable[[Text], Column]
+
+
+def _chars(strings: Column) -> Column:
+    return F.length(F.array_join(strings, ""))
+
+
+def n_words(text: Text) -> Column:
+    return F.size(text.words)
+
+
+def word_chars(text: Text) -> Column:
+    """Code points in words."""
+    return _chars(text.words)
 
 
-def n_capitals(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"\p{Lu}"))
+def n_symbols(text: Text) -> Column:
+    """Characters that mark markup, tables and spam."""
+    return F.regexp_count(text.whole, F.lit("[#*$%&|<>]"))
 
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+def n_capitals(text: Text) -> Column:
+    return F.regexp_count(text.whole, F.lit(r"\p{Lu}"))
 
 
-def n_dup_lines(text: Column) -> Column:
+def n_dup_lines(text: Text) -> Column:
     """Lines with a word that equal an earlier line."""
-    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return let(text.lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def dup_line_chars(text: Column) -> Column:
+def dup_line_chars(text: Text) -> Column:
     """Code points in the lines that `n_dup_lines` counts."""
+    return let(text.lines, lambda lines: _chars(lines) - _chars(F.array_distinct(lines)))
 
-    def chars(lines: Column) -> Column:
-        return F.length(F.array_join(lines, ""))
 
-    return let(_lines(text), lambda lines: chars(lines) - chars(F.array_distinct(lines)))
+def n_stutters(text: Text) -> Column:
+    """Words that the next word repeats."""
+    return let(text.words, lambda words: F.size(F.filter(words, lambda word, i: word == F.get(words, i + 1))))
 
 
-def n_stutters(text: Column) -> Column:
-    """Words that the next word repeats."""
-    return F.regexp_count(text, F.lit(r"(?<!\S)(\S++)(?=\s++\1(?!\S))"))
+def n_repeat_words(text: Text) -> Column:
+    """Words inside any occurrence of a phrase of `PHRASE_WORDS` words that occurs more than once.
 
+    Phrases are first sorted by a hash, with their start in its low bits. Only those that tie are compared as text.
+    """
 
-def n_repeat_words(text: Column) -> Column:
-    """Words inside any occurrence of a phrase of `PHRASE_WORDS` words that occurs more than once."""
-    spaced = F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
-    phrase_ahead = rf"\G(?=({' '.join(['[^ ]+'] * PHRASE_WORDS)}))[^ ]+ "
+    def with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def beside_an_equal(ordered: Column) -> Column:
+            return F.filter(ordered, lambda entry, i: key(entry).isin(*(key(F.get(ordered, i + k)) for k in (-1, 1))))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["phrase"].isin(F.get(ordered, i - 1)["phrase"], F.get(ordered, i + 1)["phrase"])
+        return let(F.sort_array(entries), beside_an_equal)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def repeated_starts(words: Column) -> Column:
+        def phrase(start: Column) -> list[Column]:
+            return [F.get(words, start + place) for place in range(PHRASE_WORDS)]
+
+        hashed = F.transform(words, lambda _, start: F.shiftleft(F.xxhash64(*phrase(start)), _START_BITS) + start)
+        suspects = with_twin(hashed, lambda entry: F.shiftright(entry, _START_BITS))
+        starts = F.transform(suspects, lambda entry: entry.bitwiseAND(2**_START_BITS - 1).cast("int"))
+        written = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *phrase(at)).alias("text"), at.alias("at")))
+        return F.sort_array(with_twin(written, lambda entry: entry["text"])["at"])
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(PHRASE_WORDS))))
 
-    def count(phrases: Column) -> Column:
-        ordered = F.sort_array(
-            F.transform(phrases, lambda phrase, i: F.struct(phrase.alias("phrase"), i.alias("start")))
-        )
-        all_differ = F.size(F.array_distinct(phrases)) == F.size(phrases)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
-
-    return let(F.regexp_extract_all(spaced, F.lit(phrase_ahead), 1), count)
+    return let(let(text.words, repeated_starts), covered)
 
 
 class Rule(NamedTuple):
@@ -98,7 +111,7 @@ class Rule(NamedTuple):
 
     def condition(self, measured: Sequence[Measure] = ()) -> Column:
         """The rule's verdict, taking those measures that are columns already from the row."""
-        values = (F.col(m.__name__) if m in measured else m(text_or_empty()).cast("long") for m in self.measures)
+        values = (F.col(m.__name__) if m in measured else _taken(m) for m in self.measures)
         return self.rejects(*values)
 
 
@@ -167,7 +180,7 @@ def judge_quality(
     for rule in reversed(order_rules(profile_rules(docs, rules, report, sample_rows)) if rules else []):
         rejected_by = F.when(rule.condition(report), rule.name).otherwise(rejected_by)
     judged = add_fields(_with_measures(docs, report), F.struct(rejected_by.alias("rejected_by")))
-    return judged.withColumn("kept", F.col("rejected_by").isNull())
+    return judged.withColumn("kept", F.col("rejected_by").isNull()).drop(_WORDS)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 1000) -> DataFrame:
@@ -177,5 +190,10 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sam
 
 
 def _with_measures(docs: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    values = [measure(text_or_empty()).cast("long").alias(measure.__name__) for measure in measures]
-    return add_fields(docs, F.struct(*values)) if values else docs
+    split = add_fields(docs, F.struct(F.array_remove(F.split(text_or_empty(), r"\s"), "").alias(_WORDS)))
+    values = [_taken(measure).alias(measure.__name__) for measure in measures]
+    return add_fields(split, F.struct(*values)) if values else split
+
+
+def _taken(measure: Measure) -> Column:
+    return measure(Text(text_or_empty(), F.col(_WORDS))).cast("long")
