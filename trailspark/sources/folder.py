@@ -141,9 +141,10 @@ class TableFolder:
         written = (part for part in self._files.names(folder) if part.startswith(("rows-", "changes-")))
         return [f"{folder}/{part}" for part in written if part not in (version.rows, *version.changes)]
 
-    def fingerprint(self, tables: Sequence[Table], *parameters: object) -> str:
+    def fingerprint(self, tables: Sequence[Table | str], *parameters: object) -> str:
         """A digest that changes with any file of the tables, or any parameter. No data is read."""
-        versions = {table.name: self._current(table.name) for table in tables}
+        names = (table if isinstance(table, str) else table.name for table in tables)
+        versions = {name: self._current(name) for name in names}
         plain = [self._plain_location(name) for name, version in versions.items() if version is None]
         files = None
         if plain:
