@@ -58,7 +58,7 @@ def fit_span_classifiers(docs: DataFrame, detectors: Sequence[Detector] = DEFAUL
 
 
 def personal_spans(text: Column, classifiers: Sequence[SpanClassifier]) -> Column:
-    """Structs of `start`, `end`, `kind`, `certain` and `probability`, in order of start and then longest first."""
+    """Structs of `start`, `end`, `kind`, `certain` and `probability`, by start, then longest and certain first."""
     kinds = F.lit([classifier.detector.kind for classifier in classifiers])
     biases = F.lit([classifier.bias for classifier in classifiers])
     weights = F.array(*(F.lit(list(classifier.weights)) for classifier in classifiers))
@@ -69,7 +69,7 @@ def personal_spans(text: Column, classifiers: Sequence[SpanClassifier]) -> Colum
         margin = F.aggregate(terms, biases[number], lambda so_far, term: so_far + term)
         return F.struct(
             candidate["start"].alias("start"),
-            (-candidate["end"]).alias("longest_first"),
+            F.struct(-candidate["end"], -candidate["settled"]).alias("precedence"),
             candidate["end"].alias("end"),
             kinds[number].alias("kind"),
             (candidate["settled"] > 0).alias("certain"),
@@ -79,7 +79,7 @@ def personal_spans(text: Column, classifiers: Sequence[SpanClassifier]) -> Colum
     spans = F.transform(_candidates(text, [classifier.detector for classifier in classifiers]), classified)
     accepted = F.sort_array(F.filter(spans, lambda span: span["certain"] | (span["probability"] > 0.5)))
     outermost = F.filter(with_reach(accepted), lambda s: s["span"]["certain"] | (s["span"]["end"] > s["reach"]))
-    return F.transform(outermost, lambda step: step["span"].dropFields("longest_first"))
+    return F.transform(outermost, lambda step: step["span"].dropFields("precedence"))
 
 
 def find_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier] | None = None) -> DataFrame:

@@ -32,6 +32,13 @@ STREET_KINDS = "Ave Avenue Blvd Boulevard Close Court Drive Lane Place Rd Road S
 KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ github_pat_ glpat- hf_ sk- sk_live_ xoxb- xoxp-".split()
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE SK".split()
 
+# The leading digits of the large card networks, and the same with the lengths that each network issues.
+CARD_ISSUERS = "2[2-7]|3[04-8]|4|5[1-5]|6[0245]"
+ISSUED_NUMBERS = "4(?:.{12}|.{15}|.{18})|3[47].{13}|3[068].{12}|(?:2[2-7]|35|5[1-5]|6[0245]).{14}"
+
+# What manuals and templates write where a password belongs.
+STAND_INS = r"(?i)^(?:[$<{%].*|[*x.]+|pass|passwd|password|secret|changeme|example|your.*)$"
+
 TITLES = "Dear|Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora|Sr|Sra"
 IMPERSONAL_CUES = "build|checksum|commit|digest|invoice|isbn|md5|order|release|revision|serial|sha1|sha256|version"
 
@@ -61,6 +68,12 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or fewer and one gap."""
+    groups, gaps = (F.regexp_count(match, F.lit(pattern)) for pattern in ("[^:]+", ":(?=:)"))
+    return ((gaps == 0) & (groups == 8)) | ((gaps == 1) & groups.between(2, 7))
+
+
 def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(8, 15)
 
@@ -98,6 +111,9 @@ class Detector(NamedTuple):
     settled: Test = lambda _: F.lit(0)
 
 
+_CARD_CUES = _cues("amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa")
+_HOST_CUES = _cues("address|client|host|ip|server")
+_SECRET_CUES = _cues("apikey|auth|bearer|credential|key|passwd|password|secret|token")
 _PHONE_CUES = _cues("call|cell|fax|mobile|móvil|phone|tel|tél|telefon|teléfono|telephone|téléphone")
 
 DEFAULT_DETECTORS = (
@@ -116,7 +132,7 @@ DEFAULT_DETECTORS = (
         pattern=r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         regex=lambda match: vote(_is_ip(match), against=True),
         gazetteer=lambda match: -vote(match.rlike(r"^(?:0|127|255)\.")),
-        context=_cues("address|client|host|ip|server"),
+        context=_HOST_CUES,
         settled=lambda match: vote(_is_ip(match), against=True),
     ),
     Detector(
@@ -124,8 +140,8 @@ DEFAULT_DETECTORS = (
         needs="[0-9]",
         pattern="[0-9](?:[ -]?[0-9]){12,}+",
         regex=lambda match: vote(_is_card(match, min_digits=13), against=True),
-        gazetteer=_matches("^(?:2[2-7]|3[04-8]|4|5[1-5]|6[0245])", against=True),
-        context=_cues("amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa"),
+        gazetteer=_matches(f"^(?:{CARD_ISSUERS})", against=True),
+        context=_CARD_CUES,
         settled=lambda match: vote(_is_card(match), against=~_is_card(match, min_digits=13)),
     ),
     Detector(
@@ -137,6 +153,26 @@ DEFAULT_DETECTORS = (
         context=_PHONE_CUES,
         settled=lambda match: vote(_is_phone(match)),
     ),
+    # An expiry date or another number beside a card lengthens its run of digits, which then fails the checksum.
+    Detector(
+        "card",
+        needs="[0-9]",
+        pattern=rf"(?=[2-6])(?<![\w.])(?={CARD_ISSUERS})[0-9]{{4}}"
+        r"(?:[0-9]{9,15}+|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?!\w)",
+        regex=lambda match: vote(_is_card(match, min_digits=13), against=True),
+        gazetteer=lambda match: vote(_digits(match).rlike(f"^(?:{ISSUED_NUMBERS})$"), against=True),
+        context=_CARD_CUES,
+        settled=lambda match: -vote(~_is_card(match, min_digits=13)),
+    ),
+    Detector(
+        "ipv6",
+        needs=":",
+        pattern=r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::{1,2}+[0-9A-Fa-f]{1,4}+){1,7}+(?!\w|:\w)",
+        regex=lambda match: vote(_is_ipv6(match) & match.rlike("[0-9]"), against=True),
+        gazetteer=_matches("(?i)^(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):", against=True),
+        context=_HOST_CUES,
+        settled=lambda match: -vote(~_is_ipv6(match)),
+    ),
     Detector(
         "local_phone",
         needs="[0-9]",
@@ -167,7 +203,33 @@ DEFAULT_DETECTORS = (
         pattern=r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+",
         regex=_matches("^[0-9a-f]{32,}+$|^(?=.*[a-z])(?=.*[A-Z])(?:[^0-9]*+[0-9]){4}", against="[a-z]{3}[_-][a-z]{3}"),
         gazetteer=_matches(f"^{_any(KEY_PREFIXES)}", against="(?i)placeholder|xxxxxx|000000"),
-        context=_cues("apikey|auth|bearer|credential|key|passwd|password|secret|token"),
+        context=_SECRET_CUES,
+    ),
+    # A random key may happen to have no digit.
+    Detector(
+        "secret",
+        needs=_any(KEY_PREFIXES),
+        pattern=rf"(?<![\w-]){_any(KEY_PREFIXES)}[A-Za-z_-]{{16,}}+(?!\w)",
+        regex=_matches("^....(?:[^A-Z]*+[A-Z]){4}", against=True),
+        gazetteer=lambda match: -vote(match.rlike("(?i)example|placeholder|xxxxxx")),
+        context=_SECRET_CUES,
+    ),
+    Detector(
+        "private_key",
+        needs="PRIVATE KEY-----",
+        pattern=r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,16}PRIVATE KEY-----",
+        regex=_matches("[A-Za-z0-9+/]{40}", against=True),
+        gazetteer=_matches(r"-----(?:\s|\\n)*+(?:MII|MIG|MHc|MC4|b3BlbnNzaC1rZXk)"),
+        context=_SECRET_CUES,
+    ),
+    Detector(
+        "login",
+        needs="://",
+        pattern=r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)",
+        regex=_matches(":.{4}"),
+        gazetteer=lambda match: -vote(F.substring_index(match, ":", -1).rlike(STAND_INS)),
+        context=_cues("amqp|ftp|mongodb|mysql|postgres|postgresql|redis|sftp|smtp"),
+        settled=lambda match: -vote(F.substring_index(match, ":", -1).rlike(STAND_INS)),
     ),
     Detector(
         "address",
