@@ -8,10 +8,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.support import as_bag, documents, odd_rows, prose, texts_by_id, with_clashing_columns
+from tests.llm.support import (
+    as_bag,
+    assert_columns_untouched,
+    documents,
+    odd_rows,
+    prose,
+    texts_by_id,
+    with_clashing_columns,
+)
 from tests.support import physical_plan, rows_of
 from trailspark.llm import queries
-from trailspark.llm.repeated_passages import remove_repeated_passages
+from trailspark.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages
 from trailspark.llm.suffix_buckets import bucket_pointers
 
 
@@ -62,6 +70,18 @@ def test_odd_rows_and_clashing_columns(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
 
+def test_cut_texts_keep_whole_characters_and_all_rows_and_columns(spark):
+    passage = prose(8, 20)
+    # The last byte of é is that of ĩ, and the first three bytes of the two faces are the same.
+    given = [(6, f"é{passage}😀"), (7, f"ĩ{passage}😁"), (7, f"ĩ{passage}😁"), (7, passage), (8, f"a{passage}b{passage}")]
+    cut = [given[0], (7, "ĩ😁"), (7, "ĩ😁"), (7, ""), (8, "ab")]
+    odd = [(doc_id, "" if doc_id is None and text else text) for doc_id, text in odd_rows(30_000)]
+    rows = rows_of(cut_repeated_passages(with_clashing_columns(documents(spark, odd_rows(30_000) + given))))
+    assert as_bag((row["doc_id"], row["text"]) for row in rows) == as_bag(odd + cut)
+    assert_columns_untouched(rows)
+    assert rows_of(cut_repeated_passages(documents(spark, []))) == []
+
+
 def test_the_sample_documents_are_shuffled_once(spark, data):
     report = queries.repeated_passage_removal(spark, data)
     expected = [

@@ -16,16 +16,19 @@ What one block asks of one bucket travels as a single row of lists, and is answe
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailspark.functions.expressions import let
 from trailspark.llm.arrays import (
     ODD_MULTIPLIER,
     batches,
@@ -43,10 +46,14 @@ from trailspark.llm.arrays import (
     ranges,
     struct_array,
 )
-from trailspark.llm.columns import text_bytes
+from trailspark.llm.columns import text_bytes, unused_name, with_edited_text
 from trailspark.llm.suffix_buckets import GRAM_BYTES, bucket_pointers
 from trailspark.llm.tables import without_repeats
 
+MIN_BYTES = 50
+BLOCK_BYTES = 8 << 20
+CROWDED_RUNS = 20_000
+
 # A run has at most as many windows as a mask has bits.
 _RUN_WINDOWS = 32
 _STRIP_BYTES = 1 << 16
@@ -56,6 +63,7 @@ _LAST_ID = np.iinfo(np.int64).max
 
 _ANCHORS = "block int, bucket int, anchors array<int>, runs array<int>, in_several array<boolean>"
 _SNIPPETS = "block int, bucket int, lanes array<tinyint>, windows array<tinyint>, doc_ids array<long>, packed binary"
+_SPANS = "doc_id long, digest binary, removed array<struct<start:long, end:long>>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start:long, end:long>>, kept binary"
 
 
@@ -66,7 +74,7 @@ class _Settings(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20, crowded_runs: int = 20_000
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, crowded_runs: int = CROWDED_RUNS
 ) -> DataFrame:
     """Per document: `doc_id`, `n_bytes`, the longest `removed` spans of its UTF-8 bytes, and the `kept` bytes.
 
@@ -78,6 +86,42 @@ def remove_repeated_passages(
     A null text is empty. A null id comes after all others. Documents with equal ids remove nothing from each
     other, and rows that repeat both id and text are one document with one result. Other columns are ignored.
     """
+    return _search(docs, _Block.cut, _RESULT, min_bytes, block_bytes, crowded_runs)
+
+
+def cut_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
+    """All rows with their own columns, and without the spans of `remove_repeated_passages` in their texts.
+
+    A character that a span covers only in part stays whole, so the texts remain valid UTF-8. A null text stays
+    null, a text that is all repeats becomes empty, repeated rows are each cut alike, and `n_chars` is kept true.
+    """
+    key, spans = unused_name(), unused_name()
+    identity = F.struct(F.col("doc_id").cast("long").alias("id"), F.unhex(F.sha2(text_bytes(), 256)).alias("digest"))
+    cuts = _search(docs, _Block.spans, _SPANS, **options).select(
+        F.struct(F.col("doc_id").alias("id"), "digest").alias(key), F.col("removed").alias(spans)
+    )
+    joined = docs.join(cuts, identity == F.col(key), "left")
+    edited = F.when(F.isnull(spans), F.col("text")).otherwise(let(text_bytes(), lambda data: _outside(data, spans)))
+    return with_edited_text(joined, edited).drop(key, spans)
+
+
+def _outside(data: Column, spans: str) -> Column:
+    """The text of the bytes that lie in none of some ascending, disjoint spans."""
+    starts = F.array_prepend(F.col(spans)["end"], 0).cast("array<int>")
+    ends = F.array_append(F.col(spans)["start"].cast("array<int>"), F.length(data))
+    pieces = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+    return F.array_join(pieces, "")
+
+
+def _search(
+    docs: DataFrame,
+    finish: Callable[[_Block, pa.Table], pa.Table],
+    schema: str,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    crowded_runs: int = CROWDED_RUNS,
+) -> DataFrame:
+    """What `finish` makes of each block and the answers to all its questions."""
     if min_bytes < GRAM_BYTES:
         raise ValueError(f"A passage must have at least {GRAM_BYTES} bytes.")
     texts = without_repeats(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")), "text")
@@ -99,7 +143,7 @@ def remove_repeated_passages(
         .applyInArrow(lambda asked: _judge_snippets(asked, settings), "block int, bucket int, masks array<int>")
     )
     both = statuses.unionByName(masks, allowMissingColumns=True).groupBy("block")
-    return blocks.cogroup(both).applyInArrow(lambda rows, answers: _Block(rows, settings).cut(answers), _RESULT)
+    return blocks.cogroup(both).applyInArrow(lambda rows, answers: finish(_Block(rows, settings), answers), schema)
 
 
 class _Runs(NamedTuple):
@@ -160,17 +204,7 @@ class _Block:
         return questions.append_column("packed", packed)
 
     def cut(self, answers: pa.Table) -> pa.Table:
-        shared, parent, snippets = self._snippets(answers)
-        within_run = snippets.given.start - shared.runs.start[parent]
-        masks = np.zeros(len(shared.runs.start), np.int64)
-        np.add.at(masks, parent, snippets.spread(_answered(answers, "masks").view(np.uint32)) << within_run)
-
-        bits = np.unpackbits(shared.spread(masks).astype("<u4").view(np.uint8), bitorder="little").view(bool)
-        low, high = marked_runs(bits, np.arange(0, len(bits) + 1, _RUN_WINDOWS))
-        first = shared.given.start[low // _RUN_WINDOWS] + low % _RUN_WINDOWS
-        text = np.searchsorted(self.offsets, first, "right") - 1
-        text, starts, ends = merge_spans(text, first, first + high - low + self.settings.min_bytes - 1)
-
+        text, starts, ends = self._removed(answers)
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
         kept = self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
@@ -184,6 +218,36 @@ class _Block:
             }
         )
 
+    def spans(self, answers: pa.Table) -> pa.Table:
+        """The texts that lose anything, by id and digest, with their spans narrowed to whole characters."""
+        text, starts, ends = self._removed(answers)
+        is_inside = np.append(self.data >> 6 == 0b10, False)
+        for _ in range(3):
+            starts, ends = starts + is_inside[starts], ends - is_inside[ends]
+        cut, owner = np.unique(text, return_inverse=True)
+        digests = [hashlib.sha256(self.data[self.offsets[n] : self.offsets[n + 1]]).digest() for n in cut]
+        spans = struct_array(start=starts - self.offsets[text], end=ends - self.offsets[text])
+        return pa.table(
+            {
+                "doc_id": self.doc_ids.take(cut),
+                "digest": pa.array(digests, pa.binary()),
+                "removed": list_array(owner, len(cut), spans),
+            }
+        )
+
+    def _removed(self, answers: pa.Table) -> tuple[np.ndarray, ...]:
+        """The text, start and end of each longest removed span, by position in the block."""
+        shared, parent, snippets = self._snippets(answers)
+        within_run = snippets.given.start - shared.runs.start[parent]
+        masks = np.zeros(len(shared.runs.start), np.int64)
+        np.add.at(masks, parent, snippets.spread(_answered(answers, "masks").view(np.uint32)) << within_run)
+
+        bits = np.unpackbits(shared.spread(masks).astype("<u4").view(np.uint8), bitorder="little").view(bool)
+        low, high = marked_runs(bits, np.arange(0, len(bits) + 1, _RUN_WINDOWS))
+        first = shared.given.start[low // _RUN_WINDOWS] + low % _RUN_WINDOWS
+        text = np.searchsorted(self.offsets, first, "right") - 1
+        return merge_spans(text, first, first + high - low + self.settings.min_bytes - 1)
+
     def _runs(self) -> _Runs:
         last_starts = np.maximum(self.offsets[:-1], self.offsets[1:] - self.settings.min_bytes + 1)
         opens = np.zeros(len(self.data) + 1, bool)
