@@ -3,10 +3,15 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns that they are given, extra ones included. An empty table passes through every stage as an empty table, and
 nulls in columns other than `doc_id` and `text` are carried along.
+
+    python corpus_pipeline.py SOURCE TARGET
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailspark.llm.decontamination import drop_contaminated
@@ -16,6 +21,8 @@ from trailspark.llm.pii import redact_personal_data
 from trailspark.llm.quality import drop_low_quality
 from trailspark.llm.queries import PACKING_END_ID, piece_report, read_documents
 from trailspark.llm.tokenizing import Encoder, tokenizer_file
+from trailspark.plans.stages import resume_or_build
+from trailspark.session import build_session
 from trailspark.sources.folder import TableFolder
 from trailspark.staging import fresh_path, temporary_staging
 
@@ -59,11 +66,36 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply `STAGES` to the folder's `documents`, and return the packed pieces.
 
     Each stage is written as Parquet to `output`, by default a new folder under `spark.checkpoint.dir`, and read
-    back by the next. Its working tables are removed as soon as it is written.
+    back by the next. Its working tables are removed as soon as it is written. A run that was stopped goes on after
+    its last finished stage when it is given the same `output`. Changed input tables start it anew, and a stage
+    that is written again is followed by all later ones.
     """
     target = TableFolder(spark, output or fresh_path(spark, "corpus"))
     docs = read_documents(spark, sf_dir)
+    origin = TableFolder(spark, sf_dir).fingerprint(["documents", "benchmark"], tokenizer_file())
     for name, stage in STAGES:
-        with temporary_staging():
-            docs = target.replace(name, stage(spark, docs, sf_dir))
+
+        @temporary_staging()
+        def build(properties: dict) -> DataFrame:
+            return target.replace(name, stage(spark, docs, sf_dir), properties=properties)
+
+        docs = resume_or_build(target, name, origin, build)
+        origin = target.fingerprint([name])
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left and where they are."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="the folder of the tables documents and benchmark")
+    parser.add_argument("target", help="the folder for one table per stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("trailspark corpus")
+    run(spark, args.source, args.target)
+    target = TableFolder(spark, args.target)
+    for name, _ in STAGES:
+        print(name, target.read(name).count(), target.location(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
