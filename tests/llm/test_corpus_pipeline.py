@@ -36,6 +36,34 @@ def test_every_stage_takes_effect_on_the_sample_documents(spark, data, target):
     )
 
 
+def test_a_stopped_run_goes_on_where_it_was_and_new_input_starts_it_anew(spark, tmp_path, target, monkeypatch, capsys):
+    started, failing = [], {"second"}
+
+    def stage(name):
+        def work(spark, docs, folder):
+            started.append(name)
+            if name in failing:
+                raise InterruptedError
+            return docs
+
+        return name, work
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in ("first", "second", "third")])
+    for table in ("documents", "benchmark"):
+        documents(spark, [(1, "one")]).write.parquet(str(tmp_path / table))
+    arguments = [str(tmp_path), target.path]
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    failing.clear()
+    corpus_pipeline.main(arguments)
+    assert started == ["first", "second", "second", "third"]
+
+    documents(spark, [(2, "two")]).write.parquet(str(tmp_path / "documents"), mode="append")
+    corpus_pipeline.main(arguments)
+    assert started[4:] == ["first", "second", "third"]
+    assert capsys.readouterr().out.splitlines()[-1] == f"third\t2\t{target.location('third')}"
+
+
 @pytest.mark.parametrize(("rows", "kept"), [(odd_rows(20_000), [4, 5, 2**62]), ([], [])], ids=["odd", "empty"])
 def test_odd_rows_clashing_columns_and_empty_tables(spark, tmp_path, target, rows, kept):
     docs = documents(spark, rows).selectExpr(
