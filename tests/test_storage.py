@@ -50,6 +50,22 @@ def test_merges_apply_in_order_and_survive_compaction(spark, target, monkeypatch
         assert _values(target.read("letters")) == sorted(item for item in expected.items() if item[1])
 
 
+def test_small_merges_are_folded_and_only_large_ones_rewrite_the_table(spark, target, monkeypatch):
+    monkeypatch.setattr(folder, "MAX_PENDING_MERGES", 2)
+    numbers = spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value")
+    target.replace("letters", numbers)
+    location = target.location("letters")
+    for step in [{0: None, 1: "a"}, {2: None, 1: "b"}, {-1: "new"}, {2: "back"}]:
+        changes = [(key, value, value is None) for key, value in step.items()]
+        target.merge("letters", frame(spark, f"key long, value string, {folder.DELETED} boolean", changes), ["key"])
+    expected = [(-1, "new"), (1, "b"), (2, "back")]
+    assert target.location("letters") == location and _values(target.read("letters").where("key < 3")) == expected
+    assert len({Path(file).parent for file in target.read("letters").inputFiles()}) == 2
+
+    target.merge("letters", numbers.where("key >= 10000"), ["key"])
+    assert target.location("letters") != location and _values(target.read("letters").where("key < 3")) == expected
+
+
 def test_an_absent_table_is_named(target):
     with pytest.raises(FileNotFoundError, match="planet_osm_rels"):
         target.read(RELS)

@@ -20,6 +20,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted; none if the folder does not exist."""
         if not self.exists(folder):

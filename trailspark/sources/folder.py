@@ -30,8 +30,10 @@ from trailspark.sources.files import Files
 
 DELETED = "_deleted"
 
-# A merge writes only its changes. Once this many have piled up, the table is written again, in key order.
+# A merge writes only its changes. Once this many have piled up, they are folded into one.
 MAX_PENDING_MERGES = 16
+# Only if they have reached this share of the table's bytes is the table itself written again, in key order.
+REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
@@ -111,9 +113,16 @@ class TableFolder:
         )
         if len(version.changes) < MAX_PENDING_MERGES:
             self._commit(name, version)
+        elif self._size(name, *version.changes) < REWRITE_SHARE * self._size(name, version.rows):
+            folded = self._write(name, "changes", self._latest_changes(name, version).orderBy(*keys))
+            self._commit(name, version._replace(changes=[folded]))
         else:
             self.replace(name, self._rows(name, version).orderBy(*keys), properties=version.properties)
 
+    def with_merges(self, name: str, rows: DataFrame) -> DataFrame:
+        """Some of the `rows` at the table's `location`, with all merges since then applied to them."""
+        return self._merged(name, self._current(name), rows)
+
     def is_published(self, name: str) -> bool:
         """Whether a job has finished writing the table at least once."""
         return self._current(name) is not None
@@ -165,6 +174,9 @@ class TableFolder:
         rows.write.save(f"{self.path}/{name}/{part}", format=file_format, partitionBy=list(by) or None)
         return part
 
+    def _size(self, name: str, *parts: str) -> int:
+        return sum(self._files.size(f"{self.path}/{name}/{part}") for part in parts)
+
     def _commit(self, name: str, version: _Version) -> None:
         path = f"{self.path}/{name}/_versions/{version.number:010d}.json"
         self._files.create_text(path, json.dumps(version._asdict()))
@@ -174,18 +186,22 @@ class TableFolder:
         return _Version(**json.loads(self._files.read_text(latest))) if latest else None
 
     def _rows(self, name: str, version: _Version) -> DataFrame:
-        folder, schema = f"{self.path}/{name}", StructType.fromJson(version.schema)
-        rows = self.spark.read.load(f"{folder}/{version.rows}", format=version.file_format, schema=schema)
+        path, schema = f"{self.path}/{name}/{version.rows}", StructType.fromJson(version.schema)
+        return self._merged(name, version, self.spark.read.load(path, format=version.file_format, schema=schema))
+
+    def _merged(self, name: str, version: _Version, rows: DataFrame) -> DataFrame:
         if not version.changes:
             return rows
-        reader = self.spark.read.schema(StructType([*schema]).add(DELETED, "boolean"))
-        batches = [
-            reader.parquet(f"{folder}/{part}").withColumn("_order", F.lit(order))
-            for order, part in enumerate(version.changes)
-        ]
-        latest = changes = reduce(DataFrame.unionByName, batches)
-        if len(batches) > 1:
-            newest = F.max_by(F.struct(*schema.names, DELETED), "_order").alias("_row")
-            latest = changes.groupBy(*version.keys).agg(newest).select("_row.*")
-        untouched = rows.join(changes, list(version.keys), "left_anti").select(*schema.names)
-        return untouched.unionByName(latest.where(~F.col(DELETED)).select(*schema.names))
+        latest = self._latest_changes(name, version)
+        untouched = rows.join(latest, list(version.keys), "left_anti").select(*rows.columns)
+        return untouched.unionByName(latest.where(~F.col(DELETED)).select(*rows.columns))
+
+    def _latest_changes(self, name: str, version: _Version) -> DataFrame:
+        """The last change of each key, deletes included."""
+        schema = StructType.fromJson(version.schema).add(DELETED, "boolean")
+        batches = [self.spark.read.schema(schema).parquet(f"{self.path}/{name}/{part}") for part in version.changes]
+        if len(batches) == 1:
+            return batches[0]
+        changes = reduce(DataFrame.union, (batch.withColumn("_order", F.lit(n)) for n, batch in enumerate(batches)))
+        newest = F.max_by(F.struct(*schema.names), "_order").alias("_row")
+        return changes.groupBy(*version.keys).agg(newest).select("_row.*")
