@@ -106,6 +106,10 @@ def test_a_batch_of_one_edit_opens_no_distant_file(spark, tmp_path, target):
     files = Path(target.path, INDEX).rglob("part-*.parquet")
     distant = [file for file in files if min(pq.read_table(file)["id"].to_pylist()) > 30]
     assert len(distant) == 5 * 7
+    of_trails = Path(target.location(trails.TRACKS)).glob("part-*.parquet")
+    distant += [file for file in of_trails if min(pq.read_table(file)["osm_id"].to_pylist()) > 30]
+    assert len(distant) == 6 * 7
     for file in distant:
         file.write_text("Spoilt on purpose, so that reading it fails.")
     assert move(20) == [19, 20]
+    assert move(10) == [], "the trails that the first edit changed are read as it left them"

@@ -11,7 +11,7 @@ from trailspark.operators.osm.extract import member_refs
 from trailspark.plans.stages import resume_or_build
 from trailspark.schemas import ELEMENT_TABLES, RELATIONS, WAYS, Table
 from trailspark.sources.folder import TableFolder
-from trailspark.sources.keyed import KeyedFiles
+from trailspark.sources.keyed import KeyedFiles, KeyedTable
 
 INDEX = "extract_index"
 
@@ -26,6 +26,7 @@ class ExtractIndex:
     def __init__(self, source: TableFolder, target: TableFolder) -> None:
         self._source, self._target = source, target
         self._tables: dict[str, KeyedFiles] = {}
+        self._derived: dict[str, KeyedTable] = {}
 
     def elements(self, element_type: str, ids: DataFrame) -> DataFrame:
         return self._keyed(f"{element_type}s", ELEMENT_TABLES[element_type], lambda rows: rows).lookup(ids)
@@ -38,6 +39,10 @@ class ExtractIndex:
         """The ids of the relations that have any of these ways as a member."""
         return self._parents("way_relations", RELATIONS, member_refs("way"), way_ids)
 
+    def derived_rows(self, name: str, way_ids: DataFrame) -> DataFrame:
+        """The current rows of these ways in a table of the target that is merged by `osm_id`."""
+        return self._derived.setdefault(name, KeyedTable(self._target, name, "osm_id")).lookup(way_ids)
+
     def _parents(self, name: str, table: Table, refs: Column, ids: DataFrame) -> DataFrame:
         def references(parents: DataFrame) -> DataFrame:
             return parents.select(F.col("id").alias("parent_id"), F.explode(F.array_distinct(refs)).alias("id"))

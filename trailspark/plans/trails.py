@@ -134,12 +134,14 @@ def refresh_tracks(
 
     The source's extract stays as it is. The changes that have applied since the trail table was built are
     kept beside it, so feeds may follow each other in any order and overlap. After a stop, give the same
-    feed again. With an `index`, only the elements around the changes are read; without, the extract is scanned,
-    which is cheaper for a single large feed.
+    feed again. With an `index`, only the elements and trails around the changes are read; without, both are
+    scanned, which is cheaper for a single large feed.
     """
-    projection = inherited_projection(srid_of(target.spark.read.parquet(target.location(TRACKS))), projection)
-    # Rebuilding the trail table drops this property, and with it all changes applied so far.
-    applied = target.properties(TRACKS).get("applied_changes", f"{APPLIED_CHANGES}/{uuid.uuid4().hex}")
+    # Rebuilding the trail table drops these properties, and with them all changes applied so far.
+    known = target.properties(TRACKS)
+    srid = known.get("srid") or srid_of(target.spark.read.parquet(target.location(TRACKS)))
+    projection = inherited_projection(srid, projection)
+    applied = known.get("applied_changes", f"{APPLIED_CHANGES}/{uuid.uuid4().hex}")
     earlier = target.read(applied) if target.is_published(applied) else changes.limit(0)
     edited = changes.select(*ELEMENT_KEY).distinct()
     changes = changes.unionByName(earlier.join(edited, list(ELEMENT_KEY), "left_semi"))
@@ -150,10 +152,11 @@ def refresh_tracks(
     if index:
         extract = _around_ways(index, affected, in_force)
 
-    edits = track_edits(target.read(TRACKS), updated(extract, in_force), affected, style, projection)
+    tracks = index.derived_rows(TRACKS, affected) if index else target.read(TRACKS)
+    edits = track_edits(tracks, updated(extract, in_force), affected, style, projection)
     edits = stage_table(edits, "track_edits")
     merged = edits.withColumns({"srid": F.lit(projection.srid), DELETED: F.col("operation") == "delete"})
-    target.merge(TRACKS, merged, ["osm_id"], properties={"applied_changes": applied})
+    target.merge(TRACKS, merged, ["osm_id"], properties={"applied_changes": applied, "srid": projection.srid})
     target.merge(applied, effective, ELEMENT_KEY)
     return edits
 

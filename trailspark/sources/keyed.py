@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.operators.joins import join_lookup
+from trailspark.sources.folder import TableFolder
 from trailspark.staging import stage_table
 
 
@@ -38,3 +39,23 @@ class KeyedFiles:
             paths = {path for (span,) in spans for *_, path in self._files[span.first : span.end]}
             rows = rows.where(F.col("_metadata.file_path").isin(sorted(paths)))
         return join_lookup(rows, keys, self._key, "left_semi")
+
+
+class KeyedTable:
+    """A published table that takes merges by the integer column `key`, and is looked up by it.
+
+    The first lookup writes the table in key order, unless it has that already. Merges keep the order.
+    """
+
+    def __init__(self, folder: TableFolder, name: str, key: str) -> None:
+        self._folder, self._name, self._key = folder, name, key
+        self._files: dict[str, KeyedFiles] = {}
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key is in the one column of `keys`."""
+        folder, name, key = self._folder, self._name, self._key
+        if (properties := folder.properties(name)).get("ordered_by") != key:
+            folder.replace(name, folder.read(name).orderBy(key), properties=properties | {"ordered_by": key})
+        if (location := folder.location(name)) not in self._files:
+            self._files = {location: KeyedFiles(folder.spark.read.parquet(location), key)}
+        return folder.with_merges(name, self._files[location].lookup(keys)).join(keys.toDF(key), key, "left_semi")
