@@ -60,6 +60,12 @@ def _any(words: list[str]) -> str:
     return f"(?:{'|'.join(words)})"
 
 
+def _anywhere(words: list[str]) -> str:
+    """`_any` for searching whole texts: the words are tried only where one of their first letters stands."""
+    initials = "".join(sorted({word[0] for word in words}))
+    return f"(?=[{initials}]){_any(words)}"
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]+", "")
 
@@ -208,7 +214,7 @@ DEFAULT_DETECTORS = (
     # A random key may happen to have no digit.
     Detector(
         "secret",
-        needs=_any(KEY_PREFIXES),
+        needs=_anywhere(KEY_PREFIXES),
         pattern=rf"(?<![\w-]){_any(KEY_PREFIXES)}[A-Za-z_-]{{16,}}+(?!\w)",
         regex=_matches("^....(?:[^A-Z]*+[A-Z]){4}", against=True),
         gazetteer=lambda match: -vote(match.rlike("(?i)example|placeholder|xxxxxx")),
